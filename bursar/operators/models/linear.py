@@ -1,0 +1,21 @@
+"""Fitting a linear model with Spark ML and applying it as a plain column expression."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.ml import Estimator
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+# The order in which tasks finish disturbs the last digits of a fit. Reruns agree without them.
+_WEIGHT_DECIMALS = 5
+
+
+def fitted_sum(estimator: Estimator, training: DataFrame, features: Sequence[str]) -> Column:
+    """Fit on the named columns, and return the intercept plus the weighted sum of those columns."""
+    vector = array_to_vector(F.array(*features).cast("array<double>"))
+    model = estimator.fit(training.withColumn("features", vector))
+    terms = [("1", model.intercept), *zip(features, model.coefficients.toArray())]
+    return F.expr(" + ".join(f"{weight:.{_WEIGHT_DECIMALS}f}D * {name}" for name, weight in terms))
