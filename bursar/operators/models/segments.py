@@ -1,11 +1,15 @@
-"""Grouping students by how they pay, with k-means."""
+"""Grouping students by how they pay, with k-means.
+
+The three figures are shares between 0 and 1, so Spark can sum up any number of students in a grid
+of at most 33 by 33 by 33 weighted cells. The centres are learned from those cells, and every student
+then goes to the centre nearest to their own figures. That takes two scans, not one per iteration.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
+import numpy as np
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
@@ -14,11 +18,9 @@ from bursar.plans.workspace import materialize
 
 FIGURES = ("paid_share", "fined_share", "open_share")
 
-# Students whose figures agree to this many decimals train as one weighted point.
-_TRAINING_DECIMALS = 2
-# Seeding draws by partition, so the points are always laid out the same way.
-_TRAINING_PARTITIONS = 4
-_CENTRE_DECIMALS = 6
+_GRID_STEPS = 32
+_RUNS = 16
+_MOST_STEPS = 50
 
 Centre = Sequence[float]
 
@@ -38,9 +40,10 @@ def payer_segments(ledger: Ledger, count: int = 4) -> DataFrame:
         .withColumn("paid_share", F.expr("greatest(0, least(1, paid / billed))"))
         .select("student_id", *FIGURES)
     )
-    if students.isEmpty():
+    centres = _learn_centres(students, count)
+    if not centres:
         return students.withColumn("segment", F.lit(1))
-    centres, groups = _with_every_segment_used(students, _learn_centres(students, count), count)
+    centres, groups = _with_every_segment_used(students, centres, count)
     ranked = [group.centre for group in sorted(groups, key=lambda g: (g.mean_paid, g.centre))]
     segment = F.array_position(F.lit(ranked), _nearest(centres)["centre"])
     return students.withColumn("segment", segment.cast("int"))
@@ -53,15 +56,46 @@ def segment_profile(segments: DataFrame) -> DataFrame:
 
 
 def _learn_centres(students: DataFrame, count: int) -> list[Centre]:
-    points = (
-        students.groupBy(*(F.round(name, _TRAINING_DECIMALS).alias(name) for name in FIGURES))
-        .agg(F.count("*").alias("students"))
-        .repartition(_TRAINING_PARTITIONS, *FIGURES)
-        .sortWithinPartitions(*FIGURES)
-        .withColumn("features", array_to_vector(F.array(*FIGURES)))
+    """The tightest of several k-means runs over the grid; a single run often ends far from it."""
+    cells = (
+        students.groupBy(*(F.expr(f"floor({name} * {_GRID_STEPS})") for name in FIGURES))
+        .agg(F.count("*").alias("students"), *(_exact_mean(name).alias(name) for name in FIGURES))
+        .select("students", *FIGURES)
+        .collect()
     )
-    model = KMeans(k=count, weightCol="students", seed=1, tol=1e-3).fit(points)
-    return [centre.round(_CENTRE_DECIMALS).tolist() for centre in model.clusterCenters()]
+    if not cells:
+        return []
+    grid = np.array(sorted(cells), dtype=float)
+    random = np.random.default_rng(0)
+    runs = (_k_means(grid[:, 1:], grid[:, 0], count, random) for _ in range(_RUNS))
+    return min(runs)[1]
+
+
+def _k_means(
+    points: np.ndarray, weights: np.ndarray, count: int, random: np.random.Generator
+) -> tuple[float, list[Centre]]:
+    """The summed squared distance and the centres of one weighted run from a k-means++ start."""
+
+    def distances(centres: np.ndarray) -> np.ndarray:
+        return ((points[:, None] - centres) ** 2).sum(axis=2)
+
+    chosen, odds = [], weights
+    while len(chosen) < count and odds.any():
+        chosen.append(random.choice(len(points), p=odds / odds.sum()))
+        odds = weights * distances(points[chosen]).min(axis=1)
+    centres = points[chosen]
+    for _ in range(_MOST_STEPS):
+        nearest = distances(centres).argmin(axis=1)
+        members = (nearest == np.unique(nearest)[:, None]) * weights
+        before, centres = centres, members @ points / members.sum(axis=1, keepdims=True)
+        if np.array_equal(before, centres):
+            break
+    return float(weights @ distances(centres).min(axis=1)), centres.tolist()
+
+
+def _exact_mean(name: str) -> Column:
+    """The mean of a share in decimals, whose sum does not depend on the order of the rows."""
+    return F.expr(f"avg(CAST({name} AS decimal(18,17)))")
 
 
 def _nearest(centres: Sequence[Centre]) -> Column:
@@ -78,15 +112,15 @@ def _with_every_segment_used(
 ) -> tuple[list[Centre], list[Row]]:
     """The centres, and a row for each one in use.
 
-    K-means can leave a centre without students. It is then moved onto the student who is furthest
-    from theirs, whom it can never lose again; so this takes at most ``count`` moves.
+    Students who differ by less than a grid step can leave too few centres in use. One is then put
+    on the student who is furthest from theirs, and never loses them; so ``count`` such steps suffice.
     """
     while True:
         groups = (
             students.withColumn("nearest", _nearest(centres))
             .groupBy("nearest.centre")
             .agg(
-                F.expr("avg(CAST(paid_share AS decimal(18,17))) AS mean_paid"),
+                _exact_mean("paid_share").alias("mean_paid"),
                 F.max(F.struct("nearest.distance", *FIGURES)).alias("furthest"),
             )
             .collect()

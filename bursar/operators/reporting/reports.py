@@ -42,10 +42,12 @@ def financial_kpis(ledger: Ledger, corrected: bool = False) -> DataFrame:
     """
     per_due, per_award = _repeats("award_count", corrected), _repeats("due_count", corrected)
     if corrected:
+        awarded = total_or_zero("awarded")
         paid = F.expr("count_if(paid_count > 0 AND partial_count + unpaid_count = 0)")
         partial = F.expr("count_if(partial_count > 0 AND unpaid_count = 0)")
         unpaid = F.expr("count_if(unpaid_count > 0)")
     else:
+        awarded = total(per_award * or_zero("awarded"))
         paid, partial, unpaid = (
             or_zero(F.sum(per_due * F.col(count)))
             for count in ("paid_count", "partial_count", "unpaid_count")
@@ -62,7 +64,7 @@ def financial_kpis(ledger: Ledger, corrected: bool = False) -> DataFrame:
             total(per_due * F.col("owed")).alias("total_outstanding"),
             total(per_due * F.col("fined")).alias("total_fines_charged"),
             percent(collected, expected, 18, 2).alias("collection_rate_pct"),
-            total(per_award * or_zero("awarded")).alias("total_scholarship_awarded"),
+            awarded.alias("total_scholarship_awarded"),
             paid.alias("fully_paid_students"),
             partial.alias("partial_students"),
             unpaid.alias("defaulters"),
