@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
-from bursar.functions.text import declared_spelling_sql, folded_sql, quote
+from bursar.functions.text import folded_sql, quote, spellings_sql
 from bursar.schema import Field, Table
 
 # How values must be written. A cast alone would also take spaces, signs, exponents and short dates.
 _INTEGER = r"-?[0-9]+"
-_SPELLINGS = {
+_NOTATIONS = {
     "tinyint": _INTEGER,
     "smallint": _INTEGER,
     "bigint": _INTEGER,
@@ -19,14 +19,42 @@ _SPELLINGS = {
 }
 
 
-def read_value_sql(field: Field, text: str) -> str:
-    """The typed value of ``text``; null if it is unreadable, too large or not a declared choice."""
-    if field.choices:
-        return declared_spelling_sql(text, field.choices)
-    if field.type == "string":
-        return text
-    spelling = quote(rf"\A{_SPELLINGS[field.type.partition('(')[0]]}\z")
-    return f"IF({text} RLIKE {spelling}, try_cast({text} AS {field.type}), NULL)"
+def strict_cast_sql(text: str, kind: str) -> str:
+    """The value of ``text`` as that type; null if it is not in the type's notation, or too large."""
+    notation = quote(rf"\A{_NOTATIONS[kind.partition('(')[0]]}\z")
+    return f"IF({text} RLIKE {notation}, try_cast({text} AS {kind}), NULL)"
+
+
+def rule_sql(field: Field) -> dict[str, str]:
+    """What is declared about a column, as SQL literals whose types are the same for all columns."""
+
+    def literal(value: object, kind: str) -> str:
+        return f"CAST({'NULL' if value is None else quote(str(value))} AS {kind})"
+
+    return {
+        "name": quote(field.name),
+        "kind": quote("enum" if field.choices else field.type),
+        "required": str(field.required),
+        "default_text": literal(field.default, "string"),
+        "max_length": literal(field.max_length, "int"),
+        "spellings": spellings_sql(field.choices),
+        "minimum": literal(field.minimum, "decimal(12,2)"),
+        "maximum": literal(field.maximum, "decimal(12,2)"),
+    }
+
+
+def broken_rule_sql(rule: Mapping[str, str], given: str, value: str) -> str:
+    """The first rule that a column breaks, or null.
+
+    ``value`` is what could be read from ``given``. ``rule`` has the entries of :func:`rule_sql`.
+    """
+    number = f"CAST(string({value}) AS decimal(12,2))"
+    return f"""
+        CASE WHEN {given} IS NULL THEN IF({rule["required"]}, 'not_null', NULL)
+             WHEN {value} IS NULL THEN IF({rule["kind"]} = 'enum', 'enum', 'type')
+             WHEN {rule["max_length"]} < length(string({value})) THEN 'length'
+             WHEN {rule["minimum"]} > {number} OR {rule["maximum"]} < {number} THEN 'range'
+        END"""
 
 
 def formula_sql(field: Field, locate: Callable[[str], str] = str) -> str:
@@ -40,19 +68,6 @@ def computed_value_sql(field: Field, locate: Callable[[str], str] = str) -> str:
     return f"try_cast({formula_sql(field, locate)} AS {field.type})"
 
 
-def broken_rule_sql(field: Field, given: str, value: str) -> str:
-    """The first rule that a column breaks, or null; ``value`` is what was read from ``given``."""
-    cases = [(f"{given} IS NULL", "'not_null'" if field.required else "NULL")]
-    cases.append((f"{value} IS NULL", "'enum'" if field.choices else "'type'"))
-    if field.max_length is not None:
-        cases.append((f"length({value}) > {field.max_length}", "'length'"))
-    if field.minimum is not None:
-        cases.append((f"{value} < {field.minimum}", "'range'"))
-    if field.maximum is not None:
-        cases.append((f"{value} > {field.maximum}", "'range'"))
-    return f"CASE {' '.join(f'WHEN {test} THEN {rule}' for test, rule in cases)} END"
-
-
 def key_value_sql(table: Table, key_name: str, locate: Callable[[str], str] = str) -> str:
     """A unique key as one text that is equal wherever the keys are; null if a column is null.
 

@@ -3,8 +3,7 @@
 The comparison is by a folded copy of the text and not by a collation, because a plain string can
 be hash-aggregated, stored in Parquet and joined again in a later run.
 
-Functions that end in ``_sql`` take and return Spark SQL text. The line reader combines hundreds of
-them, which is much quicker as text than as column objects.
+Functions that end in ``_sql`` take and return Spark SQL text, for use inside larger expressions.
 """
 
 from __future__ import annotations
@@ -48,10 +47,15 @@ def folded_sql(text: str) -> str:
     )
 
 
+def spellings_sql(choices: Sequence[str]) -> str:
+    """The map from each choice's folded text to its declared spelling."""
+    pairs = ", ".join(f"{quote(choice.lower())}, {quote(choice)}" for choice in choices)
+    return f"CAST(map({pairs}) AS map<string,string>)"
+
+
 def declared_spelling_sql(text: str, choices: Sequence[str]) -> str:
     """The one of ``choices`` that the text matches; null if there is none."""
-    pairs = ", ".join(f"{quote(choice.lower())}, {quote(choice)}" for choice in choices)
-    return f"try_element_at(map({pairs}), {folded_sql(text)})"
+    return f"{spellings_sql(choices)}[{folded_sql(text)}]"
 
 
 def folded(column: str) -> Column:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bursar import policy
@@ -142,8 +142,9 @@ def _with_empty_months(monthly: DataFrame, series: str) -> DataFrame:
 def collection_cube(ledger: Ledger) -> DataFrame:
     """Dues by department, academic year and status, with every subtotal marked ``ALL``.
 
-    Distinct students do not add up over years or statuses, so those subtotals are formed per
-    student first. They do add up over departments, as a student is in only one.
+    Distinct students do not add up over years or statuses. So for each subtotal one of a student's
+    rows is marked to stand for them, and the marks do add up. The cube then multiplies only the few
+    detail totals, and not the dues.
     """
     money = {
         "total_expected": "total_fee",
@@ -151,30 +152,44 @@ def collection_cube(ledger: Ledger) -> DataFrame:
         "total_outstanding": "balance",
         "total_fines": "late_fine",
     }
+    sums = [F.sum("due_count").alias("due_count"), *(total_or_zero(name).alias(name) for name in money)]
+    dimensions = ["department", "academic_year", "status"]
 
-    def with_subtotal(rows: DataFrame, dimension: str) -> DataFrame:
-        return rows.withColumn(dimension, F.expr(f"explode(array({dimension}, NULL))"))
-
-    def rolled_up(rows: DataFrame, keys: list[str], student_count: str) -> DataFrame:
-        return rows.groupBy(*keys).agg(
-            F.sum("due_count").alias("due_count"),
-            F.expr(student_count).alias("student_count"),
-            *(total_or_zero(name).alias(name) for name in money),
-        )
+    def is_first(column: str, *within: str) -> Column:
+        return F.col(column) == F.min(column).over(Window.partitionBy("student_id", *within))
 
-    dimensions = ["department", "academic_year", "status"]
-    detail = (
+    student_count = """
+        CASE WHEN grouping(academic_year) = 0 AND grouping(status) = 0 THEN sum(in_cell)
+             WHEN grouping(academic_year) = 0 THEN sum(in_year)
+             WHEN grouping(status) = 0 THEN sum(in_status)
+             ELSE sum(in_all) END
+    """
+    return (
         ledger["dues"]
         .join(ledger["fee_structure"].select("fee_id", "academic_year"), "fee_id")
         .groupBy("student_id", "academic_year", F.expr("coalesce(status, 'Unknown') AS status"))
         .agg(F.count("*").alias("due_count"), *(F.sum(c).alias(name) for name, c in money.items()))
+        .withColumns(
+            {
+                "is_first_year": is_first("academic_year"),
+                "stands_for_year": is_first("status", "academic_year"),
+                "stands_for_status": is_first("academic_year", "status"),
+            }
+        )
         .join(ledger["students"].select("student_id", "department"), "student_id")
+        .groupBy(*dimensions)
+        .agg(
+            *sums,
+            F.expr("count(*) AS in_cell"),
+            F.expr("count_if(stands_for_year) AS in_year"),
+            F.expr("count_if(stands_for_status) AS in_status"),
+            F.expr("count_if(stands_for_year AND is_first_year) AS in_all"),
+        )
+        .cube(*dimensions)
+        .agg(*sums, F.expr(student_count).alias("student_count"))
+        .select(*dimensions, "due_count", "student_count", *money)
+        .fillna("ALL", dimensions)
     )
-    cells = with_subtotal(with_subtotal(detail, "academic_year"), "status")
-    per_student = rolled_up(cells, ["student_id", *dimensions], "1L")
-    per_department = rolled_up(per_student, dimensions, "sum(student_count)")
-    cube = rolled_up(with_subtotal(per_department, "department"), dimensions, "sum(student_count)")
-    return cube.fillna("ALL", dimensions)
 
 
 def net_payable_after_aid(ledger: Ledger) -> DataFrame:

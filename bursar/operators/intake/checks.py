@@ -11,24 +11,10 @@ from pyspark.sql import functions as F
 from bursar.functions.text import quote
 from bursar.ledger import Ledger
 from bursar.operators.intake import integrity
-from bursar.operators.intake.lines import (
-    broken_rules_sql,
-    member_text_sql,
-    parent_ids_sql,
-    per_table_sql,
-    read_lines,
-    value_column,
-    with_members,
-)
+from bursar.operators.intake.lines import LineReader, member_text_sql, per_table_sql, with_members
 from bursar.plans.frames import named_in, reshuffled, union_all
 from bursar.plans.workspace import materialize
-from bursar.schema import CHILD_TABLES, LEDGER_TABLES, TABLES_BY_NAME, Table
-
-
-def _read_only(lines: DataFrame, tables: list[Table]) -> DataFrame:
-    """The well-formed lines for ``tables``; the payloads of all others are not even parsed."""
-    wanted = lines.where(F.col("target_table").isin([table.name for table in tables]))
-    return read_lines(wanted, tables).where("line_table IS NOT NULL")
+from bursar.schema import LEDGER_TABLES, TABLES_BY_NAME
 
 
 def apply_defaults(lines: DataFrame, today: date) -> DataFrame:
@@ -38,7 +24,7 @@ def apply_defaults(lines: DataFrame, today: date) -> DataFrame:
         triples = [
             (
                 quote(field.name),
-                member_text_sql(field.name, field.default),
+                member_text_sql(quote(field.name), quote(field.default)),
                 f"NOT map_contains_key(members, {quote(field.name)})",
             )
             for field in table.supplied
@@ -58,12 +44,12 @@ def apply_defaults(lines: DataFrame, today: date) -> DataFrame:
 
 def generated_columns(lines: DataFrame) -> DataFrame:
     """The value of each computed column of each well-formed line; null where it cannot be had."""
-    tables = [table for table in LEDGER_TABLES if table.computed]
-    values = {
-        table.name: _map_sql({f.name: value_column(table, f.name) for f in table.computed})
-        for table in tables
-    }
-    return _read_only(lines, tables).selectExpr(
+    reader = LineReader(wanted=lambda table: [table[n] for f in table.computed for n in f.inputs])
+    values = {}
+    for table in reader.tables:
+        pairs = (f"{quote(f.name)}, {reader.value_sql(table, f.name)}" for f in table.computed)
+        values[table.name] = f"map({', '.join(pairs)})"
+    return reader.read_own(lines).selectExpr(
         "line_id",
         "target_table",
         f"explode({per_table_sql(values)}) AS (column_name, computed_value)",
@@ -78,24 +64,20 @@ def assign_keys(ledger: Ledger, lines: DataFrame) -> DataFrame:
 
 def check_rows(lines: DataFrame) -> DataFrame:
     """One row per line and column that breaks a rule; a malformed line breaks column ``*``."""
-    verdicts = per_table_sql(
-        {table.name: _map_sql(broken_rules_sql(table)) for table in LEDGER_TABLES},
-        otherwise="map('*', 'malformed')",
-    )
+    reader = LineReader()
     return (
-        read_lines(lines)
-        .selectExpr("line_id", "target_table", f"explode({verdicts}) AS (column_name, broken_rule)")
-        .where("broken_rule IS NOT NULL")
+        reader.read(lines)
+        .selectExpr("line_id", "target_table", f"inline({reader.faults_sql()})")
         .select("line_id", "column_name", "target_table", "broken_rule")
     )
 
 
 def check_unique(ledger: Ledger, lines: DataFrame) -> DataFrame:
     """One row per line and unique key that a stored row or another line holds too."""
-    tables = [table for table in LEDGER_TABLES if table.unique]
-    keys = {t.name: integrity.unique_keys_sql(t, partial(_value_if_valid_sql, t)) for t in tables}
+    reader = LineReader(wanted=lambda table: [table[n] for key in table.unique.values() for n in key])
+    keys = {t.name: integrity.unique_keys_sql(t, partial(reader.value_sql, t)) for t in reader.tables}
     held = materialize(
-        _read_only(lines, tables)
+        reader.read_own(lines)
         .selectExpr("line_id", "target_table", f"explode({per_table_sql(keys)}) AS key")
         .where("key IS NOT NULL")
     )
@@ -122,19 +104,11 @@ def check_unique(ledger: Ledger, lines: DataFrame) -> DataFrame:
 
 def check_references(ledger: Ledger, lines: DataFrame) -> DataFrame:
     """One row per parent id, stored or incoming, that names no stored row."""
-    ids = (f"{sql} AS {name}" for name, sql in parent_ids_sql(CHILD_TABLES).items())
-    incoming = _read_only(lines, list(CHILD_TABLES)).selectExpr(
-        "'load' AS origin", "target_table AS table_name", "line_id AS row_id", *ids
+    reader = LineReader(wanted=lambda table: table.foreign_keys)
+    incoming = reader.read_own(lines).selectExpr(
+        "'load' AS origin", "target_table AS table_name", "line_id AS row_id", *reader.parent_ids_sql()
     )
     stored = integrity.stored_children(ledger).withColumn("origin", F.lit("stored"))
     return integrity.with_missing_parents(union_all([incoming, stored]), ledger).selectExpr(
         "origin", "table_name AS child_table", "row_id AS row_key", "inline(missing_parents)"
     )
-
-
-def _value_if_valid_sql(table: Table, column: str) -> str:
-    return f"IF({broken_rules_sql(table)[column]} IS NULL, {value_column(table, column)}, NULL)"
-
-
-def _map_sql(values: dict[str, str]) -> str:
-    return f"map({', '.join(f'{quote(name)}, {sql}' for name, sql in values.items())})"

@@ -1,40 +1,34 @@
-"""Reading raw load lines, each a table name and a JSON object of column values.
-
-One scan and one JSON parse serve all tables: the result has a column ``<table>__<column>`` for every
-ledger column, null on the lines of other tables. Spark drops the ones that a caller does not use.
-"""
+"""Reading raw load lines, each a table name and a JSON object of column values."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bursar.functions.rules import broken_rule_sql, computed_value_sql, formula_sql, read_value_sql
-from bursar.functions.text import quote
-from bursar.schema import LEDGER_TABLES, TABLES_BY_NAME, Table
+from bursar.functions.rules import (
+    broken_rule_sql,
+    computed_value_sql,
+    formula_sql,
+    rule_sql,
+    strict_cast_sql,
+)
+from bursar.functions.text import folded_sql, quote
+from bursar.schema import LEDGER_TABLES, TABLES_BY_NAME, Field, Table
 
 # Spark passes an unquoted 12345678.90 through a double and hands back 1.23456789E7. Such numbers
 # are put in quotes before parsing; the pattern steps over strings, so that text is left alone.
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
-_INEXACT_NUMBER = r"(?=-?\d+[.eE]|-0)-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?"
+_INEXACT_START = r"(?=-?\d++[.eE]|-0)"
+_INEXACT_NUMBER = _INEXACT_START + r"-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?"
 _UP_TO_INEXACT_NUMBER = (
     rf'\G((?:{_STRING}|[^":]++|:(?!\s*{_INEXACT_NUMBER}))*+:\s*)({_INEXACT_NUMBER})'
 )
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-def value_column(table: Table, column: str) -> str:
-    """Where :func:`read_lines` puts the typed value of a table's column."""
-    return f"{table.name}__{column}"
-
-
-def _text_column(table: Table, column: str) -> str:
-    return f"{value_column(table, column)}__text"
-
-
 def per_table_sql(expressions: Mapping[str, str], otherwise: str = "NULL") -> str:
     """The expression listed for a well-formed line's table, else ``otherwise``."""
     cases = " ".join(f"WHEN {quote(name)} THEN {sql}" for name, sql in expressions.items())
@@ -46,7 +40,10 @@ def with_members(lines: DataFrame) -> DataFrame:
 
     ``line_table`` is the target table on a well-formed line and null on any other.
     """
-    payload = F.regexp_replace("payload", _UP_TO_INEXACT_NUMBER, '$1"$2"')
+    payload = F.when(
+        F.col("payload").rlike(rf":\s*+{_INEXACT_START}"),
+        F.regexp_replace("payload", _UP_TO_INEXACT_NUMBER, '$1"$2"'),
+    ).otherwise(F.col("payload"))
     # The parser ignores whatever follows the first value. Parsing the payload as the first of two
     # array elements shows that nothing does, provided that the second is the one appended here.
     seal = F.expr("string(xxhash64(payload))")
@@ -57,54 +54,112 @@ def with_members(lines: DataFrame) -> DataFrame:
         & F.expr("size(parsed) = 2 AND get(parsed, 0) IS NOT NULL")
         & (F.expr("get(parsed, 1)['seal']") == seal)
     )
-    # A generator's output is computed once; a plain column would be copied into every later filter.
-    return lines.withColumn("parsed", F.explode(F.array(parsed))).select(
+    return lines.withColumn("parsed", _computed_once(parsed)).select(
         *lines.columns,
         F.expr("get(parsed, 0) AS members"),
         F.when(well_formed, F.col("target_table")).alias("line_table"),
     )
 
 
-def member_text_sql(column: str, default: str | None) -> str:
-    """A member's text, or the default if it is omitted. An explicit null stays null."""
-    text = f"members[{quote(column)}]"
-    if default is None:
-        return text
-    return f"IF(map_contains_key(members, {quote(column)}), {text}, {quote(default)})"
-
-
-def read_lines(lines: DataFrame, tables: Sequence[Table] = LEDGER_TABLES) -> DataFrame:
-    """Add the typed value of every supplied and computed column of ``tables``, after defaults."""
-    texts, values, computed = [], [], []
-    for table in tables:
-        locate = partial(value_column, table)
-        for field in table.supplied:
-            text = _text_column(table, field.name)
-            sent = per_table_sql({table.name: member_text_sql(field.name, field.default)})
-            texts.append(f"{sent} AS {text}")
-            values.append(f"{read_value_sql(field, text)} AS {locate(field.name)}")
-        for field in table.computed:
-            computed.append(f"{computed_value_sql(field, locate)} AS {locate(field.name)}")
-    return (
-        with_members(lines)
-        .selectExpr("*", *texts)
-        .selectExpr("*", *values)
-        .selectExpr("*", *computed)
-    )
+def member_text_sql(name: str, default: str) -> str:
+    """The text of the member, or the default if it is omitted. An explicit null stays null."""
+    return f"coalesce(members[{name}], IF(map_contains_key(members, {name}), NULL, {default}))"
 
 
-def broken_rules_sql(table: Table) -> dict[str, str]:
-    """Per column, the first rule that a line of :func:`read_lines` breaks in it, or null."""
-    locate = partial(value_column, table)
-    given = {field.name: _text_column(table, field.name) for field in table.supplied}
-    given |= {field.name: formula_sql(field, locate) for field in table.computed}
-    return {name: broken_rule_sql(table[name], sql, locate(name)) for name, sql in given.items()}
+class LineReader:
+    """Reads some columns of some tables, in one scan and with one JSON parse per line.
 
+    The columns' rules travel as a literal array, over which a single expression runs. An expression
+    per column of every table would compile to a method too large for the JVM to optimise.
+    """
 
-def parent_ids_sql(tables: Sequence[Table]) -> dict[str, str]:
-    """Per parent id column, the id that a line of :func:`read_lines` names, whatever its table."""
-    holders: dict[str, list[str]] = {}
-    for table in tables:
-        for field in table.foreign_keys:
-            holders.setdefault(field.name, []).append(value_column(table, field.name))
-    return {name: f"coalesce({', '.join(columns)})" for name, columns in holders.items()}
+    def __init__(
+        self,
+        tables: Sequence[Table] = LEDGER_TABLES,
+        wanted: Callable[[Table], Iterable[Field]] = lambda table: table.supplied,
+    ) -> None:
+        self._fields = {table.name: list(wanted(table)) for table in tables}
+        self.tables = [table for table in tables if self._fields[table.name]]
+
+    def read(self, lines: DataFrame) -> DataFrame:
+        """Add ``line_table`` and ``cells``: per wanted column its name, value and broken rule.
+
+        A value is the plain text of what was read, after defaults, and null if it breaks a rule.
+        """
+        fields = [field for table in self.tables for field in self._fields[table.name]]
+        rule = {entry: f"cell.rule.{entry}" for entry in rule_sql(fields[0])}
+        casts = " ".join(
+            f"WHEN {quote(kind)} THEN string({strict_cast_sql('cell.text', kind)})"
+            for kind in sorted({field.type for field in fields} - {"string"})
+        )
+        value = f"""
+            CASE {rule["kind"]}
+                WHEN 'string' THEN cell.text
+                WHEN 'enum' THEN {rule["spellings"]}[{folded_sql("cell.text")}]
+                {casts}
+            END"""
+        broken = broken_rule_sql(rule, "cell.text", "cell.value")
+        steps = (
+            f"cell AS rule, {member_text_sql('cell.name', 'cell.default_text')} AS text",
+            f"cell.rule, cell.text, {value} AS value",
+            f"cell.rule.name, cell.value, {broken} AS broken_rule",
+            "cell.name, IF(cell.broken_rule IS NULL, cell.value, NULL) AS value, cell.broken_rule",
+        )
+        cells = per_table_sql({table.name: self._rules_sql(table) for table in self.tables})
+        for step in steps:
+            cells = f"transform({cells}, cell -> struct({step}))"
+        return with_members(lines).select(
+            *lines.columns, "line_table", _computed_once(F.expr(cells)).alias("cells")
+        )
+
+    def read_own(self, lines: DataFrame) -> DataFrame:
+        """:meth:`read` the well-formed lines of these tables; other payloads are not even parsed."""
+        own = lines.where(F.col("target_table").isin([table.name for table in self.tables]))
+        return self.read(own).where("line_table IS NOT NULL")
+
+    def value_sql(self, table: Table, column: str) -> str:
+        """The typed value of a wanted or computed column, on a line of that table."""
+        field = table[column]
+        if field.inputs:
+            return computed_value_sql(field, partial(self.value_sql, table))
+        return f"try_cast(get(cells, {self._fields[table.name].index(field)}).value AS {field.type})"
+
+    def faults_sql(self) -> str:
+        """An array of the line's ``(column_name, broken_rule)``; a malformed one breaks ``*``."""
+        computed = {}
+        for table in self.tables:
+            verdicts = []
+            for field in table.computed:
+                exact = formula_sql(field, partial(self.value_sql, table))
+                broken = broken_rule_sql(rule_sql(field), exact, self.value_sql(table, field.name))
+                verdicts.append(_cell_sql(field.name, broken))
+            computed[table.name] = f"concat(cells, array({', '.join(verdicts)}))"
+        cells = per_table_sql(computed, otherwise=f"array({_cell_sql('*', quote('malformed'))})")
+        return (
+            f"transform(filter({cells}, cell -> cell.broken_rule IS NOT NULL),"
+            " cell -> struct(cell.name AS column_name, cell.broken_rule))"
+        )
+
+    def parent_ids_sql(self) -> list[str]:
+        """A named expression for each parent id column, null on lines whose table lacks it."""
+        ids: dict[str, dict[str, str]] = {}
+        for table in self.tables:
+            for field in table.foreign_keys:
+                ids.setdefault(field.name, {})[table.name] = self.value_sql(table, field.name)
+        return [f"{per_table_sql(by_table)} AS {name}" for name, by_table in ids.items()]
+
+    def _rules_sql(self, table: Table) -> str:
+        rules = (
+            ", ".join(f"{sql} AS {entry}" for entry, sql in rule_sql(field).items())
+            for field in self._fields[table.name]
+        )
+        return f"array({', '.join(f'struct({rule})' for rule in rules)})"
+
+
+def _cell_sql(name: str, broken_rule: str) -> str:
+    return f"struct({quote(name)} AS name, string(NULL) AS value, {broken_rule} AS broken_rule)"
+
+
+def _computed_once(costly: Column) -> Column:
+    """The same value from a generator. A plain column would be copied into every later filter."""
+    return F.explode(F.array(costly))

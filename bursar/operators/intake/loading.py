@@ -24,13 +24,7 @@ from pyspark.sql import functions as F
 from bursar.functions.labels import first_that_holds
 from bursar.ledger import Change, Ledger
 from bursar.operators.intake import integrity
-from bursar.operators.intake.lines import (
-    broken_rules_sql,
-    parent_ids_sql,
-    per_table_sql,
-    read_lines,
-    value_column,
-)
+from bursar.operators.intake.lines import LineReader, per_table_sql
 from bursar.plans.frames import named_in, reshuffled, union_all
 from bursar.plans.workspace import materialize
 from bursar.schema import LEDGER_TABLES, Table
@@ -43,9 +37,9 @@ _LINE = ("line_id", "statement_id", "target_table")
 
 @dataclass(frozen=True)
 class JudgedLines:
-    """A batch of raw ``lines`` for ``tables``, their typed ``values`` and their ``verdicts``."""
+    """A batch of raw ``lines``, the ``values`` that ``reader`` found in them, and their ``verdicts``."""
 
-    tables: Sequence[Table]
+    reader: LineReader
     lines: DataFrame
     values: DataFrame
     verdicts: DataFrame
@@ -90,7 +84,8 @@ def judge_lines(
     A load that comes in several batches passes the ``parents`` as they were when it began, and as
     ``held_keys`` those of its earlier duplicates.
     """
-    values = materialize(_screened(lines, tables, ledger if parents is None else parents))
+    reader = LineReader(tables)
+    values = materialize(_screened(lines, reader, ledger if parents is None else parents))
     claimed = values.where("fault IS NULL").selectExpr("line_id", "explode(keys) AS key")
     taken = integrity.stored_keys(ledger, tables).select("key")
     if held_keys is not None:
@@ -106,7 +101,7 @@ def judge_lines(
     verdicts = values.join(keys_won, "line_id", "left").selectExpr(
         *_LINE, f"coalesce(fault, {by_keys}) AS outcome"
     )
-    return JudgedLines(tables, lines, values, materialize(verdicts))
+    return JudgedLines(reader, lines, values, materialize(verdicts))
 
 
 def store_lines(ledger: Ledger, judged: JudgedLines, today: date, atomic: bool = False) -> Change:
@@ -120,17 +115,17 @@ def store_lines(ledger: Ledger, judged: JudgedLines, today: date, atomic: bool =
     else:
         accepted = verdicts.where("outcome = 'INSERTED'")
         refused = verdicts.where("outcome != 'INSERTED'")
-    accepted = materialize(integrity.with_next_ids(ledger, accepted, judged.tables))
+    accepted = materialize(integrity.with_next_ids(ledger, accepted, judged.reader.tables))
 
     def new_rows(table: Table) -> DataFrame:
         in_table = F.col("target_table") == table.name
-        columns = (f"{value_column(table, f.name)} AS {f.name}" for f in table.supplied)
+        columns = (f"{judged.reader.value_sql(table, f.name)} AS {f.name}" for f in table.supplied)
         rows = judged.values.where(in_table).join(accepted.where(in_table), "line_id")
         return integrity.as_new_rows(rows.selectExpr(f"new_id AS {table.id}", *columns), table, today)
 
     return Change(
         append={
-            **{table.name: new_rows(table) for table in judged.tables},
+            **{table.name: new_rows(table) for table in judged.reader.tables},
             JOURNAL: union_all([accepted, refused]).select(*_LINE, "outcome", "new_id"),
             QUARANTINE: judged.lines.join(refused.select("line_id", "outcome"), "line_id"),
         }
@@ -162,26 +157,24 @@ def outcome_summary(outcomes: DataFrame) -> DataFrame:
     )
 
 
-def _screened(lines: DataFrame, tables: Sequence[Table], parents: Ledger) -> DataFrame:
-    """Each line's typed values and unique ``keys``, and the ``fault`` that it has on its own."""
-    values = [value_column(table, field.name) for table in tables for field in table.supplied]
-    broken = {t.name: f"coalesce({', '.join(broken_rules_sql(t).values())})" for t in tables}
-    keys = {t.name: integrity.unique_keys_sql(t, partial(value_column, t)) for t in tables}
-    read = read_lines(lines, tables).selectExpr(
+def _screened(lines: DataFrame, reader: LineReader, parents: Ledger) -> DataFrame:
+    """Each line's ``cells`` and unique ``keys``, and the ``fault`` that it has on its own."""
+    keys = {t.name: integrity.unique_keys_sql(t, partial(reader.value_sql, t)) for t in reader.tables}
+    read = reader.read(lines).selectExpr(
         *_LINE,
         "line_table",
-        f"{per_table_sql(broken)} AS broken_rule",
+        f"size({reader.faults_sql()}) > 0 AS breaks_a_rule",
         f"{per_table_sql(keys)} AS keys",
-        *(f"{sql} AS {name}" for name, sql in parent_ids_sql(tables).items()),
-        *values,
+        "transform(cells, cell -> struct(cell.value)) AS cells",
+        *reader.parent_ids_sql(),
     )
     fault = first_that_holds(
         {
             "MALFORMED": "line_table IS NULL",
-            "INVALID": "broken_rule IS NOT NULL",
+            "INVALID": "breaks_a_rule",
             "ORPHAN": "size(missing_parents) > 0",
         }
     )
     return integrity.with_missing_parents(read, parents).select(
-        *_LINE, fault.alias("fault"), "keys", *values
+        *_LINE, fault.alias("fault"), "keys", "cells"
     )

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from bursar.functions.dates import midnight
 from bursar.functions.labels import first_that_holds
-from bursar.functions.rules import broken_rule_sql
+from bursar.functions.rules import broken_rule_sql, rule_sql
 from bursar.functions.text import declared_spelling, folded
 from bursar.ledger import Change, Ledger
 from bursar.operators.intake.integrity import as_new_rows, with_computed_columns
@@ -99,21 +99,21 @@ def _screened(ledger: Ledger, requests: DataFrame) -> DataFrame:
             F.expr("count(*) AS due_count"),
             F.expr("min(due_id) AS due_id"),
             F.expr("min(total_fee - amount_paid) AS opening_balance"),
+            F.expr("min(status) AS opening_status"),
         )
     )
-    requested = requests.withColumn("receipt_key", folded("receipt_no"))
-    stored = ledger["payments"].select(folded("receipt_no").alias("receipt_key")).distinct()
+    # A key that cannot be null spares the join its null check, which would fold each receipt again.
+    # No folded text has capitals, so the stand-in matches no receipt.
+    receipt_key = F.coalesce(folded("receipt_no"), F.lit("NONE")).alias("receipt_key")
+    requested = requests.select("*", receipt_key)
+    stored = ledger["payments"].select(receipt_key).distinct()
     reused = named_in(stored, requested, "receipt_key").withColumn("is_reused", F.lit(True))
-    statuses = named_in(ledger["dues"], requests, *_PAIR).selectExpr(
-        "due_id", "status AS opening_status"
-    )
     checked = {"amount_paid": "amount", "payment_method": "method", "receipt_no": "receipt_no"}
-    broken = ", ".join(broken_rule_sql(PAYMENTS[name], v, v) for name, v in checked.items())
+    broken = ", ".join(broken_rule_sql(rule_sql(PAYMENTS[name]), v, v) for name, v in checked.items())
     return (
         requested.distinct()
         .join(reshuffled(named_in(bills, requests, *_PAIR), *_PAIR), _PAIR, "left")
         .join(reshuffled(reused, "receipt_key"), "receipt_key", "left")
-        .join(statuses, "due_id", "left")
         .withColumn("method", declared_spelling("payment_method", PAYMENT_METHODS))
         .selectExpr(
             "request_id",

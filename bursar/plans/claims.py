@@ -38,13 +38,14 @@ def granted_claims(claims: DataFrame, serial_claims: int = SERIAL_CLAIMS) -> Dat
     """
     waiting = claims.select(*_COLUMNS).where("amount <= capacity")
     grants = []
-    count = waiting.count()
+    queues = OrderedGroups(waiting, ["pool"], ["turn"])
+    count = queues.row_count
     in_turn = False
     while True:
         if in_turn:
             granted, waiting = _serve_earliest(waiting, count, serial_claims)
         else:
-            granted, waiting = _settle_certain(waiting)
+            granted, waiting = _settle_certain(waiting, queues)
         grants.append(granted.select("claim_id"))
         if waiting is None:
             break
@@ -56,7 +57,7 @@ def granted_claims(claims: DataFrame, serial_claims: int = SERIAL_CLAIMS) -> Dat
     return union_all(grants)
 
 
-def _settle_certain(claims: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _settle_certain(claims: DataFrame, queues: OrderedGroups) -> tuple[DataFrame, DataFrame]:
     """The claims that are granted whatever happens to the others, and those that still may be.
 
     Call a claim firm if it is the earliest with its token: only a lack of capacity can stop it.
@@ -68,8 +69,7 @@ def _settle_certain(claims: DataFrame) -> tuple[DataFrame, DataFrame]:
     marked = claims.join(firm.selectExpr("claim_id", "true AS is_firm"), "claim_id", "left")
     firm_amount = F.expr("IF(is_firm, amount, NULL)")
     judged = materialize(
-        OrderedGroups(claims, ["pool"], ["turn"])
-        .look_back(
+        queues.look_back(
             marked,
             asked=earlier_sum("amount"),
             firmly_asked=earlier_sum(firm_amount),

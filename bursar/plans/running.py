@@ -21,6 +21,10 @@ _PROBES_OF_LARGE_GROUP = 64
 _PROBES_PER_SLICE = 16
 _MOST_PROBES = 1_000_000
 
+# An input of fewer rows than this is not searched for large groups.
+SMALL_INPUT_SETTING = "spark.bursar.smallInputRows"
+_SMALL_INPUT_ROWS = 25_000
+
 
 @dataclass(frozen=True)
 class Measure:
@@ -79,6 +83,7 @@ class OrderedGroups:
         self._by = list(by)
         self._order = list(order)
         self._turn = F.struct(*order)
+        self.row_count = rows.count()
         self._cuts, self._most_cuts = self._choose_cuts(rows)
 
     def look_back(self, rows: DataFrame, **measures: Measure) -> DataFrame:
@@ -114,12 +119,14 @@ class OrderedGroups:
         ``_PROBES_PER_SLICE`` cuts at most. That bounds everything that this class broadcasts.
         """
         spark = rows.sparkSession
+        if self.row_count < int(spark.conf.get(SMALL_INPUT_SETTING, str(_SMALL_INPUT_ROWS))):
+            return None, 0
         partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
         probes = min(partitions * _PROBES_PER_PARTITION, _MOST_PROBES)
         every_nth = f"sequence({_PROBES_PER_SLICE}, size(probes) - 1, {_PROBES_PER_SLICE})"
         cuts = (
             rows.select(*self._by, *self._order)
-            .sample(probes / max(rows.count(), probes), seed=0)
+            .sample(probes / max(self.row_count, probes), seed=0)
             .groupBy(*self._by)
             .agg(F.sort_array(F.collect_list(self._turn)).alias("probes"))
             .where(f"size(probes) > {_PROBES_OF_LARGE_GROUP}")

@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pytest
 
+from bursar.plans.running import SMALL_INPUT_SETTING
 from bursar.session import build_session
 from tests.awkward import awkward_tables
 from tests.tables import write_tables
@@ -20,6 +21,8 @@ def spark(tmp_path_factory):
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.driver.memory": "6g",
             "spark.ui.showConsoleProgress": "false",
+            # Hot groups are cut however small the test's tables are.
+            SMALL_INPUT_SETTING: "0",
         },
     )
     session.sparkContext.setLogLevel("ERROR")
