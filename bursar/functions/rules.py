@@ -68,13 +68,21 @@ def computed_value_sql(field: Field, locate: Callable[[str], str] = str) -> str:
     return f"try_cast({formula_sql(field, locate)} AS {field.type})"
 
 
-def key_value_sql(table: Table, key_name: str, locate: Callable[[str], str] = str) -> str:
-    """A unique key as one text that is equal wherever the keys are; null if a column is null.
+def unique_keys_sql(table: Table, locate: Callable[[str], str] = str) -> str:
+    """An array of a row's unique keys, each as the text ``<key name>:<column>:<column>...``.
 
-    Only the last column of a key is free text, so the separator cannot make two keys alike.
+    The texts are equal wherever the keys are, and null if a column is. Only the last column of a
+    key is free text, so the separator cannot make two keys alike.
     """
-    parts = (
-        folded_sql(locate(name)) if table[name].type == "string" else f"string({locate(name)})"
-        for name in table.unique[key_name]
-    )
-    return " || '|' || ".join(parts)
+
+    def part(column: str) -> str:
+        is_text = table[column].type == "string"
+        return folded_sql(locate(column)) if is_text else f"string({locate(column)})"
+
+    keys = (" || ':' || ".join([quote(name), *map(part, key)]) for name, key in table.unique.items())
+    return f"array({', '.join(keys)})"
+
+
+def key_name_sql(key: str) -> str:
+    """The name in one of the texts of :func:`unique_keys_sql`."""
+    return f"substring_index({key}, ':', 1)"

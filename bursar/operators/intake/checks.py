@@ -3,56 +3,54 @@
 from __future__ import annotations
 
 from datetime import date
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bursar.functions.rules import key_name_sql
 from bursar.functions.text import quote
 from bursar.ledger import Ledger
 from bursar.operators.intake import integrity
-from bursar.operators.intake.lines import LineReader, member_text_sql, per_table_sql, with_members
+from bursar.operators.intake.lines import (
+    cells,
+    faults,
+    member_text_sql,
+    parse,
+    per_table_sql,
+    with_keys,
+    with_parent_ids,
+)
 from bursar.plans.frames import named_in, reshuffled, union_all
 from bursar.plans.workspace import materialize
-from bursar.schema import LEDGER_TABLES, TABLES_BY_NAME
+from bursar.schema import CHILD_TABLES, LEDGER_TABLES, MONEY, TABLES_BY_NAME
 
 
 def apply_defaults(lines: DataFrame, today: date) -> DataFrame:
     """Per well-formed line and column that has a default: its text, and whether it was filled in."""
-    cells = {}
+    defaults = {}
     for table in LEDGER_TABLES:
-        triples = [
-            (
-                quote(field.name),
-                member_text_sql(quote(field.name), quote(field.default)),
-                f"NOT map_contains_key(members, {quote(field.name)})",
-            )
-            for field in table.supplied
-            if field.default is not None
-        ]
-        triples += [(quote(f.name), quote(f"{today} 00:00:00"), "true") for f in table.stamps]
-        structs = (f"struct({n} AS name, {text} AS text, {d} AS defaulted)" for n, text, d in triples)
-        cells[table.name] = f"array({', '.join(structs)})"
+        declared = [(f.name, f.default, True) for f in table.supplied if f.default is not None]
+        declared += [(f.name, f"{today} 00:00:00", False) for f in table.stamps]
+        structs = (f"struct({quote(name)}, {quote(text)}, {sent})" for name, text, sent in declared)
+        defaults[table.name] = f"array({', '.join(structs)})"
     return (
-        with_members(lines)
-        .selectExpr("line_id", "target_table", f"inline({per_table_sql(cells)})")
+        parse(lines)
+        .selectExpr("*", f"inline({per_table_sql(defaults)}) AS (name, fallback, can_be_sent)")
         .selectExpr(
-            "line_id", "name AS column_name", "target_table", "text AS value_text", "defaulted"
+            "line_id",
+            "name AS column_name",
+            "target_table",
+            f"IF(can_be_sent, {member_text_sql('name', 'fallback')}, fallback) AS value_text",
+            "NOT (can_be_sent AND map_contains_key(members, name)) AS defaulted",
         )
     )
 
 
 def generated_columns(lines: DataFrame) -> DataFrame:
     """The value of each computed column of each well-formed line; null where it cannot be had."""
-    reader = LineReader(wanted=lambda table: [table[n] for f in table.computed for n in f.inputs])
-    values = {}
-    for table in reader.tables:
-        pairs = (f"{quote(f.name)}, {reader.value_sql(table, f.name)}" for f in table.computed)
-        values[table.name] = f"map({', '.join(pairs)})"
-    return reader.read_own(lines).selectExpr(
-        "line_id",
-        "target_table",
-        f"explode({per_table_sql(values)}) AS (column_name, computed_value)",
+    parsed = parse(lines, only=[table for table in LEDGER_TABLES if table.computed])
+    return cells(parsed.where("line_table IS NOT NULL"), lambda table: table.computed).selectExpr(
+        "line_id", "target_table", "column_name", f"CAST(value AS {MONEY}) AS computed_value"
     )
 
 
@@ -64,21 +62,14 @@ def assign_keys(ledger: Ledger, lines: DataFrame) -> DataFrame:
 
 def check_rows(lines: DataFrame) -> DataFrame:
     """One row per line and column that breaks a rule; a malformed line breaks column ``*``."""
-    reader = LineReader()
-    return (
-        reader.read(lines)
-        .selectExpr("line_id", "target_table", f"inline({reader.faults_sql()})")
-        .select("line_id", "column_name", "target_table", "broken_rule")
-    )
+    return faults(parse(lines))
 
 
 def check_unique(ledger: Ledger, lines: DataFrame) -> DataFrame:
     """One row per line and unique key that a stored row or another line holds too."""
-    reader = LineReader(wanted=lambda table: [table[n] for key in table.unique.values() for n in key])
-    keys = {t.name: integrity.unique_keys_sql(t, partial(reader.value_sql, t)) for t in reader.tables}
     held = materialize(
-        reader.read_own(lines)
-        .selectExpr("line_id", "target_table", f"explode({per_table_sql(keys)}) AS key")
+        with_keys(parse(lines, only=[table for table in LEDGER_TABLES if table.unique]))
+        .selectExpr("line_id", "target_table", "explode(keys) AS key")
         .where("key IS NOT NULL")
     )
     stored = named_in(integrity.stored_keys(ledger), held, "key")
@@ -94,7 +85,7 @@ def check_unique(ledger: Ledger, lines: DataFrame) -> DataFrame:
     )
     return held.join(reshuffled(clashes, "key"), "key").selectExpr(
         "line_id",
-        f"{integrity.KEY_NAME_SQL} AS key_name",
+        f"{key_name_sql('key')} AS key_name",
         "target_table",
         "stored_id",
         "line_count",
@@ -104,10 +95,10 @@ def check_unique(ledger: Ledger, lines: DataFrame) -> DataFrame:
 
 def check_references(ledger: Ledger, lines: DataFrame) -> DataFrame:
     """One row per parent id, stored or incoming, that names no stored row."""
-    reader = LineReader(wanted=lambda table: table.foreign_keys)
-    incoming = reader.read_own(lines).selectExpr(
-        "'load' AS origin", "target_table AS table_name", "line_id AS row_id", *reader.parent_ids_sql()
+    sent = parse(lines, only=CHILD_TABLES).selectExpr(
+        "'load' AS origin", "target_table AS table_name", "line_id AS row_id", "line_table", "members"
     )
+    incoming = with_parent_ids(sent).drop("line_table", "members")
     stored = integrity.stored_children(ledger).withColumn("origin", F.lit("stored"))
     return integrity.with_missing_parents(union_all([incoming, stored]), ledger).selectExpr(
         "origin", "table_name AS child_table", "row_id AS row_key", "inline(missing_parents)"

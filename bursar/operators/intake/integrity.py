@@ -2,14 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bursar.functions.dates import midnight
-from bursar.functions.rules import broken_rule_sql, computed_value_sql, key_value_sql, rule_sql
+from bursar.functions.rules import (
+    broken_rule_sql,
+    computed_value_sql,
+    key_name_sql,
+    rule_sql,
+    unique_keys_sql,
+)
 from bursar.functions.text import declared_spelling_sql, quote
 from bursar.ledger import Ledger
 from bursar.plans.frames import reshuffled, union_all
@@ -45,15 +51,6 @@ def with_next_ids(ledger: Ledger, lines: DataFrame, tables: Sequence[Table]) ->
     )
 
 
-def unique_keys_sql(table: Table, locate: Callable[[str], str] = str) -> str:
-    """An array of the row's unique keys, each as the text ``<key name>:<value>``."""
-    keys = (f"{quote(name + ':')} || {key_value_sql(table, name, locate)}" for name in table.unique)
-    return f"array({', '.join(keys)})"
-
-
-KEY_NAME_SQL = "substring_index(key, ':', 1)"
-
-
 def stored_keys(ledger: Ledger, tables: Sequence[Table] = LEDGER_TABLES) -> DataFrame:
     """``(table_name, row_id, key)`` for every unique key of every stored row."""
     return union_all(
@@ -103,7 +100,7 @@ def rule_breaks(ledger: Ledger) -> DataFrame:
     repeats = (
         keys.join(reshuffled(shared, "key"), "key")
         .where("row_id > first_id")
-        .selectExpr("table_name", "row_id", f"{KEY_NAME_SQL} AS subject", "'unique' AS broken_rule")
+        .selectExpr("table_name", "row_id", f"{key_name_sql('key')} AS subject", "'unique' AS broken_rule")
     )
     orphans = with_missing_parents(stored_children(ledger), ledger).selectExpr(
         "table_name",

@@ -1,22 +1,28 @@
-"""Reading raw load lines, each a table name and a JSON object of column values."""
+"""Reading raw load lines, each a table name and a JSON object of column values.
+
+A payload is parsed once, whatever its table. The column rules then run over one row per line and
+column. That keeps the generated code small enough for the JVM to compile; an expression for every
+column of every table does not, and is several times slower.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bursar.functions.rules import (
     broken_rule_sql,
-    computed_value_sql,
     formula_sql,
     rule_sql,
     strict_cast_sql,
+    unique_keys_sql,
 )
-from bursar.functions.text import folded_sql, quote
-from bursar.schema import LEDGER_TABLES, TABLES_BY_NAME, Field, Table
+from bursar.functions.text import declared_spelling_sql, folded_sql, quote
+from bursar.plans.frames import spread_out
+from bursar.schema import CHILD_TABLES, LEDGER_TABLES, TABLES_BY_NAME, Field, Table
 
 # Spark passes an unquoted 12345678.90 through a double and hands back 1.23456789E7. Such numbers
 # are put in quotes before parsing; the pattern steps over strings, so that text is left alone.
@@ -35,11 +41,14 @@ def per_table_sql(expressions: Mapping[str, str], otherwise: str = "NULL") -> st
     return f"CASE line_table {cases} ELSE {otherwise} END"
 
 
-def with_members(lines: DataFrame) -> DataFrame:
-    """Add ``members``, the payload as a map of texts, and ``line_table``.
+def parse(lines: DataFrame, only: Iterable[Table] | None = None) -> DataFrame:
+    """Replace the payload by ``members``, a map of texts, and add ``line_table``.
 
-    ``line_table`` is the target table on a well-formed line and null on any other.
+    ``line_table`` is the target table on a well-formed line and null on any other. With ``only``,
+    the lines for other tables are dropped unread.
     """
+    if only is not None:
+        lines = lines.where(F.col("target_table").isin([table.name for table in only]))
     payload = F.when(
         F.col("payload").rlike(rf":\s*+{_INEXACT_START}"),
         F.regexp_replace("payload", _UP_TO_INEXACT_NUMBER, '$1"$2"'),
@@ -54,8 +63,9 @@ def with_members(lines: DataFrame) -> DataFrame:
         & F.expr("size(parsed) = 2 AND get(parsed, 0) IS NOT NULL")
         & (F.expr("get(parsed, 1)['seal']") == seal)
     )
-    return lines.withColumn("parsed", _computed_once(parsed)).select(
-        *lines.columns,
+    # A generator's output is computed once; a plain column would be copied into every later filter.
+    return spread_out(lines).withColumn("parsed", F.explode(F.array(parsed))).select(
+        *(name for name in lines.columns if name != "payload"),
         F.expr("get(parsed, 0) AS members"),
         F.when(well_formed, F.col("target_table")).alias("line_table"),
     )
@@ -66,100 +76,87 @@ def member_text_sql(name: str, default: str) -> str:
     return f"coalesce(members[{name}], IF(map_contains_key(members, {name}), NULL, {default}))"
 
 
-class LineReader:
-    """Reads some columns of some tables, in one scan and with one JSON parse per line.
+def value_sql(table: Table, column: str) -> str:
+    """A supplied column's typed value on a parsed line, after defaults; null if it is unreadable."""
+    field = table[column]
+    text = f"members[{quote(column)}]"
+    if field.default is not None:
+        text = member_text_sql(quote(column), quote(field.default))
+    if field.choices:
+        return declared_spelling_sql(text, field.choices)
+    return text if field.type == "string" else strict_cast_sql(text, field.type)
 
-    The columns' rules travel as a literal array, over which a single expression runs. An expression
-    per column of every table would compile to a method too large for the JVM to optimise.
-    """
 
-    def __init__(
-        self,
-        tables: Sequence[Table] = LEDGER_TABLES,
-        wanted: Callable[[Table], Iterable[Field]] = lambda table: table.supplied,
-    ) -> None:
-        self._fields = {table.name: list(wanted(table)) for table in tables}
-        self.tables = [table for table in tables if self._fields[table.name]]
-
-    def read(self, lines: DataFrame) -> DataFrame:
-        """Add ``line_table`` and ``cells``: per wanted column its name, value and broken rule.
-
-        A value is the plain text of what was read, after defaults, and null if it breaks a rule.
-        """
-        fields = [field for table in self.tables for field in self._fields[table.name]]
-        rule = {entry: f"cell.rule.{entry}" for entry in rule_sql(fields[0])}
-        casts = " ".join(
-            f"WHEN {quote(kind)} THEN string({strict_cast_sql('cell.text', kind)})"
-            for kind in sorted({field.type for field in fields} - {"string"})
-        )
-        value = f"""
-            CASE {rule["kind"]}
-                WHEN 'string' THEN cell.text
-                WHEN 'enum' THEN {rule["spellings"]}[{folded_sql("cell.text")}]
-                {casts}
-            END"""
-        broken = broken_rule_sql(rule, "cell.text", "cell.value")
-        steps = (
-            f"cell AS rule, {member_text_sql('cell.name', 'cell.default_text')} AS text",
-            f"cell.rule, cell.text, {value} AS value",
-            f"cell.rule.name, cell.value, {broken} AS broken_rule",
-            "cell.name, IF(cell.broken_rule IS NULL, cell.value, NULL) AS value, cell.broken_rule",
-        )
-        cells = per_table_sql({table.name: self._rules_sql(table) for table in self.tables})
-        for step in steps:
-            cells = f"transform({cells}, cell -> struct({step}))"
-        return with_members(lines).select(
-            *lines.columns, "line_table", _computed_once(F.expr(cells)).alias("cells")
-        )
+def cells(parsed: DataFrame, wanted: Callable[[Table], list[Field]]) -> DataFrame:
+    """One row per well-formed line and wanted column of its table; one row of nulls for other lines.
 
-    def read_own(self, lines: DataFrame) -> DataFrame:
-        """:meth:`read` the well-formed lines of these tables; other payloads are not even parsed."""
-        own = lines.where(F.col("target_table").isin([table.name for table in self.tables]))
-        return self.read(own).where("line_table IS NOT NULL")
-
-    def value_sql(self, table: Table, column: str) -> str:
-        """The typed value of a wanted or computed column, on a line of that table."""
-        field = table[column]
-        if field.inputs:
-            return computed_value_sql(field, partial(self.value_sql, table))
-        return f"try_cast(get(cells, {self._fields[table.name].index(field)}).value AS {field.type})"
-
-    def faults_sql(self) -> str:
-        """An array of the line's ``(column_name, broken_rule)``; a malformed one breaks ``*``."""
-        computed = {}
-        for table in self.tables:
-            verdicts = []
-            for field in table.computed:
-                exact = formula_sql(field, partial(self.value_sql, table))
-                broken = broken_rule_sql(rule_sql(field), exact, self.value_sql(table, field.name))
-                verdicts.append(_cell_sql(field.name, broken))
-            computed[table.name] = f"concat(cells, array({', '.join(verdicts)}))"
-        cells = per_table_sql(computed, otherwise=f"array({_cell_sql('*', quote('malformed'))})")
-        return (
-            f"transform(filter({cells}, cell -> cell.broken_rule IS NOT NULL),"
-            " cell -> struct(cell.name AS column_name, cell.broken_rule))"
+    Each has its ``column_name``, the text of the ``value`` that was read, and its ``broken_rule``.
+    """
+    rules, formulas, kinds = {}, [], set()
+    for table in filter(wanted, LEDGER_TABLES):
+        structs = []
+        for field in wanted(table):
+            rule = rule_sql(field)
+            structs.append(f"struct({', '.join(f'{sql} AS {name}' for name, sql in rule.items())})")
+            kinds.add(field.type)
+            if field.inputs:
+                formulas.append(
+                    f"WHEN name = {quote(field.name)} AND line_table = {quote(table.name)}"
+                    f" THEN string({formula_sql(field, partial(value_sql, table))})"
+                )
+        rules[table.name] = f"array({', '.join(structs)})"
+    casts = (
+        f"WHEN {quote(kind)} THEN string({strict_cast_sql('text', kind)})"
+        for kind in sorted(kinds - {"string"})
+    )
+    text = f"CASE {' '.join(formulas)} WHEN true THEN {member_text_sql('name', 'default_text')} END"
+    value = f"CASE kind WHEN 'enum' THEN spellings[{folded_sql('text')}] {' '.join(casts)} ELSE text END"
+    return (
+        parsed.selectExpr("*", f"inline_outer({per_table_sql(rules)})")
+        .selectExpr("*", f"{text} AS text")
+        .selectExpr("*", f"{value} AS value")
+        .selectExpr(
+            *parsed.columns,
+            "name AS column_name",
+            "value",
+            f"{broken_rule_sql({name: name for name in rule}, 'text', 'value')} AS broken_rule",
         )
+    )
+
 
-    def parent_ids_sql(self) -> list[str]:
-        """A named expression for each parent id column, null on lines whose table lacks it."""
-        ids: dict[str, dict[str, str]] = {}
-        for table in self.tables:
-            for field in table.foreign_keys:
-                ids.setdefault(field.name, {})[table.name] = self.value_sql(table, field.name)
-        return [f"{per_table_sql(by_table)} AS {name}" for name, by_table in ids.items()]
-
-    def _rules_sql(self, table: Table) -> str:
-        rules = (
-            ", ".join(f"{sql} AS {entry}" for entry, sql in rule_sql(field).items())
-            for field in self._fields[table.name]
+def faults(parsed: DataFrame) -> DataFrame:
+    """One row per line and column that breaks a rule; a malformed line breaks column ``*``."""
+    broken_rule = "IF(line_table IS NULL, 'malformed', broken_rule)"
+    return (
+        cells(parsed, lambda table: table.supplied + table.computed)
+        .selectExpr(
+            "line_id",
+            "coalesce(column_name, '*') AS column_name",
+            "target_table",
+            f"explode(array({broken_rule})) AS broken_rule",
         )
-        return f"array({', '.join(f'struct({rule})' for rule in rules)})"
+        .where("broken_rule IS NOT NULL")
+    )
+
+
+def with_keys(parsed: DataFrame) -> DataFrame:
+    """Add the array ``keys`` of the line's unique keys; one is null if a column of it breaks a rule."""
+    values, keys = {}, {}
 
+    def if_valid(table: Table, column: str) -> str:
+        name = f"{table.name}_{column}"
+        values[name] = F.expr(per_table_sql({table.name: value_sql(table, column)}))
+        return f"IF({broken_rule_sql(rule_sql(table[column]), name, name)} IS NULL, {name}, NULL)"
 
-def _cell_sql(name: str, broken_rule: str) -> str:
-    return f"struct({quote(name)} AS name, string(NULL) AS value, {broken_rule} AS broken_rule)"
+    for table in LEDGER_TABLES:
+        keys[table.name] = unique_keys_sql(table, partial(if_valid, table))
+    return parsed.withColumns(values).selectExpr(*parsed.columns, f"{per_table_sql(keys)} AS keys")
 
 
-def _computed_once(costly: Column) -> Column:
-    """The same value from a generator. A plain column would be copied into every later filter."""
-    return F.explode(F.array(costly))
+def with_parent_ids(parsed: DataFrame) -> DataFrame:
+    """Add a column for each kind of parent id, null on the lines that name no such parent."""
+    ids: dict[str, dict[str, str]] = {}
+    for table in CHILD_TABLES:
+        for field in table.foreign_keys:
+            ids.setdefault(field.name, {})[table.name] = value_sql(table, field.name)
+    return parsed.withColumns({name: F.expr(per_table_sql(sql)) for name, sql in ids.items()})

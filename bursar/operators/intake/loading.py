@@ -16,7 +16,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,7 +23,7 @@ from pyspark.sql import functions as F
 from bursar.functions.labels import first_that_holds
 from bursar.ledger import Change, Ledger
 from bursar.operators.intake import integrity
-from bursar.operators.intake.lines import LineReader, per_table_sql
+from bursar.operators.intake.lines import faults, parse, value_sql, with_keys, with_parent_ids
 from bursar.plans.frames import named_in, reshuffled, union_all
 from bursar.plans.workspace import materialize
 from bursar.schema import LEDGER_TABLES, Table
@@ -37,11 +36,11 @@ _LINE = ("line_id", "statement_id", "target_table")
 
 @dataclass(frozen=True)
 class JudgedLines:
-    """A batch of raw ``lines``, the ``values`` that ``reader`` found in them, and their ``verdicts``."""
+    """Raw ``lines`` for ``tables``, the same ``parsed``, and their ``verdicts``: outcome and keys."""
 
-    reader: LineReader
+    tables: Sequence[Table]
     lines: DataFrame
-    values: DataFrame
+    parsed: DataFrame
     verdicts: DataFrame
 
     def keys_of_duplicates(self) -> DataFrame:
@@ -49,13 +48,8 @@ class JudgedLines:
 
         A duplicate with a single key adds nothing, since that key is the one that was taken.
         """
-        duplicates = self.verdicts.where("outcome = 'DUPLICATE'")
-        return (
-            self.values.where("size(keys) > 1")
-            .join(duplicates, "line_id", "left_semi")
-            .selectExpr("explode(keys) AS key")
-            .distinct()
-        )
+        duplicates = self.verdicts.where("outcome = 'DUPLICATE' AND size(keys) > 1")
+        return duplicates.selectExpr("explode(keys) AS key").distinct()
 
 
 def load_lines(
@@ -84,9 +78,9 @@ def judge_lines(
     A load that comes in several batches passes the ``parents`` as they were when it began, and as
     ``held_keys`` those of its earlier duplicates.
     """
-    reader = LineReader(tables)
-    values = materialize(_screened(lines, reader, ledger if parents is None else parents))
-    claimed = values.where("fault IS NULL").selectExpr("line_id", "explode(keys) AS key")
+    parsed = materialize(parse(lines))
+    screened = materialize(_screened(parsed, ledger if parents is None else parents))
+    claimed = screened.where("fault IS NULL").selectExpr("line_id", "explode(keys) AS key")
     taken = integrity.stored_keys(ledger, tables).select("key")
     if held_keys is not None:
         taken = taken.unionByName(held_keys)
@@ -98,15 +92,15 @@ def judge_lines(
         .agg(F.expr("count(*) AS keys_won"))
     )
     by_keys = "IF(coalesce(keys_won, 0) = size(keys), 'INSERTED', 'DUPLICATE')"
-    verdicts = values.join(keys_won, "line_id", "left").selectExpr(
-        *_LINE, f"coalesce(fault, {by_keys}) AS outcome"
+    verdicts = screened.join(keys_won, "line_id", "left").selectExpr(
+        *_LINE, f"coalesce(fault, {by_keys}) AS outcome", "keys"
     )
-    return JudgedLines(reader, lines, values, materialize(verdicts))
+    return JudgedLines(tables, lines, parsed, materialize(verdicts))
 
 
 def store_lines(ledger: Ledger, judged: JudgedLines, today: date, atomic: bool = False) -> Change:
     """Put every judged line in either its table or the quarantine, and all in the journal."""
-    verdicts = judged.verdicts
+    verdicts = judged.verdicts.drop("keys")
     if atomic:
         failed = verdicts.where("outcome != 'INSERTED'").select("statement_id").distinct()
         failed = reshuffled(failed, "statement_id")
@@ -115,17 +109,17 @@ def store_lines(ledger: Ledger, judged: JudgedLines, today: date, atomic: bool =
     else:
         accepted = verdicts.where("outcome = 'INSERTED'")
         refused = verdicts.where("outcome != 'INSERTED'")
-    accepted = materialize(integrity.with_next_ids(ledger, accepted, judged.reader.tables))
+    accepted = materialize(integrity.with_next_ids(ledger, accepted, judged.tables))
 
     def new_rows(table: Table) -> DataFrame:
         in_table = F.col("target_table") == table.name
-        columns = (f"{judged.reader.value_sql(table, f.name)} AS {f.name}" for f in table.supplied)
-        rows = judged.values.where(in_table).join(accepted.where(in_table), "line_id")
+        columns = (f"{value_sql(table, f.name)} AS {f.name}" for f in table.supplied)
+        rows = judged.parsed.where(in_table).join(accepted.where(in_table), "line_id")
         return integrity.as_new_rows(rows.selectExpr(f"new_id AS {table.id}", *columns), table, today)
 
     return Change(
         append={
-            **{table.name: new_rows(table) for table in judged.reader.tables},
+            **{table.name: new_rows(table) for table in judged.tables},
             JOURNAL: union_all([accepted, refused]).select(*_LINE, "outcome", "new_id"),
             QUARANTINE: judged.lines.join(refused.select("line_id", "outcome"), "line_id"),
         }
@@ -157,17 +151,10 @@ def outcome_summary(outcomes: DataFrame) -> DataFrame:
     )
 
 
-def _screened(lines: DataFrame, reader: LineReader, parents: Ledger) -> DataFrame:
-    """Each line's ``cells`` and unique ``keys``, and the ``fault`` that it has on its own."""
-    keys = {t.name: integrity.unique_keys_sql(t, partial(reader.value_sql, t)) for t in reader.tables}
-    read = reader.read(lines).selectExpr(
-        *_LINE,
-        "line_table",
-        f"size({reader.faults_sql()}) > 0 AS breaks_a_rule",
-        f"{per_table_sql(keys)} AS keys",
-        "transform(cells, cell -> struct(cell.value)) AS cells",
-        *reader.parent_ids_sql(),
-    )
+def _screened(parsed: DataFrame, parents: Ledger) -> DataFrame:
+    """Each line's unique ``keys``, and the ``fault`` that it has whatever the other lines hold."""
+    invalid = faults(parsed).selectExpr("line_id", "true AS breaks_a_rule").distinct()
+    linked = with_parent_ids(with_keys(parsed)).drop("members")
     fault = first_that_holds(
         {
             "MALFORMED": "line_table IS NULL",
@@ -175,6 +162,8 @@ def _screened(lines: DataFrame, reader: LineReader, parents: Ledger) -> DataFram
             "ORPHAN": "size(missing_parents) > 0",
         }
     )
-    return integrity.with_missing_parents(read, parents).select(
-        *_LINE, fault.alias("fault"), "keys", "cells"
+    return (
+        integrity.with_missing_parents(linked, parents)
+        .join(invalid, "line_id", "left")
+        .select(*_LINE, fault.alias("fault"), "keys")
     )

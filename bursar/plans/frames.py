@@ -23,6 +23,12 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
+def spread_out(scan: DataFrame) -> DataFrame:
+    """The rows in a partition per core at least, before work that costs far more than reading them."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if len(scan.inputFiles()) < cores else scan
+
+
 def reshuffled(rows: DataFrame, *keys: str) -> DataFrame:
     """The same rows, for joining to a side on which one key may be very frequent.
 
