@@ -90,10 +90,12 @@ def _dependants(ledger: Ledger, leaving: DataFrame) -> DataFrame:
     counts = (f"count_if(child = {quote(child)}) AS {name}" for child, name in _COUNT_COLUMNS.items())
     return (
         union_all(children)
+        .groupBy("student_id", "other_table", "other_id")
+        .agg(*map(F.expr, counts))
         .join(leaving.withColumn("leaves", F.lit(True)), "student_id", "left")
         .groupBy(
             F.expr("IF(leaves, 'students', other_table) AS target_table"),
             F.expr("IF(leaves, student_id, other_id) AS row_id"),
         )
-        .agg(*map(F.expr, counts))
+        .agg(*(F.sum(name).alias(name) for name in _COUNT_COLUMNS.values()))
     )

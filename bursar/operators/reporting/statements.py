@@ -35,12 +35,14 @@ def student_statement(ledger: Ledger, requests: DataFrame) -> DataFrame:
 
 
 def student_payment_history(ledger: Ledger, requests: DataFrame) -> DataFrame:
-    """All payments of each student whom ``requests`` names, numbered from the newest."""
-    payments = named_in(ledger["payments"], requests, "student_id").withColumn(
-        "newest_first", F.expr("-unix_date(payment_date)")
-    )
+    """All payments of each student whom ``requests`` names, numbered from the newest.
+
+    The students are picked last so that it is done once; Spark still moves it below the window.
+    """
+    payments = ledger["payments"].withColumn("newest_first", F.expr("-unix_date(payment_date)"))
     histories = OrderedGroups(payments, ["student_id"], ["newest_first", "payment_id"])
-    return histories.look_back(payments, lines_above=earlier_count()).selectExpr(
+    listed = histories.look_back(payments, lines_above=earlier_count())
+    return named_in(listed, requests, "student_id").selectExpr(
         "payment_id",
         "student_id",
         "lines_above + 1 AS line_no",
