@@ -13,7 +13,12 @@ Ledger = Mapping[str, DataFrame]
 
 @dataclass(frozen=True)
 class Change:
-    """Tables to replace whole and rows to append, which take effect together or not at all."""
+    """New rows by table name, which take effect together or not at all. A table is named once.
+
+    They ``replace`` the whole table, ``append`` to it, or ``upsert``: take the place of the stored
+    rows, if any, that have the same value in the first column.
+    """
 
     replace: Mapping[str, DataFrame] = field(default_factory=dict)
     append: Mapping[str, DataFrame] = field(default_factory=dict)
+    upsert: Mapping[str, DataFrame] = field(default_factory=dict)

@@ -11,16 +11,15 @@ from bursar.ledger import Ledger
 from bursar.operators.accounts import approved_awards, award_by_formula, first_bill_per_student
 from bursar.plans.frames import reshuffled, union_all
 from bursar.plans.running import OrderedGroups, earlier_value
-
-_PAIR = ["student_id", "fee_id"]
+from bursar.schema import BILL
 
 
 def payment_reconciliation(ledger: Ledger) -> DataFrame:
     """The student and fee pairs whose stored paid amount is not the sum of their receipts."""
     entries = union_all(
         [
-            ledger["dues"].selectExpr(*_PAIR, "true AS is_due", "amount_paid AS on_due"),
-            ledger["payments"].selectExpr(*_PAIR, "false AS is_due", "amount_paid AS on_receipt"),
+            ledger["dues"].selectExpr(*BILL, "true AS is_due", "amount_paid AS on_due"),
+            ledger["payments"].selectExpr(*BILL, "false AS is_due", "amount_paid AS on_receipt"),
         ]
     )
     finding = first_that_holds(
@@ -32,7 +31,7 @@ def payment_reconciliation(ledger: Ledger) -> DataFrame:
         otherwise="OVER_RECEIPTED",
     )
     return (
-        entries.groupBy(*_PAIR)
+        entries.groupBy(*BILL)
         .agg(
             F.expr("count_if(is_due) AS due_count"),
             F.expr("count_if(NOT is_due) AS payment_count"),
@@ -52,7 +51,7 @@ def billing_audit(ledger: Ledger) -> DataFrame:
     )
     repeated = (
         ledger["dues"]
-        .groupBy(*_PAIR)
+        .groupBy(*BILL)
         .agg(F.expr("min(due_id) AS first_due_id"), F.expr("count(*) AS due_count"))
         .where("due_count > 1")
     )
@@ -73,10 +72,10 @@ def billing_audit(ledger: Ledger) -> DataFrame:
     return (
         ledger["dues"]
         .join(prices, "fee_id", "left")
-        .join(reshuffled(repeated, *_PAIR), _PAIR, "left")
+        .join(reshuffled(repeated, *BILL), BILL, "left")
         .join(ledger["students"].select("student_id", "program"), "student_id", "left")
         .withColumn("finding", finding)
-        .selectExpr("due_id", "finding", *_PAIR, f"{amount} AS amount")
+        .selectExpr("due_id", "finding", *BILL, f"{amount} AS amount")
     )
 
 
@@ -115,7 +114,7 @@ def award_audit(ledger: Ledger) -> DataFrame:
 def suspected_double_payments(ledger: Ledger, within_days: int = 3) -> DataFrame:
     """Payments that follow one of the same student, fee and amount by at most ``within_days``."""
     payments = ledger["payments"]
-    alike = OrderedGroups(payments, [*_PAIR, "amount_paid"], ["payment_date", "payment_id"])
+    alike = OrderedGroups(payments, [*BILL, "amount_paid"], ["payment_date", "payment_id"])
     return (
         alike.look_back(
             payments,
@@ -125,7 +124,7 @@ def suspected_double_payments(ledger: Ledger, within_days: int = 3) -> DataFrame
         .selectExpr(
             "payment_id",
             "previous_payment_id",
-            *_PAIR,
+            *BILL,
             "amount_paid",
             "payment_date",
             "datediff(payment_date, previous_date) AS days_apart",

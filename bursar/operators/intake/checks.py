@@ -69,7 +69,7 @@ def check_unique(ledger: Ledger, lines: DataFrame) -> DataFrame:
     """One row per line and unique key that a stored row or another line holds too."""
     held = materialize(
         with_keys(parse(lines, only=[table for table in LEDGER_TABLES if table.unique]))
-        .selectExpr("line_id", "target_table", "explode(keys) AS key")
+        .selectExpr("line_id", "target_table", "explode_outer(keys) AS key")
         .where("key IS NOT NULL")
     )
     stored = named_in(integrity.stored_keys(ledger), held, "key")

@@ -28,7 +28,7 @@ def with_computed_columns(rows: DataFrame, table: Table) -> DataFrame:
     return rows.withColumns({f.name: F.expr(computed_value_sql(f)) for f in table.computed})
 
 
-def as_new_rows(rows: DataFrame, table: Table, today: date) -> DataFrame:
+def as_stored_rows(rows: DataFrame, table: Table, today: date) -> DataFrame:
     """Make whole rows of ``table``: default the absent columns, then compute and stamp."""
     absent = [field for field in table.supplied if field.name not in rows.columns]
     filled = {field.name: F.lit(field.default).cast(field.type) for field in absent}

@@ -45,8 +45,10 @@ def ledger_build(spark: SparkSession, source: str, target: str | None = None) ->
     """
     export = open_ledger(spark, source)
     tables = {t.name: integrity.with_computed_columns(export[t.name], t) for t in LEDGER_TABLES}
-    change = Change(append=tables, replace={RULE_BREAKS: integrity.rule_breaks(tables)})
-    ledger = empty_ledger(spark, target).commit(change)
+    empty = empty_ledger(spark, target)
+    filled = empty.draft().commit(Change(append=tables))
+    checked = filled.commit(Change(replace={RULE_BREAKS: integrity.rule_breaks(filled)}))
+    ledger = empty.publish(checked.tables)
 
     orphans = {}
     for name, rule, rows in (

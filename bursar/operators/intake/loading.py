@@ -115,7 +115,7 @@ def store_lines(ledger: Ledger, judged: JudgedLines, today: date, atomic: bool =
         in_table = F.col("target_table") == table.name
         columns = (f"{value_sql(table, f.name)} AS {f.name}" for f in table.supplied)
         rows = judged.parsed.where(in_table).join(accepted.where(in_table), "line_id")
-        return integrity.as_new_rows(rows.selectExpr(f"new_id AS {table.id}", *columns), table, today)
+        return integrity.as_stored_rows(rows.selectExpr(f"new_id AS {table.id}", *columns), table, today)
 
     return Change(
         append={

@@ -23,7 +23,7 @@ from bursar.ledger import Ledger
 from bursar.plans.frames import reshuffled
 from bursar.plans.numbering import numbered
 from bursar.plans.workspace import materialize
-from bursar.schema import PAYMENT_METHODS
+from bursar.schema import BILL, PAYMENT_METHODS
 
 # The program's habit counts as this many of the student's own payments.
 _PRIOR_PAYMENTS = 5
@@ -41,20 +41,20 @@ _TRAITS = {
     "off_bill": "coalesce(amount_paid > bill.total_fee, true)",
 }
 
-_SHOWN = ("payment_id", "student_id", "fee_id", "amount_paid", "payment_date", "payment_method")
+_SHOWN = ("payment_id", *BILL, "amount_paid", "payment_date", "payment_method")
 
 
 def payment_anomaly_scores(ledger: Ledger) -> DataFrame:
     """Every payment with its scores, the largest of them as ``main_reason``, and its queue place."""
     bills = (
         ledger["dues"]
-        .groupBy("student_id", "fee_id")
+        .groupBy(*BILL)
         .agg(*(F.min_by(name, "due_id").alias(name) for name in ("due_date", "total_fee")))
-        .selectExpr("student_id", "fee_id", "struct(due_date, total_fee) AS bill")
+        .selectExpr(*BILL, "struct(due_date, total_fee) AS bill")
     )
     payments = materialize(
         ledger["payments"]
-        .join(reshuffled(bills, "student_id", "fee_id"), ["student_id", "fee_id"], "left")
+        .join(reshuffled(bills, *BILL), BILL, "left")
         .selectExpr(
             *_SHOWN,
             *(f"{sql} AS {name}" for name, (sql, _) in _MEASURES.items()),

@@ -1,69 +1,64 @@
 """Forecasting monthly collections from the bills, which are known ahead.
 
-Money for a month's bills comes in over the months around it. A regression over past months learns
-the share that arrives at each distance, and applies those shares to the bills around the months to
-come. One set of shares serves all programs, so that small programs borrow from large ones.
+Most of a bill's money comes in its due month, and less with every month before or after. Spreading
+the bills that way gives each month an exposure, which carries the growth of each program. What is
+learned from past months is how much comes in per unit of exposure. It is the mean of two estimates:
+
+- The program's own ratio in that month of the year, which follows its habits but is noisy.
+- The ratio of all programs in that month of the year, times the program's level over all months.
 """
 
 from __future__ import annotations
 
 from datetime import date
 
-from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bursar.functions.dates import month_label, month_number
 from bursar.functions.money import total_or_zero
 from bursar.ledger import Ledger
-from bursar.operators.models.linear import fitted_sum
 from bursar.plans.frames import union_all
 from bursar.plans.workspace import materialize
 
-_MONTHS_EARLY = 2
-_MONTHS_LATE = 4
+# The share of a bill that counts towards each month, by the months since its due month.
+_SPREAD = {-3: 0.01, -2: 0.03, -1: 0.18, 0: 0.60, 1: 0.10, 2: 0.04, 3: 0.02, 4: 0.02}
 
 
 def collections_forecast(ledger: Ledger, first_month: date, months: int) -> DataFrame:
     """Per program and month from ``first_month`` on: ``forecast``, ``actual`` and ``baseline``.
 
-    The forecast uses no payment of those months. The baseline is the same month a year before.
+    The forecast uses no payment of those months. The baseline is the same month a year before, and
+    stands in for the forecast where there is nothing to learn from.
     """
     start = month_number(F.lit(first_month))
-    features = {f"billed_{n}": lag for n, lag in enumerate(range(-_MONTHS_EARLY, _MONTHS_LATE + 1))}
-    flows = _monthly_flows(ledger)
-    # A month's figures bear on the months around it, and on the same month of the next year.
-    bearings = flows.withColumn("lag", F.explode(F.lit([*features.values(), 12]))).withColumn(
-        "month", F.expr("month + lag")
-    )
-    wanted = flows.select("program").distinct().withColumn(
-        "month", F.explode(F.sequence(start, start + (months - 1)))
-    )
-    table = materialize(
-        union_all([bearings, wanted])
-        .groupBy("program", "month")
-        .agg(
-            total_or_zero(F.expr("IF(lag = 0, paid, NULL)")).alias("actual"),
-            total_or_zero(F.expr("IF(lag = 12, paid, NULL)")).alias("baseline"),
-            *(
-                total_or_zero(F.expr(f"IF(lag = {lag}, billed, NULL)")).alias(name)
-                for name, lag in features.items()
-            ),
+    end = start + (months - 1)
+    is_training = (F.col("month") < start) & (F.col("exposure") > 0)
+
+    def past_ratio(expected: str, *peers: str) -> Column:
+        def past_sum(name: str) -> Column:
+            exact = F.when(is_training, F.col(name).cast("decimal(28,6)"))
+            return F.sum(exact).over(Window.partitionBy(*peers)).cast("double")
+
+        return F.try_divide(past_sum("actual"), past_sum(expected))
+
+    own = F.col("exposure") * past_ratio("exposure", "program", "season")
+    shared = F.col("seasonal") * F.coalesce(past_ratio("seasonal", "program"), F.lit(1.0))
+    estimate = "coalesce((own + shared) / 2, shared, baseline)"
+    return materialize(
+        _monthly_figures(ledger, F.sequence(start, end))
+        .withColumn("season", F.expr("pmod(month, 12)"))
+        .withColumn("seasonal", F.col("exposure") * past_ratio("exposure", "season"))
+        .withColumns({"own": own, "shared": shared})
+        .where(F.col("month").between(start, end))
+        .select(
+            "program",
+            month_label("month").alias("forecast_month"),
+            "actual",
+            "baseline",
+            F.expr(f"round(greatest({estimate}, 0), 2) AS forecast"),
         )
     )
-    has_bills = F.expr(" OR ".join(f"{name} != 0" for name in features))
-    training = table.where((F.col("month") < start) & has_bills)
-    estimate = F.col("baseline").cast("double")
-    if training.select("actual").distinct().count() > len(features):
-        learner = LinearRegression(labelCol="actual", fitIntercept=False, solver="normal", regParam=1)
-        estimate = fitted_sum(learner, training, list(features))
-    return table.where(F.col("month").between(start, start + (months - 1))).select(
-        "program",
-        month_label("month").alias("forecast_month"),
-        "actual",
-        "baseline",
-        F.round(F.greatest(estimate, F.lit(0.0)), 2).alias("forecast"),
-    )
 
 
 def absolute_errors(forecast: DataFrame) -> DataFrame:
@@ -73,8 +68,8 @@ def absolute_errors(forecast: DataFrame) -> DataFrame:
     )
 
 
-def _monthly_flows(ledger: Ledger) -> DataFrame:
-    """Billed and paid per program and month; a program with neither has a row with a null month."""
+def _monthly_figures(ledger: Ledger, wanted_months: Column) -> DataFrame:
+    """``actual``, ``baseline`` and ``exposure`` per program and month that has any or is wanted."""
     entries = union_all(
         [
             ledger["dues"].selectExpr("student_id", "due_date AS day", "total_fee AS billed"),
@@ -82,7 +77,24 @@ def _monthly_flows(ledger: Ledger) -> DataFrame:
         ]
     )
     sums = [F.sum("billed").alias("billed"), F.sum("paid").alias("paid")]
-    per_student = entries.groupBy("student_id", month_number("day").alias("month")).agg(*sums)
-    return materialize(
-        ledger["students"].join(per_student, "student_id", "left").groupBy("program", "month").agg(*sums)
+    # A month's figures bear on the months around it, and on the same month of the next year.
+    shares = ", ".join(f"{lag}, {share}" for lag, share in {**_SPREAD, 12: 0}.items())
+    bearings = (
+        entries.groupBy("student_id", month_number("day").alias("month"))
+        .agg(*sums)
+        .join(ledger["students"], "student_id")
+        .groupBy("program", "month")
+        .agg(*sums)
+        .selectExpr("*", f"explode(map({shares})) AS (lag, share)")
+        .withColumn("month", F.expr("month + lag"))
+    )
+    wanted = ledger["students"].select("program").distinct().withColumn("month", F.explode(wanted_months))
+    return (
+        union_all([bearings, wanted])
+        .groupBy("program", "month")
+        .agg(
+            total_or_zero(F.expr("IF(lag = 0, paid, NULL)")).alias("actual"),
+            total_or_zero(F.expr("IF(lag = 12, paid, NULL)")).alias("baseline"),
+            total_or_zero(F.expr("billed * share")).alias("exposure"),
+        )
     )

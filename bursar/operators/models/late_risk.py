@@ -5,60 +5,71 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.sql import DataFrame, Window
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bursar.ledger import Ledger
-from bursar.operators.models.linear import fitted_sum
 from bursar.plans.frames import reshuffled, union_all
 from bursar.plans.workspace import materialize
-from bursar.schema import PROGRAMS
-
-_PAIR = ["student_id", "fee_id"]
+from bursar.schema import BILL, PROGRAMS
 
 # What is known of a due in advance. Each has few values, so equal dues train as one weighted row.
 _FACTS = ("other_dues", "other_late", "gpa", "program", "due_month", "is_prepaid")
 
-# The more dues a student has behind them, the less their GPA and program add to that history.
-_UNPROVEN = "3 / (other_dues + 3)"
-_FEATURES = {
-    "history": "ln((other_late + 1) / (other_dues - other_late + 2))",
-    "unproven": _UNPROVEN,
-    "gpa_gap": "double(coalesce(gpa - 3, 0))",
-    "unproven_gpa_gap": f"{_UNPROVEN} * coalesce(gpa - 3, 0)",
-    "ungraded": "double(coalesce(gpa = 0, false))",
-    "first_half_year": "double(due_month <= 7)",
-    "prepaid": "double(is_prepaid)",
-    **{f"program_{n}": f"IF(program = '{name}', {_UNPROVEN}, 0)" for n, name in enumerate(PROGRAMS)},
-}
+# The more dues a student has behind them, the less anything else adds to that history. What is
+# known about the student fades over a few dues; the rest only on accounts that are not one person's.
+_FADING_FAST = "3 / (other_dues + 3)"
+_FADING_SLOWLY = "100 / (other_dues + 100)"
+_FEATURES = (
+    "ln((other_late + 1) / (other_dues - other_late + 2))",
+    f"{_FADING_FAST} * coalesce(gpa - 3, 0)",
+    f"IF(gpa = 0, {_FADING_FAST}, 0)",
+    *(f"IF(program = '{program}', {_FADING_FAST}, 0)" for program in PROGRAMS),
+    f"{_FADING_SLOWLY} * coalesce(gpa - 3, 0)",
+    f"IF(due_month <= 7, {_FADING_SLOWLY}, 0)",
+    f"IF(is_prepaid, {_FADING_SLOWLY}, 0)",
+)
+
+# However many dues an account has, together they weigh no more in training than this many.
+_MOST_WEIGHT_PER_STUDENT = 10
+# The order in which tasks finish disturbs the last digits of a fit. Reruns agree without them.
+_COEFFICIENT_DECIMALS = 4
 
 
 def late_payment_risk(ledger: Ledger, first_day: date, last_day: date) -> DataFrame:
     """Score the dues from ``first_day`` to ``last_day``, knowing only the payments before them.
 
-    ``baseline`` is the student's smoothed share of late dues, and ``was_late`` what happened.
+    ``baseline`` is the student's smoothed share of late dues, and ``was_late`` what happened. The
+    baseline is also the ``risk`` until there are both late and punctual dues to learn from.
     """
     dues = materialize(_described_dues(ledger, first_day, last_day))
-    features = {name: F.expr(sql) for name, sql in _FEATURES.items()}
     # A due of nothing cannot be late, and would only blur what the model learns about the others.
     training = materialize(
         dues.where("is_past AND total_fee > 0")
         .groupBy(*_FACTS, F.expr("double(was_late) AS label"))
-        .agg(F.count("*").alias("dues"))
+        .agg(F.expr(f"count(*) * least(1, {_MOST_WEIGHT_PER_STUDENT} / (other_dues + 1)) AS weight"))
     )
-    risk = F.col("baseline")
-    if training.select("label").distinct().count() == 2:
-        learner = LogisticRegression(weightCol="dues", regParam=0.001, maxIter=50, tol=1e-5)
-        log_odds = fitted_sum(learner, training.withColumns(features), list(features))
-        risk = 1 / (1 + F.exp(-log_odds))
+    can_learn = training.selectExpr("min(label) < max(label)").first()[0]
+    risk = _learned_risk(training) if can_learn else F.col("baseline")
     return (
         dues.where("NOT is_past")
-        .withColumns({**features, "baseline": F.expr("(other_late + 1) / (other_dues + 3)")})
+        .withColumn("baseline", F.expr("(other_late + 1) / (other_dues + 3)"))
         .withColumn("risk", F.when(F.col("total_fee") > 0, risk).otherwise(0.0))
         .select("due_id", "student_id", "was_late", "baseline", "risk")
     )
 
 
+def _learned_risk(training: DataFrame) -> Column:
+    """Fit the model, and return it as a plain expression, which scores faster than ``transform``."""
+    vector = array_to_vector(F.expr(f"array({', '.join(_FEATURES)})"))
+    learner = LogisticRegression(weightCol="weight", regParam=0.001, tol=1e-5)
+    model = learner.fit(training.withColumn("features", vector))
+    terms = [(model.intercept, "1"), *zip(model.coefficients, _FEATURES)]
+    log_odds = " + ".join(f"{factor:.{_COEFFICIENT_DECIMALS}f}D * ({sql})" for factor, sql in terms)
+    return F.expr(f"1 / (1 + exp(-({log_odds})))")
+
+
 def squared_errors(scored: DataFrame) -> DataFrame:
     """One row with the mean squared error of the ``model`` and of the ``baseline``."""
     return scored.selectExpr(
@@ -106,13 +117,13 @@ def _with_outcome(dues: DataFrame, payments: DataFrame) -> DataFrame:
     """Add ``was_late`` and ``first_paid``. The window has at most one row per calendar day."""
     days = union_all(
         [
-            dues.selectExpr(*_PAIR, "due_date AS day", "true AS is_due"),
-            payments.selectExpr(*_PAIR, "payment_date AS day", "amount_paid"),
+            dues.selectExpr(*BILL, "due_date AS day", "true AS is_due"),
+            payments.selectExpr(*BILL, "payment_date AS day", "amount_paid"),
         ]
     )
-    so_far = Window.partitionBy(*_PAIR).orderBy("day")
+    so_far = Window.partitionBy(*BILL).orderBy("day")
     on_due_dates = (
-        days.groupBy(*_PAIR, "day")
+        days.groupBy(*BILL, "day")
         .agg(F.expr("bool_or(is_due) AS is_due"), F.expr("sum(amount_paid) AS paid"))
         .withColumns(
             {
@@ -121,9 +132,9 @@ def _with_outcome(dues: DataFrame, payments: DataFrame) -> DataFrame:
             }
         )
         .where("is_due")
-        .selectExpr(*_PAIR, "day AS due_date", "paid_in_time", "first_paid")
+        .selectExpr(*BILL, "day AS due_date", "paid_in_time", "first_paid")
     )
-    keys = [*_PAIR, "due_date"]
+    keys = [*BILL, "due_date"]
     return dues.join(reshuffled(on_due_dates, *keys), keys).withColumn(
         "was_late", F.expr("coalesce(paid_in_time, 0) < total_fee")
     )

@@ -17,7 +17,7 @@ from bursar.functions.labels import first_that_holds
 from bursar.functions.money import or_zero
 from bursar.ledger import Change, Ledger
 from bursar.operators.accounts import award_by_formula, first_bill_per_student
-from bursar.operators.intake.integrity import as_new_rows
+from bursar.operators.intake.integrity import as_stored_rows
 from bursar.plans.frames import named_in, reshuffled, union_all
 from bursar.plans.numbering import with_new_ids
 from bursar.plans.workspace import materialize
@@ -56,15 +56,12 @@ def award_scholarships(
         "awarded_amount": F.col("award"),
     }
     applications = ledger["scholarship_applications"]
-    is_approved = F.isnotnull("is_first_application")
-    updated = applications.join(reshuffled(approved, *PAIR), PAIR, "left").withColumns(
-        {name: F.when(is_approved, new).otherwise(F.col(name)) for name, new in approval.items()}
-    )
+    updated = applications.join(reshuffled(approved, *PAIR), PAIR).withColumns(approval)
     inserted = with_new_ids(
         approved.where("is_first_application"), applications, "application_id", PAIR
     ).withColumns({**approval, "applied_date": F.lit(today)})
-    upserted = union_all([APPLICATIONS.conform(updated), as_new_rows(inserted, APPLICATIONS, today)])
-    return Change(replace={APPLICATIONS.name: upserted}, append={JOURNAL: outcomes})
+    upserted = union_all([APPLICATIONS.conform(updated), as_stored_rows(inserted, APPLICATIONS, today)])
+    return Change(upsert={APPLICATIONS.name: upserted}, append={JOURNAL: outcomes})
 
 
 def _decided(ledger: Ledger, requests: DataFrame, corrected: bool) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from bursar.functions.labels import first_that_holds
 from bursar.ledger import Change, Ledger
-from bursar.operators.intake.integrity import as_new_rows
+from bursar.operators.intake.integrity import as_stored_rows
 from bursar.plans.frames import named_in, union_all
 from bursar.plans.numbering import with_new_ids
 from bursar.plans.workspace import materialize
@@ -50,4 +50,4 @@ def term_billing(ledger: Ledger, academic_year: str, due_date: date, today: date
     outcomes = union_all([raised, passed_over]).select(
         *passed_over.columns, "due_id", "total_fee", "due_date"
     )
-    return Change(append={"dues": as_new_rows(raised, DUES, today)}, replace={OUTCOMES: outcomes})
+    return Change(append={"dues": as_stored_rows(raised, DUES, today)}, replace={OUTCOMES: outcomes})

@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 
 from bursar.functions.money import or_zero, total_or_zero
 from bursar.operators.accounts import approved_awards
+from bursar.operators.intake.integrity import with_computed_columns
 from bursar.operators.posting import awards, edits, fines, payments
 from bursar.plans.frames import union_all
+from bursar.schema import DUES
 from bursar.sources.journal import outcomes_of, post_once
 from bursar.sources.store import Snapshot
 
@@ -41,21 +43,16 @@ def close_day(ledger: Snapshot, feeds: DayFeeds, today: date) -> Snapshot:
     if str(today) in closed_days:
         return ledger.at(closed_days[str(today)])
 
-    def posting(journal, requests, operator):
-        decide = partial(operator, today=today)
-        return lambda draft: post_once(draft, journal, requests, decide)
-
-    stages = {
-        "edits": posting(edits.JOURNAL, feeds.due_updates, edits.update_dues),
-        "payments": posting(payments.JOURNAL, feeds.payment_requests, payments.record_payments),
-        "awards": posting(awards.JOURNAL, feeds.award_requests, awards.award_scholarships),
-    }
     draft = ledger.draft(f"close-{today}")
-    for name, run in stages.items():
-        log.info("closing %s: %s", today, name)
-        draft = run(draft)
+    for operator, journal, requests in (
+        (edits.update_dues, edits.JOURNAL, feeds.due_updates),
+        (payments.record_payments, payments.JOURNAL, feeds.payment_requests),
+        (awards.award_scholarships, awards.JOURNAL, feeds.award_requests),
+    ):
+        log.info("closing %s: %s", today, operator.__name__)
+        draft = post_once(draft, journal, requests, partial(operator, today=today))
     if not draft.notes.get("fined"):
-        log.info("closing %s: fines", today)
+        log.info("closing %s: late fines", today)
         draft = draft.commit(fines.impose(fines.assess_late_fines(draft, today)), fined=True)
     closed_days = {**closed_days, str(today): ledger.version + 1}
     return ledger.publish(draft.tables, **{_CLOSED_DAYS: closed_days})
@@ -66,7 +63,7 @@ def close_summary(closed: Snapshot, feeds: DayFeeds) -> DataFrame:
     posted = outcomes_of(closed, payments.JOURNAL, feeds.payment_requests).where("outcome = 'OK'")
     entries = union_all(
         [
-            closed["dues"],
+            with_computed_columns(closed["dues"], DUES),
             posted.selectExpr("student_id", "true AS is_posted"),
             closed[fines.FINED_DUES].selectExpr("student_id", "true AS is_fined"),
             approved_awards(closed).select("student_id", "awarded_amount"),

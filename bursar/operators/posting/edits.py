@@ -18,7 +18,7 @@ from bursar.functions.dates import days_past, midnight
 from bursar.functions.labels import first_that_holds
 from bursar.functions.text import declared_spelling
 from bursar.ledger import Change, Ledger
-from bursar.operators.intake.integrity import with_computed_columns
+from bursar.operators.intake.integrity import as_stored_rows
 from bursar.operators.posting.fines import fine_on_turning_overdue
 from bursar.operators.posting.overflow import overflowing_edits
 from bursar.plans.frames import named_in, reshuffled, union_all
@@ -30,7 +30,7 @@ from bursar.plans.running import (
     earlier_value,
 )
 from bursar.plans.workspace import materialize
-from bursar.schema import DUE_STATUSES, DUE_UPDATES, DUES, MONEY
+from bursar.schema import BILL, DUE_STATUSES, DUE_UPDATES, DUES, MONEY
 
 JOURNAL = "edit_outcomes"
 REFUSED = "refused_edits"
@@ -76,7 +76,7 @@ def update_dues(
         f"CAST(total_fee - amount_paid AS {MONEY}) AS balance",
     )
     return Change(
-        replace={"dues": _dues_after(ledger["dues"], steps, order, today)},
+        upsert={"dues": _edited_dues(steps, order, today)},
         append={
             JOURNAL: union_all(journal),
             REFUSED: refused.select(*DUE_UPDATES.columns, "reason"),
@@ -104,7 +104,7 @@ def _screened(ledger: Ledger, updates: DataFrame) -> DataFrame:
     return (
         _once_with_status(updates)
         .join(edited.withColumn("is_stored", F.lit(True)), "due_id", "left")
-        .select(*DUE_UPDATES.columns, "asked_status", "student_id", *_EDITABLE, reason.alias("reason"))
+        .select(*DUE_UPDATES.columns, "asked_status", *BILL, *_EDITABLE, reason.alias("reason"))
     )
 
 
@@ -143,7 +143,7 @@ def _steps(edits: DataFrame, histories: OrderedGroups, today: date) -> DataFrame
             "update_id",
             "requested_at",
             "due_id",
-            "student_id",
+            *BILL,
             *_EDITABLE,
             "old_status",
             "days_late",
@@ -152,17 +152,15 @@ def _steps(edits: DataFrame, histories: OrderedGroups, today: date) -> DataFrame
     )
 
 
-def _dues_after(dues: DataFrame, steps: DataFrame, order: Sequence[str], today: date) -> DataFrame:
-    values = F.struct(*_EDITABLE, midnight(today).alias("last_updated"))
-    last_change = (
+def _edited_dues(steps: DataFrame, order: Sequence[str], today: date) -> DataFrame:
+    """Each due that some edit altered, as the last such edit left it."""
+    edited = (
         steps.where("is_change")
         .groupBy("due_id")
-        .agg(F.max_by(values, F.struct(*order)).alias("final"))
+        .agg(F.max_by(F.struct(*BILL, *_EDITABLE), F.struct(*order)).alias("final"))
+        .select("due_id", "final.*")
     )
-    updated = dues.join(last_change, "due_id", "left").withColumns(
-        {c: F.expr(f"IF(final IS NULL, {c}, final.{c})") for c in (*_EDITABLE, "last_updated")}
-    )
-    return DUES.conform(with_computed_columns(updated, DUES))
+    return as_stored_rows(edited, DUES, today)
 
 
 def overdue_transition_fine(ledger: Ledger, updates: DataFrame, today: date) -> DataFrame:

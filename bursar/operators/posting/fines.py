@@ -50,6 +50,7 @@ def assess_late_fines(
 
 
 def impose(assessed: DataFrame) -> Change:
-    """Store the dues of :func:`assess_late_fines`, and the list of those that it fined."""
-    fined = assessed.where("fined").select("due_id", "student_id", "days_late", "late_fine")
-    return Change(replace={"dues": DUES.conform(assessed), FINED_DUES: fined})
+    """Store the dues that :func:`assess_late_fines` fined, and a list of them."""
+    fined = assessed.where("fined")
+    listed = fined.select("due_id", "student_id", "days_late", "late_fine")
+    return Change(upsert={"dues": DUES.conform(fined)}, replace={FINED_DUES: listed})

@@ -16,10 +16,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bursar.ledger import Change
-from bursar.operators.posting import awards, billing, close, edits, fines, payments
+from bursar.operators.intake.integrity import with_computed_columns
+from bursar.operators.posting import awards, billing, close, edits, fines, payments, statuses
 from bursar.plans.workspace import materialize
 from bursar.policy import BUSINESS_DATE, LATE_FINE_PER_DAY, NEXT_ACADEMIC_YEAR, NEXT_DUE_DATE
-from bursar.schema import AWARD_REQUESTS, DUE_UPDATES, PAYMENT_REQUESTS
+from bursar.schema import AWARD_REQUESTS, DUE_UPDATES, DUES, PAYMENT_REQUESTS
 from bursar.sources.journal import outcomes_of, post_once
 from bursar.sources.store import open_store
 from bursar.sources.tables import open_for_update, open_ledger, read_feed
@@ -76,13 +77,11 @@ def sync_due_status(
 ) -> DataFrame:
     """Make the status of every due that has payments agree with its stored paid amount."""
     ledger = open_for_update(spark, source, target)
-    synced = materialize(payments.synced_dues(ledger, ledger["payments"], today))
-    errors = ledger.commit(payments.store_synced(synced))[payments.AMBIGUOUS_PAIRS].count()
+    synced = materialize(statuses.synced_dues(ledger, ledger["payments"], today))
+    errors = ledger.commit(statuses.store_synced(synced))[statuses.AMBIGUOUS_BILLS].count()
     if errors:
-        log.warning("%d pairs have several dues; see %s", errors, payments.AMBIGUOUS_PAIRS)
-    return synced.where("outcome IS NOT NULL").select(
-        "due_id", "outcome", "amount_paid", "status", "late_fine", "last_updated"
-    )
+        log.warning("%d bills have several dues; see the table %s", errors, statuses.AMBIGUOUS_BILLS)
+    return synced.select("due_id", "outcome", "amount_paid", "status", "late_fine", "last_updated")
 
 
 def apply_late_fines(
@@ -222,7 +221,8 @@ def daily_close(
 def _with_count(dues: DataFrame, outcomes: DataFrame, name: str) -> DataFrame:
     """Each due's own values, and under ``name`` how many of the outcomes are about it."""
     counts = outcomes.groupBy("due_id").agg(F.count("*").alias(name))
-    return dues.join(counts, "due_id", "left").selectExpr(
+    counted = with_computed_columns(dues, DUES).join(counts, "due_id", "left")
+    return counted.selectExpr(
         "due_id",
         "total_fee",
         "amount_paid",

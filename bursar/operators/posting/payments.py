@@ -23,16 +23,15 @@ from bursar.functions.labels import first_that_holds
 from bursar.functions.rules import broken_rule_sql, rule_sql
 from bursar.functions.text import declared_spelling, folded
 from bursar.ledger import Change, Ledger
-from bursar.operators.intake.integrity import as_new_rows, with_computed_columns
+from bursar.operators.intake.integrity import as_stored_rows, with_computed_columns
 from bursar.plans.claims import granted_claims
 from bursar.plans.frames import named_in, reshuffled, union_all
 from bursar.plans.numbering import with_new_ids
 from bursar.plans.running import OrderedGroups, earlier_sum, earlier_value
 from bursar.plans.workspace import materialize
-from bursar.schema import DUES, MONEY, PAYMENT_METHODS, PAYMENTS
+from bursar.schema import BILL, DUES, MONEY, PAYMENT_METHODS, PAYMENTS
 
 JOURNAL = "payment_outcomes"
-AMBIGUOUS_PAIRS = "ambiguous_due_pairs"
 
 BY_REQUEST_TIME = ("requested_at", "request_id")
 BY_ARRIVAL = ("request_id",)
@@ -46,8 +45,6 @@ _MESSAGE = """
     END
 """
 
-_PAIR = ["student_id", "fee_id"]
-
 
 def record_payments(
     ledger: Ledger,
@@ -78,9 +75,9 @@ def record_payments(
     )
     queues = OrderedGroups(screened.where("due_id IS NOT NULL"), ["due_id"], order)
     return Change(
-        replace={"dues": _dues_after(ledger["dues"], accepted, order, today, corrected)},
+        upsert={"dues": _paid_dues(ledger["dues"], accepted, order, today, corrected)},
         append={
-            "payments": as_new_rows(payments, PAYMENTS, today),
+            "payments": as_stored_rows(payments, PAYMENTS, today),
             JOURNAL: _outcomes(judged, queues, corrected),
         },
     )
@@ -94,7 +91,7 @@ def _screened(ledger: Ledger, requests: DataFrame) -> DataFrame:
     """
     bills = (
         ledger["dues"]
-        .groupBy(*_PAIR)
+        .groupBy(*BILL)
         .agg(
             F.expr("count(*) AS due_count"),
             F.expr("min(due_id) AS due_id"),
@@ -112,13 +109,13 @@ def _screened(ledger: Ledger, requests: DataFrame) -> DataFrame:
     broken = ", ".join(broken_rule_sql(rule_sql(PAYMENTS[name]), v, v) for name, v in checked.items())
     return (
         requested.distinct()
-        .join(reshuffled(named_in(bills, requests, *_PAIR), *_PAIR), _PAIR, "left")
+        .join(reshuffled(named_in(bills, requests, *BILL), *BILL), BILL, "left")
         .join(reshuffled(reused, "receipt_key"), "receipt_key", "left")
         .withColumn("method", declared_spelling("payment_method", PAYMENT_METHODS))
         .selectExpr(
             "request_id",
             "requested_at",
-            *_PAIR,
+            *BILL,
             "amount",
             "method AS payment_method",
             "receipt_no",
@@ -174,7 +171,7 @@ def _outcomes(judged: DataFrame, queues: OrderedGroups, corrected: bool) -> Data
     )
 
 
-def _dues_after(
+def _paid_dues(
     dues: DataFrame, accepted: DataFrame, order: Sequence[str], today: date, corrected: bool
 ) -> DataFrame:
     posted = accepted.groupBy("due_id").agg(
@@ -188,52 +185,5 @@ def _dues_after(
     }
     if corrected:
         changed["late_fine"] = F.expr(f"IF({balance} <= 0, 0, late_fine)")
-    touched = F.isnotnull("posted")
-    updated = dues.join(posted, "due_id", "left").withColumns(
-        {name: F.when(touched, new).otherwise(F.col(name)) for name, new in changed.items()}
-    )
+    updated = dues.join(posted, "due_id").withColumns(changed)
     return DUES.conform(with_computed_columns(updated, DUES))
-
-
-def synced_dues(ledger: Ledger, new_payments: DataFrame, today: date) -> DataFrame:
-    """Every due with its status brought into line after payments were inserted directly.
-
-    Only the due's stored paid amount counts, and it never moves: in full means Paid and no fine, in
-    part means Partial. ``outcome`` is CHANGED, UNCHANGED or AMBIGUOUS_DUE, and null on dues that no
-    new payment names.
-    """
-    sharing = ledger["dues"].groupBy(*_PAIR).agg(F.expr("count(*) AS due_count"))
-    named = reshuffled(named_in(sharing, new_payments, *_PAIR), *_PAIR)
-    settled = "due_count = 1 AND amount_paid >= total_fee"
-    earned = first_that_holds({"Paid": settled, "Partial": "due_count = 1 AND amount_paid > 0"})
-    changed = "NOT (new_status <=> status AND new_fine <=> late_fine)"
-    outcome = first_that_holds(
-        {"AMBIGUOUS_DUE": "due_count > 1", "CHANGED": changed, "UNCHANGED": "due_count = 1"}
-    )
-    return (
-        ledger["dues"]
-        .join(named, _PAIR, "left")
-        .withColumns(
-            {
-                "new_status": F.coalesce(earned, "status"),
-                "new_fine": F.expr(f"IF({settled}, 0.00, late_fine)"),
-            }
-        )
-        .withColumns(
-            {
-                "outcome": outcome,
-                "status": F.col("new_status"),
-                "late_fine": F.col("new_fine"),
-                "last_updated": F.coalesce(F.when(F.expr(changed), midnight(today)), "last_updated"),
-            }
-        )
-        .select(*DUES.columns, "outcome")
-    )
-
-
-def store_synced(synced: DataFrame) -> Change:
-    """Store the dues of :func:`synced_dues`, and the pairs that it could not decide."""
-    errors = (
-        synced.where("outcome = 'AMBIGUOUS_DUE'").groupBy(*_PAIR).agg(F.expr("count(*) AS due_count"))
-    )
-    return Change(replace={"dues": DUES.conform(synced), AMBIGUOUS_PAIRS: errors})

@@ -288,8 +288,7 @@ def report_pack(
         "program_net_revenue": (reports.program_net_revenue, "net_revenue"),
         "student_balance_report": (reports.student_balance_report, "outstanding_balance"),
     }
-    builders = {name: build for name, (build, _) in contents.items()}
-    built = concurrently(spark, lambda build: build(ledger), builders)
+    built = concurrently(spark, {name: partial(build, ledger) for name, (build, _) in contents.items()})
     pack = open_store(spark, target).commit(Change(replace=built))
     return union_all(
         _control_total(pack[name], column, "report_name", name)

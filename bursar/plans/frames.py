@@ -12,7 +12,6 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 _CONCURRENT_ACTIONS = 8
@@ -54,16 +53,14 @@ def _distinct_keys(rows: DataFrame, keys: tuple[str, ...]) -> DataFrame:
     return reshuffled(rows.select(*keys).distinct(), *keys)
 
 
-def concurrently(
-    spark: SparkSession, action: Callable[[Item], Result], items: Mapping[str, Item]
-) -> dict[str, Result]:
-    """Run ``action`` on every item at once, so that small jobs fill the gaps that large ones leave.
+def concurrently(spark: SparkSession, actions: Mapping[str, Callable[[], Result]]) -> dict[str, Result]:
+    """Run the actions at once, so that small jobs fill the gaps that large ones leave.
 
-    The actions keep the caller's job group, scheduler pool and scratch scope.
+    They keep the caller's job group, scheduler pool and scratch scope.
     """
     with ThreadPoolExecutor(_CONCURRENT_ACTIONS) as pool:
         started = {
-            name: pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item)
-            for name, item in items.items()
+            name: pool.submit(copy_context().run, inheritable_thread_target(spark)(action))
+            for name, action in actions.items()
         }
     return {name: future.result() for name, future in started.items()}

@@ -197,6 +197,9 @@ PARENT_TABLES = (STUDENTS, FEE_STRUCTURE, SCHOLARSHIPS)
 CHILD_TABLES = (DUES, PAYMENTS, APPLICATIONS)
 TABLES_BY_NAME = {table.name: table for table in LEDGER_TABLES}
 
+# The columns by which a payment finds its due. Nothing stops two dues from sharing them.
+BILL = ["student_id", "fee_id"]
+
 
 def _feed(name: str, /, **types: str) -> Table:
     return Table(name, tuple(Field(column, kind) for column, kind in types.items()))

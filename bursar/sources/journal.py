@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 
 from bursar.ledger import Change
 from bursar.plans.frames import named_in
+from bursar.plans.workspace import materialize, scratch_scope
 from bursar.sources.store import Snapshot
 
 Decide = Callable[[Snapshot, DataFrame], Change]
@@ -25,10 +26,9 @@ def outcomes_of(ledger: Snapshot, journal: str, requests: DataFrame) -> DataFram
 
 def post_once(ledger: Snapshot, journal: str, requests: DataFrame, decide: Decide) -> Snapshot:
     """Commit what ``decide`` makes of the requests that the journal does not hold yet."""
-    if journal in ledger:
-        request_id = requests.columns[0]
-        answered = outcomes_of(ledger, journal, requests).select(request_id)
-        requests = requests.join(answered, request_id, "left_anti")
-        if requests.isEmpty():
-            return ledger
-    return ledger.commit(decide(ledger, requests))
+    with scratch_scope(ledger.spark):
+        if journal in ledger and not (answered := outcomes_of(ledger, journal, requests)).isEmpty():
+            requests = materialize(requests.join(answered, requests.columns[0], "left_anti"))
+            if requests.isEmpty():
+                return ledger
+        return ledger.commit(decide(ledger, requests))

@@ -6,23 +6,31 @@ table. Readers follow the latest such file, and nothing is ever overwritten::
 
     <root>/<table>/<unique name>/part-*.parquet
     <root>/_versions/00000001.json
+
+So that a small batch does not have to rewrite a huge table, the rows that have changed are kept in
+one extra folder, the table's patch. The table is rewritten only when the patch has grown large.
 """
 
 from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
+from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from bursar.ledger import Change
-from bursar.plans.frames import concurrently
-from bursar.plans.workspace import new_folder
+from bursar.plans.frames import concurrently, not_named_in
+from bursar.plans.workspace import materialize, new_folder
 from bursar.sources.files import Location
 
+# The most rows that a published patch has. Its keys are broadcast to every reader.
+PATCH_ROWS = 2_000_000
+
 _PUBLISHED = "_versions"
 
 
@@ -35,7 +43,8 @@ class StoredTable:
     """A table's columns, and its folders: full URIs, or paths below the root of its store."""
 
     ddl: str
-    folders: tuple[str, ...] = ()
+    folders: Sequence[str] = ()
+    patch: str | None = None
 
 
 @dataclass(frozen=True, eq=False)
@@ -54,9 +63,12 @@ class Snapshot(Mapping[str, DataFrame]):
 
     def __getitem__(self, name: str) -> DataFrame:
         table = self.tables[name]
-        if not table.folders:
-            return self.spark.createDataFrame([], table.ddl)
-        return self.spark.read.schema(table.ddl).parquet(*self.paths(name))
+        rows = self._read(table.ddl, *table.folders)
+        if table.patch is None:
+            return rows
+        patch = self._read(table.ddl, table.patch)
+        key = rows.columns[0]
+        return rows.join(F.broadcast(patch.select(key)), key, "left_anti").unionByName(patch)
 
     def __contains__(self, name: object) -> bool:
         return name in self.tables
@@ -67,18 +79,10 @@ class Snapshot(Mapping[str, DataFrame]):
     def __len__(self) -> int:
         return len(self.tables)
 
-    def paths(self, name: str) -> tuple[str, ...]:
-        """Where the table's files are, for tools that read Parquet themselves."""
-        folders = self.tables[name].folders
-        return tuple(path if ":/" in path else f"{self.root}/{path}" for path in folders)
-
     def at(self, version: int) -> Snapshot:
         """The tables as they were published in ``version``."""
         listing = json.loads(self._listing(version).read_text())
-        tables = {
-            name: StoredTable(table["ddl"], tuple(table["folders"]))
-            for name, table in listing["tables"].items()
-        }
+        tables = {name: StoredTable(**table) for name, table in listing["tables"].items()}
         return replace(self, tables=tables, notes=listing["notes"], version=version)
 
     def latest(self) -> Snapshot:
@@ -92,31 +96,25 @@ class Snapshot(Mapping[str, DataFrame]):
 
         No data is copied: tables that never change there go on being read from here.
         """
-        tables = {name: StoredTable(self.tables[name].ddl, self.paths(name)) for name in self}
+        tables = {
+            name: StoredTable(t.ddl, [*map(self._uri, t.folders)], t.patch and self._uri(t.patch))
+            for name, t in self.tables.items()
+        }
         return Snapshot(self.spark, Location(self.spark, root).uri(), tables).latest()
 
-    def draft(self, name: str) -> Snapshot:
-        """The newest step of the named line of work that starts here and that readers do not see."""
-        history = f"_drafts/{name}-from-{self.version}"
+    def draft(self, name: str | None = None) -> Snapshot:
+        """A line of commits from here that readers do not see. One with a name can be resumed."""
+        history = f"_drafts/{name or uuid.uuid4().hex}-from-{self.version}"
         return replace(self, history=history, version=0, notes={}).latest()
 
     def commit(self, change: Change, **notes: Any) -> Snapshot:
         """Write the change and publish it as the next version."""
-        written = {**change.replace, **change.append}
-        folders = {name: f"{name}/{self.version + 1:08d}-{uuid.uuid4().hex}" for name in written}
-        tables = dict(self.tables)
-        for name, rows in written.items():
-            ddl = ", ".join(f"{column} {kind}" for column, kind in rows.dtypes)
-            kept = tables[name] if name in change.append and name in tables else StoredTable(ddl)
-            if kept.ddl != ddl:
-                raise ValueError(f"cannot append ({ddl}) to {name} ({kept.ddl})")
-            tables[name] = StoredTable(ddl, (*kept.folders, folders[name]))
-
-        def write(name: str) -> None:
-            written[name].write.parquet(f"{self.root}/{folders[name]}")
-
-        concurrently(self.spark, write, {name: name for name in written})
-        return self.publish(tables, **notes)
+        writes = {
+            **{name: partial(self._replaced, name, rows) for name, rows in change.replace.items()},
+            **{name: partial(self._appended, name, rows) for name, rows in change.append.items()},
+            **{name: partial(self._upserted, name, rows) for name, rows in change.upsert.items()},
+        }
+        return self.publish({**self.tables, **concurrently(self.spark, writes)}, **notes)
 
     def publish(self, tables: Mapping[str, StoredTable], **notes: Any) -> Snapshot:
         """Make tables that are already written, such as those of a draft, the next version."""
@@ -133,6 +131,40 @@ class Snapshot(Mapping[str, DataFrame]):
             raise ConcurrentChangeError(f"{taken} was published by another job") from taken
         return following
 
+    def _replaced(self, name: str, rows: DataFrame) -> StoredTable:
+        return StoredTable(_ddl(rows), [self._write(name, rows)])
+
+    def _appended(self, name: str, rows: DataFrame) -> StoredTable:
+        table = self._table_for(name, rows)
+        return replace(table, folders=[*table.folders, self._write(name, rows)])
+
+    def _upserted(self, name: str, rows: DataFrame) -> StoredTable:
+        table = self._table_for(name, rows)
+        if table.patch is not None:
+            rows = _overlaid(self._read(table.ddl, table.patch), materialize(rows))
+        folder = self._write(name, rows)
+        patch = self._read(table.ddl, folder)
+        if patch.count() <= PATCH_ROWS:
+            return replace(table, patch=folder)
+        return self._replaced(name, _overlaid(self._read(table.ddl, *table.folders), patch))
+
+    def _table_for(self, name: str, rows: DataFrame) -> StoredTable:
+        table = self.tables.get(name, StoredTable(_ddl(rows)))
+        if table.ddl != _ddl(rows):
+            raise ValueError(f"cannot add rows of ({_ddl(rows)}) to {name} ({table.ddl})")
+        return table
+
+    def _read(self, ddl: str, *folders: str) -> DataFrame:
+        return self.spark.read.schema(ddl).parquet(*map(self._uri, folders))
+
+    def _write(self, name: str, rows: DataFrame) -> str:
+        folder = f"{name}/{self.version + 1:08d}-{uuid.uuid4().hex}"
+        rows.write.parquet(self._uri(folder))
+        return folder
+
+    def _uri(self, folder: str) -> str:
+        return folder if ":/" in folder else f"{self.root}/{folder}"
+
     def _listing(self, version: int) -> Location:
         return Location(self.spark, f"{self.root}/{self.history}/{version:08d}.json")
 
@@ -140,3 +172,11 @@ class Snapshot(Mapping[str, DataFrame]):
 def open_store(spark: SparkSession, root: str | None) -> Snapshot:
     """The newest version under ``root``; without a root, a new store in the shared folder."""
     return Snapshot(spark, Location(spark, root or new_folder(spark, "output")).uri()).latest()
+
+
+def _ddl(rows: DataFrame) -> str:
+    return ", ".join(f"{column} {kind}" for column, kind in rows.dtypes)
+
+
+def _overlaid(old: DataFrame, new: DataFrame) -> DataFrame:
+    return not_named_in(old, new, old.columns[0]).unionByName(new)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from bursar.functions.money import total_or_zero
 from bursar.ledger import Change
-from bursar.plans.frames import named_in, not_named_in
+from bursar.plans.frames import named_in
 from bursar.sources.journal import post_once
 from bursar.sources.store import Snapshot
 from bursar.streaming.feeds import Step
@@ -23,15 +23,15 @@ def session_step(gap_minutes: int = GAP_MINUTES) -> Step:
 
     def merge(store: Snapshot, requests: DataFrame) -> Change:
         return Change(
-            replace={SESSIONS: add_requests(store.get(SESSIONS), requests, gap_minutes)},
+            upsert={SESSIONS: sessions_of_senders(store.get(SESSIONS), requests, gap_minutes)},
             append={JOURNAL: requests.select("request_id").distinct()},
         )
 
     return lambda store, batch, _: post_once(store, JOURNAL, batch, merge)
 
 
-def add_requests(sessions: DataFrame | None, requests: DataFrame, gap_minutes: int) -> DataFrame:
-    """The sessions with these requests in them. A session lasts while no gap exceeds the limit.
+def sessions_of_senders(sessions: DataFrame | None, requests: DataFrame, gap_minutes: int) -> DataFrame:
+    """All sessions of the students with new requests. A session lasts while no gap exceeds the limit.
 
     Requests in one clock slot of the gap's length always share a session, so they are summed up
     first. The busiest account then brings one row per slot to the window, not one per request.
@@ -49,10 +49,9 @@ def add_requests(sessions: DataFrame | None, requests: DataFrame, gap_minutes: i
             "amount AS requested_amount",
         )
     )
-    if sessions is None:
-        return _joined_up(spans, gap_minutes)
-    touched = named_in(sessions, requests, "student_id").unionByName(spans)
-    return not_named_in(sessions, requests, "student_id").unionByName(_joined_up(touched, gap_minutes))
+    if sessions is not None:
+        spans = spans.unionByName(named_in(sessions, requests, "student_id"))
+    return _joined_up(spans, gap_minutes)
 
 
 def _joined_up(spans: DataFrame, gap_minutes: int) -> DataFrame:

@@ -4,7 +4,7 @@ from datetime import datetime
 
 import pytest
 
-from bursar.operators.posting import jobs, payments
+from bursar.operators.posting import jobs, payments, statuses
 from bursar.sources.tables import open_ledger
 from tests.one_by_one import post_payments
 from tests.tables import (
@@ -99,5 +99,5 @@ def test_syncing_reports_ambiguous_pairs_and_a_second_run_changes_nothing(spark,
         ("Paid", 0),
         *[("Unpaid", 0)] * 3,
     ]
-    assert values_of(ledger[payments.AMBIGUOUS_PAIRS], "student_id", "due_count") == [(4, 2)]
+    assert values_of(ledger[statuses.AMBIGUOUS_BILLS], "student_id", "due_count") == [(4, 2)]
     assert "CHANGED" not in values_of(jobs.sync_due_status(spark, source, source), "outcome")

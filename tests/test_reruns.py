@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from datetime import timedelta
 from decimal import Decimal
-from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -95,8 +94,8 @@ def test_a_new_report_pack_replaces_the_old_and_its_files_are_in_order(spark, sa
     assert len(pack) == 15
     assert_same_rows(pack["program_net_revenue"], stated(sample, "program_net_revenue"))
     for name in set(pack) - {"program_net_revenue"}:
-        (folder,) = pack.paths(name)
-        files = sorted(Path(folder.removeprefix("file:")).glob("part-*"))
+        (folder,) = pack.tables[name].folders
+        files = sorted((tmp_path / folder).glob("part-*"))
         assert [row for file in files for row in pq.read_table(file).to_pylist()] == stated(sample, name)
 
 

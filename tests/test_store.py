@@ -22,6 +22,28 @@ def test_a_snapshot_never_changes(spark, tmp_path):
     assert values_of(first["a"], "id") == values_of(newest.at(1)["b"], "id") == [0, 1]
 
 
+def test_small_upserts_leave_the_table_alone_until_they_add_up(spark, tmp_path, monkeypatch):
+    def rows(start: int, end: int, value: str):
+        return {"t": spark.range(start, end).withColumn("value", F.lit(value))}
+
+    monkeypatch.setattr("bursar.sources.store.PATCH_ROWS", 3)
+    store = first = open_store(spark, str(tmp_path / "a")).commit(Change(replace=rows(0, 5, "a")))
+    for change, values, is_rewritten in [
+        (rows(3, 5, "b"), "aaabb", False),
+        (rows(4, 6, "c"), "aaabcc", False),
+        (rows(0, 1, "d"), "daabcc", True),
+        (rows(1, 2, "e"), "deabcc", True),
+    ]:
+        store = store.commit(Change(upsert=change))
+        assert "".join(values_of(first.latest()["t"], "value")) == values
+        assert (store.tables["t"].folders != first.tables["t"].folders) == is_rewritten
+    assert "".join(values_of(store.continued_at(str(tmp_path / "b"))["t"], "value")) == "deabcc"
+
+    jobs.compact_ledger(spark, store.root)
+    (folder,) = store.latest().tables["t"].folders
+    assert "".join(values_of(spark.read.parquet(f"{store.root}/{folder}"), "value")) == "deabcc"
+
+
 def test_a_failed_write_publishes_none_of_its_tables(spark, tmp_path):
     store = open_store(spark, str(tmp_path)).commit(Change(append={"good": spark.range(1)}))
     failing = spark.range(1).select(F.raise_error("disk full").cast("bigint").alias("id"))
@@ -41,7 +63,7 @@ def test_the_slower_of_two_writers_is_refused(spark, tmp_path):
 
 
 def test_rows_of_another_shape_cannot_be_appended(spark, empty):
-    with pytest.raises(ValueError, match="cannot append"):
+    with pytest.raises(ValueError, match="cannot add rows"):
         open_for_update(spark, empty, None).commit(Change(append={"dues": spark.range(1)}))
 
 
