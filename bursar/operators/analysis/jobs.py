@@ -6,7 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bursar.operators.analysis import audits, identity, places, receivables, sketches
+from bursar.operators.analysis import audits, identity, places, receivables, recovery, sketches
 from bursar.policy import BUSINESS_DATE
 from bursar.sources.tables import open_ledger
 
@@ -79,3 +79,20 @@ def student_identity_clusters(spark: SparkSession, source: str) -> DataFrame:
 def pending_award_allocation(spark: SparkSession, source: str) -> DataFrame:
     """A proposal for who gets which scholarship place, best students first."""
     return places.pending_award_allocation(open_ledger(spark, source))
+
+
+def scholarship_take_up(spark: SparkSession, source: str) -> DataFrame:
+    """Which schemes few of their eligible students apply to, and so need advertising."""
+    return places.scholarship_take_up(open_ledger(spark, source))
+
+
+def due_settlement(spark: SparkSession, source: str) -> DataFrame:
+    """How many days early or late each due was covered, going by the student's whole account."""
+    return recovery.due_settlement(open_ledger(spark, source))
+
+
+def bad_debt_provision(
+    spark: SparkSession, source: str, today: date = BUSINESS_DATE, mature_days: int = 365
+) -> DataFrame:
+    """What each department should set aside for debts that, by past experience, will not be paid."""
+    return recovery.bad_debt_provision(open_ledger(spark, source), today, mature_days)

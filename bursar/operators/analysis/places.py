@@ -1,14 +1,15 @@
-"""Sharing out limited scholarship places among pending applicants."""
+"""The demand for scholarships, and sharing out their limited places."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bursar.functions.labels import first_that_holds
+from bursar.functions.money import or_zero, percent
 from bursar.ledger import Ledger
 from bursar.plans.claims import granted_claims
-from bursar.plans.frames import reshuffled
+from bursar.plans.frames import reshuffled, union_all
 from bursar.plans.workspace import materialize
 
 
@@ -50,3 +51,44 @@ def pending_award_allocation(ledger: Ledger) -> DataFrame:
     return candidates.join(taken, "student_id", "left").select(
         "application_id", "student_id", "scholarship_id", "places", outcome.alias("outcome")
     )
+
+
+def scholarship_take_up(ledger: Ledger) -> DataFrame:
+    """Per active scheme: the active students whose GPA qualifies, and how many of them applied.
+
+    Students are not paired with schemes. The number at or above each minimum is a running count
+    over the GPA histogram, into which the minimums are merged as empty bars.
+    """
+    students = ledger["students"].where("status = 'Active' AND gpa IS NOT NULL").select("student_id", "gpa")
+    schemes = (
+        ledger["scholarships"]
+        .where("is_active")
+        .selectExpr("scholarship_id", "scholarship_name", "coalesce(min_gpa_required, 0.00) AS minimum")
+    )
+    at_or_above = (
+        union_all([students.withColumnRenamed("gpa", "minimum"), schemes.select("minimum")])
+        .groupBy("minimum")
+        .agg(F.count("student_id").alias("students"))
+        .withColumn("eligible_students", F.sum("students").over(Window.orderBy(F.desc("minimum"))))
+    )
+    applicants = (
+        ledger["scholarship_applications"]
+        .select("student_id", "scholarship_id")
+        .distinct()
+        .join(schemes, "scholarship_id")
+        .join(students, "student_id")
+        .where("gpa >= minimum")
+        .groupBy("scholarship_id")
+        .agg(F.count("*").alias("applicants"))
+    )
+    return (
+        schemes.join(at_or_above, "minimum")
+        .join(applicants, "scholarship_id", "left")
+        .select(
+            "scholarship_id",
+            "scholarship_name",
+            "eligible_students",
+            or_zero("applicants").alias("eligible_applicants"),
+            percent(or_zero("applicants"), "eligible_students", 5, 2).alias("take_up_pct"),
+        )
+    )

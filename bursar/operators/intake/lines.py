@@ -27,7 +27,7 @@ from bursar.schema import CHILD_TABLES, LEDGER_TABLES, TABLES_BY_NAME, Field, Ta
 # Spark passes an unquoted 12345678.90 through a double and hands back 1.23456789E7. Such numbers
 # are put in quotes before parsing; the pattern steps over strings, so that text is left alone.
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
-_INEXACT_START = r"(?=-?\d++[.eE]|-0)"
+_INEXACT_START = r"(?=-?\d++[.eE]|-?\d{20}|-0)"
 _INEXACT_NUMBER = _INEXACT_START + r"-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?"
 _UP_TO_INEXACT_NUMBER = (
     rf'\G((?:{_STRING}|[^":]++|:(?!\s*{_INEXACT_NUMBER}))*+:\s*)({_INEXACT_NUMBER})'

@@ -27,14 +27,17 @@ log = logging.getLogger(__name__)
 
 # Large, long overdue debts of students who have stopped paying, by program and semester.
 SILENT_DEBTORS = """
-    SELECT program, semester,
-           count(DISTINCT student_id) AS student_count,
-           count(*) AS due_count,
-           CAST(sum(total_payable) AS decimal(20,2)) AS total_payable
-    FROM overdue_students
+    WITH debtors AS (
+        SELECT student_id, program, semester, count(*) AS debts, sum(total_payable) AS payable
+        FROM overdue_students
+        WHERE days_overdue >= :min_days AND amount_due >= :min_amount
+        GROUP BY student_id, program, semester
+    )
+    SELECT program, semester, count(*) AS student_count, sum(debts) AS due_count,
+           CAST(sum(payable) AS decimal(20,2)) AS total_payable
+    FROM debtors
     ANTI JOIN (SELECT DISTINCT student_id FROM payments WHERE payment_date >= :since)
         USING (student_id)
-    WHERE days_overdue >= :min_days AND amount_due >= :min_amount
     GROUP BY program, semester
 """
 SILENT_DEBTOR_LIMITS = MappingProxyType(

@@ -9,6 +9,7 @@ from bursar.ledger import Ledger
 from bursar.operators.reporting.views import with_dues_and_awards
 from bursar.plans.frames import named_in
 from bursar.plans.running import OrderedGroups, earlier_count
+from bursar.plans.workspace import materialize
 
 
 def student_statement(ledger: Ledger, requests: DataFrame) -> DataFrame:
@@ -35,19 +36,12 @@ def student_statement(ledger: Ledger, requests: DataFrame) -> DataFrame:
 
 
 def student_payment_history(ledger: Ledger, requests: DataFrame) -> DataFrame:
-    """All payments of each student whom ``requests`` names, numbered from the newest.
-
-    The students are picked last so that it is done once; Spark still moves it below the window.
-    """
-    payments = ledger["payments"].withColumn("newest_first", F.expr("-unix_date(payment_date)"))
+    """All payments of each student whom ``requests`` names, numbered from the newest."""
+    details = ("amount_paid", "payment_date", "payment_method", "receipt_no")
+    payments = materialize(
+        named_in(ledger["payments"], requests, "student_id").select("payment_id", "student_id", *details)
+    ).withColumn("newest_first", F.expr("-unix_date(payment_date)"))
     histories = OrderedGroups(payments, ["student_id"], ["newest_first", "payment_id"])
-    listed = histories.look_back(payments, lines_above=earlier_count())
-    return named_in(listed, requests, "student_id").selectExpr(
-        "payment_id",
-        "student_id",
-        "lines_above + 1 AS line_no",
-        "amount_paid",
-        "payment_date",
-        "payment_method",
-        "receipt_no",
+    return histories.look_back(payments, lines_above=earlier_count()).selectExpr(
+        "payment_id", "student_id", "lines_above + 1 AS line_no", *details
     )

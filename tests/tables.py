@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterable
+from contextlib import redirect_stdout
 from datetime import date, datetime, timedelta
 from decimal import Decimal
+from io import StringIO
 from pathlib import Path
 
 import pyarrow as pa
@@ -66,6 +68,13 @@ def described(rows: list[dict]) -> dict[str, int]:
     }
 
 
+def plan_of(frame: DataFrame) -> str:
+    """The physical plan; once the frame has been collected, as it finally ran."""
+    with redirect_stdout(StringIO()) as printed:
+        frame.explain("formatted")
+    return printed.getvalue()
+
+
 def rows_of(frame: DataFrame) -> list[dict]:
     return frame.toArrow().to_pylist()
 

@@ -37,7 +37,8 @@ def test_defaults(spark, source):
     for sent in read_tables(source)["load_lines"]:
         if (members := members_of(sent)) is not None:
             table = schema.TABLES_BY_NAME[sent["target_table"]]
-            cells = {f.name: (members.get(f.name, f.default), f.name not in members) for f in table.supplied if f.default}
+            defaults = {f.name: f.default for f in table.supplied if f.default}
+            cells = {name: (members.get(name, text), name not in members) for name, text in defaults.items()}
             cells |= {f.name: ("2025-04-15 00:00:00", True) for f in table.stamps}
             for name, (text, defaulted) in cells.items():
                 expected.append({**sent, "column_name": name, "value_text": text, "defaulted": defaulted})

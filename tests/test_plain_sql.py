@@ -9,12 +9,13 @@ import pytest
 from bursar import plain_sql
 from bursar.cli import JOBS
 from tests.duck import stated
-from tests.tables import assert_same_rows, rows_of
+from tests.tables import assert_same_rows, plan_of, rows_of
 
 
 @pytest.mark.parametrize("name", [name for name in JOBS if plain_sql.has_statement(name)])
 def test_job_matches_its_statement(spark, source, name):
     result, expected = JOBS[name](spark, source), stated(source, name)
+    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan_of(result))
     if expected:
         assert result.columns == list(expected[0])
     is_sorted = re.search(r"^ORDER BY .*\n\Z", plain_sql.statement(name), re.MULTILINE)

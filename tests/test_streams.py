@@ -85,8 +85,9 @@ def test_a_live_inbox_with_a_request_delivered_again_later(spark, tmp_path):
     inbox.mkdir()
     ledger = open_for_update(spark, source, source)
     query = follow(ledger, PAYMENT_REQUESTS, str(inbox), posting.payment_step(TODAY), every="1 second")
+    deliveries = [[pay(1, 300)], [pay(1, 300), pay(2, 1, receipt_no="n-1"), pay(3, 700)]]
     try:
-        for n, requests in enumerate([[pay(1, 300)], [pay(1, 300), pay(2, 1, receipt_no="n-1"), pay(3, 700)]]):
+        for n, requests in enumerate(deliveries):
             sent = write_tables(tmp_path / f"sent-{n}", payment_requests=requests)
             shutil.move(f"{sent}/payment_requests.parquet", inbox / f"{n}.parquet")
             query.processAllAvailable()
