@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable
+from typing import NamedTuple
 
 from bursar.functions.text import folded_sql, quote, spellings_sql
 from bursar.schema import Field, Table
@@ -18,6 +19,9 @@ _NOTATIONS = {
     "boolean": r"(true|false)",
 }
 
+# Wide enough for every column that has a minimum or maximum.
+_BOUND = "decimal(12,2)"
+
 
 def strict_cast_sql(text: str, kind: str) -> str:
     """The value of ``text`` as that type; null if it is not in the type's notation, or too large."""
@@ -25,35 +29,55 @@ def strict_cast_sql(text: str, kind: str) -> str:
     return f"IF({text} RLIKE {notation}, try_cast({text} AS {kind}), NULL)"
 
 
-def rule_sql(field: Field) -> dict[str, str]:
-    """What is declared about a column, as SQL literals whose types are the same for all columns."""
-
-    def literal(value: object, kind: str) -> str:
-        return f"CAST({'NULL' if value is None else quote(str(value))} AS {kind})"
-
-    return {
-        "name": quote(field.name),
-        "kind": quote("enum" if field.choices else field.type),
-        "required": str(field.required),
-        "default_text": literal(field.default, "string"),
-        "max_length": literal(field.max_length, "int"),
-        "spellings": spellings_sql(field.choices),
-        "minimum": literal(field.minimum, "decimal(12,2)"),
-        "maximum": literal(field.maximum, "decimal(12,2)"),
-    }
-
-
-def broken_rule_sql(rule: Mapping[str, str], given: str, value: str) -> str:
-    """The first rule that a column breaks, or null.
-
-    ``value`` is what could be read from ``given``. ``rule`` has the entries of :func:`rule_sql`.
-    """
-    number = f"CAST(string({value}) AS decimal(12,2))"
+class RuleSql(NamedTuple):
+    """What is declared about a column, each as an SQL expression of the same type for all columns."""
+
+    name: str
+    kind: str
+    is_required: str
+    is_computed: str
+    default_text: str
+    max_length: str
+    spellings: str
+    minimum: str
+    maximum: str
+
+    @classmethod
+    def of(cls, field: Field) -> RuleSql:
+        """The rule of one column, as literals."""
+
+        def literal(value: object, kind: str) -> str:
+            return f"CAST({'NULL' if value is None else quote(str(value))} AS {kind})"
+
+        return cls(
+            name=quote(field.name),
+            kind=quote("enum" if field.choices else field.type),
+            is_required=str(field.required),
+            is_computed=str(bool(field.inputs)),
+            default_text=literal(field.default, "string"),
+            max_length=literal(field.max_length, "int"),
+            spellings=spellings_sql(field.choices),
+            minimum=literal(field.minimum, _BOUND),
+            maximum=literal(field.maximum, _BOUND),
+        )
+
+    @classmethod
+    def in_columns(cls) -> RuleSql:
+        """The rule that each row carries, once a struct of :meth:`as_struct` has been inlined."""
+        return cls(*cls._fields)
+
+    def as_struct(self) -> str:
+        return f"struct({', '.join(f'{sql} AS {name}' for name, sql in self._asdict().items())})"
+
+
+def broken_rule_sql(rule: RuleSql, given: str, value: str) -> str:
+    """The first rule that a column breaks, or null; ``value`` is what could be read from ``given``."""
+    number = f"CAST(string({value}) AS {_BOUND})"
     return f"""
-        CASE WHEN {given} IS NULL THEN IF({rule["required"]}, 'not_null', NULL)
-             WHEN {value} IS NULL THEN IF({rule["kind"]} = 'enum', 'enum', 'type')
-             WHEN {rule["max_length"]} < length(string({value})) THEN 'length'
-             WHEN {rule["minimum"]} > {number} OR {rule["maximum"]} < {number} THEN 'range'
+        CASE WHEN {given} IS NULL THEN IF({rule.is_required}, 'not_null', NULL)
+             WHEN {value} IS NULL THEN IF({rule.kind} = 'enum', 'enum', 'type')
+             WHEN {rule.max_length} < length(string({value})) THEN 'length'
+             WHEN {rule.minimum} > {number} OR {rule.maximum} < {number} THEN 'range'
         END"""
 
 

@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 
 from bursar.functions.dates import midnight
 from bursar.functions.rules import (
+    RuleSql,
     broken_rule_sql,
     computed_value_sql,
     key_name_sql,
-    rule_sql,
     unique_keys_sql,
 )
 from bursar.functions.text import declared_spelling_sql, quote
@@ -115,7 +115,7 @@ def _column_breaks(ledger: Ledger, table: Table) -> DataFrame:
     verdicts = []
     for field in table.fields:
         value = declared_spelling_sql(field.name, field.choices) if field.choices else field.name
-        verdicts.append(f"{quote(field.name)}, {broken_rule_sql(rule_sql(field), field.name, value)}")
+        verdicts.append(f"{quote(field.name)}, {broken_rule_sql(RuleSql.of(field), field.name, value)}")
     stacked = f"stack({len(verdicts)}, {', '.join(verdicts)}) AS (subject, broken_rule)"
     return _row_ids(ledger, table, stacked).where("broken_rule IS NOT NULL")
 

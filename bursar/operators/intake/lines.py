@@ -9,14 +9,15 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping
 from functools import partial
+from itertools import chain
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bursar.functions.rules import (
+    RuleSql,
     broken_rule_sql,
     formula_sql,
-    rule_sql,
     strict_cast_sql,
     unique_keys_sql,
 )
@@ -41,6 +42,11 @@ def per_table_sql(expressions: Mapping[str, str], otherwise: str = "NULL") -> st
     return f"CASE line_table {cases} ELSE {otherwise} END"
 
 
+def _computed_once(costly: Column) -> Column:
+    """The same value from a generator. A plain column would be copied into every later filter."""
+    return F.explode(F.array(costly))
+
+
 def parse(lines: DataFrame, only: Iterable[Table] | None = None) -> DataFrame:
     """Replace the payload by ``members``, a map of texts, and add ``line_table``.
 
@@ -63,8 +69,8 @@ def parse(lines: DataFrame, only: Iterable[Table] | None = None) -> DataFrame:
         & F.expr("size(parsed) = 2 AND get(parsed, 0) IS NOT NULL")
         & (F.expr("get(parsed, 1)['seal']") == seal)
     )
-    # A generator's output is computed once; a plain column would be copied into every later filter.
-    return spread_out(lines).withColumn("parsed", F.explode(F.array(parsed))).select(
+    with_json = spread_out(lines).withColumn("parsed", _computed_once(parsed))
+    return with_json.select(
         *(name for name in lines.columns if name != "payload"),
         F.expr("get(parsed, 0) AS members"),
         F.when(well_formed, F.col("target_table")).alias("line_table"),
@@ -91,49 +97,47 @@ def cells(parsed: DataFrame, wanted: Callable[[Table], list[Field]]) -> DataFram
     """One row per well-formed line and wanted column of its table; one row of nulls for other lines.
 
     Each has its ``column_name``, the text of the ``value`` that was read, and its ``broken_rule``.
+    A table's one computed column is read like the others, from the text of its exact result.
     """
-    rules, formulas, kinds = {}, [], set()
-    for table in filter(wanted, LEDGER_TABLES):
-        structs = []
-        for field in wanted(table):
-            rule = rule_sql(field)
-            structs.append(f"struct({', '.join(f'{sql} AS {name}' for name, sql in rule.items())})")
-            kinds.add(field.type)
-            if field.inputs:
-                formulas.append(
-                    f"WHEN name = {quote(field.name)} AND line_table = {quote(table.name)}"
-                    f" THEN string({formula_sql(field, partial(value_sql, table))})"
-                )
-        rules[table.name] = f"array({', '.join(structs)})"
-    casts = (
+    tables = list(filter(wanted, LEDGER_TABLES))
+    rules = {t.name: f"array({', '.join(RuleSql.of(f).as_struct() for f in wanted(t))})" for t in tables}
+    formulas = {
+        table.name: f"string({formula_sql(field, partial(value_sql, table))})"
+        for table in tables
+        for field in table.computed
+    }
+    casts = " ".join(
         f"WHEN {quote(kind)} THEN string({strict_cast_sql('text', kind)})"
-        for kind in sorted(kinds - {"string"})
+        for kind in sorted({field.type for table in tables for field in wanted(table)} - {"string"})
     )
-    text = f"CASE {' '.join(formulas)} WHEN true THEN {member_text_sql('name', 'default_text')} END"
-    value = f"CASE kind WHEN 'enum' THEN spellings[{folded_sql('text')}] {' '.join(casts)} ELSE text END"
+    sent = member_text_sql("name", "default_text")
     return (
-        parsed.selectExpr("*", f"inline_outer({per_table_sql(rules)})")
-        .selectExpr("*", f"{text} AS text")
-        .selectExpr("*", f"{value} AS value")
+        parsed.withColumn("computed", F.expr(per_table_sql(formulas)))
+        .selectExpr("*", f"inline_outer({per_table_sql(rules)})")
+        .withColumn("text", F.expr(f"IF(is_computed, computed, {sent})"))
+        .withColumn(
+            "value",
+            F.expr(f"CASE kind WHEN 'enum' THEN spellings[{folded_sql('text')}] {casts} ELSE text END"),
+        )
         .selectExpr(
             *parsed.columns,
             "name AS column_name",
             "value",
-            f"{broken_rule_sql({name: name for name in rule}, 'text', 'value')} AS broken_rule",
+            f"{broken_rule_sql(RuleSql.in_columns(), 'text', 'value')} AS broken_rule",
         )
     )
 
 
 def faults(parsed: DataFrame) -> DataFrame:
     """One row per line and column that breaks a rule; a malformed line breaks column ``*``."""
-    broken_rule = "IF(line_table IS NULL, 'malformed', broken_rule)"
+    broken_rule = F.expr("IF(line_table IS NULL, 'malformed', broken_rule)")
     return (
         cells(parsed, lambda table: table.supplied + table.computed)
-        .selectExpr(
+        .select(
             "line_id",
-            "coalesce(column_name, '*') AS column_name",
+            F.expr("coalesce(column_name, '*') AS column_name"),
             "target_table",
-            f"explode(array({broken_rule})) AS broken_rule",
+            _computed_once(broken_rule).alias("broken_rule"),
         )
         .where("broken_rule IS NOT NULL")
     )
@@ -141,16 +145,23 @@ def faults(parsed: DataFrame) -> DataFrame:
 
 def with_keys(parsed: DataFrame) -> DataFrame:
     """Add the array ``keys`` of the line's unique keys; one is null if a column of it breaks a rule."""
-    values, keys = {}, {}
 
-    def if_valid(table: Table, column: str) -> str:
-        name = f"{table.name}_{column}"
-        values[name] = F.expr(per_table_sql({table.name: value_sql(table, column)}))
-        return f"IF({broken_rule_sql(rule_sql(table[column]), name, name)} IS NULL, {name}, NULL)"
+    def alias(table: Table, column: str) -> str:
+        return f"{table.name}_{column}"
 
+    read, valid = {}, {}
     for table in LEDGER_TABLES:
-        keys[table.name] = unique_keys_sql(table, partial(if_valid, table))
-    return parsed.withColumns(values).selectExpr(*parsed.columns, f"{per_table_sql(keys)} AS keys")
+        for column in chain(*table.unique.values()):
+            name = alias(table, column)
+            broken_rule = broken_rule_sql(RuleSql.of(table[column]), name, name)
+            read[name] = F.expr(per_table_sql({table.name: value_sql(table, column)}))
+            valid[name] = F.expr(f"IF({broken_rule} IS NULL, {name}, NULL)")
+    keys = {table.name: unique_keys_sql(table, partial(alias, table)) for table in LEDGER_TABLES}
+    return (
+        parsed.withColumns(read)
+        .withColumns(valid)
+        .selectExpr(*parsed.columns, f"{per_table_sql(keys)} AS keys")
+    )
 
 
 def with_parent_ids(parsed: DataFrame) -> DataFrame:

@@ -109,46 +109,54 @@ def _screened(ledger: Ledger, updates: DataFrame) -> DataFrame:
 
 
 def _steps(edits: DataFrame, histories: OrderedGroups, today: date) -> DataFrame:
-    """Each edit with its due's values just after it; ``days_late`` is set if it turns it Overdue.
+    """Each edit with its due's values just after it; ``days_late`` is set if it turns it Overdue."""
+    unchanged = " AND ".join(f"{c} <=> old_{c}" for c in _EDITABLE)
+    return _with_fine(_with_plain_columns(edits, histories), histories, today).selectExpr(
+        "update_id",
+        "requested_at",
+        "due_id",
+        *BILL,
+        *_EDITABLE,
+        "old_status",
+        "days_late",
+        f"NOT ({unchanged}) AS is_change",
+    )
 
-    A plain column is simply the last value given to it. The fine is the last one that an edit set,
-    raised by the turn to Overdue with the most days late since then. So neither needs the edits of
-    a due to be walked through in one task.
-    """
-    edits = edits.withColumn("new_status", F.col("asked_status"))
-    turns_overdue = F.expr("new_status = 'Overdue' AND old_status != 'Overdue'")
-    plain = (
-        histories.look_back(edits, **{f"set_{c}": earlier_value(f"new_{c}") for c in _PLAIN_COLUMNS})
+
+def _with_plain_columns(edits: DataFrame, histories: OrderedGroups) -> DataFrame:
+    """Add each plain column before the edit, as ``old_``, and after: the last value given to it."""
+    return (
+        histories.look_back(
+            edits.withColumn("new_status", F.col("asked_status")),
+            **{f"set_{c}": earlier_value(f"new_{c}") for c in _PLAIN_COLUMNS},
+        )
         .withColumns({f"old_{c}": F.coalesce(f"set_{c}", c) for c in _PLAIN_COLUMNS})
         .withColumns({c: F.coalesce(f"new_{c}", f"old_{c}") for c in _PLAIN_COLUMNS})
-        .withColumn("days_late", F.when(turns_overdue, days_past("old_due_date", today)))
-        .withColumn("sets_fine", F.expr("IF(days_late IS NULL, new_late_fine, NULL)"))
     )
-    since_fine = histories.look_back(
-        plain,
-        set_fine=earlier_value("sets_fine"),
+
+
+def _with_fine(edits: DataFrame, histories: OrderedGroups, today: date) -> DataFrame:
+    """Add the fine before and after the edit, without walking through a due's edits in one task.
+
+    Turning Overdue only ever raises a fine. So a fine is the last one that an edit set, raised by
+    the turn with the most days late since then. Counting the fines set so far tells those turns
+    from older ones: they are the ones with the highest count.
+    """
+    turns_overdue = F.expr("new_status = 'Overdue' AND old_status != 'Overdue'")
+    edits = edits.withColumn("days_late", F.when(turns_overdue, days_past("old_due_date", today)))
+    edits = histories.look_back(
+        edits.withColumn("sets_fine", F.expr("IF(days_late IS NULL, new_late_fine, NULL)")),
+        last_set_fine=earlier_value("sets_fine"),
         fines_set=earlier_sum(F.expr("int(sets_fine IS NOT NULL)")),
     )
-    since_fine = histories.look_back(since_fine, worst=earlier_max(F.struct("fines_set", "days_late")))
+    edits = histories.look_back(edits, worst=earlier_max(F.struct("fines_set", "days_late")))
     old_fine = fine_on_turning_overdue(
-        F.coalesce("set_fine", "late_fine"),
+        F.coalesce("last_set_fine", "late_fine"),
         F.expr("IF(worst.fines_set = fines_set, worst.days_late, NULL)"),
     )
     new_fine = fine_on_turning_overdue(F.col("old_late_fine"), F.col("days_late"))
-    unchanged = " AND ".join(f"{c} <=> old_{c}" for c in _EDITABLE)
-    return (
-        since_fine.withColumn("old_late_fine", old_fine)
-        .withColumn("late_fine", F.coalesce("sets_fine", new_fine))
-        .selectExpr(
-            "update_id",
-            "requested_at",
-            "due_id",
-            *BILL,
-            *_EDITABLE,
-            "old_status",
-            "days_late",
-            f"NOT ({unchanged}) AS is_change",
-        )
+    return edits.withColumn("old_late_fine", old_fine).withColumn(
+        "late_fine", F.coalesce("sets_fine", new_fine)
     )
 
 

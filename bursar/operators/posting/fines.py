@@ -18,7 +18,10 @@ FINED_DUES = "last_fined_dues"
 
 
 def fine_on_turning_overdue(old_fine: Column, days_late: Column) -> Column:
-    """The fine of a due that turns Overdue: it rises to the daily rate's worth, but null stays."""
+    """The fine of a due that turns Overdue: at least the daily rate's worth, but null stays null.
+
+    A null ``days_late`` leaves the fine as it is.
+    """
     raised = F.greatest(old_fine, days_late * OVERDUE_FINE_PER_DAY)
     return F.when(F.isnotnull(old_fine), raised.cast(MONEY))
 

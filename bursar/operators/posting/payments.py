@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from bursar.functions.dates import midnight
 from bursar.functions.labels import first_that_holds
-from bursar.functions.rules import broken_rule_sql, rule_sql
+from bursar.functions.rules import RuleSql, broken_rule_sql
 from bursar.functions.text import declared_spelling, folded
 from bursar.ledger import Change, Ledger
 from bursar.operators.intake.integrity import as_stored_rows, with_computed_columns
@@ -106,7 +106,7 @@ def _screened(ledger: Ledger, requests: DataFrame) -> DataFrame:
     stored = ledger["payments"].select(receipt_key).distinct()
     reused = named_in(stored, requested, "receipt_key").withColumn("is_reused", F.lit(True))
     checked = {"amount_paid": "amount", "payment_method": "method", "receipt_no": "receipt_no"}
-    broken = ", ".join(broken_rule_sql(rule_sql(PAYMENTS[name]), v, v) for name, v in checked.items())
+    broken = ", ".join(broken_rule_sql(RuleSql.of(PAYMENTS[name]), v, v) for name, v in checked.items())
     return (
         requested.distinct()
         .join(reshuffled(named_in(bills, requests, *BILL), *BILL), BILL, "left")
