@@ -40,7 +40,10 @@ _HELP = {
     "source": "folder of the ledger, and of the feeds unless --feeds is given",
     "target": "folder to publish to; without it, a new one under spark.checkpoint.dir",
     "feeds": "folder of the feeds",
-    "today": "the business date",
+    "today": "the business date (default: %(default)s)",
+    "corrected": "use the corrected rules instead of the standing ones",
+    "rate": "fine per day late (default: %(default)s)",
+    "batches": "number of micro-batches to replay the feed in (default: %(default)s)",
     "database": 'JSON file of the form {"url": "jdbc:...", "properties": {"user": ...}}',
     "arguments": "JSON object with a value for each :name in the SQL",
 }

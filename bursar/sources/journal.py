@@ -27,8 +27,10 @@ def outcomes_of(ledger: Snapshot, journal: str, requests: DataFrame) -> DataFram
 def post_once(ledger: Snapshot, journal: str, requests: DataFrame, decide: Decide) -> Snapshot:
     """Commit what ``decide`` makes of the requests that the journal does not hold yet."""
     with scratch_scope(ledger.spark):
-        if journal in ledger and not (answered := outcomes_of(ledger, journal, requests)).isEmpty():
-            requests = materialize(requests.join(answered, requests.columns[0], "left_anti"))
+        if journal in ledger:
+            answered = outcomes_of(ledger, journal, requests)
+            if not answered.isEmpty():
+                requests = materialize(requests.join(answered, requests.columns[0], "left_anti"))
             if requests.isEmpty():
                 return ledger
         return ledger.commit(decide(ledger, requests))
