@@ -3,19 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bursar.functions.dates import midnight
-from bursar.functions.rules import (
-    RuleSql,
-    broken_rule_sql,
-    computed_value_sql,
-    key_name_sql,
-    unique_keys_sql,
-)
+from bursar.functions.rules import RuleSql, broken_rule_sql, key_name_sql, unique_keys_sql
 from bursar.functions.text import declared_spelling_sql, quote
 from bursar.ledger import Ledger
 from bursar.plans.frames import reshuffled, union_all
@@ -23,19 +15,6 @@ from bursar.plans.numbering import numbered
 from bursar.schema import CHILD_TABLES, LEDGER_TABLES, PARENT_TABLES, Table
 
 
-def with_computed_columns(rows: DataFrame, table: Table) -> DataFrame:
-    """Work out the table's computed columns afresh."""
-    return rows.withColumns({f.name: F.expr(computed_value_sql(f)) for f in table.computed})
-
-
-def as_stored_rows(rows: DataFrame, table: Table, today: date) -> DataFrame:
-    """Make whole rows of ``table``: default the absent columns, then compute and stamp."""
-    absent = [field for field in table.supplied if field.name not in rows.columns]
-    filled = {field.name: F.lit(field.default).cast(field.type) for field in absent}
-    filled |= {field.name: midnight(today) for field in table.stamps}
-    return table.conform(with_computed_columns(rows.withColumns(filled), table))
-
-
 def with_next_ids(ledger: Ledger, lines: DataFrame, tables: Sequence[Table]) -> DataFrame:
     """Add ``new_id``, counting on from each ``target_table``'s highest id in ``line_id`` order."""
     one_row_per_table = union_all(
@@ -69,7 +48,7 @@ def with_missing_parents(rows: DataFrame, parents: Ledger) -> DataFrame:
     for parent in PARENT_TABLES:
         if parent.id in columns:
             stored = parents[parent.name].selectExpr(parent.id, f"true AS has_{parent.id}")
-            rows = rows.join(stored, parent.id, "left")
+            rows = rows.join(reshuffled(stored, parent.id), parent.id, "left")
             checks.append(
                 f"IF({parent.id} IS NOT NULL AND has_{parent.id} IS NULL,"
                 f" struct({quote(parent.id)} AS column_name, {parent.id} AS missing_id), NULL)"

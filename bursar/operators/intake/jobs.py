@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from bursar.functions.money import total
 from bursar.ledger import Change
 from bursar.operators.intake import checks, deletion, integrity, loading
+from bursar.operators.rows import with_computed_columns
 from bursar.plans.frames import union_all
 from bursar.policy import BUSINESS_DATE
 from bursar.schema import DELETE_REQUESTS, LEDGER_TABLES, LOAD_LINES, STUDENTS
@@ -44,7 +45,7 @@ def ledger_build(spark: SparkSession, source: str, target: str | None = None) ->
     in the table ``rule_breaks``.
     """
     export = open_ledger(spark, source)
-    tables = {t.name: integrity.with_computed_columns(export[t.name], t) for t in LEDGER_TABLES}
+    tables = {t.name: with_computed_columns(export[t.name], t) for t in LEDGER_TABLES}
     empty = empty_ledger(spark, target)
     filled = empty.draft().commit(Change(append=tables))
     checked = filled.commit(Change(replace={RULE_BREAKS: integrity.rule_breaks(filled)}))

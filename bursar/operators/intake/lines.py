@@ -1,5 +1,10 @@
 """Reading raw load lines, each a table name and a JSON object of column values.
 
+Members match columns by exact name; others, and those for ids, computed columns and time stamps, are
+ignored. An omitted column takes its default, while an explicit null stays null. A value is read from
+its text, quoted or not, and is never trimmed. Decimals are rounded to two places, and enumerated
+values take their declared spelling.
+
 A payload is parsed once, whatever its table. The column rules then run over one row per line and
 column. That keeps the generated code small enough for the JVM to compile; an expression for every
 column of every table does not, and is several times slower.

@@ -13,6 +13,7 @@ Loaded payments are history being filled in, so they change no due.
 
 from __future__ import annotations
 
+from collections import ChainMap
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
@@ -24,6 +25,7 @@ from bursar.functions.labels import first_that_holds
 from bursar.ledger import Change, Ledger
 from bursar.operators.intake import integrity
 from bursar.operators.intake.lines import faults, parse, value_sql, with_keys, with_parent_ids
+from bursar.operators.rows import as_stored_rows
 from bursar.plans.frames import named_in, reshuffled, union_all
 from bursar.plans.workspace import materialize
 from bursar.schema import LEDGER_TABLES, Table
@@ -115,7 +117,7 @@ def store_lines(ledger: Ledger, judged: JudgedLines, today: date, atomic: bool =
         in_table = F.col("target_table") == table.name
         columns = (f"{value_sql(table, f.name)} AS {f.name}" for f in table.supplied)
         rows = judged.parsed.where(in_table).join(accepted.where(in_table), "line_id")
-        return integrity.as_stored_rows(rows.selectExpr(f"new_id AS {table.id}", *columns), table, today)
+        return as_stored_rows(rows.selectExpr(f"new_id AS {table.id}", *columns), table, today)
 
     return Change(
         append={
@@ -155,6 +157,7 @@ def _screened(parsed: DataFrame, parents: Ledger) -> DataFrame:
     """Each line's unique ``keys``, and the ``fault`` that it has whatever the other lines hold."""
     invalid = faults(parsed).selectExpr("line_id", "true AS breaks_a_rule").distinct()
     linked = with_parent_ids(with_keys(parsed)).drop("members")
+    named = ChainMap({"students": named_in(parents["students"], linked, "student_id")}, parents)
     fault = first_that_holds(
         {
             "MALFORMED": "line_table IS NULL",
@@ -163,7 +166,7 @@ def _screened(parsed: DataFrame, parents: Ledger) -> DataFrame:
         }
     )
     return (
-        integrity.with_missing_parents(linked, parents)
+        integrity.with_missing_parents(linked, named)
         .join(invalid, "line_id", "left")
         .select(*_LINE, fault.alias("fault"), "keys")
     )

@@ -17,7 +17,7 @@ from bursar.functions.labels import first_that_holds
 from bursar.functions.money import or_zero
 from bursar.ledger import Change, Ledger
 from bursar.operators.accounts import award_by_formula, first_bill_per_student
-from bursar.operators.intake.integrity import as_stored_rows
+from bursar.operators.rows import as_stored_rows
 from bursar.plans.frames import named_in, reshuffled, union_all
 from bursar.plans.numbering import with_new_ids
 from bursar.plans.workspace import materialize

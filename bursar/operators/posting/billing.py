@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from bursar.functions.labels import first_that_holds
 from bursar.ledger import Change, Ledger
-from bursar.operators.intake.integrity import as_stored_rows
+from bursar.operators.rows import as_stored_rows
 from bursar.plans.frames import named_in, union_all
 from bursar.plans.numbering import with_new_ids
 from bursar.plans.workspace import materialize
@@ -20,12 +20,14 @@ OUTCOMES = "billing_outcomes"
 def term_billing(ledger: Ledger, academic_year: str, due_date: date, today: date) -> Change:
     """Bill every active student who has a semester left, unless it has no price or is billed.
 
-    Each such student is reported as BILLED, NO_PRICE or ALREADY_BILLED.
+    Each such student is reported as BILLED, NO_PRICE or ALREADY_BILLED. Should the price list have
+    an entry twice, the lower id counts, so that nobody is billed for both.
     """
     prices = (
         ledger["fee_structure"]
         .where(F.col("academic_year") == academic_year)
-        .selectExpr("program", "semester AS next_semester", "fee_id", "total_fee")
+        .groupBy("program", F.col("semester").alias("next_semester"))
+        .agg(F.expr("min(fee_id) AS fee_id"), F.expr("min_by(total_fee, fee_id) AS total_fee"))
     )
     billed_before = (
         named_in(ledger["dues"], prices, "fee_id")

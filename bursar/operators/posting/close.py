@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from bursar.functions.money import or_zero, total_or_zero
 from bursar.operators.accounts import approved_awards
-from bursar.operators.intake.integrity import with_computed_columns
 from bursar.operators.posting import awards, edits, fines, payments
+from bursar.operators.rows import with_computed_columns
 from bursar.plans.frames import union_all
 from bursar.schema import DUES
 from bursar.sources.journal import outcomes_of, post_once

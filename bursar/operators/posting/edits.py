@@ -18,9 +18,9 @@ from bursar.functions.dates import days_past
 from bursar.functions.labels import first_that_holds
 from bursar.functions.text import declared_spelling
 from bursar.ledger import Change, Ledger
-from bursar.operators.intake.integrity import as_stored_rows
 from bursar.operators.posting.fines import fine_on_turning_overdue
 from bursar.operators.posting.overflow import overflowing_edits
+from bursar.operators.rows import as_stored_rows
 from bursar.plans.frames import named_in, reshuffled, union_all
 from bursar.plans.running import (
     OrderedGroups,

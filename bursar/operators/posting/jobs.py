@@ -16,8 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bursar.ledger import Change
-from bursar.operators.intake.integrity import with_computed_columns
 from bursar.operators.posting import awards, billing, close, edits, fines, payments, statuses
+from bursar.operators.rows import with_computed_columns
 from bursar.plans.workspace import materialize
 from bursar.policy import BUSINESS_DATE, LATE_FINE_PER_DAY, NEXT_ACADEMIC_YEAR, NEXT_DUE_DATE
 from bursar.schema import AWARD_REQUESTS, DUE_UPDATES, DUES, PAYMENT_REQUESTS

@@ -23,7 +23,7 @@ from bursar.functions.labels import first_that_holds
 from bursar.functions.rules import RuleSql, broken_rule_sql
 from bursar.functions.text import declared_spelling, folded
 from bursar.ledger import Change, Ledger
-from bursar.operators.intake.integrity import as_stored_rows, with_computed_columns
+from bursar.operators.rows import as_stored_rows, with_computed_columns
 from bursar.plans.claims import granted_claims
 from bursar.plans.frames import named_in, reshuffled, union_all
 from bursar.plans.numbering import with_new_ids

@@ -43,14 +43,20 @@ def table_or_view(ledger: Ledger, name: str, today: date) -> DataFrame:
 def with_dues_and_awards(students: DataFrame, ledger: Ledger) -> DataFrame:
     """One row per student, due and approved award; a side that the student lacks is null.
 
-    ``status`` is the due's. Spark cannot split a hot key on the optional side of an outer join, so
-    the dues are joined with an inner join and the students without any are added afterwards.
+    ``status`` is the due's. Spark cannot split a hot key on the optional side of an outer join. So
+    each side gets an empty row for every student whom it lacks, and the joins are inner ones.
     """
+
+    def for_everyone(side: DataFrame) -> DataFrame:
+        return union_all([side, not_named_in(students.select("student_id"), side, "student_id")])
+
     schemes = ledger["scholarships"].select("scholarship_id", "scholarship_name", "scholarship_type")
-    awards = approved_awards(ledger).join(schemes, "scholarship_id", "left")
-    holders = students.drop("status").join(awards, "student_id", "left")
-    billed = ledger["dues"].join(reshuffled(holders, "student_id"), "student_id")
-    return union_all([billed, not_named_in(holders, ledger["dues"], "student_id")])
+    holders = (
+        for_everyone(approved_awards(ledger))
+        .join(reshuffled(students.drop("status"), "student_id"), "student_id")
+        .join(schemes, "scholarship_id", "left")
+    )
+    return for_everyone(ledger["dues"]).join(reshuffled(holders, "student_id"), "student_id")
 
 
 def student_financial_summary(ledger: Ledger) -> DataFrame:

@@ -13,6 +13,8 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A task keeps a sketch per month and method. Above this many it would sort all its rows instead.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "2048",
     # A stream runs the same few hundred generated classes for every batch, and would leave its
     # checkpoints behind.
     "spark.sql.codegen.cache.maxEntries": "2000",

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from bursar.functions.money import total_or_zero
 from bursar.ledger import Change
+from bursar.plans.frames import named_in
 from bursar.sources.store import Snapshot
 from bursar.streaming.feeds import Step
 
@@ -30,6 +31,7 @@ def totals_step(students: DataFrame) -> Step:
 def add_payments(totals: DataFrame | None, payments: DataFrame, students: DataFrame) -> DataFrame:
     """The totals per day, department and method. A payment keyed in on a later day is late."""
     is_late = "date(created_at) > payment_date"
+    payers = named_in(students, payments, "student_id").select("student_id", "department")
     added = (
         payments.groupBy("student_id", "payment_date", "payment_method")
         .agg(
@@ -38,7 +40,7 @@ def add_payments(totals: DataFrame | None, payments: DataFrame, students: DataFr
             F.expr(f"count_if({is_late}) AS late_count"),
             F.expr(f"sum(IF({is_late}, amount_paid, NULL)) AS late_amount"),
         )
-        .join(students.select("student_id", "department"), "student_id", "left")
+        .join(payers, "student_id", "left")
         .fillna("Unknown", ["department"])
         .drop("student_id")
     )

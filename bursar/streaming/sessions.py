@@ -36,13 +36,13 @@ def sessions_of_senders(sessions: DataFrame | None, requests: DataFrame, gap_min
     Requests in one clock slot of the gap's length always share a session, so they are summed up
     first. The busiest account then brings one row per slot to the window, not one per request.
     """
-    slot = f"floor(timestampdiff(MINUTE, TIMESTAMP_NTZ '0001-01-01', requested_at) / {gap_minutes})"
+    minute = "unix_date(date(requested_at)) * 1440L + hour(requested_at) * 60 + minute(requested_at)"
     spans = _summed_up(
         requests.where("student_id IS NOT NULL")
         .distinct()
         .selectExpr(
             "student_id",
-            f"{slot} AS part",
+            f"floor(({minute}) / {gap_minutes}) AS part",
             "requested_at AS first_at",
             "requested_at AS last_at",
             "1L AS request_count",

@@ -19,6 +19,7 @@ from tests.tables import (
     application,
     assert_same_rows,
     due,
+    fee,
     read_tables,
     request,
     rows_of,
@@ -86,6 +87,12 @@ def test_a_term_is_billed_once(spark, sample, tmp_path):
     assert_same_rows(open_ledger(spark, str(tmp_path))["dues"], read_tables(sample)["dues"] + raised)
 
 
+def test_a_repeated_price_bills_nobody_twice(spark, tmp_path):
+    prices = [fee(n, semester=2, academic_year="2025-26", total_fee=100 * n) for n in (4, 3)]
+    source = write_tables(tmp_path, students=[student(1)], fee_structure=prices)
+    assert values_of(posting.term_billing(spark, source), "fee_id", "due_id", "total_fee") == [(3, 1, 300)]
+
+
 def test_a_new_report_pack_replaces_the_old_and_its_files_are_in_order(spark, sample, awkward, tmp_path):
     reporting.report_pack(spark, awkward, str(tmp_path), today=TODAY - timedelta(days=1))
     reporting.report_pack(spark, sample, str(tmp_path))

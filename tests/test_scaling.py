@@ -62,6 +62,17 @@ def test_row_level_joins_split_a_hot_key(hot_ledger, as_if_huge, build, joins_of
     assert tree.count("skew=true") >= joins_of_dues
 
 
+def test_the_financial_summary_also_splits_a_student_with_most_of_the_awards(spark, sample, as_if_huge):
+    ledger = open_ledger(spark, sample)
+    awards = ledger["scholarship_applications"].selectExpr(
+        "* EXCEPT (student_id, status)", "1L AS student_id", "'Approved' AS status"
+    )
+    hot = {**ledger, "scholarship_applications": materialize(awards.repartition(4))}
+    result = views.with_dues_and_awards(ledger["students"], hot)
+    result.collect()
+    assert "skew=true" in plan_of(result)
+
+
 def test_filters_and_columns_reach_the_scan(spark, sample):
     plan = plan_of(jobs.student_financial_summary(spark, sample).where("student_id = 7").select("due_id"))
     assert "EqualTo(student_id,7)" in plan
