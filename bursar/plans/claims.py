@@ -22,6 +22,8 @@ from bursar.plans.workspace import materialize
 
 # The most claims that a single task is ever asked to go through in turn.
 SERIAL_CLAIMS = 500_000
+# So few claims are finished in turn sooner than another parallel pass could start.
+_NOT_WORTH_A_PASS = 20_000
 
 _COLUMNS = ("claim_id", "turn", "pool", "capacity", "amount", "token")
 
@@ -53,7 +55,8 @@ def granted_claims(claims: DataFrame, serial_claims: int = SERIAL_CLAIMS) -> Dat
         before, count = count, waiting.count()
         if count == 0:
             break
-        in_turn = count <= serial_claims or before - count < serial_claims
+        has_stalled = before - count < min(count, serial_claims)
+        in_turn = has_stalled or count <= min(serial_claims, _NOT_WORTH_A_PASS)
     return union_all(grants)
 
 

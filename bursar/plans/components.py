@@ -16,7 +16,7 @@ from bursar.plans.frames import reshuffled
 from bursar.plans.workspace import materialize
 
 # Once contraction has left no more links than this, one task finishes them.
-FINAL_LINKS = 500_000
+FINAL_LINKS = 50_000
 
 
 def connected_components(links: DataFrame, final_links: int = FINAL_LINKS) -> DataFrame:
