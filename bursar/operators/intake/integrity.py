@@ -91,11 +91,11 @@ def rule_breaks(ledger: Ledger) -> DataFrame:
 
 
 def _column_breaks(ledger: Ledger, table: Table) -> DataFrame:
-    verdicts = []
+    decisions = []
     for field in table.fields:
         value = declared_spelling_sql(field.name, field.choices) if field.choices else field.name
-        verdicts.append(f"{quote(field.name)}, {broken_rule_sql(RuleSql.of(field), field.name, value)}")
-    stacked = f"stack({len(verdicts)}, {', '.join(verdicts)}) AS (subject, broken_rule)"
+        decisions.append(f"{quote(field.name)}, {broken_rule_sql(RuleSql.of(field), field.name, value)}")
+    stacked = f"stack({len(decisions)}, {', '.join(decisions)}) AS (subject, broken_rule)"
     return _row_ids(ledger, table, stacked).where("broken_rule IS NOT NULL")
 
 

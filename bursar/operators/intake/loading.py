@@ -37,20 +37,20 @@ _LINE = ("line_id", "statement_id", "target_table")
 
 
 @dataclass(frozen=True)
-class JudgedLines:
-    """Raw ``lines`` for ``tables``, the same ``parsed``, and their ``verdicts``: outcome and keys."""
+class DecidedLines:
+    """Raw ``lines`` for ``tables``, the same ``parsed``, and their ``decisions``: outcome and keys."""
 
     tables: Sequence[Table]
     lines: DataFrame
     parsed: DataFrame
-    verdicts: DataFrame
+    decisions: DataFrame
 
     def keys_of_duplicates(self) -> DataFrame:
         """The keys that later lines must not repeat although the ledger may never hold them.
 
         A duplicate with a single key adds nothing, since that key is the one that was taken.
         """
-        duplicates = self.verdicts.where("outcome = 'DUPLICATE' AND size(keys) > 1")
+        duplicates = self.decisions.where("outcome = 'DUPLICATE' AND size(keys) > 1")
         return duplicates.selectExpr("explode(keys) AS key").distinct()
 
 
@@ -65,16 +65,16 @@ def load_lines(
 
     With ``atomic``, a bad line sends all lines of its statement to the quarantine.
     """
-    return store_lines(ledger, judge_lines(ledger, lines, tables), today, atomic)
+    return store_lines(ledger, decide_lines(ledger, lines, tables), today, atomic)
 
 
-def judge_lines(
+def decide_lines(
     ledger: Ledger,
     lines: DataFrame,
     tables: Sequence[Table] = LEDGER_TABLES,
     parents: Ledger | None = None,
     held_keys: DataFrame | None = None,
-) -> JudgedLines:
+) -> DecidedLines:
     """Give every line its outcome.
 
     A load that comes in several batches passes the ``parents`` as they were when it began, and as
@@ -94,36 +94,36 @@ def judge_lines(
         .agg(F.expr("count(*) AS keys_won"))
     )
     by_keys = "IF(coalesce(keys_won, 0) = size(keys), 'INSERTED', 'DUPLICATE')"
-    verdicts = screened.join(keys_won, "line_id", "left").selectExpr(
+    decisions = screened.join(keys_won, "line_id", "left").selectExpr(
         *_LINE, f"coalesce(fault, {by_keys}) AS outcome", "keys"
     )
-    return JudgedLines(tables, lines, parsed, materialize(verdicts))
+    return DecidedLines(tables, lines, parsed, materialize(decisions))
 
 
-def store_lines(ledger: Ledger, judged: JudgedLines, today: date, atomic: bool = False) -> Change:
-    """Put every judged line in either its table or the quarantine, and all in the journal."""
-    verdicts = judged.verdicts.drop("keys")
+def store_lines(ledger: Ledger, decided: DecidedLines, today: date, atomic: bool = False) -> Change:
+    """Put every decided line in either its table or the quarantine, and all in the journal."""
+    decisions = decided.decisions.drop("keys")
     if atomic:
-        failed = verdicts.where("outcome != 'INSERTED'").select("statement_id").distinct()
+        failed = decisions.where("outcome != 'INSERTED'").select("statement_id").distinct()
         failed = reshuffled(failed, "statement_id")
-        accepted = verdicts.join(failed, "statement_id", "left_anti")
-        refused = verdicts.join(failed, "statement_id", "left_semi")
+        accepted = decisions.join(failed, "statement_id", "left_anti")
+        refused = decisions.join(failed, "statement_id", "left_semi")
     else:
-        accepted = verdicts.where("outcome = 'INSERTED'")
-        refused = verdicts.where("outcome != 'INSERTED'")
-    accepted = materialize(integrity.with_next_ids(ledger, accepted, judged.tables))
+        accepted = decisions.where("outcome = 'INSERTED'")
+        refused = decisions.where("outcome != 'INSERTED'")
+    accepted = materialize(integrity.with_next_ids(ledger, accepted, decided.tables))
 
     def new_rows(table: Table) -> DataFrame:
         in_table = F.col("target_table") == table.name
         columns = (f"{value_sql(table, f.name)} AS {f.name}" for f in table.supplied)
-        rows = judged.parsed.where(in_table).join(accepted.where(in_table), "line_id")
+        rows = decided.parsed.where(in_table).join(accepted.where(in_table), "line_id")
         return as_stored_rows(rows.selectExpr(f"new_id AS {table.id}", *columns), table, today)
 
     return Change(
         append={
-            **{table.name: new_rows(table) for table in judged.tables},
+            **{table.name: new_rows(table) for table in decided.tables},
             JOURNAL: union_all([accepted, refused]).select(*_LINE, "outcome", "new_id"),
-            QUARANTINE: judged.lines.join(refused.select("line_id", "outcome"), "line_id"),
+            QUARANTINE: decided.lines.join(refused.select("line_id", "outcome"), "line_id"),
         }
     )
 

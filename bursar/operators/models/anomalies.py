@@ -9,7 +9,7 @@ Four scores say how surprising a payment is. All are in natural-log units, so th
 
 A payment is never part of the habit that it is compared with. A student's habit starts out as that
 of their program and moves to their own as they make more payments, so a short history raises no
-alarm, and an account that is always odd, like the cashiers' counter, is judged by its own standard.
+alarm, and an account that is always odd, like the cashiers' counter, is held to its own standard.
 """
 
 from __future__ import annotations

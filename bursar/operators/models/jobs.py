@@ -19,7 +19,7 @@ def late_payment_risk(
     first_day: date = date(2024, 9, 1),
     last_day: date = date(2025, 3, 31),
 ) -> DataFrame:
-    """How likely each due of a period was to be paid late, judging by the time before it."""
+    """How likely each due of a period was to be paid late, going by the time before it."""
     scored = late_risk.late_payment_risk(open_ledger(spark, source), first_day, last_day)
     log.info("mean squared error: %s", late_risk.squared_errors(scored).first().asDict())
     return scored

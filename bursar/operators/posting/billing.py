@@ -37,7 +37,7 @@ def term_billing(ledger: Ledger, academic_year: str, due_date: date, today: date
     outcome = first_that_holds(
         {"NO_PRICE": "total_fee IS NULL", "ALREADY_BILLED": "was_billed"}, otherwise="BILLED"
     )
-    judged = materialize(
+    decided = materialize(
         ledger["students"]
         .where(f"status = 'Active' AND semester < {STUDENTS['semester'].maximum}")
         .selectExpr("student_id", "program", "tinyint(semester + 1) AS next_semester")
@@ -46,9 +46,9 @@ def term_billing(ledger: Ledger, academic_year: str, due_date: date, today: date
         .select("student_id", "next_semester", "fee_id", outcome.alias("outcome"), "total_fee")
     )
     raised = with_new_ids(
-        judged.where("outcome = 'BILLED'"), ledger["dues"], "due_id", ["student_id"]
+        decided.where("outcome = 'BILLED'"), ledger["dues"], "due_id", ["student_id"]
     ).withColumn("due_date", F.lit(due_date))
-    passed_over = judged.where("outcome != 'BILLED'").drop("total_fee")
+    passed_over = decided.where("outcome != 'BILLED'").drop("total_fee")
     outcomes = union_all([raised, passed_over]).select(
         *passed_over.columns, "due_id", "total_fee", "due_date"
     )

@@ -68,8 +68,8 @@ def record_payments(
         "receipt_key AS token",
     )
     granted = granted_claims(claims).selectExpr("claim_id AS request_id", "true AS is_accepted")
-    judged = screened.join(granted, "request_id", "left")
-    accepted = judged.where("is_accepted")
+    decided = screened.join(granted, "request_id", "left")
+    accepted = decided.where("is_accepted")
     payments = with_new_ids(accepted, ledger["payments"], "payment_id", order).withColumns(
         {"amount_paid": F.col("amount"), "payment_date": F.lit(today)}
     )
@@ -78,7 +78,7 @@ def record_payments(
         upsert={"dues": _paid_dues(ledger["dues"], accepted, order, today, corrected)},
         append={
             "payments": as_stored_rows(payments, PAYMENTS, today),
-            JOURNAL: _outcomes(judged, queues, corrected),
+            JOURNAL: _outcomes(decided, queues, corrected),
         },
     )
 
@@ -135,9 +135,9 @@ def _status_sql(balance: str, last_amount: str, corrected: bool) -> str:
     return f"IF({balance} <= {'0' if corrected else last_amount}, 'Paid', 'Partial')"
 
 
-def _outcomes(judged: DataFrame, queues: OrderedGroups, corrected: bool) -> DataFrame:
+def _outcomes(decided: DataFrame, queues: OrderedGroups, corrected: bool) -> DataFrame:
     """The journal rows. Once the accepted requests are known, balances are a running sum."""
-    queued = judged.where("due_id IS NOT NULL").selectExpr(
+    queued = decided.where("due_id IS NOT NULL").selectExpr(
         "*", "IF(is_accepted, amount, NULL) AS posted"
     )
     queued = queues.look_back(
@@ -157,7 +157,7 @@ def _outcomes(judged: DataFrame, queues: OrderedGroups, corrected: bool) -> Data
     last_amount = "coalesce(posted, last_posted)"
     status = _status_sql(balance, last_amount, corrected)
     return (
-        union_all([queued, judged.where("due_id IS NULL").drop("opening_status")])
+        union_all([queued, decided.where("due_id IS NULL").drop("opening_status")])
         .withColumn("outcome", outcome)
         .selectExpr(
             "request_id",

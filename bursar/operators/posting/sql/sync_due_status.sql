@@ -1,4 +1,4 @@
-WITH judged AS (
+WITH decided AS (
     SELECT *, count(*) OVER (PARTITION BY student_id, fee_id) > 1 AS is_ambiguous
     FROM dues SEMI JOIN payments USING (student_id, fee_id)
 ), synced AS (
@@ -9,7 +9,7 @@ WITH judged AS (
                 ELSE status END AS new_status,
            if(NOT is_ambiguous AND amount_paid >= total_fee, 0.00, late_fine) AS new_fine,
            new_status IS DISTINCT FROM status OR new_fine IS DISTINCT FROM late_fine AS is_changed
-    FROM judged
+    FROM decided
 )
 SELECT due_id,
        CASE WHEN is_ambiguous THEN 'AMBIGUOUS_DUE' WHEN is_changed THEN 'CHANGED' ELSE 'UNCHANGED' END

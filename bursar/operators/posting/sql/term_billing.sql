@@ -1,4 +1,4 @@
-WITH judged AS (
+WITH decided AS (
     SELECT student_id, (students.semester + 1)::TINYINT AS next_semester, fee_id, total_fee AS price,
            CASE WHEN total_fee IS NULL THEN 'NO_PRICE'
                 WHEN EXISTS (FROM dues WHERE dues.student_id = students.student_id
@@ -14,4 +14,4 @@ SELECT student_id, next_semester, fee_id, outcome,
            + row_number() OVER (PARTITION BY outcome ORDER BY student_id) END AS due_id,
        if(outcome = 'BILLED', price, NULL) AS total_fee,
        if(outcome = 'BILLED', DATE '2025-10-10', NULL) AS due_date
-FROM judged
+FROM decided

@@ -236,10 +236,17 @@ def student_payment_history(
     return statements.student_payment_history(open_ledger(spark, source), requests)
 
 
-def publish_views(spark: SparkSession, source: str, today: date = BUSINESS_DATE) -> DataFrame:
-    """Make the four views readable by name in this session; return a control total for each."""
-    for name, view in views.all_views(open_ledger(spark, source), today).items():
-        view.createOrReplaceTempView(name)
+def publish_views(
+    spark: SparkSession, source: str, target: str | None = None, today: date = BUSINESS_DATE
+) -> DataFrame:
+    """Make the four views readable by name in this session; return a control total for each.
+
+    With a ``target``, their rows are stored there as well, for readers in other sessions.
+    """
+    defined = views.all_views(open_ledger(spark, source), today)
+    published = open_store(spark, target).commit(Change(replace=defined)) if target else defined
+    for name in defined:
+        published[name].createOrReplaceTempView(name)
     controls = {
         "student_financial_summary": "outstanding_balance",
         "department_summary": "total_outstanding",

@@ -71,7 +71,7 @@ def _settle_certain(claims: DataFrame, queues: OrderedGroups) -> tuple[DataFrame
     firm = claims.groupBy("token").agg(F.expr("min_by(claim_id, turn) AS claim_id"))
     marked = claims.join(firm.selectExpr("claim_id", "true AS is_firm"), "claim_id", "left")
     firm_amount = F.expr("IF(is_firm, amount, NULL)")
-    judged = materialize(
+    decided = materialize(
         queues.look_back(
             marked,
             asked=earlier_sum("amount"),
@@ -81,7 +81,7 @@ def _settle_certain(claims: DataFrame, queues: OrderedGroups) -> tuple[DataFrame
         .where("firmly_asked + amount <= capacity OR amount < largest_firm")
         .selectExpr(*_COLUMNS, "is_firm IS NOT NULL AND asked + amount <= capacity AS is_granted")
     )
-    return judged.where("is_granted"), judged.where("NOT is_granted")
+    return decided.where("is_granted"), decided.where("NOT is_granted")
 
 
 def _serve_earliest(
@@ -97,15 +97,15 @@ def _serve_earliest(
     def serve(batches):
         left, used = {}, set()
         for batch in batches:
-            verdicts = []
+            decisions = []
             columns = (batch[name].to_pylist() for name in ("pool", "capacity", "amount", "token"))
             for pool, capacity, amount, token in zip(*columns):
                 fits = amount <= left.setdefault(pool, capacity) and token not in used
                 if fits:
                     left[pool] -= amount
                     used.add(token)
-                verdicts.append(fits)
-            yield batch.filter(pa.array(verdicts, pa.bool_()))
+                decisions.append(fits)
+            yield batch.filter(pa.array(decisions, pa.bool_()))
 
     queued = claims.select(*_COLUMNS).repartition(1).sortWithinPartitions("turn")
     return materialize(queued.mapInArrow(serve, queued.schema)), later

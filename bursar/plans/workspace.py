@@ -46,11 +46,12 @@ def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFram
     """Compute ``rows`` once into a Parquet table and return it, as read by ``reader``.
 
     Unlike a checkpoint, a table has a known size and can be read by column. Spark therefore
-    broadcasts it in later joins exactly when it is small, and shuffles it otherwise.
+    broadcasts it in later joins exactly when it is small, and shuffles it otherwise. Leaving out
+    dictionaries keeps that size close to the one in memory, and is quicker to write.
     """
     spark = reader or rows.sparkSession
     path = f"{_scope.get() or shared_folder(spark)}/scratch-{uuid.uuid4().hex}"
-    rows.write.parquet(path)
+    rows.write.option("parquet.enable.dictionary", False).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

@@ -86,13 +86,13 @@ class Snapshot(Mapping[str, DataFrame]):
         return replace(self, tables=tables, notes=listing["notes"], version=version)
 
     def latest(self) -> Snapshot:
-        """The newest version; this one if nothing has been published."""
+        """The newest version; this one if nothing has been published since."""
         names = Location(self.spark, f"{self.root}/{self.history}").names()
-        versions = [int(name.removesuffix(".json")) for name in names if name.endswith(".json")]
-        return self.at(max(versions)) if versions else self
+        newest = max((int(n.removesuffix(".json")) for n in names if n.endswith(".json")), default=0)
+        return self.at(newest) if newest > self.version else self
 
     def continued_at(self, root: str) -> Snapshot:
-        """The newest version under another root, which starts from these tables if it has none.
+        """The newest version under another root, which starts from these tables where it has none.
 
         No data is copied: tables that never change there go on being read from here.
         """
@@ -100,7 +100,8 @@ class Snapshot(Mapping[str, DataFrame]):
             name: StoredTable(t.ddl, [*map(self._uri, t.folders)], t.patch and self._uri(t.patch))
             for name, t in self.tables.items()
         }
-        return Snapshot(self.spark, Location(self.spark, root).uri(), tables).latest()
+        there = open_store(self.spark, root)
+        return replace(there, tables={**tables, **there.tables})
 
     def draft(self, name: str | None = None) -> Snapshot:
         """A line of commits from here that readers do not see. One with a name can be resumed."""

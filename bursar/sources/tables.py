@@ -15,12 +15,10 @@ log = logging.getLogger(__name__)
 
 
 def open_ledger(spark: SparkSession, source: str) -> Snapshot:
-    """The ledger in ``source``: its newest published version, or else its ``<table>.parquet``."""
+    """The ledger in ``source``: each table as last published there, or else its ``<table>.parquet``."""
     stored = open_store(spark, source)
-    if stored.version:
-        return stored
     plain = {t.name: StoredTable(t.ddl, (f"{t.name}.parquet",)) for t in LEDGER_TABLES}
-    return replace(stored, tables=plain)
+    return replace(stored, tables={**plain, **stored.tables})
 
 
 def open_for_update(spark: SparkSession, source: str, target: str | None) -> Snapshot:

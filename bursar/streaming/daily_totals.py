@@ -8,24 +8,26 @@ from pyspark.sql import functions as F
 from bursar.functions.money import total_or_zero
 from bursar.ledger import Change
 from bursar.plans.frames import named_in
+from bursar.schema import PAYMENTS
 from bursar.sources.store import Snapshot
-from bursar.streaming.feeds import Step
+from bursar.streaming.feeds import Batch, Stream
 
 TOTALS = "daily_collections"
 
-_LAST_BATCH = "daily_collections_batch"
+_LAST_BATCHES = "daily_collections_batches"
 
 
-def totals_step(students: DataFrame) -> Step:
+def totals_stream(students: DataFrame) -> Stream:
     """Add each batch of payments to the stored totals. Its number is stored with them, to do so once."""
 
-    def step(store: Snapshot, payments: DataFrame, number: int) -> Snapshot:
-        if number <= store.notes.get(_LAST_BATCH, -1):
+    def step(store: Snapshot, batch: Batch) -> Snapshot:
+        last_batches = store.notes.get(_LAST_BATCHES, {})
+        if batch.number <= last_batches.get(batch.inbox, -1):
             return store
-        totals = add_payments(store.get(TOTALS), payments, students)
-        return store.commit(Change(replace={TOTALS: totals}), **{_LAST_BATCH: number})
+        change = Change(replace={TOTALS: add_payments(store.get(TOTALS), batch.rows, students)})
+        return store.commit(change, **{_LAST_BATCHES: {**last_batches, batch.inbox: batch.number}})
 
-    return step
+    return Stream(TOTALS, PAYMENTS, step)
 
 
 def add_payments(totals: DataFrame | None, payments: DataFrame, students: DataFrame) -> DataFrame:

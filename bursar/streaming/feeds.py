@@ -4,79 +4,104 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from bursar.plans.workspace import materialize, scratch_scope
 from bursar.schema import Table
 from bursar.sources.files import Location
+from bursar.sources.journal import Decide, post_once
 from bursar.sources.store import Snapshot
 
-# Takes the newest tables, a micro-batch and its number, and commits the batch's effect. Spark hands
-# over a batch again if it stopped before recording it, so a step must recognise what it has done.
-Step = Callable[[Snapshot, DataFrame, int], object]
-
 REPLAY_BATCHES = 3
 
 _DELIVERY = "up-to_"
 
 
-def follow(
-    store: Snapshot, feed: Table, inbox: str, step: Step, every: str | None = None
-) -> StreamingQuery:
-    """Start running ``step`` on the Parquet files that arrive in ``inbox``.
+@dataclass(frozen=True)
+class Batch:
+    """A micro-batch: its rows, the inbox that they came from and its number there."""
+
+    rows: DataFrame
+    inbox: str
+    number: int
+
+
+@dataclass(frozen=True)
+class Stream:
+    """What to do with a feed. The ``name`` keeps its progress apart from other streams' in a store.
+
+    ``step`` takes the newest tables and a batch, and commits the batch's effect. Spark hands a batch
+    over again if it stopped before recording it, so the step must notice that.
+    """
+
+    name: str
+    feed: Table
+    step: Callable[[Snapshot, Batch], Snapshot]
+
+    @classmethod
+    def journaled(cls, journal: str, feed: Table, decide: Decide) -> Stream:
+        """A stream that acts once on each request, by keeping a journal of them."""
+        return cls(journal, feed, lambda store, batch: post_once(store, journal, batch.rows, decide))
+
+
+def follow(store: Snapshot, stream: Stream, inbox: str, every: str | None = None) -> StreamingQuery:
+    """Start the stream on the Parquet files that arrive in ``inbox``.
 
     With ``every``, such as ``"5 minutes"``, the query runs until it is stopped; without, it ends
-    once it has caught up. Its progress is kept beside the tables, and the next start resumes there.
+    once it has caught up. Its progress in each inbox is kept beside the tables, and the next start
+    resumes there.
     """
     spark = store.spark
+    inbox = Location(spark, inbox).uri()
+    progress = f"{store.root}/_streams/{stream.name}/{uuid.uuid5(uuid.NAMESPACE_URL, inbox).hex}"
 
-    def run_step(batch: DataFrame, number: int) -> None:
+    def run_step(rows: DataFrame, number: int) -> None:
         with scratch_scope(spark):
-            step(store.latest(), materialize(batch, reader=spark), number)
+            stream.step(store.latest(), Batch(materialize(rows, reader=spark), inbox, number))
 
     return (
-        spark.readStream.schema(feed.ddl)
+        spark.readStream.schema(stream.feed.ddl)
         .parquet(inbox)
         .writeStream.foreachBatch(run_step)
-        .option("checkpointLocation", f"{store.root}/_streams/{feed.name}")
+        .option("checkpointLocation", progress)
         .trigger(**({"processingTime": every} if every else {"availableNow": True}))
         .start()
     )
 
 
-def replay(
-    store: Snapshot, feed: Table, rows: DataFrame, step: Step, batches: int = REPLAY_BATCHES
-) -> Snapshot:
+def replay(store: Snapshot, stream: Stream, rows: DataFrame, batches: int = REPLAY_BATCHES) -> Snapshot:
     """Send stored rows through a stream in order of their id; return the tables it leaves.
 
     This backfills a stream from its history. Each batch is a range of ids, written to an inbox by
     all executors and consumed before the next is written. A rerun goes on after the last delivery.
     """
-    inbox = f"{store.root}/{feed.name}_inbox"
+    inbox = f"{store.root}/inbox/{stream.name}"
+    row_id = F.col(stream.feed.id)
 
     def catch_up() -> None:
-        follow(store, feed, f"{inbox}/{_DELIVERY}*", step).awaitTermination()
+        follow(store, stream, f"{inbox}/{_DELIVERY}*").awaitTermination()
 
     names = Location(store.spark, inbox).names()
     sent = max((int(n.removeprefix(_DELIVERY)) for n in names if n.startswith(_DELIVERY)), default=None)
     if sent is not None:
         catch_up()
-    for last_id in _batch_ends(rows, feed.id, batches):
+    for last_id in _batch_ends(rows, row_id, batches):
         if sent is None or last_id > sent:
-            unsent = rows if sent is None else rows.where(F.col(feed.id) > sent)
-            _deliver(unsent.where(F.col(feed.id) <= last_id), inbox, f"{_DELIVERY}{last_id}")
+            unsent = rows if sent is None else rows.where(row_id > sent)
+            _deliver(unsent.where(row_id <= last_id), inbox, f"{_DELIVERY}{last_id}")
             catch_up()
             sent = last_id
     return store.latest()
 
 
-def _batch_ends(rows: DataFrame, id_column: str, batches: int) -> list[int]:
+def _batch_ends(rows: DataFrame, row_id: Column, batches: int) -> list[int]:
     """The last id of each of about equally large batches. No rows make one empty batch."""
     shares = [n / batches for n in range(1, batches + 1)]
-    estimates, highest = rows.agg(F.percentile_approx(id_column, shares), F.max(id_column)).first()
+    estimates, highest = rows.agg(F.percentile_approx(row_id, shares), F.max(row_id)).first()
     return [0] if highest is None else [*(min(end, highest) for end in estimates[:-1]), highest]
 
 

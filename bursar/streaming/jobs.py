@@ -1,7 +1,7 @@
 """Entry points that send a stored feed through its stream and return the state that it ends in.
 
 Run again on the same ``target``, each resumes where it stopped. To follow a live inbox instead,
-pass the same step to :func:`bursar.streaming.feeds.follow`.
+pass the same stream to :func:`bursar.streaming.feeds.follow`.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from bursar.operators.intake import loading
 from bursar.operators.posting import awards, edits, payments
 from bursar.policy import BUSINESS_DATE
-from bursar.schema import AWARD_REQUESTS, DUE_UPDATES, LOAD_LINES, PAYMENT_REQUESTS, PAYMENTS
+from bursar.schema import AWARD_REQUESTS, DUE_UPDATES, LOAD_LINES, PAYMENT_REQUESTS
 from bursar.sources.store import open_store
 from bursar.sources.tables import open_for_update, open_ledger, read_feed
 from bursar.streaming import daily_totals, posting, sessions
@@ -31,8 +31,8 @@ def payment_stream(
 ) -> DataFrame:
     """Post payment requests as they arrive; return each one's outcome and the due it left."""
     requests = read_feed(spark, feeds or source, PAYMENT_REQUESTS)
-    step = posting.payment_step(today, corrected)
-    ledger = replay(open_for_update(spark, source, target), PAYMENT_REQUESTS, requests, step, batches)
+    stream = posting.payment_stream(today, corrected)
+    ledger = replay(open_for_update(spark, source, target), stream, requests, batches)
     return ledger[payments.JOURNAL].drop("student_id", "message")
 
 
@@ -47,8 +47,8 @@ def award_stream(
 ) -> DataFrame:
     """Award scholarships as requests arrive; return each scheme's totals."""
     requests = read_feed(spark, feeds or source, AWARD_REQUESTS)
-    step = posting.award_step(today, corrected)
-    ledger = replay(open_for_update(spark, source, target), AWARD_REQUESTS, requests, step, batches)
+    stream = posting.award_stream(today, corrected)
+    ledger = replay(open_for_update(spark, source, target), stream, requests, batches)
     return awards.scheme_totals(ledger, ledger[awards.JOURNAL])
 
 
@@ -62,8 +62,8 @@ def overdue_alert_stream(
 ) -> DataFrame:
     """Merge clerks' edits as they arrive; return an alert for each due that they turned Overdue."""
     updates = read_feed(spark, feeds or source, DUE_UPDATES)
-    step = posting.edit_step(today)
-    ledger = replay(open_for_update(spark, source, target), DUE_UPDATES, updates, step, batches)
+    stream = posting.edit_stream(today)
+    ledger = replay(open_for_update(spark, source, target), stream, updates, batches)
     return ledger[edits.ALERTS]
 
 
@@ -77,8 +77,8 @@ def load_stream(
 ) -> DataFrame:
     """Load raw lines as they arrive; return the lines and new ids per table and outcome."""
     lines = read_feed(spark, feeds or source, LOAD_LINES)
-    step = posting.load_step(today)
-    ledger = replay(open_for_update(spark, source, target), LOAD_LINES, lines, step, batches)
+    stream = posting.load_stream(today)
+    ledger = replay(open_for_update(spark, source, target), stream, lines, batches)
     return loading.outcome_summary(ledger[loading.JOURNAL])
 
 
@@ -87,8 +87,8 @@ def collections_stream(
 ) -> DataFrame:
     """Add up payments as they arrive; return the totals per day, department and method."""
     ledger = open_ledger(spark, source)
-    step = daily_totals.totals_step(ledger["students"])
-    totals = replay(open_store(spark, target), PAYMENTS, ledger["payments"], step, batches)
+    stream = daily_totals.totals_stream(ledger["students"])
+    totals = replay(open_store(spark, target), stream, ledger["payments"], batches)
     return totals[daily_totals.TOTALS]
 
 
@@ -101,6 +101,6 @@ def payment_session_stream(
 ) -> DataFrame:
     """Gather payment attempts into sessions as they arrive, which shows up bursts of retries."""
     requests = read_feed(spark, source, PAYMENT_REQUESTS)
-    step = sessions.session_step(gap_minutes)
-    found = replay(open_store(spark, target), PAYMENT_REQUESTS, requests, step, batches)
+    stream = sessions.session_stream(gap_minutes)
+    found = replay(open_store(spark, target), stream, requests, batches)
     return found[sessions.SESSIONS]

@@ -1,4 +1,4 @@
-"""Stream steps that post to the ledger. Their journals make a repeated batch change nothing."""
+"""Streams that post to the ledger. Their journals make a repeated batch change nothing."""
 
 from __future__ import annotations
 
@@ -11,40 +11,37 @@ from pyspark.sql import DataFrame
 from bursar.ledger import Change
 from bursar.operators.intake import loading
 from bursar.operators.posting import awards, edits, payments
-from bursar.sources.journal import Decide, post_once
+from bursar.schema import AWARD_REQUESTS, DUE_UPDATES, LOAD_LINES, PAYMENT_REQUESTS
+from bursar.sources.journal import post_once
 from bursar.sources.store import Snapshot
-from bursar.streaming.feeds import Step
+from bursar.streaming.feeds import Batch, Stream
 
 HELD_KEYS = "load_held_keys"
 
 _LOAD_BEGAN_AT = "load_stream_began_at"
 
 
-def _once_per_request(journal: str, decide: Decide) -> Step:
-    return lambda ledger, batch, _: post_once(ledger, journal, batch, decide)
-
-
-def payment_step(today: date, corrected: bool = False) -> Step:
+def payment_stream(today: date, corrected: bool = False) -> Stream:
     """Post payment requests in order of arrival."""
     post = partial(
         payments.record_payments, today=today, corrected=corrected, order=payments.BY_ARRIVAL
     )
-    return _once_per_request(payments.JOURNAL, post)
+    return Stream.journaled(payments.JOURNAL, PAYMENT_REQUESTS, post)
 
 
-def award_step(today: date, corrected: bool = False) -> Step:
+def award_stream(today: date, corrected: bool = False) -> Stream:
     """Decide scholarship requests and upsert the approvals."""
     award = partial(awards.award_scholarships, today=today, corrected=corrected)
-    return _once_per_request(awards.JOURNAL, award)
+    return Stream.journaled(awards.JOURNAL, AWARD_REQUESTS, award)
 
 
-def edit_step(today: date) -> Step:
+def edit_stream(today: date) -> Stream:
     """Merge clerks' edits in order of arrival, appending an alert whenever a due turns Overdue."""
     merge = partial(edits.update_dues, today=today, order=edits.BY_ARRIVAL)
-    return _once_per_request(edits.JOURNAL, merge)
+    return Stream.journaled(edits.JOURNAL, DUE_UPDATES, merge)
 
 
-def load_step(today: date) -> Step:
+def load_stream(today: date) -> Stream:
     """Load raw lines as if the whole stream were one load, wherever its batches end.
 
     So parents are the rows stored before the stream began, and a duplicate's keys stay taken.
@@ -52,13 +49,13 @@ def load_step(today: date) -> Step:
 
     def load(ledger: Snapshot, lines: DataFrame) -> Change:
         parents = ledger.at(ledger.notes[_LOAD_BEGAN_AT])
-        judged = loading.judge_lines(ledger, lines, parents=parents, held_keys=ledger.get(HELD_KEYS))
-        change = loading.store_lines(ledger, judged, today)
-        return replace(change, append={**change.append, HELD_KEYS: judged.keys_of_duplicates()})
+        decided = loading.decide_lines(ledger, lines, parents=parents, held_keys=ledger.get(HELD_KEYS))
+        change = loading.store_lines(ledger, decided, today)
+        return replace(change, append={**change.append, HELD_KEYS: decided.keys_of_duplicates()})
 
-    def step(ledger: Snapshot, batch: DataFrame, _: int) -> Snapshot:
+    def step(ledger: Snapshot, batch: Batch) -> Snapshot:
         if _LOAD_BEGAN_AT not in ledger.notes:
             ledger = ledger.publish(ledger.tables, **{_LOAD_BEGAN_AT: ledger.version + 1})
-        return post_once(ledger, loading.JOURNAL, batch, load)
+        return post_once(ledger, loading.JOURNAL, batch.rows, load)
 
-    return step
+    return Stream(loading.JOURNAL, LOAD_LINES, step)

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from bursar.functions.money import total_or_zero
 from bursar.ledger import Change
 from bursar.plans.frames import named_in
-from bursar.sources.journal import post_once
+from bursar.schema import PAYMENT_REQUESTS
 from bursar.sources.store import Snapshot
-from bursar.streaming.feeds import Step
+from bursar.streaming.feeds import Stream
 
 SESSIONS = "payment_sessions"
 JOURNAL = "payment_session_requests"
@@ -18,7 +18,7 @@ JOURNAL = "payment_session_requests"
 GAP_MINUTES = 30
 
 
-def session_step(gap_minutes: int = GAP_MINUTES) -> Step:
+def session_stream(gap_minutes: int = GAP_MINUTES) -> Stream:
     """Merge each batch's new requests into the stored sessions."""
 
     def merge(store: Snapshot, requests: DataFrame) -> Change:
@@ -27,7 +27,7 @@ def session_step(gap_minutes: int = GAP_MINUTES) -> Step:
             append={JOURNAL: requests.select("request_id").distinct()},
         )
 
-    return lambda store, batch, _: post_once(store, JOURNAL, batch, merge)
+    return Stream.journaled(JOURNAL, PAYMENT_REQUESTS, merge)
 
 
 def sessions_of_senders(sessions: DataFrame | None, requests: DataFrame, gap_minutes: int) -> DataFrame:

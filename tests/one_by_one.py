@@ -224,7 +224,7 @@ def load(tables, atomic=False) -> tuple[list[dict], dict[str, list[dict]]]:
     """Every line with its outcome and new id, and the ledger afterwards."""
     ids = stored_ids(tables)
     taken = {key for t in schema.LEDGER_TABLES for row in tables[t.name] for key in keys_of(t, row)}
-    judged = []
+    decided = []
     for read in map(read_line, in_order(tables["load_lines"], "line_id")):
         if read.broken:
             outcome = "INVALID" if read.table else "MALFORMED"
@@ -233,14 +233,14 @@ def load(tables, atomic=False) -> tuple[list[dict], dict[str, list[dict]]]:
         else:
             outcome = "INSERTED" if taken.isdisjoint(read.keys()) else "DUPLICATE"
             taken.update(read.keys())
-        judged.append((read, {**read.line, "outcome": outcome, "new_id": None}))
+        decided.append((read, {**read.line, "outcome": outcome, "new_id": None}))
 
-    failed = {row["statement_id"] for _, row in judged if atomic and row["outcome"] != "INSERTED"}
+    failed = {row["statement_id"] for _, row in decided if atomic and row["outcome"] != "INSERTED"}
     ledger = {table.name: list(tables[table.name]) for table in schema.LEDGER_TABLES}
     highest = {name: max(values, default=0) for name, values in ids.items()}
-    for read, row in judged:
+    for read, row in decided:
         if row["outcome"] == "INSERTED" and row["statement_id"] not in failed:
             row["new_id"] = highest[read.table.name] = highest[read.table.name] + 1
             filled = {read.table.id: row["new_id"], "created_at": NOW, "last_updated": NOW}
             ledger[read.table.name].append({**read.values, **filled, "line_id": row["line_id"]})
-    return [row for _, row in judged], ledger
+    return [row for _, row in decided], ledger

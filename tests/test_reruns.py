@@ -106,6 +106,16 @@ def test_a_new_report_pack_replaces_the_old_and_its_files_are_in_order(spark, sa
         assert [row for file in files for row in pq.read_table(file).to_pylist()] == stated(sample, name)
 
 
+def test_publishing_again_replaces_the_views_in_the_session_and_the_target(spark, awkward, empty, tmp_path):
+    for source in (empty, awkward):
+        names = values_of(reporting.publish_views(spark, source, str(tmp_path)), "view_name")
+
+    assert len(names) == 4
+    for name in names:
+        assert_same_rows(spark.table(name), stated(awkward, name))
+        assert_same_rows(open_store(spark.newSession(), str(tmp_path))[name], stated(awkward, name))
+
+
 def test_a_dashboard_refresh_replaces_every_dataset(spark, sample, awkward, tmp_path):
     for source in (sample, awkward):
         reporting.dashboard_refresh(spark, source, str(tmp_path))

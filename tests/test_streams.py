@@ -9,14 +9,23 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from bursar.operators.posting import payments
-from bursar.schema import PAYMENT_REQUESTS
-from bursar.sources.store import Snapshot
+from bursar.sources.store import Snapshot, open_store
 from bursar.sources.tables import open_for_update, open_ledger
-from bursar.streaming import jobs, posting
+from bursar.streaming import daily_totals, jobs, posting
 from bursar.streaming.feeds import follow
 from tests import one_by_one
 from tests.duck import stated
-from tests.tables import TODAY, assert_same_rows, due, pay, read_tables, values_of, write_tables
+from tests.tables import (
+    TODAY,
+    assert_same_rows,
+    due,
+    pay,
+    payment,
+    read_tables,
+    student,
+    values_of,
+    write_tables,
+)
 
 
 def expected_payments(source: str) -> list[dict]:
@@ -84,7 +93,7 @@ def test_a_live_inbox_with_a_request_delivered_again_later(spark, tmp_path):
     inbox = tmp_path / "inbox"
     inbox.mkdir()
     ledger = open_for_update(spark, source, source)
-    query = follow(ledger, PAYMENT_REQUESTS, str(inbox), posting.payment_step(TODAY), every="1 second")
+    query = follow(ledger, posting.payment_stream(TODAY), str(inbox), every="1 second")
     deliveries = [[pay(1, 300)], [pay(1, 300), pay(2, 1, receipt_no="n-1"), pay(3, 700)]]
     try:
         for n, requests in enumerate(deliveries):
@@ -98,6 +107,25 @@ def test_a_live_inbox_with_a_request_delivered_again_later(spark, tmp_path):
     assert outcomes == [("OK", 700), ("DUPLICATE_RECEIPT", 700), ("OK", 0)]
 
 
+def test_two_streams_of_one_feed_can_share_the_ledgers_own_folder(spark, tmp_path):
+    source = write_tables(tmp_path, dues=[due(1)], payment_requests=[pay(1, 10)])
+    sessions = jobs.payment_session_stream(spark, source, source)
+    outcomes = jobs.payment_stream(spark, source, source)
+    assert (values_of(sessions, "request_count"), values_of(outcomes, "outcome")) == ([1], ["OK"])
+
+
+def test_a_live_stream_carries_on_from_its_backfill(spark, tmp_path):
+    source = write_tables(tmp_path / "ledger", students=[student(1)], payments=[payment(1), payment(2)])
+    target, inbox = str(tmp_path / "totals"), tmp_path / "inbox"
+    jobs.collections_stream(spark, source, target, batches=2)
+
+    inbox.mkdir()
+    shutil.move(f"{write_tables(tmp_path / 'sent', payments=[payment(3)])}/payments.parquet", inbox)
+    stream = daily_totals.totals_stream(open_ledger(spark, source)["students"])
+    follow(open_store(spark, target), stream, str(inbox)).awaitTermination()
+    assert values_of(open_store(spark, target)[daily_totals.TOTALS], "payment_count") == [3]
+
+
 def test_a_late_request_joins_two_sessions(spark, tmp_path):
     minutes = [0, 60, 91, 30]
     requests = [{**pay(at, 10), "request_id": n} for n, at in enumerate(minutes)]
