@@ -36,7 +36,8 @@ def assess_late_fines(
     counts as 0. Dues that are Overdue already are left alone, so a second run changes nothing.
     """
     days = days_past("due_date", today)
-    is_late = F.coalesce(F.expr("status IN ('Unpaid', 'Partial')") & (days > 0), F.lit(False))
+    is_open = F.expr("status IS NOT NULL AND status IN ('Unpaid', 'Partial')")
+    is_late = is_open & (F.col("due_date") < today)
     if corrected:
         fine = F.greatest(or_zero("late_fine"), days * rate).cast(MONEY)
     else:

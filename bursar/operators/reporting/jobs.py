@@ -15,8 +15,10 @@ from pyspark.sql import functions as F
 
 from bursar.functions.money import total
 from bursar.ledger import Change
+from bursar.operators.accounts import dues_per_student
 from bursar.operators.reporting import dashboard, reports, statements, views
 from bursar.plans.frames import concurrently, union_all
+from bursar.plans.workspace import reusing
 from bursar.policy import BUSINESS_DATE
 from bursar.schema import STATEMENT_REQUESTS
 from bursar.sources.profile import count_rows
@@ -299,7 +301,8 @@ def report_pack(
         "student_balance_report": (reports.student_balance_report, "outstanding_balance"),
     }
     built = concurrently(spark, {name: partial(build, ledger) for name, (build, _) in contents.items()})
-    pack = open_store(spark, target).commit(Change(replace=built))
+    with reusing(dues_per_student(ledger)):
+        pack = open_store(spark, target).commit(Change(replace=built))
     return union_all(
         _control_total(pack[name], column, "report_name", name)
         for name, (_, column) in contents.items()
@@ -325,7 +328,8 @@ def dashboard_refresh(spark: SparkSession, source: str, target: str | None = Non
         dashboard.closing_summary,
     )
     change = Change(replace={build.__name__: build(ledger) for build in datasets})
-    return open_store(spark, target).commit(change)["closing_summary"]
+    with reusing(change.replace["kpi_cards"]), reusing(change.replace["department_collection_bands"]):
+        return open_store(spark, target).commit(change)["closing_summary"]
 
 
 def _control_total(rows: DataFrame, column: str, heading: str, name: str) -> DataFrame:

@@ -61,6 +61,19 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+@contextmanager
+def reusing(rows: DataFrame) -> Iterator[None]:
+    """Compute ``rows`` once for all queries in the block that contain the same plan.
+
+    The lineage is kept, so what a lost executor held is simply computed again.
+    """
+    rows.persist()
+    try:
+        yield
+    finally:
+        rows.unpersist()
+
+
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Put what the block materializes in a new folder, and remove that folder afterwards.
