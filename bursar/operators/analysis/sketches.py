@@ -21,10 +21,17 @@ _VALUES_TRACKED = 3000
 _MERGE_GROUPS = 256
 
 
+def _in_fewer_tasks(scan: DataFrame) -> DataFrame:
+    """Every task sends each group a sketch, so let their number follow the cluster, not the table."""
+    spark = scan.sparkSession
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return scan.coalesce(max(partitions, spark.sparkContext.defaultParallelism))
+
+
 def approx_distinct_payers(ledger: Ledger) -> DataFrame:
     """Students who paid, per month and method. The ``ALL`` rows merge the sketches of the others."""
     return (
-        ledger["payments"]
+        _in_fewer_tasks(ledger["payments"])
         .groupBy(month_number("payment_date").alias("month"), "payment_method")
         .agg(
             F.count("*").alias("payments"),
@@ -47,7 +54,7 @@ def approx_payment_quantiles(
     shares = [pct / 100 for pct in percents]
     cents = F.percentile_approx(F.expr("bigint(amount_paid * 100)"), shares, _QUANTILE_ACCURACY)
     return (
-        ledger["payments"]
+        _in_fewer_tasks(ledger["payments"])
         .join(ledger["fee_structure"], "fee_id")
         .groupBy("academic_year", "payment_method")
         .agg(F.count("*").alias("payment_count"), cents.alias("quantiles"))

@@ -144,12 +144,12 @@ def _with_fine(edits: DataFrame, histories: OrderedGroups, today: date) -> DataF
     """
     turns_overdue = F.expr("new_status = 'Overdue' AND old_status != 'Overdue'")
     edits = edits.withColumn("days_late", F.when(turns_overdue, days_past("old_due_date", today)))
-    edits = histories.look_back(
+    edits = histories.look_back_again(
         edits.withColumn("sets_fine", F.expr("IF(days_late IS NULL, new_late_fine, NULL)")),
         last_set_fine=earlier_value("sets_fine"),
         fines_set=earlier_sum(F.expr("int(sets_fine IS NOT NULL)")),
     )
-    edits = histories.look_back(edits, worst=earlier_max(F.struct("fines_set", "days_late")))
+    edits = histories.look_back_again(edits, worst=earlier_max(F.struct("fines_set", "days_late")))
     old_fine = fine_on_turning_overdue(
         F.coalesce("last_set_fine", "late_fine"),
         F.expr("IF(worst.fines_set = fines_set, worst.days_late, NULL)"),

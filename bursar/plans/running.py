@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from bursar.functions.money import or_zero
+from bursar.plans.workspace import materialize
 
 # Probe rows only choose where to cut; no result depends on them. A group is cut if it would fill
 # over half a shuffle partition, into slices of about an eighth of one.
@@ -112,6 +113,13 @@ class OrderedGroups:
             .select(*rows.columns, *measures)
         )
 
+    def look_back_again(self, rows: DataFrame, **measures: Measure) -> DataFrame:
+        """:meth:`look_back` on rows that come from an earlier one.
+
+        With cuts a look-back reads its input twice, so a chain of them would double at every link.
+        """
+        return self.look_back(rows if self._cuts is None else materialize(rows), **measures)
+
     def _choose_cuts(self, rows: DataFrame) -> tuple[DataFrame | None, int]:
         """One row per large group with its sorted cuts, and the most cuts that any group has.
 
