@@ -8,18 +8,14 @@ component analysis", 2020).
 
 from __future__ import annotations
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bursar.plans.frames import reshuffled
 from bursar.plans.workspace import materialize
 
-# Once contraction has left no more links than this, one task finishes them.
-FINAL_LINKS = 50_000
 
-
-def connected_components(links: DataFrame, final_links: int = FINAL_LINKS) -> DataFrame:
+def connected_components(links: DataFrame) -> DataFrame:
     """``(node, component)`` for every node of the bigint pairs ``(a, b)``.
 
     A component is named after one of its nodes, not necessarily the lowest. ``links`` is read
@@ -29,11 +25,8 @@ def connected_components(links: DataFrame, final_links: int = FINAL_LINKS) -> Da
     while True:
         renamings.append(materialize(_lowest_neighbours(links, len(renamings))))
         links = materialize(_contracted(links, renamings[-1]))
-        count = links.count()
-        if count <= final_links:
+        if links.isEmpty():
             break
-    if count:
-        renamings.append(materialize(_union_find(links)))
 
     names = renamings.pop()
     for earlier in reversed(renamings):
@@ -63,23 +56,3 @@ def _contracted(links: DataFrame, names: DataFrame) -> DataFrame:
         .selectExpr("least(new_a, new_b) AS a", "greatest(new_a, new_b) AS b")
         .distinct()
     )
-
-
-def _union_find(few_links: DataFrame) -> DataFrame:
-    def connect(batches):
-        parent = {}
-
-        def root(node):
-            while parent.setdefault(node, node) != node:
-                parent[node] = parent[parent[node]]
-                node = parent[node]
-            return node
-
-        for batch in batches:
-            for a, b in zip(batch["a"].to_pylist(), batch["b"].to_pylist()):
-                parent[root(b)] = root(a)
-        nodes = list(parent)
-        columns = [pa.array(nodes, pa.int64()), pa.array([root(n) for n in nodes], pa.int64())]
-        yield pa.record_batch(columns, names=["node", "component"])
-
-    return few_links.repartition(1).mapInArrow(connect, "node bigint, component bigint")

@@ -42,6 +42,11 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+def scratch_folder(spark: SparkSession) -> str:
+    """A new path for an intermediate result, which goes when the enclosing scratch scope ends."""
+    return f"{_scope.get() or shared_folder(spark)}/scratch-{uuid.uuid4().hex}"
+
+
 def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
     """Compute ``rows`` once into a Parquet table and return it, as read by ``reader``.
 
@@ -50,7 +55,7 @@ def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFram
     dictionaries keeps that size close to the one in memory, and is quicker to write.
     """
     spark = reader or rows.sparkSession
-    path = f"{_scope.get() or shared_folder(spark)}/scratch-{uuid.uuid4().hex}"
+    path = scratch_folder(spark)
     rows.write.option("parquet.enable.dictionary", False).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 

@@ -108,13 +108,12 @@ def test_a_chain_of_claims_longer_than_one_task_may_take(spark):
     assert_claims_are_served_in_turn(spark, [1] * 200, claims, serial_claims=150)
 
 
-@pytest.mark.parametrize("final_links", [0, 1000])
-def test_components_of_a_long_chain_a_star_and_pairs(spark, final_links):
+def test_components_of_a_long_chain_a_star_and_pairs(spark):
     nodes = Random(2).sample(range(-500, 500), 700)
     links = [*zip(nodes[:199], nodes[1:200]), *((nodes[200], leaf) for leaf in nodes[201:600])]
     links += zip(nodes[600::2], nodes[601::2])
 
-    found = connected_components(frame_of(spark, links, "a bigint, b bigint"), final_links)
+    found = connected_components(frame_of(spark, links, "a bigint, b bigint"))
     names = dict(values_of(found, "node", "component"))
     assert clusters_of(nodes, names.items()) == clusters_of(nodes, links)
     assert len(set(names.values())) == 52
