@@ -22,8 +22,15 @@ def text_or_empty(text: Column | str) -> Column:
 
 
 def map_texts(text: Column | str, work: Callable[[pa.Array], pa.Array], returns: str) -> Column:
-    """One value per text, from a function of an array of whole texts without nulls."""
-    return stream_texts(text, lambda slices: map(work, slices), returns)
+    """One value per text, from a function of an array of whole texts without nulls.
+
+    Several such columns in one projection share a Python worker.
+    """
+
+    def apply(batch: pa.Array) -> pa.Array:
+        return pa.concat_arrays([work(texts) for texts in sliced(batch)])
+
+    return F.arrow_udf(apply, returns)(text_or_empty(text))
 
 
 def stream_texts(
