@@ -43,6 +43,7 @@ _NOISE_WORDS = re.compile(
     r"|signup|login|cookie|consent|gdpr|notice|popup|modal|copyright|disclaimer)s?\b"
 )
 _HEADER_WORDS = re.compile(r"\b(header|head|hdr)\b")
+_ARTICLE_WORDS = re.compile(r"\b(article|post|entry|story)\b")
 # A class such as "has-sidebar" or "tag-social" describes the element; it does not say what it is.
 _DESCRIPTIVE_CLASS = re.compile(r"(?i)(?<!\S)(tag|category)[-_]\S+|(?<![a-z])(has|with|without|no)[-_]\S+")
 
@@ -56,7 +57,7 @@ _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?"
 _SPACES = re.compile(r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]")
 
 # What the markup says a branch is.
-PLAIN, GROUPING, ARTICLE, MAIN, NOISE = range(5)
+PLAIN, GROUPING, CELL, ARTICLE, MAIN, NOISE = range(6)
 
 
 class Branch(NamedTuple):
@@ -140,7 +141,7 @@ class _Builder:
     def add_text(self, text: str) -> None:
         inside = self._stack[-1]
         if not inside.is_unread:
-            self._pending.append(unescape(text))
+            self._pending.append(_decoded(text))
             self._link_chars += len(self._pending[-1]) * inside.is_link
 
     def start(self, tag: str, attributes: str) -> None:
@@ -162,7 +163,8 @@ class _Builder:
         heading = int(tag[1]) if tag in _HEADINGS else 0 if tag in _BLOCKS else inside.heading
         is_link = inside.is_link or (tag == "a" and "href" in attributes.lower())
         self._depths.setdefault(tag, []).append(len(self._stack))
-        self._stack.append(_Open(tag, branch, heading, is_link, is_unread, inside.in_article or kind in (ARTICLE, MAIN)))
+        in_article = inside.in_article or kind in (ARTICLE, MAIN) or bool(_ARTICLE_WORDS.search(label))
+        self._stack.append(_Open(tag, branch, heading, is_link, is_unread, in_article))
 
     def end(self, tag: str) -> None:
         if tag == "br":
@@ -170,9 +172,11 @@ class _Builder:
         if tag in _BLOCKS:
             self._flush()
         depth = self._depth((tag,))
-        if depth and (tag in _BLOCKS or tag in _UNREAD or self._stack[depth][1:] != self._stack[depth - 1][1:]):
-            self._pop_to(depth)
-        elif depth == len(self._stack) - 1 > 0:
+        if not depth:
+            return
+        # A misplaced end of mere formatting, as in <b><p></b>, leaves the elements inside it open.
+        is_formatting = tag not in _BLOCKS and self._stack[depth][1:] == self._stack[depth - 1][1:]
+        if not is_formatting or depth == len(self._stack) - 1:
             self._pop_to(depth)
 
     def finish(self) -> tuple[list[Branch], list[Block]]:
@@ -185,7 +189,7 @@ class _Builder:
         above = self._branches[parent]
         if above.children[-1:] != [label]:
             above.children.append(label)
-        if tag in _PROSE and label == tag and kind == GROUPING:
+        if kind == GROUPING and (tag in _HEADINGS or label in _PROSE):
             return parent
         if label in ("div", "td"):
             above.unnamed[label] += 1
@@ -217,6 +221,11 @@ class _Builder:
         self._pending, self._link_chars = [], 0
 
 
+def _decoded(text: str) -> str:
+    """The text with its character references resolved. Eight digits are already too many for a character."""
+    return unescape(re.sub("&#0*([0-9]{1,8})[0-9]*", r"&#\1", text)) if "&" in text else text
+
+
 def _described(tag: str, attributes: str, in_article: bool) -> tuple[str, int, bool]:
     """An element's label in the site's tree, its kind, and whether it is hidden from readers.
 
@@ -230,7 +239,8 @@ def _described(tag: str, attributes: str, in_article: bool) -> tuple[str, int, b
         names = _DESCRIPTIVE_CLASS.sub("", f"{values.get('class', '')} {own_id}")
         words = " ".join(re.findall("[A-Z]?[a-z]+|[A-Z]+(?![a-z])", names)).lower()
 
-    is_page_header = not in_article and tag not in _HEADINGS and (tag == "header" or _HEADER_WORDS.search(words))
+    is_header = tag == "header" or (tag not in _HEADINGS and _HEADER_WORDS.search(words))
+    is_page_header = is_header and not in_article and not _ARTICLE_WORDS.search(words)
     if tag == "main" or role == "main":
         kind = MAIN
     elif is_page_header or tag in _NOISE_TAGS or role in _NOISE_ROLES or _NOISE_WORDS.search(words):
@@ -238,6 +248,6 @@ def _described(tag: str, attributes: str, in_article: bool) -> tuple[str, int, b
     elif "article" in (tag, role):
         kind = ARTICLE
     else:
-        kind = PLAIN if tag in _LAYOUT else GROUPING
+        kind = CELL if tag == "td" else PLAIN if tag in _LAYOUT else GROUPING
     is_hidden = "hidden" in values or "display:none" in values.get("style", "").lower().replace(" ", "")
     return f"{tag} {words}".rstrip(), kind, is_hidden

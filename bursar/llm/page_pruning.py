@@ -6,13 +6,15 @@ from collections import Counter
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
-from bursar.llm.html_outline import ARTICLE, GROUPING, MAIN, NOISE, Block, Branch
+from bursar.llm.html_outline import ARTICLE, CELL, GROUPING, MAIN, NOISE, Block, Branch
 
 # The more styles an element has, the less its children count towards its importance.
 _ATTENUATION = 0.9
 # The share of a page's information that the article must hold: if its markup calls it an article, if it
 # is found by its headline, and if it is found by its weight alone.
 _MARKED_SHARE, _HEADLINE_SHARE, _UNMARKED_SHARE = 0.15, 0.35, 0.7
+# In the first two cases, this many characters are enough however long the comments beside them are.
+_ARTICLE_CHARS = 600
 
 
 class NodeImportance(NamedTuple):
@@ -34,6 +36,7 @@ def article_text(
 
     A branch is noisy if its markup says so, or if nothing in it reaches ``threshold`` times the
     importance of the main branch. Measuring against that keeps a site of copies from losing all text.
+    A table within the article stays or goes as a whole.
     """
     page = _Page(branches, blocks, tree)
     main = page.main_branch()
@@ -41,8 +44,9 @@ def article_text(
     is_kept = [False] * len(branches)
     is_kept[main] = True
     for at in range(main + 1, len(branches)):
-        is_important = not page.is_marked_noise[at] and peaks[at] >= threshold * peaks[main]
-        is_kept[at] = is_kept[branches[at].parent] and is_important
+        parent = branches[at].parent
+        is_important = peaks[at] >= threshold * peaks[main] or (branches[at].kind == CELL and parent != main)
+        is_kept[at] = is_kept[parent] and is_important and not page.is_marked_noise[at]
     return " ".join(block.text for block in blocks if is_kept[block.branch])
 
 
@@ -63,23 +67,25 @@ class _Page:
         own = self._own_information()
         held = self._subtree_sums(own)
         readable = [at for at, is_noise in enumerate(self.is_marked_noise) if not is_noise]
+        twins = Counter(branch.node for branch in self._branches)
 
-        def widened(at: int, share: float) -> int:
-            while at and self._branches[at].kind != MAIN:
-                if held[at] >= share * held[0] and self._branches[at].kind != GROUPING:
+        def widened(at: int, enough: float) -> int:
+            while at and (branch := self._branches[at]).kind != MAIN:
+                if held[at] >= enough and branch.kind != GROUPING and twins[branch.node] == 1:
                     break
-                at = self._branches[at].parent
+                at = branch.parent
             return at
 
         for kind in (ARTICLE, MAIN):
-            marked = max((at for at in readable if self._branches[at].kind == kind), key=held.__getitem__, default=0)
-            if marked and held[marked] >= _MARKED_SHARE * held[0]:
+            of_kind = [at for at in readable if self._branches[at].kind == kind]
+            marked = max(of_kind, key=held.__getitem__, default=0)
+            if marked and held[marked] >= min(_MARKED_SHARE * held[0], _ARTICLE_CHARS):
                 return self._with_headline(marked)
         for level in (1, 2):
             headed = {block.branch for block in self._headings(level)}
             if len(headed) == 1 or (headed and level == 1):
-                return max(widened(at, _HEADLINE_SHARE) for at in headed)
-        return widened(max(readable, key=own.__getitem__), _UNMARKED_SHARE)
+                return max(widened(at, min(_HEADLINE_SHARE * held[0], _ARTICLE_CHARS)) for at in headed)
+        return widened(max(readable, key=own.__getitem__), _UNMARKED_SHARE * held[0])
 
     def peak_importances(self) -> list[float]:
         """For each branch, the highest composite importance of itself, its own text and all below it.
@@ -120,12 +126,15 @@ class _Page:
         """The varying text that each branch holds on a typical page of the site.
 
         Going by the site rather than the page finds the article also where it is short or empty.
-        Branches of one node share its figure.
+        Branches of one node share its figure by their lengths.
         """
-        twins = Counter(branch.node for branch in self._branches)
+        of_node = Counter()
+        for branch, prose in zip(self._branches, self._own_prose):
+            of_node[branch.node] += prose + 1
+        shares = [(prose + 1) / of_node[branch.node] for branch, prose in zip(self._branches, self._own_prose)]
         return [
-            0.0 if is_noise else node.content * node.prose / twins[branch.node]
-            for branch, node, is_noise in zip(self._branches, self._nodes, self.is_marked_noise)
+            0.0 if is_noise else node.content * node.prose * share
+            for node, share, is_noise in zip(self._nodes, shares, self.is_marked_noise)
         ]
 
     def _with_headline(self, marked: int) -> int:

@@ -123,11 +123,17 @@ def _of_pages(describe: Callable[[list[Branch], list[Block]], tuple], returns: s
 
 
 def _survey(branches: list[Branch], blocks: list[Block]) -> tuple:
-    """What a page adds to its site's tree. Wordings that differ only in their numbers are one."""
+    """What a page adds to its site's tree.
+
+    Wordings that differ only in their numbers are one. Bare figures are data, however often they recur.
+    """
     styles = {branch.node: branch.style for branch in branches}
     chars, prose = Counter(), Counter()
     for block in blocks:
-        feature = branches[block.branch].node, stable_hash(re.sub("[0-9]+", "0", block.text))
+        wording = re.sub("[0-9]+", "0", block.text)
+        if "0" in wording and re.fullmatch(r"[\W0]+", wording):
+            continue
+        feature = branches[block.branch].node, stable_hash(wording)
         chars[feature] += len(block.text)
         prose[feature] += len(block.text) - block.link_chars
     return _layout(branches), list(styles.items()), [(*feature, chars[feature], prose[feature]) for feature in chars]
