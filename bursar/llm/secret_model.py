@@ -91,9 +91,10 @@ def labelled_samples(documents: DataFrame, sample_documents: int = 500, random_k
         .toDF("a", "b")
         .selectExpr("*", "string(pmod(xxhash64(a, b), 3000)) AS number")
         .selectExpr(
-            """elt(int(pmod(xxhash64(b, a), 8)) + 1,
+            """elt(int(pmod(xxhash64(b, a), 9)) + 1,
                    a || b, a || initcap(b), initcap(a) || initcap(b), a || '_' || b, upper(a || '_' || b),
-                   a || '-' || b, a || '/' || b, a || '_' || number || '-' || right(number, 2)) AS value""",
+                   a || '-' || b, a || '/' || b, '__' || a || b || '__',
+                   a || '_' || number || '-' || right(number, 2)) AS value""",
             "false AS is_secret",
         )
     )
