@@ -7,7 +7,8 @@ Pairs never become rows. Each bucket elects a pivot, and all buckets of one pivo
 neighbourhood. The first pass compares each pivot with its neighbours, which joins a group of
 copies of any size in linear time. The second compares the neighbours that the pivot's group did not
 take in with all the others, so no candidate is left out. Both passes cut a neighbourhood into tiles
-of bounded size, and a tile returns only as many links as it takes to connect its groups.
+of bounded size, and a tile returns only as many links as it takes to connect its groups. A
+neighbourhood that is crowded only because its texts share a passage is thinned out first, exactly.
 
 A text's set has its distinct runs of words, with A to Z in lower case. A shorter text is one run. A
 null or blank text has an empty set and is linked to no other text. Every row counts as a document,
@@ -29,13 +30,15 @@ from bursar.llm.batches import map_texts, sliced
 from bursar.llm.minhash import MinHasher, Similarity
 from bursar.llm.rows import document_key, keep_chosen
 from bursar.plans.components import connected_components
-from bursar.plans.frames import reshuffled
+from bursar.plans.frames import named_in, reshuffled
 from bursar.plans.sieve import Sieve
 from bursar.plans.workspace import materialize
 
 # A node weighs its shingles plus this, so a block has neither too much text nor too many pairs.
 _NODE_WEIGHT = 500
 BLOCK_WEIGHT = 1_000_000
+# With more open blocks than this, counting shingles moves less data than tiling does.
+_CROWDED_BLOCKS = 16
 _TILE = ("pivot", "low_block", "high_block")
 
 
@@ -64,7 +67,8 @@ def near_duplicates(
     around_pivots = connect(neighbours.selectExpr("*", "node AS label", "node = pivot AS is_open"))
     others = neighbours.where("node != pivot").selectExpr("*", "node AS label", "pivot AS pivot_label")
     others = _renamed(_renamed(others, "label", around_pivots), "pivot_label", around_pivots)
-    among_others = connect(materialize(others.selectExpr("*", "label != pivot_label AS is_open")))
+    others = materialize(others.selectExpr("*", "label != pivot_label AS is_open"))
+    among_others = connect(_without_loners(others, nodes, documents, hasher, block_weight))
 
     labelled = nodes.selectExpr("set_id", "key", "rows", "node AS label")
     labelled = materialize(_renamed(_renamed(labelled, "label", around_pivots), "label", among_others))
@@ -133,14 +137,10 @@ def _neighbourhoods(nodes: DataFrame, similarity: Similarity) -> DataFrame:
     return elected.select("pivot", "node", "n_shingles").distinct()
 
 
-def _tiles(members: DataFrame, block_weight: int) -> DataFrame:
-    """Deal each neighbourhood into blocks, and send each member to the pairs of blocks that need it.
-
-    Only pairs with different labels and an open member are wanted. Open members fill the first
-    blocks, so if they are few, a closed member goes to one tile however large its neighbourhood is.
-    """
+def _block_counts(members: DataFrame, block_weight: int) -> DataFrame:
+    """How many blocks the members, and the open ones, fill in each neighbourhood with several labels."""
     weight = f"(n_shingles + {_NODE_WEIGHT})"
-    sizes = (
+    return (
         members.groupBy("pivot")
         .agg(
             F.expr(f"ceil(sum({weight}) / {block_weight}) AS blocks"),
@@ -149,8 +149,48 @@ def _tiles(members: DataFrame, block_weight: int) -> DataFrame:
         )
         .where("is_mixed")
     )
+
+
+def _without_loners(
+    members: DataFrame, nodes: DataFrame, documents: DataFrame, hasher: MinHasher, block_weight: int
+) -> DataFrame:
+    """Take out of crowded neighbourhoods the nodes that cannot be linked to another label in them.
+
+    A link needs the threshold's share of a node's shingles to occur under some other label. Counting
+    those takes linear time, and rules out the texts that have only a passage in common.
+    """
+
+    def list_shingles(texts: pa.StringArray) -> pa.Array:
+        return pa.array([own.view(np.int64) for own in hasher.shingle_sets(texts)], pa.list_(pa.int64()))
+
+    crowded = _block_counts(members, block_weight).where(f"open_blocks > {_CROWDED_BLOCKS}")
+    if crowded.isEmpty():
+        return members
+    in_crowds = materialize(named_in(members, crowded, "pivot"))
+    suspects = in_crowds.select("node", "label").distinct().join(nodes.select("node", "key"), "node")
+    listed = map_texts("text", list_shingles, "array<bigint>").alias("shingles")
+    sets = materialize(_with_texts(materialize(suspects), documents).select("node", "label", listed))
+    shingles = sets.selectExpr("node", "label", "size(shingles) AS size", "explode(shingles) AS shingle")
+    shared = shingles.groupBy("shingle").agg(F.expr("min(label) != max(label) AS is_shared"))
+    counted = named_in(shingles, shared.where("is_shared"), "shingle").groupBy("node", "size").count()
+    hopeful = counted.where(F.col("count") >= F.floor(F.col("size") * hasher.similarity.threshold))
+    return materialize(members.join(in_crowds.join(hopeful, "node", "left_anti"), ["pivot", "node"], "left_anti"))
+
+
+def _with_texts(rows: DataFrame, documents: DataFrame) -> DataFrame:
+    """Add the text of each row's ``key``; hardly any other text is shuffled."""
+    texts = Sieve(rows, "key.doc_id").passed(documents, "doc_id")
+    return rows.join(texts.select(document_key(), "text").dropDuplicates(["key"]), "key")
+
+
+def _tiles(members: DataFrame, block_weight: int) -> DataFrame:
+    """Deal each neighbourhood into blocks, and send each member to the pairs of blocks that need it.
+
+    Only pairs with different labels and an open member are wanted. Open members fill the first
+    blocks, so if they are few, a closed member goes to one tile however large its neighbourhood is.
+    """
     return (
-        members.join(reshuffled(sizes, "pivot"), "pivot")
+        members.join(reshuffled(_block_counts(members, block_weight), "pivot"), "pivot")
         .withColumn("block", F.expr("pmod(xxhash64(node), IF(is_open, open_blocks, blocks))"))
         .withColumn("other", F.expr("explode(sequence(0, IF(is_open, blocks, open_blocks) - 1))"))
         .withColumns({"low_block": F.least("block", "other"), "high_block": F.greatest("block", "other")})
@@ -180,9 +220,7 @@ def _links(tiles: DataFrame, nodes: DataFrame, documents: DataFrame, hasher: Min
 
     signed = tiles.join(nodes.select("node", "key", "signature"), "node")
     survivors = materialize(signed.groupBy(*_TILE).applyInArrow(screen, signed.schema))
-    texts = Sieve(survivors, "key.doc_id").passed(documents, "doc_id")
-    texts = texts.select(document_key(), "text").dropDuplicates(["key"])
-    return survivors.join(texts, "key").groupBy(*_TILE).applyInArrow(verify, "a bigint, b bigint")
+    return _with_texts(survivors, documents).groupBy(*_TILE).applyInArrow(verify, "a bigint, b bigint")
 
 
 def _surviving_pairs(
