@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import islice, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +13,8 @@ import xxhash
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
+_GROUP_SLICES = 16
 
 
 def text_or_empty(text: Column | str) -> Column:
@@ -33,13 +34,19 @@ def map_texts(text: Column | str, work: Callable[[pa.Array], pa.Array], returns:
     return F.arrow_udf(apply, returns)(text_or_empty(text))
 
 
-def stream_texts(
-    text: Column | str, work: Callable[[Iterator[pa.Array]], Iterator[pa.Array]], returns: str
+def map_text_groups(
+    text: Column | str, prepare: Callable[[], Callable[[list[pa.Array]], Iterable[pa.Array]]], returns: str
 ) -> Column:
-    """Like :func:`map_texts`, for work that sets something up once and then sees all of a task's texts."""
+    """Like :func:`map_texts`, for work that is costly to ``prepare`` and gains from seeing many texts.
+
+    It is prepared once per task, and turns each list of slices into one array of values per slice.
+    """
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        yield from work(texts for batch in batches for texts in sliced(batch))
+        slices, work = (texts for batch in batches for texts in sliced(batch)), None
+        while group := list(islice(slices, _GROUP_SLICES)):
+            work = work or prepare()
+            yield from work(group)
 
     return F.arrow_udf(apply, returns)(text_or_empty(text))
 
@@ -109,3 +116,10 @@ class Words:
         """A 64-bit hash of each distinct word, the same on every machine."""
         spellings = self.vocabulary.cast(pa.binary()).to_numpy(zero_copy_only=False)
         return np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64, len(spellings))
+
+
+def with_one_vocabulary(parts: Sequence[Words]) -> list[Words]:
+    """The same words, with codes into a vocabulary that all parts share."""
+    shared = pa.concat_arrays([words.vocabulary for words in parts]).dictionary_encode()
+    places = np.split(shared.indices.to_numpy(), np.cumsum([len(words.vocabulary) for words in parts]))
+    return [Words(shared.dictionary, own[words.codes], words.bounds) for words, own in zip(parts, places)]

@@ -1,24 +1,33 @@
-"""Token counts under a byte-level BPE vocabulary, by merging many pre-tokens in step.
+"""Token counts under a byte-level BPE vocabulary, by rank-synchronous merging of ragged arrays.
 
-The distinct pre-tokens of a batch lie end to end in one array. In each sweep every one of them merges
-its own lowest-ranked pair, so a batch needs only as many sweeps as its longest pre-token does.
+A batch's distinct words are cut into pre-tokens, all of those are merged in step by a
+:class:`MergeTable`, and each text's count is the sum of the symbols that survive in its words.
 """
 
 from __future__ import annotations
 
 import json
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from tokenizers.pre_tokenizers import ByteLevel
 
-from bursar.llm.batches import bounds_of, is_first, row_sums, stream_texts, text_bytes
-from bursar.llm.vocabularies import load_tokenizer, share_tokenizer
+from bursar.llm.batches import Words, bounds_of, map_text_groups, row_sums, text_bytes, with_one_vocabulary
+from bursar.llm.merge_table import MergeTable, byte_symbols
+from bursar.llm.vocabularies import share_tokenizer
 
 _SPACE = 0x20
+_CHUNKS_AT_ONCE = 4096
+# Chunks of ASCII text and Latin-1 letters, and the byte-level pre-tokenizer's pattern for that alphabet.
+_LETTERS = "a-zA-ZÀ-ÖØ-öø-ÿ"
+_LATIN_CHUNK = rf"^[\t-\r -~{_LETTERS}]+$"
+_LATIN_PRE_TOKEN = re.compile(
+    rf" ?[{_LETTERS}]+|'(?:s|t|re|ve|m|ll|d)| ?[0-9]+| ?[^\s0-9{_LETTERS}]+|\s+(?!\S)|\s+"
+)
 
 
 def with_token_counts(
@@ -32,14 +41,7 @@ def with_token_counts(
     """
     shared = share_tokenizer(documents.sparkSession, tokenizer_file)
     _require_plain_byte_bpe(json.loads(shared.value))
-
-    def count(slices: Iterator[pa.StringArray]) -> Iterator[pa.Array]:
-        counter = None
-        for texts in slices:
-            counter = counter or TokenCounter(shared.value)
-            yield pa.array(counter.count(texts))
-
-    return documents.withColumn(name, stream_texts(text, count, "bigint"))
+    return documents.withColumn(name, map_text_groups(text, lambda: TokenCounter(shared.value).count, "bigint"))
 
 
 class TokenCounter:
@@ -47,86 +49,42 @@ class TokenCounter:
 
     def __init__(self, definition: str) -> None:
         parsed = json.loads(definition)
-        vocabulary = parsed["model"]["vocab"]
-        self._merges = MergeTable(vocabulary, parsed["model"]["merges"])
-        self._pre_tokenizer = load_tokenizer(definition).pre_tokenizer
+        self._merges = MergeTable(parsed["model"]["vocab"], parsed["model"]["merges"])
+        self._symbols = byte_symbols(parsed["model"]["vocab"])
+        self._pre_tokenizer = ByteLevel(add_prefix_space=False)
         specials = sorted((token["content"] for token in parsed["added_tokens"]), key=len, reverse=True)
         self._special_pattern = "|".join(map(re.escape, specials)) or r"[^\s\S]"
 
-        # The pre-tokenizer spells every byte as one printable character, which is a token.
-        letters = {ord(token): number for token, number in vocabulary.items() if len(token) == 1}
-        self._symbol_of = np.zeros(max(letters) + 1, np.int64)
-        self._symbol_of[list(letters)] = list(letters.values())
-
-    def count(self, texts: pa.StringArray) -> np.ndarray:
-        between_specials = pc.split_pattern_regex(texts, self._special_pattern)
-        passages = between_specials.offsets.to_numpy()
-        chunks, bounds = _chunks(between_specials.flatten())
-        distinct = chunks.dictionary_encode()
-        counts = self._count_chunks(distinct.dictionary)[distinct.indices.to_numpy()]
-        return row_sums(counts, bounds[passages]) + np.diff(passages) - 1
+    def count(self, slices: Sequence[pa.StringArray]) -> Iterator[pa.Array]:
+        """The counts of each slice's texts."""
+        between_specials = [pc.split_pattern_regex(texts, self._special_pattern) for texts in slices]
+        parts = with_one_vocabulary([_chunks(lists.flatten()) for lists in between_specials])
+        counts = self._count_chunks(parts[0].vocabulary)
+        for chunks, lists in zip(parts, between_specials):
+            passages = lists.offsets.to_numpy()
+            yield pa.array(row_sums(counts[chunks.codes], chunks.bounds[passages]) + np.diff(passages) - 1)
 
     def _count_chunks(self, chunks: pa.StringArray) -> np.ndarray:
-        pre_tokens, bounds = [], [0]
-        for chunk in chunks.to_numpy(zero_copy_only=False):
-            pre_tokens += [spelling for spelling, _ in self._pre_tokenizer.pre_tokenize_str(chunk)]
-            bounds.append(len(pre_tokens))
-        symbols = self._symbol_of[np.frombuffer("".join(pre_tokens).encode("utf-32-le"), np.uint32)]
-        lengths = np.fromiter(map(len, pre_tokens), np.int64, len(pre_tokens))
-        return row_sums(self._merges.surviving(symbols, lengths), np.array(bounds))
-
-
-class MergeTable:
-    """A vocabulary's merges. As in any trained vocabulary, a token is made before it is used."""
-
-    def __init__(self, vocabulary: dict[str, int], merges: list) -> None:
-        pairs = [merge.split(" ") if isinstance(merge, str) else merge for merge in merges]
-        keys = np.array([vocabulary[left] << 32 | vocabulary[right] for left, right in pairs], np.int64)
-        self._no_merge = len(pairs)
-        self._ranks = np.append(np.argsort(keys), self._no_merge)
-        self._keys = np.append(np.sort(keys), np.iinfo(np.int64).max)
-        self._results = np.array([vocabulary[left + right] for left, right in pairs], np.int64)
-
-    def surviving(self, symbols: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        """How many symbols each of the non-empty sequences has left when nothing merges any more."""
-        counts = lengths.copy()
-        active = np.arange(len(lengths))
-        ranks = self._rank(symbols, np.arange(len(symbols)))
-        while len(active):
-            lengths = counts[active]
-            bounds = bounds_of(lengths)
-            ranks[bounds[1:] - 1] = self._no_merge
-            lowest = np.minimum.reduceat(ranks, bounds[:-1])
-            wanted = np.repeat(lowest, lengths)
-            stays = wanted != self._no_merge
-            merging = np.zeros(len(symbols), bool)
-            merging[_every_other(np.flatnonzero(stays & (ranks == wanted)))] = True
-
-            symbols = np.where(merging, self._results.take(ranks, mode="clip"), symbols)
-            counts[active] -= row_sums(merging, bounds)
-            stays[1:] &= ~merging[:-1]
-            symbols, ranks, active = symbols[stays], ranks[stays], active[lowest != self._no_merge]
-            made = np.flatnonzero(merging[stays])
-            for changed in (made, made - 1):
-                ranks[changed] = self._rank(symbols, changed)
-        return counts
-
-    def _rank(self, symbols: np.ndarray, places: np.ndarray) -> np.ndarray:
-        """The rank of the pair that begins at each place."""
-        keys = symbols[places] << 32 | symbols.take(places + 1, mode="clip")
-        found = np.searchsorted(self._keys, keys)
-        return np.where(self._keys[found] == keys, self._ranks[found], self._no_merge)
-
-
-def _every_other(places: np.ndarray) -> np.ndarray:
-    """Of adjacent places the first, third and so on, since the pairs in ``aaaa`` overlap."""
-    steps = np.arange(len(places))
-    run_start = np.maximum.accumulate(np.where(is_first(places - steps), steps, 0))
-    return places[(steps - run_start) % 2 == 0]
-
-
-def _chunks(texts: pa.StringArray) -> tuple[pa.StringArray, np.ndarray]:
-    """The texts cut into roughly one chunk a word, and the bounds of each text among the chunks.
+        split = [self._split(chunks[at : at + _CHUNKS_AT_ONCE]) for at in range(0, len(chunks), _CHUNKS_AT_ONCE)]
+        lists = pa.chunked_array(split, pa.list_(pa.string())).combine_chunks()
+        pre_tokens = lists.flatten().dictionary_encode()
+        data, bounds = text_bytes(pre_tokens.dictionary)
+        _, surviving = self._merges.merged(self._symbols[data], bounds)
+        return row_sums(np.diff(surviving)[pre_tokens.indices.to_numpy()], bounds_of(lists.value_lengths()))
+
+    def _split(self, chunks: pa.StringArray) -> pa.ListArray:
+        """The pre-tokens of each chunk. Beyond Latin-1, the library says what is a letter or a space."""
+        is_latin = pc.match_substring_regex(chunks, _LATIN_CHUNK).to_numpy(zero_copy_only=False)
+        return pa.array(
+            _LATIN_PRE_TOKEN.findall(chunk)
+            if latin
+            else [chunk[start:end] for _, (start, end) in self._pre_tokenizer.pre_tokenize_str(chunk)]
+            for chunk, latin in zip(chunks.to_numpy(zero_copy_only=False), is_latin)
+        )
+
+
+def _chunks(texts: pa.StringArray) -> Words:
+    """The texts cut into roughly one chunk a word, with nothing left out.
 
     A cut is made before a space that has a visible ASCII character beside it. No pre-token reaches
     across such a cut, and none depends on what lies beyond it.
@@ -138,8 +96,8 @@ def _chunks(texts: pa.StringArray) -> tuple[pa.StringArray, np.ndarray]:
     is_cut = begins_text.copy()
     is_cut[1:-2] |= (data[1:-1] == _SPACE) & (visible[:-2] | visible[2:] & ~begins_text[2:-1])
     cuts = np.flatnonzero(is_cut).astype(np.int32)
-    chunks = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
-    return chunks, np.searchsorted(cuts, bounds)
+    chunks = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data)).dictionary_encode()
+    return Words(chunks.dictionary, chunks.indices.to_numpy(), np.searchsorted(cuts, bounds))
 
 
 def _require_plain_byte_bpe(definition: dict) -> None:

@@ -3,20 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from itertools import chain, pairwise
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
-from bursar.llm.batches import Words, bounds_of, stream_texts
-from bursar.llm.vocabularies import load_tokenizer, share_tokenizer
-
-ID_TYPE = np.dtype("<u4")
-_REMEMBERED_WORDS = 1_000_000
-_ENCODED_AT_ONCE = 256
+from bursar.llm.batches import map_text_groups
+from bursar.llm.token_ids import ID_TYPE, Encoder
+from bursar.llm.vocabularies import share_tokenizer
 
 
 def token_pieces(
@@ -36,14 +32,13 @@ def token_pieces(
     shared = share_tokenizer(documents.sparkSession, tokenizer_file)
     end, step = np.array(end_id, ID_TYPE).tobytes(), capacity * ID_TYPE.itemsize
 
-    def cut(slices: Iterator[pa.StringArray]) -> Iterator[pa.Array]:
-        encoder = None
-        for texts in slices:
-            encoder = encoder or Encoder(load_tokenizer(shared.value))
-            whole = (ids + end for ids in encoder.encode(texts))
+    def cut(encoder: Encoder, slices: list[pa.StringArray]) -> Iterator[pa.Array]:
+        for encoded in encoder.encode(slices):
+            whole = (ids + end for ids in encoded.to_pylist())
             yield pa.array([[ids[at : at + step] for at in range(0, len(ids), step)] for ids in whole])
 
-    pieces = F.posexplode(stream_texts("text", cut, "array<binary>")).alias("piece", "ids")
+    lists = map_text_groups("text", lambda: partial(cut, Encoder(shared.value)), "array<binary>")
+    pieces = F.posexplode(lists).alias("piece", "ids")
     return documents.select(F.struct(*columns).alias("document"), pieces).selectExpr(
         "document.*",
         "piece",
@@ -51,41 +46,3 @@ def token_pieces(
         f"length(ids) DIV {ID_TYPE.itemsize} AS length",
         "ids",
     )
-
-
-class Encoder:
-    """Turns texts into packed ids.
-
-    A tokenizer that drops white space encodes each word on its own, so each distinct word is looked up
-    once and then remembered. Any other tokenizer is given the whole texts.
-    """
-
-    def __init__(self, tokenizer: Tokenizer) -> None:
-        self._tokenizer = tokenizer
-        self._known: dict[str, bytes] = {}
-        probe = " One\ttwo's  (3)\n\n'll\vé\f.\r"
-        self._by_word = self._ids([probe]) == [b"".join(self._ids(probe.split()))]
-
-    def encode(self, texts: pa.StringArray) -> list[bytes]:
-        if not self._by_word:
-            return self._ids(texts.to_pylist())
-        if len(self._known) > _REMEMBERED_WORDS:
-            self._known.clear()
-        words = Words.of(texts)
-        spellings = words.vocabulary.to_numpy(zero_copy_only=False)
-        new = [word for word in spellings if word not in self._known]
-        self._known.update(zip(new, self._ids(new)))
-        ids = pa.array([self._known[word] for word in spellings], pa.large_binary()).take(words.codes)
-        _, offsets, data = ids.buffers()
-        ends = np.frombuffer(offsets, np.int64)[words.bounds]
-        return [data[start:end].to_pybytes() for start, end in pairwise(ends)]
-
-    def _ids(self, texts: list[str]) -> list[bytes]:
-        packed = []
-        for at in range(0, len(texts), _ENCODED_AT_ONCE):
-            some = self._tokenizer.encode_batch_fast(texts[at : at + _ENCODED_AT_ONCE], add_special_tokens=False)
-            lists = [encoding.ids for encoding in some]
-            data = np.fromiter(chain.from_iterable(lists), ID_TYPE).tobytes()
-            ends = (bounds_of([len(ids) for ids in lists]) * ID_TYPE.itemsize).tolist()
-            packed += [data[start:end] for start, end in pairwise(ends)]
-        return packed

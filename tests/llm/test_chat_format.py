@@ -15,7 +15,8 @@ from tests.llm.brute_force import null_last
 from tests.llm.corpus import ODD_TEXTS, frame, read_rows
 from tests.tables import rows_of
 
-PARTS = ["<s>", "</s>", "[INST]", "[/INST]", "[REPLY]", "<</SYS>>", "[/ROLE]", "<", "[", "/s>", "&", "#60;", "&#38;", " "]
+MARKERS = ["<s>", "</s>", "[INST]", "[/INST]", "[REPLY]", "<</SYS>>", "[/ROLE]"]
+PARTS = [*MARKERS, "<", "[", "/s>", "&", "#60;", "&#38;", " "]
 contents = st.lists(st.sampled_from(PARTS) | st.text(max_size=2), max_size=8).map("".join)
 roles = st.sampled_from(["system", "user", "assistant"]) | contents
 
@@ -42,7 +43,7 @@ def test_any_turns_are_read_back_and_hold_no_control_string(said):
     formatted = "".join(TEMPLATE.render(*turn) for turn in said)
     turns = TEMPLATE.parse(formatted)
     assert [turn[:2] for turn in turns] == said
-    assert not any(marker in formatted[turn.start : turn.end] for turn in turns for marker in PARTS[:7])
+    assert not any(marker in formatted[turn.start : turn.end] for turn in turns for marker in MARKERS)
 
 
 def test_only_conflicting_content_is_escaped():

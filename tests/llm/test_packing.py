@@ -7,16 +7,17 @@ from random import Random
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from tokenizers import Tokenizer
 
 from bursar.llm import jobs
 from bursar.llm.packing import pack, sequences, sum_of_squares, tight_packing
-from bursar.llm.token_pieces import ID_TYPE, Encoder, token_pieces
+from bursar.llm.token_ids import ID_TYPE, Encoder
+from bursar.llm.token_pieces import token_pieces
 from bursar.llm.vocabularies import tokenizer_path
 from tests.llm.brute_force import check_packing, check_sequences
 from tests.llm.corpus import as_documents, frame, prose, read_rows
-from tests.llm.test_token_counts import tricky_texts
+from tests.llm.test_token_counts import EVERY_LATIN_CHARACTER, tricky_texts
 from tests.tables import rows_of
 
 
@@ -32,7 +33,8 @@ def test_each_placement_leaves_the_smallest_sum_of_squares():
 
     lengths, gaps = Random(0).choices(range(1, 21), k=300), []
     for length, chosen in zip(lengths, sum_of_squares(np.array(lengths), 20)[0]):
-        options = {at: [*gaps[:at], gap - length, *gaps[at + 1 :]] for at, gap in enumerate([*gaps, 20]) if gap >= length}
+        fitting = [(at, gap) for at, gap in enumerate([*gaps, 20]) if gap >= length]
+        options = {at: [*gaps[:at], gap - length, *gaps[at + 1 :]] for at, gap in fitting}
         gaps = options[chosen]
         assert squares(gaps) == min(map(squares, options.values()))
 
@@ -68,12 +70,14 @@ def test_sequences_hold_the_ids_of_their_pieces(spark):
 @pytest.mark.parametrize("name", [jobs.PACKING_TOKENIZER, jobs.COUNTING_TOKENIZER])
 def test_ids_equal_those_of_the_whole_text(name):
     library = Tokenizer.from_file(tokenizer_path(name))
-    encoder = Encoder(library)
+    encoder = Encoder(library.to_str())
 
     @settings(max_examples=300, deadline=None, database=None, derandomize=True)
     @given(tricky_texts)
+    @example(EVERY_LATIN_CHARACTER)
     def compare(texts):
-        found = [np.frombuffer(ids, ID_TYPE).tolist() for ids in encoder.encode(pa.array(texts))]
+        slices = encoder.encode([pa.array(texts[at : at + 3]) for at in range(0, len(texts), 3)])
+        found = [np.frombuffer(ids, ID_TYPE).tolist() for encoded in slices for ids in encoded.to_pylist()]
         assert found == [library.encode(text, add_special_tokens=False).ids for text in texts]
 
     compare()

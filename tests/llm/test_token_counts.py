@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
@@ -15,6 +15,7 @@ from bursar.llm.vocabularies import tokenizer_path
 from tests.llm.corpus import read_rows
 
 PARTS = [" ", " ", "  ", "\n", "\t", " ", " ", "\x1c", "'s", "'", "a", "aa", "é", "1", ".", "<|endoftext|>"]
+EVERY_LATIN_CHARACTER = [f"{c} a{c}B {c}{c}'S '{c} 1{c}. {c}'ll" for c in map(chr, range(0x180))]
 tricky_texts = st.lists(st.lists(st.sampled_from(PARTS) | st.text(max_size=3), max_size=12).map("".join), min_size=1)
 
 
@@ -36,9 +37,11 @@ def test_counts_equal_the_librarys_on_any_mix_of_spaces_and_specials(definition)
 
     @settings(max_examples=500, deadline=None, database=None, derandomize=True)
     @given(tricky_texts)
+    @example(EVERY_LATIN_CHARACTER)
     def compare(texts):
         expected = [len(library.encode(text, add_special_tokens=False)) for text in texts]
-        assert counter.count(pa.array(["skipped", *texts])[1:]).tolist() == expected
+        slices = [pa.array(texts)[at : at + 3] for at in range(0, len(texts), 3)]
+        assert pa.chunked_array(counter.count(slices)).to_pylist() == expected
 
     compare()
 
