@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
+from functools import singledispatch
 
 from pyspark.sql import DataFrame
 
@@ -22,3 +23,16 @@ class Change:
     replace: Mapping[str, DataFrame] = field(default_factory=dict)
     append: Mapping[str, DataFrame] = field(default_factory=dict)
     upsert: Mapping[str, DataFrame] = field(default_factory=dict)
+
+
+@singledispatch
+def highest_id(ledger: Ledger, name: str) -> int:
+    """The highest value in a table's first column, or 0. A stored ledger may know it without a scan."""
+    rows = ledger[name]
+    return rows.selectExpr(f"coalesce(max({rows.columns[0]}), 0)").first()[0]
+
+
+@singledispatch
+def narrowed(ledger: Ledger, name: str, keep: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The rows of a table that ``keep`` lets through. A stored ledger applies it right at its files."""
+    return keep(ledger[name])

@@ -11,13 +11,13 @@ from bursar.plans.frames import named_in
 
 # The most rows that a sieve ever broadcasts, 16 bytes each.
 _WORD_BITS = 18
-_BITS_PER_KEY = 4
+_BITS_PER_KEY = 2
 
 
 class Sieve:
     """A Bloom filter of the values of ``key`` in ``wanted``, as a table of 64-bit words.
 
-    Every wanted value passes, and about one in thirty others at two million wanted values. The
+    Every wanted value passes, and about one in twenty others at two million wanted values. The
     table has at most 2**18 rows however many there are; a fuller sieve just lets more through. The
     key must have the same type wherever the sieve is used. Null is a value like any other.
     """
@@ -37,7 +37,7 @@ class Sieve:
     def _join(self, rows: DataFrame, key: Column | str, how: str) -> DataFrame:
         word, mask = _probe(key)
         words = self._words
-        is_set = (words["_sieve_word"] == word) & (words["_sieve_bits"].bitwiseAND(mask) == mask)
+        is_set = (words["_sieve_word"] == word) & (F.bitwise_not(words["_sieve_bits"]).bitwiseAND(mask) == 0)
         return rows.join(F.broadcast(words), is_set, how)
 
 

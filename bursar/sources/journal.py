@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from bursar.ledger import Change
 from bursar.plans.frames import named_in
@@ -24,13 +25,19 @@ def outcomes_of(ledger: Snapshot, journal: str, requests: DataFrame) -> DataFram
     return named_in(ledger[journal], requests, requests.columns[0])
 
 
+def unanswered(ledger: Snapshot, journal: str, requests: DataFrame) -> DataFrame:
+    """The requests that the journal does not hold. Its files with other ranges of ids are not read."""
+    key = requests.columns[0]
+    in_range = F.col(key).between(*requests.agg(F.min(key), F.max(key)).first())
+    answered = ledger[journal].select(key).where(in_range)
+    return requests if answered.isEmpty() else materialize(requests.join(answered, key, "left_anti"))
+
+
 def post_once(ledger: Snapshot, journal: str, requests: DataFrame, decide: Decide) -> Snapshot:
     """Commit what ``decide`` makes of the requests that the journal does not hold yet."""
     with scratch_scope(ledger.spark):
         if journal in ledger:
-            answered = outcomes_of(ledger, journal, requests)
-            if not answered.isEmpty():
-                requests = materialize(requests.join(answered, requests.columns[0], "left_anti"))
+            requests = unanswered(ledger, journal, requests)
             if requests.isEmpty():
                 return ledger
         return ledger.commit(decide(ledger, requests))

@@ -8,14 +8,14 @@ table. Readers follow the latest such file, and nothing is ever overwritten::
     <root>/_versions/00000001.json
 
 So that a small batch does not have to rewrite a huge table, the rows that have changed are kept in
-one extra folder, the table's patch. The table is rewritten only when the patch has grown large.
+one extra folder, the table's patch, until ``compact_ledger`` folds them in.
 """
 
 from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from functools import partial
 from typing import Any
@@ -23,14 +23,11 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bursar.ledger import Change
-from bursar.plans.frames import concurrently, not_named_in
+from bursar.ledger import Change, highest_id, narrowed
+from bursar.plans.frames import concurrently
 from bursar.plans.workspace import materialize, new_folder
 from bursar.sources.files import Location
 
-# The most rows that a published patch has. Its keys are broadcast to every reader.
-PATCH_ROWS = 2_000_000
-
 _PUBLISHED = "_versions"
 
 
@@ -40,11 +37,15 @@ class ConcurrentChangeError(RuntimeError):
 
 @dataclass(frozen=True)
 class StoredTable:
-    """A table's columns, and its folders: full URIs, or paths below the root of its store."""
+    """A table's columns, and its folders: full URIs, or paths below the root of its store.
+
+    ``highest`` is its highest id, if a job has needed that since the table was last replaced.
+    """
 
     ddl: str
     folders: Sequence[str] = ()
     patch: str | None = None
+    highest: int | None = None
 
 
 @dataclass(frozen=True, eq=False)
@@ -60,15 +61,10 @@ class Snapshot(Mapping[str, DataFrame]):
     notes: Mapping[str, Any] = field(default_factory=dict)
     version: int = 0
     history: str = _PUBLISHED
+    _highest_found: dict[str, int | None] = field(default_factory=dict, init=False, repr=False)
 
     def __getitem__(self, name: str) -> DataFrame:
-        table = self.tables[name]
-        rows = self._read(table.ddl, *table.folders)
-        if table.patch is None:
-            return rows
-        patch = self._read(table.ddl, table.patch)
-        key = rows.columns[0]
-        return rows.join(F.broadcast(patch.select(key)), key, "left_anti").unionByName(patch)
+        return self.narrowed(name, lambda rows: rows)
 
     def __contains__(self, name: object) -> bool:
         return name in self.tables
@@ -79,6 +75,22 @@ class Snapshot(Mapping[str, DataFrame]):
     def __len__(self) -> int:
         return len(self.tables)
 
+    def narrowed(self, name: str, keep: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """The rows that ``keep`` lets through; the others never meet the patch."""
+        table = self.tables[name]
+        rows = keep(self._read(table.ddl, *table.folders))
+        if table.patch is None:
+            return rows
+        patch = self._read(table.ddl, table.patch)
+        key = patch.columns[0]
+        return rows.join(patch.select(key), key, "left_anti").unionByName(keep(patch))
+
+    def highest_id(self, name: str) -> int:
+        """The table's highest id, or 0. It is looked for once, and then kept up from version to version."""
+        if self.tables[name].highest is None and name not in self._highest_found:
+            self._highest_found[name] = _highest(self[name])
+        return self._known(name).highest or 0
+
     def at(self, version: int) -> Snapshot:
         """The tables as they were published in ``version``."""
         listing = json.loads(self._listing(version).read_text())
@@ -97,7 +109,7 @@ class Snapshot(Mapping[str, DataFrame]):
         No data is copied: tables that never change there go on being read from here.
         """
         tables = {
-            name: StoredTable(t.ddl, [*map(self._uri, t.folders)], t.patch and self._uri(t.patch))
+            name: replace(t, folders=[*map(self._uri, t.folders)], patch=t.patch and self._uri(t.patch))
             for name, t in self.tables.items()
         }
         there = open_store(self.spark, root)
@@ -115,7 +127,8 @@ class Snapshot(Mapping[str, DataFrame]):
             **{name: partial(self._appended, name, rows) for name, rows in change.append.items()},
             **{name: partial(self._upserted, name, rows) for name, rows in change.upsert.items()},
         }
-        return self.publish({**self.tables, **concurrently(self.spark, writes)}, **notes)
+        known = {name: self._known(name) for name in self.tables}
+        return self.publish({**known, **concurrently(self.spark, writes)}, **notes)
 
     def publish(self, tables: Mapping[str, StoredTable], **notes: Any) -> Snapshot:
         """Make tables that are already written, such as those of a draft, the next version."""
@@ -136,21 +149,34 @@ class Snapshot(Mapping[str, DataFrame]):
         return StoredTable(_ddl(rows), [self._write(name, rows)])
 
     def _appended(self, name: str, rows: DataFrame) -> StoredTable:
-        table = self._table_for(name, rows)
-        return replace(table, folders=[*table.folders, self._write(name, rows)])
+        table, folder = self._added(name, rows)
+        return replace(table, folders=[*table.folders, folder]) if folder else table
 
     def _upserted(self, name: str, rows: DataFrame) -> StoredTable:
         table = self._table_for(name, rows)
         if table.patch is not None:
-            rows = _overlaid(self._read(table.ddl, table.patch), materialize(rows))
+            rows = _overlaid(self._read(table.ddl, table.patch), rows)
+        table, folder = self._added(name, rows)
+        return replace(table, patch=folder)
+
+    def _added(self, name: str, rows: DataFrame) -> tuple[StoredTable, str | None]:
+        """Write rows for a table; return it with its new highest id, and the folder unless that is empty."""
+        table = self._table_for(name, rows)
         folder = self._write(name, rows)
-        patch = self._read(table.ddl, folder)
-        if patch.count() <= PATCH_ROWS:
-            return replace(table, patch=folder)
-        return self._replaced(name, _overlaid(self._read(table.ddl, *table.folders), patch))
+        written = self._read(table.ddl, folder)
+        if written.isEmpty():
+            Location(self.spark, self._uri(folder)).remove()
+            return table, None
+        if table.highest is not None:
+            table = replace(table, highest=max(table.highest, _highest(written)))
+        return table, folder
+
+    def _known(self, name: str) -> StoredTable:
+        table = self.tables[name]
+        return replace(table, highest=self._highest_found.get(name, table.highest))
 
     def _table_for(self, name: str, rows: DataFrame) -> StoredTable:
-        table = self.tables.get(name, StoredTable(_ddl(rows)))
+        table = self._known(name) if name in self else StoredTable(_ddl(rows))
         if table.ddl != _ddl(rows):
             raise ValueError(f"cannot add rows of ({_ddl(rows)}) to {name} ({table.ddl})")
         return table
@@ -170,6 +196,10 @@ class Snapshot(Mapping[str, DataFrame]):
         return Location(self.spark, f"{self.root}/{self.history}/{version:08d}.json")
 
 
+highest_id.register(Snapshot, Snapshot.highest_id)
+narrowed.register(Snapshot, Snapshot.narrowed)
+
+
 def open_store(spark: SparkSession, root: str | None) -> Snapshot:
     """The newest version under ``root``; without a root, a new store in the shared folder."""
     return Snapshot(spark, Location(spark, root or new_folder(spark, "output")).uri()).latest()
@@ -179,5 +209,10 @@ def _ddl(rows: DataFrame) -> str:
     return ", ".join(f"{column} {kind}" for column, kind in rows.dtypes)
 
 
+def _highest(rows: DataFrame) -> int | None:
+    return rows.agg(F.max(rows.columns[0])).first()[0]
+
+
 def _overlaid(old: DataFrame, new: DataFrame) -> DataFrame:
-    return not_named_in(old, new, old.columns[0]).unionByName(new)
+    new = materialize(new)
+    return old.join(new.select(old.columns[0]), old.columns[0], "left_anti").unionByName(new)

@@ -22,21 +22,23 @@ def test_a_snapshot_never_changes(spark, tmp_path):
     assert values_of(first["a"], "id") == values_of(newest.at(1)["b"], "id") == [0, 1]
 
 
-def test_small_upserts_leave_the_table_alone_until_they_add_up(spark, tmp_path, monkeypatch):
+def test_upserts_leave_the_table_alone_until_it_is_compacted(spark, tmp_path):
     def rows(start: int, end: int, value: str):
         return {"t": spark.range(start, end).withColumn("value", F.lit(value))}
 
-    monkeypatch.setattr("bursar.sources.store.PATCH_ROWS", 3)
     store = first = open_store(spark, str(tmp_path / "a")).commit(Change(replace=rows(0, 5, "a")))
-    for change, values, is_rewritten in [
-        (rows(3, 5, "b"), "aaabb", False),
-        (rows(4, 6, "c"), "aaabcc", False),
-        (rows(0, 1, "d"), "daabcc", True),
-        (rows(1, 2, "e"), "deabcc", True),
+    for change, values in [
+        (rows(3, 5, "b"), "aaabb"),
+        (rows(4, 6, "c"), "aaabcc"),
+        (rows(0, 0, "x"), "aaabcc"),
+        (rows(0, 1, "d"), "daabcc"),
+        (rows(1, 2, "e"), "deabcc"),
     ]:
         store = store.commit(Change(upsert=change))
         assert "".join(values_of(first.latest()["t"], "value")) == values
-        assert (store.tables["t"].folders != first.tables["t"].folders) == is_rewritten
+        assert store.tables["t"].folders == first.tables["t"].folders
+        assert store.highest_id("t") == len(values) - 1
+    assert values_of(store.narrowed("t", lambda found: found.where("value < 'c'")), "id") == [2, 3]
     assert "".join(values_of(store.continued_at(str(tmp_path / "b"))["t"], "value")) == "deabcc"
 
     jobs.compact_ledger(spark, store.root)
@@ -44,6 +46,22 @@ def test_small_upserts_leave_the_table_alone_until_they_add_up(spark, tmp_path,
     assert "".join(values_of(spark.read.parquet(f"{store.root}/{folder}"), "value")) == "deabcc"
 
 
+def test_an_empty_append_leaves_no_folder(spark, tmp_path):
+    store = open_store(spark, str(tmp_path)).commit(Change(append={"t": spark.range(0)}))
+    assert (store["t"].count(), list(store.tables["t"].folders)) == (0, [])
+    assert not list((tmp_path / "t").iterdir())
+
+
+def test_the_highest_id_is_kept_up_until_the_table_is_replaced(spark, tmp_path):
+    store = open_store(spark, str(tmp_path)).commit(Change(replace={"t": spark.range(5)}))
+    assert store.highest_id("t") == 4
+    store.commit(Change(append={"t": spark.range(7, 9)}))
+
+    reopened = open_store(spark, str(tmp_path))
+    assert reopened.tables["t"].highest == reopened.highest_id("t") == 8
+    assert reopened.commit(Change(replace={"t": spark.range(2)})).highest_id("t") == 1
+
+
 def test_a_failed_write_publishes_none_of_its_tables(spark, tmp_path):
     store = open_store(spark, str(tmp_path)).commit(Change(append={"good": spark.range(1)}))
     failing = spark.range(1).select(F.raise_error("disk full").cast("bigint").alias("id"))
