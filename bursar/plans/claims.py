@@ -7,57 +7,83 @@ and so are applications for places (the pool is a scheme, the token a student).
 
 Tokens tie pools together, so pools cannot be decided one by one. Instead each pass settles every
 claim whose fate does not hang on an open one, which leaves a smaller problem of the same kind.
+What the passes leave falls apart into groups of pools that share no token with other groups, and
+those are served side by side.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bursar.plans.frames import reshuffled, union_all
-from bursar.plans.numbering import numbered
+from bursar.plans.components import connected_components
+from bursar.plans.frames import reshuffled, shuffle_partitions, union_all
 from bursar.plans.running import OrderedGroups, earlier_max, earlier_sum
 from bursar.plans.workspace import materialize
 
-# The most claims that a single task is ever asked to go through in turn.
-SERIAL_CLAIMS = 500_000
-# So few claims are finished in turn sooner than another parallel pass could start.
-_NOT_WORTH_A_PASS = 20_000
+# A pass that leaves more than this share of its claims open has met a chain, and is the last.
+_STALLED_SHARE = 0.9
 
 _COLUMNS = ("claim_id", "turn", "pool", "capacity", "amount", "token")
 
 
-def granted_claims(claims: DataFrame, serial_claims: int = SERIAL_CLAIMS) -> DataFrame:
+def granted_claims(claims: DataFrame) -> DataFrame:
     """The ``claim_id`` of every claim that serving them one by one would grant.
 
-    ``claim_id`` and ``turn`` are unique, ``amount`` is a positive bigint, and ``capacity`` is a
-    bigint that is the same on all claims of a pool. ``claims`` is read several times.
+    ``claim_id`` and ``turn`` are unique, ``pool`` is a bigint, ``amount`` is a positive bigint, and
+    ``capacity`` is a bigint that is the same on all claims of a pool. ``claims`` is read several times.
 
-    Where claims form a long chain, each waiting for the one before, a parallel pass settles few of
-    them. The earliest ``serial_claims`` open claims are then served in turn by one task, and the
-    parallel passes carry on with the rest. The same step finishes the last few claims.
+    The passes, which split even a single hot pool, go on until all that is open together is no more
+    than one task's fair share. Only a long chain of claims, each waiting for the one before, stops them
+    sooner; such a chain is serial by nature.
     """
     waiting = claims.select(*_COLUMNS).where("amount <= capacity")
     grants = []
     queues = OrderedGroups(waiting, ["pool"], ["turn"])
     count = queues.row_count
-    in_turn = False
+    fair_share = count / shuffle_partitions(claims.sparkSession)
     while True:
-        if in_turn:
-            granted, waiting = _serve_earliest(waiting, count, serial_claims)
-        else:
-            granted, waiting = _settle_certain(waiting, queues)
+        granted, waiting = _settle_certain(waiting, queues)
         grants.append(granted.select("claim_id"))
-        if waiting is None:
-            break
         waiting = materialize(_after_grants(waiting, granted))
         before, count = count, waiting.count()
         if count == 0:
-            break
-        has_stalled = before - count < min(count, serial_claims)
-        in_turn = has_stalled or count <= min(serial_claims, _NOT_WORTH_A_PASS)
-    return union_all(grants)
+            return union_all(grants)
+        if count <= fair_share or count > _STALLED_SHARE * before:
+            return union_all([*grants, materialize(served_by_group(waiting))])
+
+
+def served_by_group(claims: DataFrame) -> DataFrame:
+    """The ``claim_id`` of each grant, from serving every connected group of pools on its own."""
+
+    def serve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current, left, used = None, {}, set()
+        for batch in batches:
+            decisions = []
+            columns = (batch[name].to_pylist() for name in ("group", "pool", "capacity", "amount", "token"))
+            for group, pool, capacity, amount, token in zip(*columns):
+                if group != current:
+                    current, left, used = group, {}, set()
+                fits = amount <= left.setdefault(pool, capacity) and token not in used
+                if fits:
+                    left[pool] -= amount
+                    used.add(token)
+                decisions.append(fits)
+            yield batch.select(["claim_id"]).filter(pa.array(decisions, pa.bool_()))
+
+    lowest_pools = claims.groupBy("token").agg(F.min("pool").alias("a"))
+    links = claims.join(reshuffled(lowest_pools, "token"), "token").where("pool != a")
+    groups = connected_components(materialize(links.selectExpr("a", "pool AS b")))
+    return (
+        claims.join(groups.withColumnRenamed("node", "pool"), "pool", "left")
+        .withColumn("group", F.coalesce("component", "pool"))
+        .repartition("group")
+        .sortWithinPartitions("group", "turn")
+        .mapInArrow(serve, claims.select("claim_id").schema)
+    )
 
 
 def _settle_certain(claims: DataFrame, queues: OrderedGroups) -> tuple[DataFrame, DataFrame]:
@@ -84,33 +110,6 @@ def _settle_certain(claims: DataFrame, queues: OrderedGroups) -> tuple[DataFrame
     return decided.where("is_granted"), decided.where("NOT is_granted")
 
 
-def _serve_earliest(
-    claims: DataFrame, count: int, serial_claims: int
-) -> tuple[DataFrame, DataFrame | None]:
-    """The grants among the earliest ``serial_claims`` claims, and the later claims if any."""
-    later = None
-    if count > serial_claims:
-        queue = numbered(claims, ["turn"], "place")
-        claims = queue.where(f"place <= {serial_claims}")
-        later = queue.where(f"place > {serial_claims}")
-
-    def serve(batches):
-        left, used = {}, set()
-        for batch in batches:
-            decisions = []
-            columns = (batch[name].to_pylist() for name in ("pool", "capacity", "amount", "token"))
-            for pool, capacity, amount, token in zip(*columns):
-                fits = amount <= left.setdefault(pool, capacity) and token not in used
-                if fits:
-                    left[pool] -= amount
-                    used.add(token)
-                decisions.append(fits)
-            yield batch.filter(pa.array(decisions, pa.bool_()))
-
-    queued = claims.select(*_COLUMNS).repartition(1).sortWithinPartitions("turn")
-    return materialize(queued.mapInArrow(serve, queued.schema)), later
-
-
 def _after_grants(claims: DataFrame, granted: DataFrame) -> DataFrame:
     """The claims that can still succeed, with the capacity that the grants have left."""
     spent = granted.groupBy("pool").agg(F.expr("sum(amount) AS spent"))

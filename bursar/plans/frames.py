@@ -22,10 +22,14 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
-def spread_out(scan: DataFrame) -> DataFrame:
-    """The rows in a partition per core at least, before work that costs far more than reading them."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if len(scan.inputFiles()) < cores else scan
+def shuffle_partitions(spark: SparkSession) -> int:
+    """Into how many tasks the session cuts a large piece of work."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def spread_out(rows: DataFrame) -> DataFrame:
+    """The rows dealt out evenly, before work that costs far more than moving them."""
+    return rows.repartition(shuffle_partitions(rows.sparkSession))
 
 
 def reshuffled(rows: DataFrame, *keys: str) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from bursar.functions.money import or_zero
+from bursar.plans.frames import shuffle_partitions
 from bursar.plans.workspace import materialize
 
 # Probe rows only choose where to cut; no result depends on them. A group is cut if it would fill
@@ -22,10 +23,6 @@ _PROBES_OF_LARGE_GROUP = 64
 _PROBES_PER_SLICE = 16
 _MOST_PROBES = 1_000_000
 
-# An input of fewer rows than this is not searched for large groups.
-SMALL_INPUT_SETTING = "spark.bursar.smallInputRows"
-_SMALL_INPUT_ROWS = 25_000
-
 
 @dataclass(frozen=True)
 class Measure:
@@ -126,11 +123,7 @@ class OrderedGroups:
         However many rows there are, all groups together get about ``_MOST_PROBES`` over
         ``_PROBES_PER_SLICE`` cuts at most. That bounds everything that this class broadcasts.
         """
-        spark = rows.sparkSession
-        if self.row_count < int(spark.conf.get(SMALL_INPUT_SETTING, str(_SMALL_INPUT_ROWS))):
-            return None, 0
-        partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        probes = min(partitions * _PROBES_PER_PARTITION, _MOST_PROBES)
+        probes = min(shuffle_partitions(rows.sparkSession) * _PROBES_PER_PARTITION, _MOST_PROBES)
         every_nth = f"sequence({_PROBES_PER_SLICE}, size(probes) - 1, {_PROBES_PER_SLICE})"
         cuts = (
             rows.select(*self._by, *self._order)
@@ -143,7 +136,7 @@ class OrderedGroups:
         chosen = cuts.toArrow()
         if chosen.num_rows == 0:
             return None, 0
-        return spark.createDataFrame(chosen, cuts.schema), max(map(len, chosen["_cuts"]))
+        return rows.sparkSession.createDataFrame(chosen, cuts.schema), max(map(len, chosen["_cuts"]))
 
     def _sliced(self, rows: DataFrame, how: str) -> DataFrame:
         """Add ``_slice``, the number of the group's cuts at or before the row, by binary search."""

@@ -5,7 +5,6 @@ from pathlib import Path
 
 import pytest
 
-from bursar.plans.running import SMALL_INPUT_SETTING
 from bursar.session import build_session
 from tests.awkward import awkward_tables
 from tests.tables import write_tables
@@ -22,8 +21,6 @@ def spark(tmp_path_factory):
             "spark.driver.memory": "6g",
             "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
             "spark.ui.showConsoleProgress": "false",
-            # Hot groups are cut however small the test's tables are.
-            SMALL_INPUT_SETTING: "0",
         },
     )
     session.sparkContext.setLogLevel("ERROR")
@@ -33,6 +30,8 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def samples() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 

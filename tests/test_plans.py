@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from itertools import groupby
 from pathlib import Path
 from random import Random
@@ -13,11 +14,11 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from bursar.plans import running, workspace
-from bursar.plans.claims import granted_claims
+from bursar.plans.claims import granted_claims, served_by_group
 from bursar.plans.components import connected_components
 from bursar.plans.numbering import numbered
 from tests.one_by_one import clusters_of
-from tests.tables import assert_same_rows, frame_of, rows_of, values_of
+from tests.tables import assert_same_rows, configured, frame_of, rows_of, values_of
 
 few_examples = settings(max_examples=6, deadline=None, database=None, derandomize=True)
 
@@ -83,29 +84,44 @@ def served_in_turn(capacities: list[int], claims: list[tuple[int, int, int]]) ->
     return granted
 
 
-def assert_claims_are_served_in_turn(spark, capacities, claims, serial_claims):
+def claims_frame(spark, capacities, claims):
     rows = [(n, n, pool, capacities[pool], amount, token) for n, (pool, amount, token) in enumerate(claims)]
     columns = "claim_id bigint, turn bigint, pool bigint, capacity bigint, amount bigint, token bigint"
-    granted = granted_claims(frame_of(spark, rows, columns), serial_claims)
+    return frame_of(spark, rows, columns)
+
+
+def assert_claims_are_served_in_turn(spark, capacities, claims):
+    granted = granted_claims(claims_frame(spark, capacities, claims))
     assert values_of(granted, "claim_id") == served_in_turn(capacities, claims)
 
 
+def chains(count: int, pools: int) -> list[tuple[int, int, int]]:
+    """Each pool has two claims, and shares a token with each neighbour in its chain."""
+    return [(n // 2, 1, (n + 1) // 2 + n // (2 * pools)) for n in range(2 * pools * count)]
+
+
 @few_examples
 @given(
     capacities=st.lists(st.integers(5, 40), min_size=3, max_size=3),
     claims=st.lists(
         st.tuples(st.integers(0, 2), st.integers(1, 15), st.integers(0, 20)), min_size=30, max_size=60
     ),
-    serial_claims=st.sampled_from([3, 1000]),
 )
-def test_any_claims_are_served_as_if_in_turn(spark, capacities, claims, serial_claims):
-    assert_claims_are_served_in_turn(spark, capacities, claims, serial_claims)
+def test_any_claims_are_served_as_if_in_turn(spark, capacities, claims):
+    assert_claims_are_served_in_turn(spark, capacities, claims)
+
+
+def test_chains_of_claims_that_each_wait_for_the_one_before(spark):
+    assert_claims_are_served_in_turn(spark, [1] * 200, chains(2, 100))
 
 
-def test_a_chain_of_claims_longer_than_one_task_may_take(spark):
-    # Each pool has room for one of its two claims, and shares a token with each neighbour.
-    claims = [(n // 2, 1, (n + 1) // 2) for n in range(400)]
-    assert_claims_are_served_in_turn(spark, [1] * 200, claims, serial_claims=150)
+def test_independent_chains_are_served_by_many_tasks(spark):
+    capacities, claims = [1] * 600, chains(200, 3)
+    with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        granted = served_by_group(claims_frame(spark, capacities, claims))
+        ids, tasks = zip(*sorted(granted.withColumn("task", F.spark_partition_id()).collect()))
+    assert list(ids) == served_in_turn(capacities, claims)
+    assert max(Counter(tasks).values()) < len(ids) / 4
 
 
 def test_components_of_a_long_chain_a_star_and_pairs(spark):
