@@ -8,16 +8,21 @@ Functions that end in ``_sql`` take and return Spark SQL text, for use inside la
 
 from __future__ import annotations
 
-import re
 import unicodedata
 from collections.abc import Sequence
 from functools import cache
+from itertools import groupby
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_ACCENTS = r"[\u0300-\u036f]"
-_END_OF_ACCENTED_ALPHABETS = 0x2000
+# Letters whose stroke or dot is an accent, although Unicode does not take them apart.
+_STROKED = str.maketrans("øđħłŀ", "odhll")
+# Combining classes that are no accents: none at all, viramas, and vowel signs of Telugu, Thai, Lao and
+# Tibetan. They spell different words.
+_SPELLING_CLASSES = {0, 9, 84, 91, 103, 118, 129, 130, 132}
+# All marks, and all letters that have any, lie in the first two planes, outside the ideographs and Hangul.
+_CHARACTERS = [*range(0x80, 0x3400), *range(0xA000, 0xAC00), *range(0xFB00, 0x20000)]
 
 
 def quote(text: str) -> str:
@@ -25,13 +30,25 @@ def quote(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def _is_accent(character: str) -> bool:
+    return unicodedata.combining(character) not in _SPELLING_CLASSES
+
+
+@cache
+def _accents() -> str:
+    """A regular expression for the combining accents and vowel points of every script."""
+    runs = (list(run) for is_accent, run in groupby(_CHARACTERS, lambda c: _is_accent(chr(c))) if is_accent)
+    return "[" + "".join(f"{chr(run[0])}-{chr(run[-1])}" for run in runs) + "]"
+
+
 @cache
 def _plain_letters() -> dict[str, str]:
-    """Each lower-case Latin, Greek or Cyrillic letter that has a plainer form, with that form."""
+    """Each lower-case or caseless letter that has a plainer form, with that form."""
     letters = {}
-    for letter in map(chr, range(0x80, _END_OF_ACCENTED_ALPHABETS)):
-        plain = re.sub(_ACCENTS, "", unicodedata.normalize("NFD", letter)).casefold()
-        if letter.islower() and len(plain) == 1 and plain != letter:
+    for letter in filter(str.isalpha, map(chr, _CHARACTERS)):
+        unmarked = "".join(c for c in unicodedata.normalize("NFD", letter) if not _is_accent(c))
+        plain = unmarked.casefold().translate(_STROKED)
+        if letter == letter.lower() and len(plain) == 1 and plain != letter:
             letters[letter] = plain
     return letters
 
@@ -40,7 +57,7 @@ def folded_sql(text: str) -> str:
     """The text in lower case and without accents. ASCII text skips the work on accents."""
     letters = _plain_letters()
     accented, plain = quote("".join(letters)), quote("".join(letters.values()))
-    unmarked = f"regexp_replace(lower({text}), {quote(_ACCENTS)}, '')"
+    unmarked = f"regexp_replace(lower({text}), {quote(_accents())}, '')"
     return (
         f"IF(octet_length({text}) = length({text}), lower({text}),"
         f" translate({unmarked}, {accented}, {plain}))"

@@ -16,7 +16,8 @@ from tests.tables import NOW, TODAY
 
 
 def fold(text: str) -> str:
-    return "".join(c for c in unicodedata.normalize("NFD", text) if not unicodedata.combining(c)).lower()
+    unmarked = "".join(c for c in unicodedata.normalize("NFD", text) if not unicodedata.combining(c))
+    return unmarked.lower().replace("ø", "o").replace("đ", "d").replace("ħ", "h").replace("ł", "l")
 
 
 def spelled(text: str | None, choices) -> str | None:

@@ -33,6 +33,11 @@ def test_folding_drops_case_and_accents_and_nothing_else(spark):
         "İÑỄ": "ine",
         "ΟΔΌΣ": "οδοσ",
         "a\N{NO-BREAK SPACE}\t学": "a\N{NO-BREAK SPACE}\t学",
+        "Łukasz Søren Đ1 Ǿ": "lukasz soren d1 o",
+        "كَتَبَ": "كتب",
+        "\N{ARABIC LETTER ALEF WITH MADDA ABOVE} ا\N{ARABIC MADDAH ABOVE}": "ا ا",
+        "שָׁלוֹם": "שלום",
+        "कुल क्ल กุ": "कुल क्ल กุ",
         "": "",
         None: None,
     }
