@@ -13,26 +13,23 @@ from bursar.schema import MONEY
 
 # 2^14 registers give a standard error of 0.8 percent, so an error of 5 percent is six sigma away.
 _DISTINCT_SKETCH_BITS = 14
-# A quantile's rank is off by at most the group's size divided by this.
-_QUANTILE_ACCURACY = 2000
+# With this size, the standard error of a quantile's rank is about 0.03 percent of the group.
+_QUANTILE_SKETCH_SIZE = 4000
 # With this many values tracked, a count is off by less than 0.1 percent of all rows.
 _VALUES_TRACKED = 3000
 # Sketches of the input partitions are first merged in this many groups, so no task merges them all.
 _MERGE_GROUPS = 256
 
 
-def _in_fewer_tasks(scan: DataFrame) -> DataFrame:
-    """Every task sends each group a sketch, so let their number follow the cluster, not the table."""
-    spark = scan.sparkSession
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return scan.coalesce(max(partitions, spark.sparkContext.defaultParallelism))
+def _in_merge_groups(scan: DataFrame) -> DataFrame:
+    return scan.withColumn("merge_group", F.pmod(F.spark_partition_id(), F.lit(_MERGE_GROUPS)))
 
 
 def approx_distinct_payers(ledger: Ledger) -> DataFrame:
     """Students who paid, per month and method. The ``ALL`` rows merge the sketches of the others."""
     return (
-        _in_fewer_tasks(ledger["payments"])
-        .groupBy(month_number("payment_date").alias("month"), "payment_method")
+        _in_merge_groups(ledger["payments"])
+        .groupBy(month_number("payment_date").alias("month"), "payment_method", "merge_group")
         .agg(
             F.count("*").alias("payments"),
             F.hll_sketch_agg("student_id", _DISTINCT_SKETCH_BITS).alias("payers"),
@@ -51,13 +48,15 @@ def approx_payment_quantiles(
     ledger: Ledger, percents: Sequence[int] = (25, 50, 75, 90, 99)
 ) -> DataFrame:
     """The payment amount at each of ``percents``, per academic year billed and method."""
-    shares = [pct / 100 for pct in percents]
-    cents = F.percentile_approx(F.expr("bigint(amount_paid * 100)"), shares, _QUANTILE_ACCURACY)
+    shares = F.lit([pct / 100 for pct in percents])
+    sketch = F.kll_sketch_agg_bigint(F.expr("bigint(amount_paid * 100)"), _QUANTILE_SKETCH_SIZE)
+    cents = F.kll_sketch_get_quantile_bigint(F.kll_merge_agg_bigint("sketch", _QUANTILE_SKETCH_SIZE), shares)
     return (
-        _in_fewer_tasks(ledger["payments"])
-        .join(ledger["fee_structure"], "fee_id")
+        _in_merge_groups(ledger["payments"].join(ledger["fee_structure"], "fee_id"))
+        .groupBy("academic_year", "payment_method", "merge_group")
+        .agg(F.count("*").alias("payments"), sketch.alias("sketch"))
         .groupBy("academic_year", "payment_method")
-        .agg(F.count("*").alias("payment_count"), cents.alias("quantiles"))
+        .agg(F.sum("payments").alias("payment_count"), cents.alias("quantiles"))
         .select("*", F.explode(F.map_from_arrays(F.lit(list(percents)), "quantiles")))
         .selectExpr(
             "academic_year",
@@ -76,8 +75,7 @@ def approx_frequent_accounts(ledger: Ledger) -> DataFrame:
     """
     keys = ("student_id", "fee_id")
     counted = (
-        ledger["payments"]
-        .withColumn("merge_group", F.pmod(F.spark_partition_id(), F.lit(_MERGE_GROUPS)))
+        _in_merge_groups(ledger["payments"])
         .groupBy("merge_group")
         .agg(
             F.count("*").alias("payments"),
