@@ -1,8 +1,8 @@
 """Forecasting monthly collections from the bills, which are known ahead.
 
-Most of a bill's money comes in its due month, and less with every month before or after. Spreading
-the bills that way gives each month an exposure, which carries the growth of each program. What is
-learned from past months is how much comes in per unit of exposure. It is the mean of two estimates:
+A bill's money comes in over the months around its due month, in shares that are fitted to past months.
+Spreading the bills that way gives each month an exposure, which carries the growth of each program. How
+much comes in per unit of exposure is learned from past months too. It is the mean of two estimates:
 
 - The program's own ratio in that month of the year, which follows its habits but is noisy.
 - The ratio of all programs in that month of the year, times the program's level over all months.
@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from datetime import date
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -21,8 +22,9 @@ from bursar.ledger import Ledger
 from bursar.plans.frames import union_all
 from bursar.plans.workspace import materialize
 
-# The share of a bill that counts towards each month, by the months since its due month.
-_SPREAD = {-3: 0.01, -2: 0.03, -1: 0.18, 0: 0.60, 1: 0.10, 2: 0.04, 3: 0.02, 4: 0.02}
+# The months since its due month in which a bill may be paid.
+_LAGS = range(-4, 7)
+_FITTING_SWEEPS = 500
 
 
 def collections_forecast(ledger: Ledger, first_month: date, months: int) -> DataFrame:
@@ -45,8 +47,9 @@ def collections_forecast(ledger: Ledger, first_month: date, months: int) -> Data
     own = F.col("exposure") * past_ratio("exposure", "program", "season")
     shared = F.col("seasonal") * F.coalesce(past_ratio("seasonal", "program"), F.lit(1.0))
     estimate = "coalesce((own + shared) / 2, shared, baseline)"
+    totals = materialize(_monthly_totals(ledger))
     return materialize(
-        _monthly_figures(ledger, F.sequence(start, end))
+        _monthly_figures(ledger, totals, lag_shares(totals, first_month), F.sequence(start, end))
         .withColumn("season", F.expr("pmod(month, 12)"))
         .withColumn("seasonal", F.col("exposure") * past_ratio("exposure", "season"))
         .withColumns({"own": own, "shared": shared})
@@ -68,8 +71,24 @@ def absolute_errors(forecast: DataFrame) -> DataFrame:
     )
 
 
-def _monthly_figures(ledger: Ledger, wanted_months: Column) -> DataFrame:
-    """``actual``, ``baseline`` and ``exposure`` per program and month that has any or is wanted."""
+def lag_shares(totals: DataFrame, first_month: date) -> dict[int, float]:
+    """The share of a bill that is paid at each lag, by non-negative least squares on earlier months.
+
+    ``totals`` has ``program, month, billed, paid``, so its size is bounded by the calendar.
+    """
+    rows = totals.withColumn("is_past", F.col("month") < month_number(F.lit(first_month))).collect()
+    billed = {(row.program, row.month): float(row.billed or 0) for row in rows}
+    past = sorted((row for row in rows if row.is_past), key=str)
+    bills = np.array([[billed.get((row.program, row.month - lag), 0) for row in past] for lag in _LAGS])
+    products, with_paid = bills @ bills.T, bills @ [float(row.paid or 0) for row in past]
+    shares = np.zeros(len(_LAGS))
+    for _ in range(_FITTING_SWEEPS):
+        for lag in np.flatnonzero(products.diagonal()):
+            shares[lag] = max(0, shares[lag] + (with_paid[lag] - products[lag] @ shares) / products[lag, lag])
+    return dict(zip(_LAGS, (shares / (shares.sum() or 1)).tolist()))
+
+
+def _monthly_totals(ledger: Ledger) -> DataFrame:
     entries = union_all(
         [
             ledger["dues"].selectExpr("student_id", "due_date AS day", "total_fee AS billed"),
@@ -77,15 +96,23 @@ def _monthly_figures(ledger: Ledger, wanted_months: Column) -> DataFrame:
         ]
     )
     sums = [F.sum("billed").alias("billed"), F.sum("paid").alias("paid")]
-    # A month's figures bear on the months around it, and on the same month of the next year.
-    shares = ", ".join(f"{lag}, {share}" for lag, share in {**_SPREAD, 12: 0}.items())
-    bearings = (
+    return (
         entries.groupBy("student_id", month_number("day").alias("month"))
         .agg(*sums)
         .join(ledger["students"], "student_id")
         .groupBy("program", "month")
         .agg(*sums)
-        .selectExpr("*", f"explode(map({shares})) AS (lag, share)")
+    )
+
+
+def _monthly_figures(
+    ledger: Ledger, totals: DataFrame, spread: dict[int, float], wanted_months: Column
+) -> DataFrame:
+    """``actual``, ``baseline`` and ``exposure`` per program and month that has any or is wanted."""
+    # A month's figures bear on the months around it, and on the same month of the next year.
+    shares = ", ".join(f"{lag}, {share:.4f}" for lag, share in {**spread, 12: 0}.items())
+    bearings = (
+        totals.selectExpr("*", f"explode(map({shares})) AS (lag, share)")
         .withColumn("month", F.expr("month + lag"))
     )
     wanted = ledger["students"].select("program").distinct().withColumn("month", F.explode(wanted_months))

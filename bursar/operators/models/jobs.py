@@ -18,9 +18,11 @@ def late_payment_risk(
     source: str,
     first_day: date = date(2024, 9, 1),
     last_day: date = date(2025, 3, 31),
+    most_weight_per_student: int = late_risk.MOST_WEIGHT_PER_STUDENT,
 ) -> DataFrame:
     """How likely each due of a period was to be paid late, going by the time before it."""
-    scored = late_risk.late_payment_risk(open_ledger(spark, source), first_day, last_day)
+    ledger = open_ledger(spark, source)
+    scored = late_risk.late_payment_risk(ledger, first_day, last_day, most_weight_per_student)
     log.info("mean squared error: %s", late_risk.squared_errors(scored).first().asDict())
     return scored
 
@@ -34,9 +36,11 @@ def collections_forecast(
     return expected
 
 
-def payer_segments(spark: SparkSession, source: str, count: int = 4) -> DataFrame:
+def payer_segments(
+    spark: SparkSession, source: str, count: int = 4, grid_steps: int = segments.GRID_STEPS
+) -> DataFrame:
     """Students sorted into kinds of payer, so that each kind can be approached in its own way."""
-    found = segments.payer_segments(open_ledger(spark, source), count)
+    found = segments.payer_segments(open_ledger(spark, source), count, grid_steps)
     for segment in segments.segment_profile(found).collect():
         log.info("%s", segment.asDict())
     return found

@@ -3,55 +3,53 @@
 from __future__ import annotations
 
 from datetime import date
+from functools import partial
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from bursar.functions.money import or_zero
 from bursar.ledger import Ledger
-from bursar.plans.frames import reshuffled, union_all
+from bursar.plans.frames import concurrently, reshuffled, union_all
 from bursar.plans.workspace import materialize
 from bursar.schema import BILL, PROGRAMS
 
 # What is known of a due in advance. Each has few values, so equal dues train as one weighted row.
 _FACTS = ("other_dues", "other_late", "gpa", "program", "due_month", "is_prepaid")
 
-# The more dues a student has behind them, the less anything else adds to that history. What is
-# known about the student fades over a few dues; the rest only on accounts that are not one person's.
-_FADING_FAST = "3 / (other_dues + 3)"
-_FADING_SLOWLY = "100 / (other_dues + 100)"
-_FEATURES = (
-    "ln((other_late + 1) / (other_dues - other_late + 2))",
-    f"{_FADING_FAST} * coalesce(gpa - 3, 0)",
-    f"IF(gpa = 0, {_FADING_FAST}, 0)",
-    *(f"IF(program = '{program}', {_FADING_FAST}, 0)" for program in PROGRAMS),
-    f"{_FADING_SLOWLY} * coalesce(gpa - 3, 0)",
-    f"IF(due_month <= 7, {_FADING_SLOWLY}, 0)",
-    f"IF(is_prepaid, {_FADING_SLOWLY}, 0)",
-)
-
-# However many dues an account has, together they weigh no more in training than this many.
-_MOST_WEIGHT_PER_STUDENT = 10
+# The more dues a student has behind them, the less anything else adds to that history. These are the
+# candidates for the numbers of dues that halve what is known about the student, and about the due.
+_FADINGS = ((1, 10), (3, 100), (10, 1000))
+# One student in this many is set aside from the training dues to choose among them.
+_VALIDATION_ONE_IN = 4
+
+MOST_WEIGHT_PER_STUDENT = 10
 # The order in which tasks finish disturbs the last digits of a fit. Reruns agree without them.
 _COEFFICIENT_DECIMALS = 4
 
 
-def late_payment_risk(ledger: Ledger, first_day: date, last_day: date) -> DataFrame:
+def late_payment_risk(
+    ledger: Ledger, first_day: date, last_day: date, most_weight_per_student: int = MOST_WEIGHT_PER_STUDENT
+) -> DataFrame:
     """Score the dues from ``first_day`` to ``last_day``, knowing only the payments before them.
 
     ``baseline`` is the student's smoothed share of late dues, and ``was_late`` what happened. The
-    baseline is also the ``risk`` until there are both late and punctual dues to learn from.
+    baseline is also the ``risk`` until there are both late and punctual dues to learn from. All past
+    dues are trained on, but those of one account together weigh as ``most_weight_per_student`` at most,
+    so that a counter account does not become the model.
     """
     dues = materialize(_described_dues(ledger, first_day, last_day))
     # A due of nothing cannot be late, and would only blur what the model learns about the others.
     training = materialize(
         dues.where("is_past AND total_fee > 0")
-        .groupBy(*_FACTS, F.expr("double(was_late) AS label"))
-        .agg(F.expr(f"count(*) * least(1, {_MOST_WEIGHT_PER_STUDENT} / (other_dues + 1)) AS weight"))
+        .withColumn("is_set_aside", F.expr(f"pmod(xxhash64(student_id), {_VALIDATION_ONE_IN}) = 0"))
+        .groupBy(*_FACTS, "is_set_aside", F.expr("double(was_late) AS label"))
+        .agg(F.expr(f"count(*) * least(1, {most_weight_per_student} / (other_dues + 1)) AS weight"))
     )
-    can_learn = training.selectExpr("min(label) < max(label)").first()[0]
-    risk = _learned_risk(training) if can_learn else F.col("baseline")
+    can_learn = training.where("NOT is_set_aside").selectExpr("min(label) < max(label)").first()[0]
+    risk = _learned_risk(training, _best_fading(training)) if can_learn else F.col("baseline")
     return (
         dues.where("NOT is_past")
         .withColumn("baseline", F.expr("(other_late + 1) / (other_dues + 3)"))
@@ -60,12 +58,35 @@ def late_payment_risk(ledger: Ledger, first_day: date, last_day: date) -> DataFr
     )
 
 
-def _learned_risk(training: DataFrame) -> Column:
+def _best_fading(training: DataFrame) -> tuple[int, int]:
+    """The candidate whose model best predicts the training dues that were set aside from fitting it."""
+    fits = {str(fading): partial(_learned_risk, training.where("NOT is_set_aside"), fading) for fading in _FADINGS}
+    risks = concurrently(training.sparkSession, fits).values()
+    errors = (F.col("weight") * (risk - F.col("label")) ** 2 for risk in risks)
+    totals = training.where("is_set_aside").agg(*(or_zero(F.sum(e.cast("decimal(28,9)"))) for e in errors))
+    return min(zip(totals.first(), _FADINGS))[1]
+
+
+def _features(fading: tuple[int, int]) -> list[str]:
+    fast, slowly = (f"{dues} / (other_dues + {dues})" for dues in fading)
+    return [
+        "ln((other_late + 1) / (other_dues - other_late + 2))",
+        f"{fast} * coalesce(gpa - 3, 0)",
+        f"IF(gpa = 0, {fast}, 0)",
+        *(f"IF(program = '{program}', {fast}, 0)" for program in PROGRAMS),
+        f"{slowly} * coalesce(gpa - 3, 0)",
+        f"IF(due_month <= 7, {slowly}, 0)",
+        f"IF(is_prepaid, {slowly}, 0)",
+    ]
+
+
+def _learned_risk(training: DataFrame, fading: tuple[int, int]) -> Column:
     """Fit the model, and return it as a plain expression, which scores faster than ``transform``."""
-    vector = array_to_vector(F.expr(f"array({', '.join(_FEATURES)})"))
+    features = _features(fading)
+    vector = array_to_vector(F.expr(f"array({', '.join(features)})"))
     learner = LogisticRegression(weightCol="weight", regParam=0.001, tol=1e-5)
     model = learner.fit(training.withColumn("features", vector))
-    terms = [(model.intercept, "1"), *zip(model.coefficients, _FEATURES)]
+    terms = [(model.intercept, "1"), *zip(model.coefficients, features)]
     log_odds = " + ".join(f"{factor:.{_COEFFICIENT_DECIMALS}f}D * ({sql})" for factor, sql in terms)
     return F.expr(f"1 / (1 + exp(-({log_odds})))")
 

@@ -1,7 +1,7 @@
 """Grouping students by how they pay, with k-means.
 
 The three figures are shares between 0 and 1, so Spark can sum up any number of students in a grid
-of at most 33 by 33 by 33 weighted cells. The centres are learned from those cells, and every student
+of a fixed number of weighted cells. The centres are learned from those cells, and every student
 then goes to the centre nearest to their own figures. That takes two scans, not one per iteration.
 """
 
@@ -18,15 +18,20 @@ from bursar.plans.workspace import materialize
 
 FIGURES = ("paid_share", "fined_share", "open_share")
 
-_GRID_STEPS = 32
+GRID_STEPS = 32
+
 _RUNS = 16
 _MOST_STEPS = 50
 
 Centre = Sequence[float]
 
 
-def payer_segments(ledger: Ledger, count: int = 4) -> DataFrame:
-    """Each billed student's three figures and segment; segment 1 has paid the smallest share."""
+def payer_segments(ledger: Ledger, count: int = 4, grid_steps: int = GRID_STEPS) -> DataFrame:
+    """Each billed student's three figures and segment; segment 1 has paid the smallest share.
+
+    The centres are fitted to at most ``(grid_steps + 1) ** 3`` cells, which sum up all students. A finer
+    grid places them more exactly, and brings more cells to one machine.
+    """
     students = materialize(
         ledger["dues"]
         .groupBy("student_id")
@@ -40,7 +45,7 @@ def payer_segments(ledger: Ledger, count: int = 4) -> DataFrame:
         .withColumn("paid_share", F.expr("greatest(0, least(1, paid / billed))"))
         .select("student_id", *FIGURES)
     )
-    centres = _learn_centres(students, count)
+    centres = _learn_centres(students, count, grid_steps)
     if not centres:
         return students.withColumn("segment", F.lit(1))
     centres, groups = _with_every_segment_used(students, centres, count)
@@ -55,10 +60,10 @@ def segment_profile(segments: DataFrame) -> DataFrame:
     return segments.groupBy("segment").agg(F.count("*").alias("students"), *means).orderBy("segment")
 
 
-def _learn_centres(students: DataFrame, count: int) -> list[Centre]:
+def _learn_centres(students: DataFrame, count: int, grid_steps: int) -> list[Centre]:
     """The tightest of several k-means runs over the grid; a single run often ends far from it."""
     cells = (
-        students.groupBy(*(F.expr(f"floor({name} * {_GRID_STEPS})") for name in FIGURES))
+        students.groupBy(*(F.expr(f"floor({name} * {grid_steps})") for name in FIGURES))
         .agg(F.count("*").alias("students"), *(_exact_mean(name).alias(name) for name in FIGURES))
         .select("students", *FIGURES)
         .collect()
