@@ -16,14 +16,8 @@ _FEWEST_PHONE_DIGITS = 7
 
 def student_identity_clusters(ledger: Ledger) -> DataFrame:
     """Every student with the cluster that shared phones and mailboxes put them in, and its debt."""
-    components = connected_components(materialize(_links(ledger["students"])))
     debts = ledger["dues"].where("balance > 0").groupBy("student_id").agg(F.sum("balance").alias("debt"))
-    members = materialize(
-        ledger["students"]
-        .join(components.withColumnRenamed("node", "student_id"), "student_id", "left")
-        .join(debts, "student_id", "left")
-        .selectExpr("student_id", "coalesce(component, student_id) AS component", "debt")
-    )
+    members = materialize(people(ledger["students"]).join(debts, "student_id", "left"))
     clusters = members.groupBy("component").agg(
         F.min("student_id").alias("cluster_id"),
         F.count("*").alias("cluster_size"),
@@ -32,6 +26,14 @@ def student_identity_clusters(ledger: Ledger) -> DataFrame:
     return members.join(reshuffled(clusters, "component"), "component").drop("component", "debt")
 
 
+def people(students: DataFrame) -> DataFrame:
+    """``student_id, component``: the registrations of one person have the same component."""
+    components = connected_components(materialize(_links(students))).withColumnRenamed("node", "student_id")
+    return students.join(components, "student_id", "left").selectExpr(
+        "student_id", "coalesce(component, student_id) AS component"
+    )
+
+
 def _links(students: DataFrame) -> DataFrame:
     """Each student who shares a contact, linked to its lowest holder only and not to all of them."""
     digits = F.regexp_replace("phone", "[^0-9]+", "")

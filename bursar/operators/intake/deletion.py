@@ -12,8 +12,11 @@ from bursar.plans.frames import named_in, union_all
 from bursar.plans.workspace import materialize
 from bursar.schema import CHILD_TABLES, PARENT_TABLES, STUDENTS
 
+JOURNAL = "deletion_requests"
 OUTCOMES = "deletion_outcomes"
 
+_TARGET = ["target_table", "row_id"]
+
 _COUNT_COLUMNS = {
     "dues": "due_rows",
     "payments": "payment_rows",
@@ -25,30 +28,53 @@ def delete_rows(ledger: Ledger, requests: DataFrame) -> Change:
     """Delete every row that a request names, and report each as DELETED, BLOCKED or NOT_FOUND.
 
     Students go first and take their dues, payments and applications with them. A fee or scholarship
-    is blocked if a row that remains after that still uses it.
+    is blocked if a row that remains after that still uses it. Only tables that lose rows are written.
+    A row that was deleted earlier keeps that outcome if it is asked for again.
     """
     leaving = materialize(named_in(ledger["students"], requests, "student_id").select("student_id"))
     outcomes = materialize(_outcomes(ledger, requests, leaving))
+    deleted = outcomes.where("outcome = 'DELETED'")
+    losses = deleted.selectExpr(
+        *(f"count_if(target_table = {quote(parent.name)}) AS {parent.name}" for parent in PARENT_TABLES),
+        *(f"sum({count}) AS {child}" for child, count in _COUNT_COLUMNS.items()),
+    ).first()
     remaining = {
         child.name: child.conform(ledger[child.name].join(leaving, "student_id", "left_anti"))
         for child in CHILD_TABLES
     }
     for parent in PARENT_TABLES:
-        deleted = outcomes.where(f"target_table = {quote(parent.name)} AND outcome = 'DELETED'")
-        remaining[parent.name] = ledger[parent.name].join(
-            deleted.selectExpr(f"row_id AS {parent.id}"), parent.id, "left_anti"
-        )
-    return Change(replace={**remaining, OUTCOMES: outcomes})
+        ids = deleted.where(F.col("target_table") == parent.name).selectExpr(f"row_id AS {parent.id}")
+        remaining[parent.name] = ledger[parent.name].join(ids, parent.id, "left_anti")
+    changed = {name: rows for name, rows in remaining.items() if losses[name]}
+    return Change(
+        replace={**changed, OUTCOMES: _merged(ledger.get(OUTCOMES), outcomes)},
+        append={JOURNAL: requests.select("request_id").distinct()},
+    )
 
 
-def _outcomes(ledger: Ledger, requests: DataFrame, leaving: DataFrame) -> DataFrame:
-    target = ["target_table", "row_id"]
-    targets = (
+def outcomes_for(ledger: Ledger, requests: DataFrame) -> DataFrame:
+    """The stored outcome of each row that the requests name."""
+    return ledger[OUTCOMES].join(_targets(requests), _TARGET, "left_semi")
+
+
+def _targets(requests: DataFrame) -> DataFrame:
+    return (
         requests.selectExpr(*(f"{parent.id} AS {parent.name}" for parent in PARENT_TABLES))
-        .unpivot([], None, *target)
+        .unpivot([], None, *_TARGET)
         .where("row_id IS NOT NULL")
         .distinct()
     )
+
+
+def _merged(earlier: DataFrame | None, outcomes: DataFrame) -> DataFrame:
+    if earlier is None:
+        return outcomes
+    gone = earlier.where("outcome = 'DELETED'").withColumn("outcome", F.lit("NOT_FOUND"))
+    news = outcomes.join(gone, [*_TARGET, "outcome"], "left_anti")
+    return earlier.join(news, _TARGET, "left_anti").unionByName(news)
+
+
+def _outcomes(ledger: Ledger, requests: DataFrame, leaving: DataFrame) -> DataFrame:
     stored = union_all(
         ledger[parent.name].selectExpr(
             f"{quote(parent.name)} AS target_table", f"{parent.id} AS row_id", "true AS is_stored"
@@ -64,10 +90,11 @@ def _outcomes(ledger: Ledger, requests: DataFrame, leaving: DataFrame) -> DataFr
         otherwise="DELETED",
     )
     return (
-        targets.join(stored, target, "left")
-        .join(_dependants(ledger, leaving), target, "left")
+        _targets(requests)
+        .join(stored, _TARGET, "left")
+        .join(_dependants(ledger, leaving), _TARGET, "left")
         .select(
-            *target,
+            *_TARGET,
             outcome.alias("outcome"),
             *(F.expr(f"IF(is_stored, coalesce({name}, 0), 0) AS {name}") for name in counts),
         )

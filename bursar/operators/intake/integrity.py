@@ -3,30 +3,25 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bursar.functions.rules import RuleSql, broken_rule_sql, key_name_sql, unique_keys_sql
 from bursar.functions.text import declared_spelling_sql, quote
-from bursar.ledger import Ledger
-from bursar.plans.frames import reshuffled, union_all
+from bursar.ledger import Ledger, highest_id
+from bursar.plans.frames import concurrently, reshuffled, union_all
 from bursar.plans.numbering import numbered
 from bursar.schema import CHILD_TABLES, LEDGER_TABLES, PARENT_TABLES, Table
 
 
 def with_next_ids(ledger: Ledger, lines: DataFrame, tables: Sequence[Table]) -> DataFrame:
     """Add ``new_id``, counting on from each ``target_table``'s highest id in ``line_id`` order."""
-    one_row_per_table = union_all(
-        ledger[table.name].selectExpr(
-            f"{quote(table.name)} AS target_table", f"coalesce(max({table.id}), 0) AS highest"
-        )
-        for table in tables
-    )
-    return (
-        numbered(lines, ["line_id"], "place", within=["target_table"])
-        .join(F.broadcast(one_row_per_table), "target_table")
-        .selectExpr(*lines.columns, "highest + place AS new_id")
+    highest = concurrently(lines.sparkSession, {t.name: partial(highest_id, ledger, t.name) for t in tables})
+    of_table = " ".join(f"WHEN {quote(name)} THEN {value}L" for name, value in highest.items())
+    return numbered(lines, ["line_id"], "place", within=["target_table"]).selectExpr(
+        *lines.columns, f"CASE target_table {of_table} END + place AS new_id"
     )
 
 

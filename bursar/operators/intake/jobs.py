@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from bursar.functions.money import total
 from bursar.ledger import Change
-from bursar.operators.intake import checks, deletion, integrity, loading
+from bursar.operators.intake import checks, deletion, integrity, loading, merging, receipts
 from bursar.operators.rows import with_computed_columns
 from bursar.plans.frames import union_all
 from bursar.policy import BUSINESS_DATE
@@ -97,7 +97,7 @@ def bulk_insert_atomic(
 ) -> DataFrame:
     """Store only the statements whose lines are all good; return what became of each statement."""
     lines = read_feed(spark, feeds or source, LOAD_LINES)
-    load = partial(loading.load_lines, today=today, atomic=True)
+    load = partial(loading.load_statements, today=today, feed=lines)
     ledger = post_once(open_for_update(spark, source, target), loading.JOURNAL, lines, load)
     return loading.statement_summary(outcomes_of(ledger, loading.JOURNAL, lines))
 
@@ -119,13 +119,34 @@ def enrol_students(
     return ledger["students"].join(enrolled, "student_id", "left")
 
 
+def import_receipts(
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    feeds: str | None = None,
+    today: date = BUSINESS_DATE,
+) -> DataFrame:
+    """Load just the payment lines and sync the statuses of their dues; return each line's outcome."""
+    lines = read_feed(spark, feeds or source, LOAD_LINES).where("target_table = 'payments'")
+    load = partial(receipts.import_receipts, today=today)
+    ledger = post_once(open_for_update(spark, source, target), receipts.JOURNAL, lines, load)
+    return outcomes_of(ledger, receipts.JOURNAL, lines)
+
+
+def merge_student_records(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Fold each person's registrations into one account; return what every account then holds."""
+    ledger = open_for_update(spark, source, target)
+    return merging.merged_accounts(ledger.commit(merging.merge_students(ledger)))
+
+
 def delete_rows(
     spark: SparkSession, source: str, target: str | None = None, feeds: str | None = None
 ) -> DataFrame:
     """Delete students with everything of theirs, and fees and scholarships that nothing uses."""
-    ledger = open_for_update(spark, source, target)
     requests = read_feed(spark, feeds or source, DELETE_REQUESTS)
-    return ledger.commit(deletion.delete_rows(ledger, requests))[deletion.OUTCOMES]
+    ledger = open_for_update(spark, source, target)
+    ledger = post_once(ledger, deletion.JOURNAL, requests, deletion.delete_rows)
+    return deletion.outcomes_for(ledger, requests)
 
 
 def apply_defaults(spark: SparkSession, source: str, today: date = BUSINESS_DATE) -> DataFrame:

@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from collections import ChainMap
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -25,8 +25,9 @@ from bursar.functions.labels import first_that_holds
 from bursar.ledger import Change, Ledger
 from bursar.operators.intake import integrity
 from bursar.operators.intake.lines import faults, parse, value_sql, with_keys, with_parent_ids
-from bursar.operators.rows import as_stored_rows
+from bursar.operators.rows import as_stored_rows, likely_named
 from bursar.plans.frames import named_in, reshuffled, union_all
+from bursar.plans.sieve import Sieve
 from bursar.plans.workspace import materialize
 from bursar.schema import LEDGER_TABLES, Table
 
@@ -55,17 +56,29 @@ class DecidedLines:
 
 
 def load_lines(
-    ledger: Ledger,
-    lines: DataFrame,
-    today: date,
-    atomic: bool = False,
-    tables: Sequence[Table] = LEDGER_TABLES,
+    ledger: Ledger, lines: DataFrame, today: date, tables: Sequence[Table] = LEDGER_TABLES
 ) -> Change:
-    """Append the good lines and quarantine the rest; ``lines`` must hold none for other tables.
+    """Append the good lines and quarantine the rest; ``lines`` must hold none for other tables."""
+    return store_lines(ledger, decide_lines(ledger, lines, tables), today)
 
-    With ``atomic``, a bad line sends all lines of its statement to the quarantine.
+
+def load_statements(ledger: Ledger, lines: DataFrame, today: date, feed: DataFrame) -> Change:
+    """Like :func:`load_lines`, but a bad line sends all lines of its statement to the quarantine.
+
+    ``lines`` are those of ``feed`` that the journal lacks. The others count too: a bad one fails its
+    statement. One that another job has stored has already broken its statement up, so the good lines
+    that remain of it are refused as ``PARTLY_STORED``.
     """
-    return store_lines(ledger, decide_lines(ledger, lines, tables), today, atomic)
+    decided = decide_lines(ledger, lines)
+    failed = decided.decisions.where("outcome != 'INSERTED'").select("statement_id")
+    if JOURNAL in ledger:
+        begun = named_in(ledger[JOURNAL], feed, "line_id").groupBy("statement_id")
+        begun = materialize(begun.agg(F.expr("count(new_id) > 0 AS is_broken_up")))
+        outcome = F.expr("IF(is_broken_up AND outcome = 'INSERTED', 'PARTLY_STORED', outcome)")
+        decisions = decided.decisions.join(begun, "statement_id", "left").withColumn("outcome", outcome)
+        decided = replace(decided, decisions=decisions)
+        failed = failed.union(begun.select("statement_id"))
+    return store_lines(ledger, decided, today, failed)
 
 
 def decide_lines(
@@ -81,7 +94,7 @@ def decide_lines(
     ``held_keys`` those of its earlier duplicates.
     """
     parsed = materialize(parse(lines))
-    screened = materialize(_screened(parsed, ledger if parents is None else parents))
+    screened = materialize(screened_lines(parsed, ledger if parents is None else parents))
     claimed = screened.where("fault IS NULL").selectExpr("line_id", "explode(keys) AS key")
     taken = integrity.stored_keys(ledger, tables).select("key")
     if held_keys is not None:
@@ -89,7 +102,7 @@ def decide_lines(
     keys_won = (
         claimed.groupBy("key")
         .agg(F.expr("min(line_id) AS line_id"))
-        .join(named_in(taken, claimed, "key").distinct(), "key", "left_anti")
+        .join(Sieve(claimed, "key").passed(taken, "key"), "key", "left_anti")
         .groupBy("line_id")
         .agg(F.expr("count(*) AS keys_won"))
     )
@@ -100,12 +113,13 @@ def decide_lines(
     return DecidedLines(tables, lines, parsed, materialize(decisions))
 
 
-def store_lines(ledger: Ledger, decided: DecidedLines, today: date, atomic: bool = False) -> Change:
+def store_lines(
+    ledger: Ledger, decided: DecidedLines, today: date, failed_statements: DataFrame | None = None
+) -> Change:
     """Put every decided line in either its table or the quarantine, and all in the journal."""
-    decisions = decided.decisions.drop("keys")
-    if atomic:
-        failed = decisions.where("outcome != 'INSERTED'").select("statement_id").distinct()
-        failed = reshuffled(failed, "statement_id")
+    decisions = decided.decisions.select(*_LINE, "outcome")
+    if failed_statements is not None:
+        failed = reshuffled(failed_statements.distinct(), "statement_id")
         accepted = decisions.join(failed, "statement_id", "left_anti")
         refused = decisions.join(failed, "statement_id", "left_semi")
     else:
@@ -153,11 +167,11 @@ def outcome_summary(outcomes: DataFrame) -> DataFrame:
     )
 
 
-def _screened(parsed: DataFrame, parents: Ledger) -> DataFrame:
+def screened_lines(parsed: DataFrame, parents: Ledger) -> DataFrame:
     """Each line's unique ``keys``, and the ``fault`` that it has whatever the other lines hold."""
     invalid = faults(parsed).selectExpr("line_id", "true AS breaks_a_rule").distinct()
     linked = with_parent_ids(with_keys(parsed)).drop("members")
-    named = ChainMap({"students": named_in(parents["students"], linked, "student_id")}, parents)
+    named = ChainMap({"students": likely_named(parents, "students", linked, "student_id")}, parents)
     fault = first_that_holds(
         {
             "MALFORMED": "line_table IS NULL",

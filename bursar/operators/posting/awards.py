@@ -15,10 +15,10 @@ from pyspark.sql import functions as F
 
 from bursar.functions.labels import first_that_holds
 from bursar.functions.money import or_zero
-from bursar.ledger import Change, Ledger
+from bursar.ledger import Change, Ledger, highest_id
 from bursar.operators.accounts import award_by_formula, first_bill_per_student
-from bursar.operators.rows import as_stored_rows
-from bursar.plans.frames import named_in, reshuffled, union_all
+from bursar.operators.rows import as_stored_rows, likely_named
+from bursar.plans.frames import reshuffled, union_all
 from bursar.plans.numbering import with_new_ids
 from bursar.plans.workspace import materialize
 from bursar.schema import APPLICATIONS
@@ -55,23 +55,24 @@ def award_scholarships(
         "approved_date": F.lit(today),
         "awarded_amount": F.col("award"),
     }
-    applications = ledger["scholarship_applications"]
+    applications = likely_named(ledger, APPLICATIONS.name, outcomes, *PAIR)
     updated = applications.join(reshuffled(approved, *PAIR), PAIR).withColumns(approval)
     inserted = with_new_ids(
-        approved.where("is_first_application"), applications, "application_id", PAIR
+        approved.where("is_first_application"), highest_id(ledger, APPLICATIONS.name), "application_id", PAIR
     ).withColumns({**approval, "applied_date": F.lit(today)})
     upserted = union_all([APPLICATIONS.conform(updated), as_stored_rows(inserted, APPLICATIONS, today)])
     return Change(upsert={APPLICATIONS.name: upserted}, append={JOURNAL: outcomes})
 
 
 def _decided(ledger: Ledger, requests: DataFrame, corrected: bool) -> DataFrame:
+    named = {name: likely_named(ledger, name, requests, "student_id") for name in ("students", "dues")}
     students = (
-        named_in(ledger["students"], requests, "student_id")
-        .join(named_in(first_bill_per_student(ledger), requests, "student_id"), "student_id", "left")
+        named["students"]
+        .join(first_bill_per_student(named), "student_id", "left")
         .selectExpr("student_id", "gpa", "first_bill", "true AS is_student")
     )
     schemes = ledger["scholarships"].withColumn("is_scheme", F.lit(True))
-    applied = named_in(ledger["scholarship_applications"].select(*PAIR).distinct(), requests, *PAIR)
+    applied = likely_named(ledger, APPLICATIONS.name, requests, "student_id").select(*PAIR).distinct()
     refusals = {
         "UNKNOWN": "is_student IS NULL OR is_scheme IS NULL",
         "REJECTED": "gpa < min_gpa_required",

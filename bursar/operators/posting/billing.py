@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import functions as F
 
 from bursar.functions.labels import first_that_holds
-from bursar.ledger import Change, Ledger
+from bursar.ledger import Change, Ledger, highest_id
 from bursar.operators.rows import as_stored_rows
 from bursar.plans.frames import named_in, union_all
 from bursar.plans.numbering import with_new_ids
@@ -46,7 +46,7 @@ def term_billing(ledger: Ledger, academic_year: str, due_date: date, today: date
         .select("student_id", "next_semester", "fee_id", outcome.alias("outcome"), "total_fee")
     )
     raised = with_new_ids(
-        decided.where("outcome = 'BILLED'"), ledger["dues"], "due_id", ["student_id"]
+        decided.where("outcome = 'BILLED'"), highest_id(ledger, "dues"), "due_id", ["student_id"]
     ).withColumn("due_date", F.lit(due_date))
     passed_over = decided.where("outcome != 'BILLED'").drop("total_fee")
     outcomes = union_all([raised, passed_over]).select(

@@ -16,7 +16,7 @@ from bursar.operators.posting import awards, edits, fines, payments
 from bursar.operators.rows import with_computed_columns
 from bursar.plans.frames import union_all
 from bursar.schema import DUES
-from bursar.sources.journal import outcomes_of, post_once
+from bursar.sources.journal import outcomes_of, post_once, unanswered
 from bursar.sources.store import Snapshot
 
 log = logging.getLogger(__name__)
@@ -37,18 +37,23 @@ def close_day(ledger: Snapshot, feeds: DayFeeds, today: date) -> Snapshot:
     """The ledger as closed on ``today``, running whatever is left of that close.
 
     The stages are committed to a draft, which readers do not see and from which a stopped run
-    resumes. A day is closed once: requests that come later belong to the next day's close.
+    resumes. A day is closed once: requests that come later belong to the next day's close, and a
+    warning says how many there are.
     """
+    stages = (
+        (edits.update_dues, edits.JOURNAL, feeds.due_updates),
+        (payments.record_payments, payments.JOURNAL, feeds.payment_requests),
+        (awards.award_scholarships, awards.JOURNAL, feeds.award_requests),
+    )
     closed_days = ledger.notes.get(_CLOSED_DAYS, {})
     if str(today) in closed_days:
+        waiting = sum(unanswered(ledger, journal, feed).distinct().count() for _, journal, feed in stages)
+        if waiting:
+            log.warning("%s is closed already; %d requests wait for a later day's close", today, waiting)
         return ledger.at(closed_days[str(today)])
 
     draft = ledger.draft(f"close-{today}")
-    for operator, journal, requests in (
-        (edits.update_dues, edits.JOURNAL, feeds.due_updates),
-        (payments.record_payments, payments.JOURNAL, feeds.payment_requests),
-        (awards.award_scholarships, awards.JOURNAL, feeds.award_requests),
-    ):
+    for operator, journal, requests in stages:
         log.info("closing %s: %s", today, operator.__name__)
         draft = post_once(draft, journal, requests, partial(operator, today=today))
     if not draft.notes.get("fined"):

@@ -20,8 +20,8 @@ from bursar.functions.text import declared_spelling
 from bursar.ledger import Change, Ledger
 from bursar.operators.posting.fines import fine_on_turning_overdue
 from bursar.operators.posting.overflow import overflowing_edits
-from bursar.operators.rows import as_stored_rows
-from bursar.plans.frames import named_in, reshuffled, union_all
+from bursar.operators.rows import as_stored_rows, likely_named
+from bursar.plans.frames import reshuffled, union_all
 from bursar.plans.running import (
     OrderedGroups,
     earlier_count,
@@ -94,7 +94,7 @@ def _once_with_status(updates: DataFrame) -> DataFrame:
 
 def _screened(ledger: Ledger, updates: DataFrame) -> DataFrame:
     """Each edit beside its stored due, with the ``reason`` if it is refused whatever came before."""
-    edited = reshuffled(named_in(ledger["dues"], updates, "due_id"), "due_id")
+    edited = reshuffled(likely_named(ledger, "dues", updates, "due_id"), "due_id")
     reason = first_that_holds(
         {
             "UNKNOWN_DUE": "is_stored IS NULL",

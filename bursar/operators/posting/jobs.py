@@ -8,6 +8,7 @@ request twice, and returns the outcomes that were stored.
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 from datetime import date
 from decimal import Decimal
 from functools import partial
@@ -16,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bursar.ledger import Change
-from bursar.operators.posting import awards, billing, close, edits, fines, payments, statuses
+from bursar.operators.posting import adjustments, awards, billing, close, edits, fines, payments, statuses
 from bursar.operators.rows import with_computed_columns
 from bursar.plans.workspace import materialize
 from bursar.policy import BUSINESS_DATE, LATE_FINE_PER_DAY, NEXT_ACADEMIC_YEAR, NEXT_DUE_DATE
@@ -73,11 +74,19 @@ def dues_after_payments_corrected(
 
 
 def sync_due_status(
-    spark: SparkSession, source: str, target: str | None = None, today: date = BUSINESS_DATE
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    today: date = BUSINESS_DATE,
+    after_payment_id: int | None = None,
 ) -> DataFrame:
-    """Make the status of every due that has payments agree with its stored paid amount."""
+    """Make the status of every due that has payments agree with its stored paid amount.
+
+    After a load, pass the highest payment id from before it, so that only the new payments count.
+    """
     ledger = open_for_update(spark, source, target)
-    synced = materialize(statuses.synced_dues(ledger, ledger["payments"], today))
+    is_new = F.lit(True) if after_payment_id is None else F.col("payment_id") > after_payment_id
+    synced = materialize(statuses.synced_dues(ledger, ledger["payments"].where(is_new), today))
     errors = ledger.commit(statuses.store_synced(synced))[statuses.AMBIGUOUS_BILLS].count()
     if errors:
         log.warning("%d bills have several dues; see the table %s", errors, statuses.AMBIGUOUS_BILLS)
@@ -169,6 +178,21 @@ def update_dues(
     return _with_count(ledger["dues"], changes, "change_count")
 
 
+def adjust_dues_by_rule(
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    rules: Sequence[adjustments.Rule] = adjustments.CLEAN_UP,
+    today: date = BUSINESS_DATE,
+) -> DataFrame:
+    """Update all dues that meet each rule's condition, rule after rule; return every due."""
+    ledger = open_for_update(spark, source, target)
+    adjusted = adjustments.adjusted_dues(ledger["dues"], rules, today)
+    ledger.commit(Change(replace={"dues": DUES.conform(adjusted)}))
+    values = ("amount_paid", "balance", "due_date", "late_fine", "status")
+    return adjusted.select("due_id", *values, "rules_matched", "change_count", "last_updated")
+
+
 def overdue_transition_fine(
     spark: SparkSession, source: str, feeds: str | None = None, today: date = BUSINESS_DATE
 ) -> DataFrame:

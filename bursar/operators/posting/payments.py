@@ -22,12 +22,13 @@ from bursar.functions.dates import midnight
 from bursar.functions.labels import first_that_holds
 from bursar.functions.rules import RuleSql, broken_rule_sql
 from bursar.functions.text import declared_spelling, folded
-from bursar.ledger import Change, Ledger
-from bursar.operators.rows import as_stored_rows, with_computed_columns
+from bursar.ledger import Change, Ledger, highest_id
+from bursar.operators.rows import as_stored_rows, likely_named, with_computed_columns
 from bursar.plans.claims import granted_claims
-from bursar.plans.frames import named_in, reshuffled, union_all
+from bursar.plans.frames import reshuffled, union_all
 from bursar.plans.numbering import with_new_ids
 from bursar.plans.running import OrderedGroups, earlier_sum, earlier_value
+from bursar.plans.sieve import Sieve
 from bursar.plans.workspace import materialize
 from bursar.schema import BILL, DUES, MONEY, PAYMENT_METHODS, PAYMENTS
 
@@ -70,12 +71,12 @@ def record_payments(
     granted = granted_claims(claims).selectExpr("claim_id AS request_id", "true AS is_accepted")
     decided = screened.join(granted, "request_id", "left")
     accepted = decided.where("is_accepted")
-    payments = with_new_ids(accepted, ledger["payments"], "payment_id", order).withColumns(
+    payments = with_new_ids(accepted, highest_id(ledger, "payments"), "payment_id", order).withColumns(
         {"amount_paid": F.col("amount"), "payment_date": F.lit(today)}
     )
     queues = OrderedGroups(screened.where("due_id IS NOT NULL"), ["due_id"], order)
     return Change(
-        upsert={"dues": _paid_dues(ledger["dues"], accepted, order, today, corrected)},
+        upsert={"dues": _paid_dues(ledger, accepted, order, today, corrected)},
         append={
             "payments": as_stored_rows(payments, PAYMENTS, today),
             JOURNAL: _outcomes(decided, queues, corrected),
@@ -90,7 +91,7 @@ def _screened(ledger: Ledger, requests: DataFrame) -> DataFrame:
     narrowed to what the requests name first, so a small batch scans it but does not shuffle it.
     """
     bills = (
-        ledger["dues"]
+        likely_named(ledger, "dues", requests, *BILL)
         .groupBy(*BILL)
         .agg(
             F.expr("count(*) AS due_count"),
@@ -100,16 +101,22 @@ def _screened(ledger: Ledger, requests: DataFrame) -> DataFrame:
         )
     )
     # A key that cannot be null spares the join its null check, which would fold each receipt again.
-    # No folded text has capitals, so the stand-in matches no receipt.
-    receipt_key = F.coalesce(folded("receipt_no"), F.lit("NONE")).alias("receipt_key")
-    requested = requests.select("*", receipt_key)
-    stored = ledger["payments"].select(receipt_key).distinct()
-    reused = named_in(stored, requested, "receipt_key").withColumn("is_reused", F.lit(True))
+    # No folded text has capitals, so the stand-ins match no receipt, and they are spread over all tasks.
+    requested = requests.withColumn(
+        "receipt_key", F.coalesce(folded("receipt_no"), F.concat_ws("", F.lit("NONE"), "request_id"))
+    )
+    stored = ledger["payments"].select(F.coalesce(folded("receipt_no"), F.lit("NULL")).alias("receipt_key"))
+    reused = (
+        Sieve(requested, "receipt_key")
+        .passed(stored, "receipt_key")
+        .distinct()
+        .withColumn("is_reused", F.lit(True))
+    )
     checked = {"amount_paid": "amount", "payment_method": "method", "receipt_no": "receipt_no"}
     broken = ", ".join(broken_rule_sql(RuleSql.of(PAYMENTS[name]), v, v) for name, v in checked.items())
     return (
         requested.distinct()
-        .join(reshuffled(named_in(bills, requests, *BILL), *BILL), BILL, "left")
+        .join(reshuffled(bills, *BILL), BILL, "left")
         .join(reshuffled(reused, "receipt_key"), "receipt_key", "left")
         .withColumn("method", declared_spelling("payment_method", PAYMENT_METHODS))
         .selectExpr(
@@ -172,7 +179,7 @@ def _outcomes(decided: DataFrame, queues: OrderedGroups, corrected: bool) -> Dat
 
 
 def _paid_dues(
-    dues: DataFrame, accepted: DataFrame, order: Sequence[str], today: date, corrected: bool
+    ledger: Ledger, accepted: DataFrame, order: Sequence[str], today: date, corrected: bool
 ) -> DataFrame:
     posted = accepted.groupBy("due_id").agg(
         F.sum("amount").alias("posted"), F.max_by("amount", F.struct(*order)).alias("last_posted")
@@ -185,5 +192,5 @@ def _paid_dues(
     }
     if corrected:
         changed["late_fine"] = F.expr(f"IF({balance} <= 0, 0, late_fine)")
-    updated = dues.join(posted, "due_id").withColumns(changed)
+    updated = likely_named(ledger, "dues", accepted, "due_id").join(posted, "due_id").withColumns(changed)
     return DUES.conform(with_computed_columns(updated, DUES))

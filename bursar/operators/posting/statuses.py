@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from bursar.functions.dates import midnight
 from bursar.functions.labels import first_that_holds
 from bursar.ledger import Change, Ledger
+from bursar.operators.rows import likely_named
 from bursar.plans.frames import named_in, reshuffled
 from bursar.schema import BILL, DUES
 
@@ -22,14 +23,14 @@ def synced_dues(ledger: Ledger, new_payments: DataFrame, today: date) -> DataFra
     Only the due's stored paid amount counts, and it never moves: in full means Paid and no fine, in
     part means Partial. Dues that share their student and fee are left as they are.
     """
-    sharing = ledger["dues"].groupBy(*BILL).agg(F.expr("count(*) > 1 AS is_shared"))
+    dues = likely_named(ledger, "dues", new_payments, *BILL)
+    sharing = dues.groupBy(*BILL).agg(F.expr("count(*) > 1 AS is_shared"))
     settled = "NOT is_shared AND amount_paid >= total_fee"
     earned = first_that_holds({"Paid": settled, "Partial": "NOT is_shared AND amount_paid > 0"})
     changed = "NOT (new_status <=> status AND new_fine <=> late_fine)"
     outcome = first_that_holds({"AMBIGUOUS_DUE": "is_shared", "CHANGED": changed}, "UNCHANGED")
     return (
-        ledger["dues"]
-        .join(reshuffled(named_in(sharing, new_payments, *BILL), *BILL), BILL)
+        dues.join(reshuffled(named_in(sharing, new_payments, *BILL), *BILL), BILL)
         .withColumns(
             {
                 "new_status": F.coalesce(earned, "status"),

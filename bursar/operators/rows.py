@@ -1,4 +1,4 @@
-"""Completing rows before they are stored, as a database would."""
+"""Finding stored rows, and completing new ones before they are stored, as a database would."""
 
 from __future__ import annotations
 
@@ -9,9 +9,21 @@ from pyspark.sql import functions as F
 
 from bursar.functions.dates import midnight
 from bursar.functions.rules import computed_value_sql
+from bursar.ledger import Ledger, narrowed
+from bursar.plans.sieve import Sieve
 from bursar.schema import Table
 
 
+def likely_named(ledger: Ledger, name: str, requests: DataFrame, *keys: str) -> DataFrame:
+    """The table's rows whose keys occur in ``requests``, and all rows of a few other keys.
+
+    They are picked as the table is read, so what follows costs as much as the requests, not the table.
+    """
+    key = F.struct(*keys)
+    sieve = Sieve(requests, key)
+    return narrowed(ledger, name, lambda rows: sieve.passed(rows, key))
+
+
 def with_computed_columns(rows: DataFrame, table: Table) -> DataFrame:
     """Work out the table's computed columns afresh."""
     return rows.withColumns({f.name: F.expr(computed_value_sql(f)) for f in table.computed})

@@ -39,9 +39,6 @@ def numbered(
     )
 
 
-def with_new_ids(
-    rows: DataFrame, stored: DataFrame, id_column: str, order: Sequence[Column | str]
-) -> DataFrame:
-    """Give the rows consecutive ids in ``order``, starting above the highest id in ``stored``."""
-    highest = stored.selectExpr(f"coalesce(max({id_column}), 0)").first()[0]
+def with_new_ids(rows: DataFrame, highest: int, id_column: str, order: Sequence[Column | str]) -> DataFrame:
+    """Give the rows consecutive ids in ``order``, starting above ``highest``."""
     return numbered(rows, order, id_column).withColumn(id_column, F.col(id_column) + highest)

@@ -10,7 +10,7 @@ from bursar.sources.store import open_store
 from bursar.sources.tables import open_ledger
 from tests.duck import stated
 from tests.one_by_one import apply_edits, overdue_fine, post_payments
-from tests.tables import TODAY, assert_same_rows, read_tables, write_tables
+from tests.tables import TODAY, assert_same_rows, due, pay, read_tables, write_tables
 
 
 def expected_summary(source: str, scratch: Path) -> list[Counter]:
@@ -57,3 +57,12 @@ def test_a_stopped_close_shows_nothing_and_resumes_at_its_stage(spark, awkward,
     monkeypatch.setattr(fines, "impose", stop)
     assert_same_rows(jobs.daily_close(spark, awkward, target), expected)
     assert open_ledger(spark, target).version == 1
+
+
+def test_a_repeated_close_warns_of_the_requests_that_it_leaves(spark, tmp_path, caplog):
+    source = write_tables(tmp_path / "ledger", dues=[due(1)], payment_requests=[pay(1, 10)])
+    later = write_tables(tmp_path / "later", payment_requests=[pay(1, 10), pay(2, 10), pay(3, 10), pay(3, 10)])
+    for feeds in (source, source, later):
+        jobs.daily_close(spark, source, source, feeds)
+    assert caplog.messages == [f"{TODAY} is closed already; 2 requests wait for a later day's close"]
+    assert open_ledger(spark, source)["payments"].count() == 1
