@@ -7,35 +7,35 @@ from pyspark.sql import functions as F
 
 from bursar.functions.money import total_or_zero
 from bursar.ledger import Change
-from bursar.plans.frames import named_in
+from bursar.plans.sieve import Sieve
 from bursar.schema import PAYMENTS
 from bursar.sources.store import Snapshot
-from bursar.streaming.feeds import Batch, Stream
+from bursar.streaming.feeds import Stream
 
 TOTALS = "daily_collections"
-
-_LAST_BATCHES = "daily_collections_batches"
+JOURNAL = "daily_collections_payments"
 
 
 def totals_stream(students: DataFrame) -> Stream:
-    """Add each batch of payments to the stored totals. Its number is stored with them, to do so once."""
+    """Add each payment to the stored totals once, in whatever order and however often it arrives."""
 
-    def step(store: Snapshot, batch: Batch) -> Snapshot:
-        last_batches = store.notes.get(_LAST_BATCHES, {})
-        if batch.number <= last_batches.get(batch.inbox, -1):
-            return store
-        change = Change(replace={TOTALS: add_payments(store.get(TOTALS), batch.rows, students)})
-        return store.commit(change, **{_LAST_BATCHES: {**last_batches, batch.inbox: batch.number}})
+    def add(store: Snapshot, payments: DataFrame) -> Change:
+        return Change(
+            replace={TOTALS: add_payments(store.get(TOTALS), payments, students)},
+            append={JOURNAL: payments.select(PAYMENTS.id).distinct()},
+        )
 
-    return Stream(TOTALS, PAYMENTS, step)
+    return Stream.journaled(JOURNAL, PAYMENTS, add)
 
 
 def add_payments(totals: DataFrame | None, payments: DataFrame, students: DataFrame) -> DataFrame:
     """The totals per day, department and method. A payment keyed in on a later day is late."""
     is_late = "date(created_at) > payment_date"
-    payers = named_in(students, payments, "student_id").select("student_id", "department")
+    payers = Sieve(payments, "student_id").passed(students, "student_id").select("student_id", "department")
     added = (
-        payments.groupBy("student_id", "payment_date", "payment_method")
+        payments.drop("fee_id", "receipt_no", "remarks")
+        .distinct()
+        .groupBy("student_id", "payment_date", "payment_method")
         .agg(
             F.expr("count(*) AS payment_count"),
             F.expr("sum(amount_paid) AS total_collected"),

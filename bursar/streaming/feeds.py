@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from bursar.plans.frames import not_named_in
 from bursar.plans.workspace import materialize, scratch_scope
 from bursar.schema import Table
 from bursar.sources.files import Location
@@ -18,16 +19,15 @@ from bursar.sources.store import Snapshot
 
 REPLAY_BATCHES = 3
 
-_DELIVERY = "up-to_"
+_DELIVERY = "delivery_"
 
 
 @dataclass(frozen=True)
 class Batch:
-    """A micro-batch: its rows, the inbox that they came from and its number there."""
+    """A micro-batch: its rows, and the inbox that they came from."""
 
     rows: DataFrame
     inbox: str
-    number: int
 
 
 @dataclass(frozen=True)
@@ -59,9 +59,9 @@ def follow(store: Snapshot, stream: Stream, inbox: str, every: str | None = None
     inbox = Location(spark, inbox).uri()
     progress = f"{store.root}/_streams/{stream.name}/{uuid.uuid5(uuid.NAMESPACE_URL, inbox).hex}"
 
-    def run_step(rows: DataFrame, number: int) -> None:
+    def run_step(rows: DataFrame, _number: int) -> None:
         with scratch_scope(spark):
-            stream.step(store.latest(), Batch(materialize(rows, reader=spark), inbox, number))
+            stream.step(store.latest(), Batch(materialize(rows, reader=spark), inbox))
 
     return (
         spark.readStream.schema(stream.feed.ddl)
@@ -77,24 +77,25 @@ def replay(store: Snapshot, stream: Stream, rows: DataFrame, batches: int = REPL
     """Send stored rows through a stream in order of their id; return the tables it leaves.
 
     This backfills a stream from its history. Each batch is a range of ids, written to an inbox by
-    all executors and consumed before the next is written. A rerun goes on after the last delivery.
+    all executors and consumed before the next is written. A rerun sends the rows whose ids the inbox
+    does not hold yet, however low those are.
     """
     inbox = f"{store.root}/inbox/{stream.name}"
+    deliveries = f"{inbox}/{_DELIVERY}*"
     row_id = F.col(stream.feed.id)
 
-    def catch_up() -> None:
-        follow(store, stream, f"{inbox}/{_DELIVERY}*").awaitTermination()
-
-    names = Location(store.spark, inbox).names()
-    sent = max((int(n.removeprefix(_DELIVERY)) for n in names if n.startswith(_DELIVERY)), default=None)
-    if sent is not None:
-        catch_up()
-    for last_id in _batch_ends(rows, row_id, batches):
-        if sent is None or last_id > sent:
-            unsent = rows if sent is None else rows.where(row_id > sent)
-            _deliver(unsent.where(row_id <= last_id), inbox, f"{_DELIVERY}{last_id}")
-            catch_up()
-            sent = last_id
+    delivered = sum(name.startswith(_DELIVERY) for name in Location(store.spark, inbox).names())
+    with scratch_scope(store.spark):
+        if delivered:
+            follow(store, stream, deliveries).awaitTermination()
+            sent = store.spark.read.schema(stream.feed.ddl).parquet(deliveries)
+            rows = materialize(not_named_in(rows, sent, stream.feed.id))
+            if rows.isEmpty():
+                return store.latest()
+        for number, last_id in enumerate(_batch_ends(rows, row_id, batches), delivered):
+            _deliver(rows.where(row_id <= last_id), inbox, f"{_DELIVERY}{number:08d}")
+            follow(store, stream, deliveries).awaitTermination()
+            rows = rows.where(row_id > last_id)
     return store.latest()
 
 
@@ -102,7 +103,7 @@ def _batch_ends(rows: DataFrame, row_id: Column, batches: int) -> list[int]:
     """The last id of each of about equally large batches. No rows make one empty batch."""
     shares = [n / batches for n in range(1, batches + 1)]
     estimates, highest = rows.agg(F.percentile_approx(row_id, shares), F.max(row_id)).first()
-    return [0] if highest is None else [*(min(end, highest) for end in estimates[:-1]), highest]
+    return [0] if highest is None else sorted({*(min(end, highest) for end in estimates[:-1]), highest})
 
 
 def _deliver(rows: DataFrame, inbox: str, name: str) -> None:

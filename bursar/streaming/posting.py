@@ -7,18 +7,20 @@ from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from bursar.ledger import Change
 from bursar.operators.intake import loading
 from bursar.operators.posting import awards, edits, payments
-from bursar.schema import AWARD_REQUESTS, DUE_UPDATES, LOAD_LINES, PAYMENT_REQUESTS
+from bursar.schema import AWARD_REQUESTS, DUE_UPDATES, LOAD_LINES, PARENT_TABLES, PAYMENT_REQUESTS
 from bursar.sources.journal import post_once
 from bursar.sources.store import Snapshot
 from bursar.streaming.feeds import Batch, Stream
 
 HELD_KEYS = "load_held_keys"
 
-_LOAD_BEGAN_AT = "load_stream_began_at"
+# Per inbox, the highest id of each parent table when its stream began.
+_FIRST_PARENTS = "load_stream_parents"
 
 
 def payment_stream(today: date, corrected: bool = False) -> Stream:
@@ -42,20 +44,26 @@ def edit_stream(today: date) -> Stream:
 
 
 def load_stream(today: date) -> Stream:
-    """Load raw lines as if the whole stream were one load, wherever its batches end.
+    """Load raw lines as if all that one inbox gets were one load, wherever its batches end.
 
-    So parents are the rows stored before the stream began, and a duplicate's keys stay taken.
+    So a duplicate's keys stay taken, and parents are the rows that were stored before the inbox's first
+    batch and still are.
     """
 
-    def load(ledger: Snapshot, lines: DataFrame) -> Change:
-        parents = ledger.at(ledger.notes[_LOAD_BEGAN_AT])
-        decided = loading.decide_lines(ledger, lines, parents=parents, held_keys=ledger.get(HELD_KEYS))
+    def load(ledger: Snapshot, lines: DataFrame, inbox: str) -> Change:
+        highest = ledger.notes[_FIRST_PARENTS][inbox]
+        parents = {t.name: ledger[t.name].where(F.col(t.id) <= highest[t.name]) for t in PARENT_TABLES}
+        held = ledger[HELD_KEYS].where(F.col("inbox") == inbox).select("key") if HELD_KEYS in ledger else None
+        decided = loading.decide_lines(ledger, lines, parents=parents, held_keys=held)
         change = loading.store_lines(ledger, decided, today)
-        return replace(change, append={**change.append, HELD_KEYS: decided.keys_of_duplicates()})
+        newly_held = decided.keys_of_duplicates().withColumn("inbox", F.lit(inbox))
+        return replace(change, append={**change.append, HELD_KEYS: newly_held})
 
     def step(ledger: Snapshot, batch: Batch) -> Snapshot:
-        if _LOAD_BEGAN_AT not in ledger.notes:
-            ledger = ledger.publish(ledger.tables, **{_LOAD_BEGAN_AT: ledger.version + 1})
-        return post_once(ledger, loading.JOURNAL, batch.rows, load)
+        begun = ledger.notes.get(_FIRST_PARENTS, {})
+        if batch.inbox not in begun:
+            highest = {table.name: ledger.highest_id(table.name) for table in PARENT_TABLES}
+            ledger = ledger.commit(Change(), **{_FIRST_PARENTS: {**begun, batch.inbox: highest}})
+        return post_once(ledger, loading.JOURNAL, batch.rows, partial(load, inbox=batch.inbox))
 
     return Stream(loading.JOURNAL, LOAD_LINES, step)

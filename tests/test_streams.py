@@ -4,14 +4,15 @@ from __future__ import annotations
 
 import shutil
 from collections import defaultdict
+from random import Random
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from bursar.operators.posting import payments
+from bursar.operators.posting import awards, payments
 from bursar.sources.store import Snapshot, open_store
 from bursar.sources.tables import open_for_update, open_ledger
-from bursar.streaming import daily_totals, jobs, posting
+from bursar.streaming import daily_totals, jobs, posting, sessions
 from bursar.streaming.feeds import follow
 from tests import one_by_one
 from tests.duck import stated
@@ -22,6 +23,8 @@ from tests.tables import (
     pay,
     payment,
     read_tables,
+    request,
+    scheme,
     student,
     values_of,
     write_tables,
@@ -88,6 +91,44 @@ def test_a_batch_that_is_replayed_after_a_stop_counts_once(spark, awkward, tmp_p
     assert open_ledger(spark, target).version == version
 
 
+@pytest.mark.parametrize(
+    ("name", "counted"),
+    [
+        ("collections_stream", "payment_count"),
+        ("award_stream", "requests_approved"),
+        ("payment_session_stream", "request_count"),
+    ],
+)
+def test_a_resumed_stream_takes_in_a_late_row_with_a_lower_id(spark, tmp_path, name, counted):
+    for ids in ([1, 5], [1, 3, 5, 6]):
+        source = write_tables(
+            tmp_path / str(len(ids)),
+            students=[student(1)],
+            scholarships=[scheme(1)],
+            payments=[payment(n) for n in ids],
+            payment_requests=[pay(n, 10) for n in ids],
+            award_requests=[request(n, student_id=1, scholarship_id=1) for n in ids],
+        )
+        result = getattr(jobs, name)(spark, source, str(tmp_path / "target"), batches=1)
+        assert values_of(result, counted) == [len(ids)]
+
+
+@pytest.mark.parametrize("name", ["collections_stream", "award_stream", "payment_session_stream"])
+def test_shuffled_and_redelivered_batches_give_the_same_result(spark, awkward, tmp_path, name):
+    store = open_for_update(spark, awkward, str(tmp_path / "target"))
+    stream, result_of = {
+        "collections_stream": (daily_totals.totals_stream(store["students"]), lambda s: s[daily_totals.TOTALS]),
+        "award_stream": (posting.award_stream(TODAY), lambda s: awards.scheme_totals(s, s[awards.JOURNAL])),
+        "payment_session_stream": (sessions.session_stream(), lambda s: s[sessions.SESSIONS]),
+    }[name]
+    rows = 2 * read_tables(awkward)[stream.feed.name]
+    Random(0).shuffle(rows)
+    for n in range(3):
+        write_tables(tmp_path / f"sent-{n}", **{stream.feed.name: rows[n::3]})
+        follow(store, stream, f"{tmp_path}/sent-*/{stream.feed.name}.parquet").awaitTermination()
+    assert_same_rows(result_of(store.latest()), stated(awkward, name))
+
+
 def test_a_live_inbox_with_a_request_delivered_again_later(spark, tmp_path):
     source = write_tables(tmp_path / "ledger", dues=[due(1)])
     inbox = tmp_path / "inbox"
@@ -109,9 +150,9 @@ def test_a_live_inbox_with_a_request_delivered_again_later(spark, tmp_path):
 
 def test_two_streams_of_one_feed_can_share_the_ledgers_own_folder(spark, tmp_path):
     source = write_tables(tmp_path, dues=[due(1)], payment_requests=[pay(1, 10)])
-    sessions = jobs.payment_session_stream(spark, source, source)
+    bursts = jobs.payment_session_stream(spark, source, source)
     outcomes = jobs.payment_stream(spark, source, source)
-    assert (values_of(sessions, "request_count"), values_of(outcomes, "outcome")) == ([1], ["OK"])
+    assert (values_of(bursts, "request_count"), values_of(outcomes, "outcome")) == ([1], ["OK"])
 
 
 def test_a_live_stream_carries_on_from_its_backfill(spark, tmp_path):
@@ -130,5 +171,5 @@ def test_a_late_request_joins_two_sessions(spark, tmp_path):
     minutes = [0, 60, 91, 30]
     requests = [{**pay(at, 10), "request_id": n} for n, at in enumerate(minutes)]
     source = write_tables(tmp_path, payment_requests=requests)
-    sessions = jobs.payment_session_stream(spark, source, batches=2).drop("student_id")
-    assert values_of(sessions, "request_count", "requested_amount") == [(3, 30), (1, 10)]
+    bursts = jobs.payment_session_stream(spark, source, batches=2).drop("student_id")
+    assert values_of(bursts, "request_count", "requested_amount") == [(3, 30), (1, 10)]
