@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import date
 from decimal import Decimal
 from functools import partial
@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bursar.functions.money import total
-from bursar.ledger import Change
+from bursar.ledger import Change, Ledger
 from bursar.operators.accounts import dues_per_student
 from bursar.operators.reporting import dashboard, reports, statements, views
 from bursar.plans.frames import concurrently, union_all
@@ -224,18 +224,18 @@ def program_headcount(spark: SparkSession, source: str) -> DataFrame:
     return dashboard.program_headcount(open_ledger(spark, source))
 
 
-def student_statement(spark: SparkSession, source: str, feeds: str | None = None) -> DataFrame:
-    """The bills and awards of the students whose report was asked for."""
-    requests = read_feed(spark, feeds or source, STATEMENT_REQUESTS)
-    return statements.student_statement(open_ledger(spark, source), requests)
+def student_statement(
+    spark: SparkSession, source: str, feeds: str | None = None, student_ids: Sequence[int] | None = None
+) -> DataFrame:
+    """The bills and awards of the students given, or else of those whose report was asked for."""
+    return statements.student_statement(*_asked_for(spark, source, feeds, student_ids))
 
 
 def student_payment_history(
-    spark: SparkSession, source: str, feeds: str | None = None
+    spark: SparkSession, source: str, feeds: str | None = None, student_ids: Sequence[int] | None = None
 ) -> DataFrame:
-    """The complete payment history of the students whose report was asked for."""
-    requests = read_feed(spark, feeds or source, STATEMENT_REQUESTS)
-    return statements.student_payment_history(open_ledger(spark, source), requests)
+    """All payments of the students given, or else of those whose report was asked for."""
+    return statements.student_payment_history(*_asked_for(spark, source, feeds, student_ids))
 
 
 def publish_views(
@@ -273,7 +273,7 @@ def sql_query(
     Each ``:name`` in the text is bound to the value in ``arguments``, which is never read as SQL.
     """
     ledger = open_ledger(spark, source)
-    for name, rows in {**ledger, **views.all_views(ledger, today)}.items():
+    for name, rows in {**ledger, **views.views_in(sql, ledger, today)}.items():
         rows.createOrReplaceTempView(name)
     return spark.sql(sql, args=dict(arguments))
 
@@ -332,6 +332,17 @@ def dashboard_refresh(spark: SparkSession, source: str, target: str | None = Non
         return open_store(spark, target).commit(change)["closing_summary"]
 
 
+def _asked_for(
+    spark: SparkSession, source: str, feeds: str | None, student_ids: Sequence[int] | None
+) -> tuple[Ledger, DataFrame]:
+    """The ledger and the requests for a student's report. With ids, the feed is not read."""
+    ledger = open_ledger(spark, source)
+    if student_ids is None:
+        return ledger, read_feed(spark, feeds or source, STATEMENT_REQUESTS)
+    ids = F.explode(F.lit(list(student_ids)).cast("array<bigint>"))
+    return statements.of_students(ledger, student_ids), spark.range(1).select(ids.alias("student_id"))
+
+
 def _control_total(rows: DataFrame, column: str, heading: str, name: str) -> DataFrame:
     return rows.agg(
         F.lit(name).alias(heading),

@@ -2,20 +2,33 @@
 
 from __future__ import annotations
 
+from collections import ChainMap
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bursar.ledger import Ledger
 from bursar.operators.reporting.views import with_dues_and_awards
+from bursar.operators.rows import likely_named
 from bursar.plans.frames import named_in
 from bursar.plans.running import OrderedGroups, earlier_count
 from bursar.plans.workspace import materialize
 
+_BY_STUDENT = ("students", "dues", "scholarship_applications")
+
+
+def of_students(ledger: Ledger, student_ids: Sequence[int]) -> Ledger:
+    """The ledger with only these students' rows, by a filter that lets the scans skip other files."""
+    is_theirs = F.col("student_id").isin(list(student_ids))
+    return ChainMap({name: ledger[name].where(is_theirs) for name in (*_BY_STUDENT, "payments")}, ledger)
+
 
 def student_statement(ledger: Ledger, requests: DataFrame) -> DataFrame:
     """The dues and approved awards of each stored student whom ``requests`` names."""
-    students = named_in(ledger["students"], requests, "student_id")
-    return with_dues_and_awards(students, ledger).selectExpr(
+    theirs = {name: likely_named(ledger, name, requests, "student_id") for name in _BY_STUDENT}
+    students = named_in(theirs["students"], requests, "student_id")
+    return with_dues_and_awards(students, ChainMap(theirs, ledger)).selectExpr(
         "student_id",
         "due_id",
         "application_id",
@@ -38,8 +51,9 @@ def student_statement(ledger: Ledger, requests: DataFrame) -> DataFrame:
 def student_payment_history(ledger: Ledger, requests: DataFrame) -> DataFrame:
     """All payments of each student whom ``requests`` names, numbered from the newest."""
     details = ("amount_paid", "payment_date", "payment_method", "receipt_no")
+    payments = likely_named(ledger, "payments", requests, "student_id")
     payments = materialize(
-        named_in(ledger["payments"], requests, "student_id").select("payment_id", "student_id", *details)
+        named_in(payments, requests, "student_id").select("payment_id", "student_id", *details)
     ).withColumn("newest_first", F.expr("-unix_date(payment_date)"))
     histories = OrderedGroups(payments, ["student_id"], ["newest_first", "payment_id"])
     return histories.look_back(payments, lines_above=earlier_count()).selectExpr(

@@ -1,4 +1,4 @@
-"""The four standing views that analysts and dashboards read. All of them are lazy."""
+"""The four standing views that analysts and dashboards read."""
 
 from __future__ import annotations
 
@@ -13,7 +13,7 @@ from bursar.functions.dates import days_past
 from bursar.functions.money import or_zero, percent, total
 from bursar.ledger import Ledger
 from bursar.operators.accounts import approved_awards, dues_per_student, status_counts
-from bursar.plans.frames import not_named_in, reshuffled, union_all
+from bursar.plans.skew import with_children
 
 
 def _builders(today: date) -> dict[str, Callable[[Ledger], DataFrame]]:
@@ -30,6 +30,11 @@ def all_views(ledger: Ledger, today: date) -> dict[str, DataFrame]:
     return {name: build(ledger) for name, build in _builders(today).items()}
 
 
+def views_in(sql: str, ledger: Ledger, today: date) -> dict[str, DataFrame]:
+    """The views whose names occur in the text. Defining one may cost a look at the data."""
+    return {name: build(ledger) for name, build in _builders(today).items() if name in sql.lower()}
+
+
 def table_or_view(ledger: Ledger, name: str, today: date) -> DataFrame:
     """The stored table or the view of that name."""
     if name in ledger:
@@ -43,20 +48,12 @@ def table_or_view(ledger: Ledger, name: str, today: date) -> DataFrame:
 def with_dues_and_awards(students: DataFrame, ledger: Ledger) -> DataFrame:
     """One row per student, due and approved award; a side that the student lacks is null.
 
-    ``status`` is the due's. Spark cannot split a hot key on the optional side of an outer join. So
-    each side gets an empty row for every student whom it lacks, and the joins are inner ones.
+    ``status`` is the due's.
     """
-
-    def for_everyone(side: DataFrame) -> DataFrame:
-        return union_all([side, not_named_in(students.select("student_id"), side, "student_id")])
-
     schemes = ledger["scholarships"].select("scholarship_id", "scholarship_name", "scholarship_type")
-    holders = (
-        for_everyone(approved_awards(ledger))
-        .join(reshuffled(students.drop("status"), "student_id"), "student_id")
-        .join(schemes, "scholarship_id", "left")
-    )
-    return for_everyone(ledger["dues"]).join(reshuffled(holders, "student_id"), "student_id")
+    awards = approved_awards(ledger).join(schemes, "scholarship_id", "left")
+    awards = awards.select("application_id", "student_id", "awarded_amount", *schemes.columns)
+    return with_children(students.drop("status"), [awards, ledger["dues"]], "student_id")
 
 
 def student_financial_summary(ledger: Ledger) -> DataFrame:

@@ -3,21 +3,28 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
+from bursar.cli import JOBS
 from bursar.operators.analysis import audits
 from bursar.operators.intake import checks
 from bursar.operators.reporting import jobs, reports, views
 from bursar.plans.workspace import materialize
-from bursar.schema import LOAD_LINES
+from bursar.schema import FEEDS, LOAD_LINES
 from bursar.sources.tables import open_ledger, read_feed
-from tests.tables import TODAY, plan_of
+from tests.executions import plans_run
+from tests.tables import TODAY, configured, plan_of, read_tables, write_tables
 
-# Nothing is small enough to broadcast, and a partition of a few kilobytes can count as hot.
+# Nothing is small enough to broadcast, and one of eight partitions of a few kilobytes can count as hot.
 AS_IF_HUGE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
 }
@@ -25,12 +32,8 @@ AS_IF_HUGE = {
 
 @pytest.fixture
 def as_if_huge(spark):
-    usual = {name: spark.conf.get(name) for name in AS_IF_HUGE}
-    for name, value in AS_IF_HUGE.items():
-        spark.conf.set(name, value)
-    yield
-    for name, value in usual.items():
-        spark.conf.set(name, value)
+    with configured(spark, AS_IF_HUGE):
+        yield
 
 
 @pytest.fixture(scope="module")
@@ -48,12 +51,11 @@ def hot_ledger(spark, sample):
 @pytest.mark.parametrize(
     ("build", "joins_of_dues"),
     [
-        (lambda ledger: views.with_dues_and_awards(ledger["students"], ledger), 1),
         (lambda ledger: views.overdue_students(ledger, TODAY), 1),
         (reports.awardees_with_balance, 1),
         (audits.billing_audit, 3),
     ],
-    ids=["financial_summary", "overdue_students", "awardees_with_balance", "billing_audit"],
+    ids=["overdue_students", "awardees_with_balance", "billing_audit"],
 )
 def test_row_level_joins_split_a_hot_key(hot_ledger, as_if_huge, build, joins_of_dues):
     result = build(hot_ledger)
@@ -62,22 +64,72 @@ def test_row_level_joins_split_a_hot_key(hot_ledger, as_if_huge, build, joins_of
     assert tree.count("skew=true") >= joins_of_dues
 
 
-def test_the_financial_summary_also_splits_a_student_with_most_of_the_awards(spark, sample, as_if_huge):
+@pytest.mark.parametrize("table", ["dues", "scholarship_applications"])
+def test_the_financial_summary_splits_a_hot_student(spark, sample, as_if_huge, table):
     ledger = open_ledger(spark, sample)
-    awards = ledger["scholarship_applications"].selectExpr(
-        "* EXCEPT (student_id, status)", "1L AS student_id", "'Approved' AS status"
-    )
-    hot = {**ledger, "scholarship_applications": materialize(awards.repartition(4))}
-    result = views.with_dues_and_awards(ledger["students"], hot)
-    result.collect()
-    assert "skew=true" in plan_of(result)
+    hot = {**ledger, table: ledger[table].withColumn("student_id", F.lit(1).cast("bigint"))}
+    result = views.with_dues_and_awards(ledger["students"], hot).withColumn("task", F.spark_partition_id())
+    tasks = Counter(row.task for row in result.collect() if row.student_id == 1)
+    assert max(tasks.values()) < tasks.total() / 3
 
 
-def test_filters_and_columns_reach_the_scan(spark, sample):
-    plan = plan_of(jobs.student_financial_summary(spark, sample).where("student_id = 7").select("due_id"))
-    assert "EqualTo(student_id,7)" in plan
-    assert "EqualTo(status,Approved)" in plan
-    assert "full_name" not in plan
+@pytest.mark.parametrize(
+    ("job", "table", "key"),
+    [
+        ("payment_anomaly_scores", "payments", "student_id"),
+        ("student_payment_history", "payments", "student_id"),
+        ("delete_rows", "payments", "student_id"),
+        ("check_references", "payments", "student_id"),
+        ("record_payments", "payment_requests", "student_id"),
+        ("record_payments", "payment_requests", "receipt_key"),
+    ],
+)
+def test_jobs_split_a_hot_key_in_their_joins(spark, sample, as_if_huge, tmp_path, job, table, key):
+    tables = read_tables(sample)
+    hot = {"receipt_no": "HOT"} if key == "receipt_key" else {"student_id": 1, "fee_id": 1}
+    tables[table] = [{**row, **hot} if n % 5 else row for n, row in enumerate(tables[table])]
+    source = write_tables(tmp_path, **tables)
+    # A hot partition is split between the tasks that wrote it, so the table is read in several.
+    pq.write_table(pq.read_table(f"{source}/{table}.parquet"), f"{source}/{table}.parquet", row_group_size=300)
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": "32k"}), plans_run(spark) as plans:
+        JOBS[job](spark, source).collect()
+    assert any(re.search(rf"Join\(skew=true\) \[{key}#", plan) for plan in plans)
+
+
+@pytest.mark.parametrize(
+    "build",
+    [
+        lambda spark, source: jobs.student_financial_summary(spark, source).where("student_id = 7"),
+        lambda spark, source: jobs.student_statement(spark, source, student_ids=[7]),
+    ],
+    ids=["summary", "statement"],
+)
+def test_a_filter_on_the_student_reaches_every_scan(spark, sample, as_if_huge, build):
+    scans = re.findall(r"PushedFilters: (.*)\nReadSchema: .*student_id", plan_of(build(spark, sample)))
+    assert len(scans) == len(re.findall("ReadSchema: .*student_id", plan_of(build(spark, sample)))) == 3
+    assert all("EqualTo(student_id,7)" in filters for filters in scans)
+
+
+def test_the_financial_summary_scans_each_table_once_and_only_the_columns_used(spark, sample, as_if_huge):
+    summary = jobs.student_financial_summary(spark, sample)
+    steps = Counter(re.findall(r"^\(\d+\) (\w+)", plan_of(summary), re.MULTILINE))
+    assert (steps["Scan"], steps["Exchange"]) == (5, 7)
+    assert "EqualTo(status,Approved)" in plan_of(summary)
+    assert "full_name" not in plan_of(summary.select("due_id"))
+
+
+@pytest.mark.parametrize("job", ["record_payments", "award_scholarships", "update_dues", "bulk_insert"])
+def test_a_small_batch_shuffles_few_rows_and_seeks_no_highest_id(spark, sample, as_if_huge, tmp_path, job):
+    tables, target = read_tables(sample), str(tmp_path / "ledger")
+    first, second = (
+        write_tables(tmp_path / str(start), **{feed.name: tables[feed.name][start : start + 20] for feed in FEEDS})
+        for start in (0, 20)
+    )
+    JOBS[job](spark, sample, target, first)
+    with plans_run(spark) as plans:
+        JOBS[job](spark, sample, target, second)
+    assert 0 < max(plans.values()) < len(tables["students"]) / 4
+    assert not any("max(payment_id" in plan and "payments.parquet" in plan for plan in plans)
 
 
 def test_payment_histories_are_numbered_only_for_the_students_asked_for(spark, sample):
