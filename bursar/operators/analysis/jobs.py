@@ -6,8 +6,10 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bursar.operators.analysis import audits, identity, places, receivables, recovery, sketches
+from bursar.ledger import Change
+from bursar.operators.analysis import audits, general_ledger, identity, places, receivables, recovery, sketches
 from bursar.policy import BUSINESS_DATE
+from bursar.sources.store import open_store
 from bursar.sources.tables import open_ledger
 
 
@@ -96,3 +98,13 @@ def bad_debt_provision(
 ) -> DataFrame:
     """What each department should set aside for debts that, by past experience, will not be paid."""
     return recovery.bad_debt_provision(open_ledger(spark, source), today, mature_days)
+
+
+def general_ledger_posting(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Store the ledger as a double-entry journal with its monthly trial balance; return that balance."""
+    books = open_store(spark, target)
+    postings = general_ledger.journal(open_ledger(spark, source))
+    draft = books.draft().commit(Change(replace={general_ledger.JOURNAL: postings}))
+    balance = general_ledger.trial_balance(draft[general_ledger.JOURNAL])
+    draft = draft.commit(Change(replace={general_ledger.TRIAL_BALANCE: balance}))
+    return books.publish(draft.tables)[general_ledger.TRIAL_BALANCE]
