@@ -21,7 +21,9 @@ from bursar.operators.analysis import jobs as analysis
 from bursar.operators.intake import jobs as intake
 from bursar.operators.models import jobs as models
 from bursar.operators.posting import jobs as posting
+from bursar.operators.posting.adjustments import Rule
 from bursar.operators.reporting import jobs as reporting
+from bursar.plans.workspace import scratch_scope
 from bursar.session import build_session
 from bursar.sources import jobs as sources
 from bursar.sources.database import Database
@@ -45,6 +47,8 @@ _HELP = {
     "rate": "fine per day late (default: %(default)s)",
     "batches": "number of micro-batches to replay the feed in (default: %(default)s)",
     "database": 'JSON file of the form {"url": "jdbc:...", "properties": {"user": ...}}',
+    "later": "folder of the later ledger",
+    "rules": 'each a JSON object such as {"where": "balance <= 0", "values": {"late_fine": "0"}}',
     "arguments": "JSON object with a value for each :name in the SQL",
 }
 
@@ -53,6 +57,10 @@ def _json_object(text: str) -> dict[str, Any]:
     return json.loads(text, parse_float=Decimal)
 
 
+def _rule(text: str) -> Rule:
+    return Rule(**json.loads(text))
+
+
 def _database_file(path: str) -> Database:
     """Credentials come from a file, as other users of a machine can see a command line."""
     return Database(**json.loads(Path(path).read_text(encoding="utf-8")))
@@ -63,8 +71,11 @@ _ARGUMENT_KINDS: dict[Any, dict[str, Any]] = {
     int: {"type": int},
     date: {"type": date.fromisoformat},
     Decimal: {"type": Decimal},
+    Sequence[Rule]: {"nargs": "+", "type": _rule},
     Database: {"type": _database_file},
+    int | None: {"type": int},
     Sequence[str]: {"nargs": "+"},
+    Sequence[int] | None: {"nargs": "+", "type": int},
     Mapping[str, Any]: {"type": _json_object},
 }
 
@@ -94,8 +105,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("bursar").setLevel(logging.INFO)
 
-    result = JOBS[job](build_session(), **arguments)
-    if output:
-        result.write.parquet(output)
-    else:
-        result.show(show, truncate=False)
+    spark = build_session()
+    with scratch_scope(spark):
+        result = JOBS[job](spark, **arguments)
+        if output:
+            result.write.parquet(output)
+        else:
+            result.show(show, truncate=False)

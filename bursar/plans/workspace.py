@@ -15,7 +15,8 @@ from bursar.sources.files import Location
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+# The folders that have been made within the current scratch scope, if there is one.
+_scope: ContextVar[list[str] | None] = ContextVar("scratch_scope", default=None)
 _setup = threading.Lock()
 
 
@@ -44,7 +45,7 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 def scratch_folder(spark: SparkSession) -> str:
     """A new path for an intermediate result, which goes when the enclosing scratch scope ends."""
-    return f"{_scope.get() or shared_folder(spark)}/scratch-{uuid.uuid4().hex}"
+    return _noted(new_folder(spark, "scratch"))
 
 
 def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
@@ -63,7 +64,9 @@ def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFram
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, keeping their partitions and their order."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    kept = rows.checkpoint()
+    _noted(kept._jdf.logicalPlan().rdd().getCheckpointFile().get())
+    return kept
 
 
 @contextmanager
@@ -81,14 +84,21 @@ def reusing(rows: DataFrame) -> Iterator[None]:
 
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Put what the block materializes in a new folder, and remove that folder afterwards.
+    """Remove the intermediate tables and checkpoints that the block has made, once it ends.
 
-    For long-running callers such as streams. No DataFrame made in the block may be used after it.
+    Results are lazy and read from those, so write or collect them inside the block.
     """
-    folder = new_folder(spark, "scope")
-    token = _scope.set(folder)
+    made: list[str] = []
+    token = _scope.set(made)
     try:
         yield
     finally:
         _scope.reset(token)
-        Location(spark, folder).remove()
+        for folder in made:
+            Location(spark, folder).remove()
+
+
+def _noted(folder: str) -> str:
+    if (made := _scope.get()) is not None:
+        made.append(folder)
+    return folder

@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import json
+from pathlib import Path
 
 import pytest
 
@@ -33,6 +34,21 @@ def test_sql_arguments_are_values_and_never_sql(ledger, capsys, name, matches):
     assert f"found {matches}" in capsys.readouterr().out
 
 
+def test_rules_and_ids_are_read_from_the_command_line(spark, ledger, tmp_path):
+    rule = json.dumps({"where": "due_id = 2", "values": {"late_fine": "7"}})
+    cli.main(["adjust_dues_by_rule", ledger, "--target", ledger, "--rules", rule])
+    cli.main(["student_statement", ledger, "--student-ids", "2", "9", "--output", str(tmp_path / "out")])
+    assert values_of(spark.read.parquet(str(tmp_path / "out")), "student_id", "late_fine") == [(2, 7)]
+
+
+def test_a_run_leaves_no_scratch_tables_or_checkpoints(spark, sample, tmp_path):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.rglob("part-*"))
+    cli.main(["payment_anomaly_scores", sample, "--output", str(tmp_path / "out")])
+    assert set(shared.rglob("part-*")) <= before
+    assert not spark.read.parquet(str(tmp_path / "out")).isEmpty()
+
+
 def test_an_unknown_table_is_named_with_those_that_exist(ledger):
     with pytest.raises(ValueError, match="'bills' is none of students, .* overdue_students"):
         cli.main(["table_scan", ledger, "--name", "bills"])
