@@ -108,19 +108,25 @@ class _Page:
 
     def _marked_noise(self) -> list[bool]:
         """The branches in or below one that is marked as noise, unless that merely wraps the page."""
-        headlines = [0] * len(self._branches)
-        body_text = self._own_prose.copy()
+        def below(is_marked: Sequence[bool]) -> list[bool]:
+            is_noise = [False] * len(is_marked)
+            for at, branch in enumerate(self._branches):
+                is_noise[at] = is_noise[branch.parent] or is_marked[at]
+            return is_noise
+
+        is_marked = [branch.kind == NOISE for branch in self._branches]
+        headlines, body_text = [0] * len(is_marked), self._own_prose.copy()
         for block in self._blocks:
             if block.heading == 1:
                 headlines[block.branch] += 1
                 body_text[block.branch] -= len(block.text)
+        has_free_headline = any(count and not is_noise for count, is_noise in zip(headlines, below(is_marked)))
         headlines, body_text = self._subtree_sums(headlines), self._subtree_sums(body_text)
         mains = self._subtree_sums([branch.kind == MAIN for branch in self._branches])
-        is_noise = [False] * len(self._branches)
-        for at, branch in enumerate(self._branches):
-            wraps_page = mains[at] or (0 < headlines[at] == headlines[0] and 2 * body_text[at] > body_text[0])
-            is_noise[at] = is_noise[branch.parent] or (branch.kind == NOISE and not wraps_page)
-        return is_noise
+        for at in range(len(is_marked)):
+            if mains[at] or (headlines[at] and not has_free_headline and 2 * body_text[at] > body_text[0]):
+                is_marked[at] = False
+        return below(is_marked)
 
     def _own_information(self) -> list[float]:
         """The varying text that each branch holds on a typical page of the site.

@@ -30,6 +30,7 @@ MARKED_SITES = {
         <p class="advert">{advert}</p><div hidden>{fixed}</div></div><div id="footer">{advert}</div></form>""",
     "own_header": """<div class="site-header">{fixed}</div><div class="story"><header><h1 class="big">{title}</h1>
         </header>{body}</div><div>{advert}</div>""",
+    "misleading": """<header><h1>The Site</h1></header><article class="comments-open"><h1>{title}</h1>{body}""",
     "teaser": """<main><article><p>{advert}</article><article><h1>{title}</h1>{body}</article></main>""",
     "headline_apart": """<main><h1>{title}</h1><article>{body}</article></main><aside><h2>More</h2>{advert}</aside>""",
 }
