@@ -22,13 +22,11 @@ def connected_components(links: DataFrame) -> DataFrame:
     several times.
     """
     renamings = []
-    while True:
+    while not links.isEmpty():
         renamings.append(materialize(_lowest_neighbours(links, len(renamings))))
         links = materialize(_contracted(links, renamings[-1]))
-        if links.isEmpty():
-            break
 
-    names = renamings.pop()
+    names = renamings.pop() if renamings else links.selectExpr("a AS node", "b AS component")
     for earlier in reversed(renamings):
         later = names.selectExpr("node AS component", "component AS final")
         names = earlier.join(later, "component", "left").selectExpr(

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import threading
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -56,9 +56,14 @@ def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFram
     dictionaries keeps that size close to the one in memory, and is quicker to write.
     """
     spark = reader or rows.sparkSession
+    return _stored(rows, spark, scratch_folder(spark))
+
+
+def distilled(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what ``build`` returns, and at once remove the larger tables that it made on the way."""
     path = scratch_folder(spark)
-    rows.write.option("parquet.enable.dictionary", False).parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    with scratch_scope(spark):
+        return _stored(build(), spark, path)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
@@ -98,6 +103,11 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             Location(spark, folder).remove()
 
 
+def _stored(rows: DataFrame, reader: SparkSession, path: str) -> DataFrame:
+    rows.write.option("parquet.enable.dictionary", False).parquet(path)
+    return reader.read.schema(rows.schema).parquet(path)
+
+
 def _noted(folder: str) -> str:
     if (made := _scope.get()) is not None:
         made.append(folder)
