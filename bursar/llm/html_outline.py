@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from dataclasses import dataclass, field
 from html import unescape
 from typing import NamedTuple
@@ -54,7 +54,7 @@ _MARKUP = re.compile(
     re.DOTALL | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
-_SPACES = re.compile(r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]")
+_TELLING_ATTRIBUTE = re.compile("class|id|role|hidden|style", re.IGNORECASE)
 
 # What the markup says a branch is.
 PLAIN, GROUPING, CELL, ARTICLE, MAIN, NOISE = range(6)
@@ -96,7 +96,7 @@ def outline(html: str, host: str) -> tuple[list[Branch], list[Block]]:
             builder.end(tag)
         elif tag in _RAW:
             end = re.compile(rf"(?i)</{tag}(?=[\s/>])").search(html, at)
-            if not attributes.endswith("/"):
+            if not _closes_itself(attributes):
                 at = end.start() if end else len(html)
         elif tag:
             builder.start(tag, attributes)
@@ -134,7 +134,8 @@ class _Builder:
         self._branches = [_Growing(0, stable_hash(host), PLAIN)]
         self._blocks: list[Block] = []
         self._stack = [_Open("")]
-        self._depths: dict[str, list[int]] = {}
+        self._depths: dict[str, list[int]] = defaultdict(lambda: [0])
+        self._descriptions: dict[tuple, tuple] = {}
         self._pending: list[str] = []
         self._link_chars = 0
 
@@ -147,7 +148,7 @@ class _Builder:
     def start(self, tag: str, attributes: str) -> None:
         if tag in ("br", "hr"):
             self.add_text(" ")
-        if tag in _VOID or tag in ("html", "head", "body") or (attributes.endswith("/") and tag not in _BLOCKS):
+        if tag in _VOID or tag in ("html", "head", "body") or (tag not in _BLOCKS and _closes_itself(attributes)):
             return
         if tag in _IMPLIED_ENDS:
             self._end_nearest(*_IMPLIED_ENDS[tag])
@@ -156,14 +157,17 @@ class _Builder:
             self._flush()
 
         inside = self._stack[-1]
-        label, kind, is_hidden = _described(tag, attributes, inside.in_article)
+        telling = attributes if attributes and _TELLING_ATTRIBUTE.search(attributes) else ""
+        key = tag, telling, inside.in_article
+        if key not in self._descriptions:
+            self._descriptions[key] = _described(*key)
+        label, kind, is_hidden, in_article = self._descriptions[key]
         is_inline_noise = kind == NOISE and tag not in _BLOCKS and not self._depth(("pre", "code"))
         is_unread = inside.is_unread or is_hidden or is_inline_noise or tag in _UNREAD
         branch = self._enter(inside.branch, tag, label, kind) if tag in _BLOCKS and not is_unread else inside.branch
         heading = int(tag[1]) if tag in _HEADINGS else 0 if tag in _BLOCKS else inside.heading
         is_link = inside.is_link or (tag == "a" and "href" in attributes.lower())
-        self._depths.setdefault(tag, []).append(len(self._stack))
-        in_article = inside.in_article or kind in (ARTICLE, MAIN) or bool(_ARTICLE_WORDS.search(label))
+        self._depths[tag].append(len(self._stack))
         self._stack.append(_Open(tag, branch, heading, is_link, is_unread, in_article))
 
     def end(self, tag: str) -> None:
@@ -171,7 +175,7 @@ class _Builder:
             self.add_text(" ")
         if tag in _BLOCKS:
             self._flush()
-        depth = self._depth((tag,))
+        depth = self._depths[tag][-1]
         if not depth:
             return
         # A misplaced end of mere formatting, as in <b><p></b>, leaves the elements inside it open.
@@ -199,7 +203,7 @@ class _Builder:
 
     def _depth(self, tags: tuple[str, ...]) -> int:
         """The place in the stack of the innermost open element with one of the tags, or 0."""
-        return max((depths[-1] for tag in tags if (depths := self._depths.get(tag))), default=0)
+        return max([self._depths[tag][-1] for tag in tags])
 
     def _end_nearest(self, tags: tuple[str, ...], within: tuple[str, ...]) -> None:
         depth = self._depth(tags)
@@ -216,18 +220,24 @@ class _Builder:
         if not self._pending:
             return
         inside = self._stack[-1]
-        if text := _SPACES.sub(" ", "".join(self._pending)).strip(" "):
+        # Unlike a string, bytes are split only at ASCII white space, as in HTML.
+        if text := b" ".join("".join(self._pending).encode().split()).decode():
             self._blocks.append(Block(inside.branch, text, min(self._link_chars, len(text)), inside.heading))
         self._pending, self._link_chars = [], 0
 
 
+def _closes_itself(attributes: str) -> bool:
+    """Whether the tag ends in a slash that is not part of an unquoted value."""
+    return attributes[-2:].lstrip("\"' ") == "/"
+
+
 def _decoded(text: str) -> str:
     """The text with its character references resolved. Eight digits are already too many for a character."""
     return unescape(re.sub("&#0*([0-9]{1,8})[0-9]*", r"&#\1", text)) if "&" in text else text
 
 
-def _described(tag: str, attributes: str, in_article: bool) -> tuple[str, int, bool]:
-    """An element's label in the site's tree, its kind, and whether it is hidden from readers.
+def _described(tag: str, attributes: str, in_article: bool) -> tuple[str, int, bool, bool]:
+    """An element's label in the site's tree, its kind, whether it is hidden, and whether it is in an article.
 
     Numbers are left out of the label, since they tend to differ from page to page.
     """
@@ -239,15 +249,15 @@ def _described(tag: str, attributes: str, in_article: bool) -> tuple[str, int, b
         names = _DESCRIPTIVE_CLASS.sub("", f"{values.get('class', '')} {own_id}")
         words = " ".join(re.findall("[A-Z]?[a-z]+|[A-Z]+(?![a-z])", names)).lower()
 
+    in_article = in_article or bool(_ARTICLE_WORDS.search(words))
     is_header = tag == "header" or (tag not in _HEADINGS and _HEADER_WORDS.search(words))
-    is_page_header = is_header and not in_article and not _ARTICLE_WORDS.search(words)
     if tag == "main" or role == "main":
         kind = MAIN
-    elif is_page_header or tag in _NOISE_TAGS or role in _NOISE_ROLES or _NOISE_WORDS.search(words):
+    elif (is_header and not in_article) or tag in _NOISE_TAGS or role in _NOISE_ROLES or _NOISE_WORDS.search(words):
         kind = NOISE
     elif "article" in (tag, role):
         kind = ARTICLE
     else:
         kind = CELL if tag == "td" else PLAIN if tag in _LAYOUT else GROUPING
     is_hidden = "hidden" in values or "display:none" in values.get("style", "").lower().replace(" ", "")
-    return f"{tag} {words}".rstrip(), kind, is_hidden
+    return f"{tag} {words}".rstrip(), kind, is_hidden, in_article or kind in (ARTICLE, MAIN)
