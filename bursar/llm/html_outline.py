@@ -40,7 +40,7 @@ _NOISE_WORDS = re.compile(
     r"\b(ad|adv|advert\w*|adsense|adsbygoogle|sponsor\w*|promo(tion)?|banner|nav|navbar|navigation|menu"
     r"|breadcrumb|crumb|pagination|pager|toolbar|topbar|masthead|footer|foot|sidebar|side|aside|widget"
     r"|related|recommended|teaser|comment|reply|replies|discussion|share|sharing|social|newsletter|subscribe"
-    r"|signup|login|cookie|consent|gdpr|notice|popup|modal|copyright|disclaimer)s?\b"
+    r"|signup|login|cookie|consent|gdpr|notice|popup|modal|copyright|disclaimer)s?\d?\b"
 )
 _HEADER_WORDS = re.compile(r"\b(header|head|hdr)\b")
 _ARTICLE_WORDS = re.compile(r"\b(article|post|entry|story)\b")
@@ -239,15 +239,16 @@ def _decoded(text: str) -> str:
 def _described(tag: str, attributes: str, in_article: bool) -> tuple[str, int, bool, bool]:
     """An element's label in the site's tree, its kind, whether it is hidden, and whether it is in an article.
 
-    Numbers are left out of the label, since they tend to differ from page to page.
+    Serial numbers, as in ``post-1234``, are left out of the label, since they differ from page to page.
     """
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
-    role, words = values.get("role", "").lower(), ""
+    role, names, words = values.get("role", "").lower(), "", ""
     if "class" in values or "id" in values:
-        # The id of a heading or section is often made of its title, and says nothing of its purpose.
-        own_id = "" if tag in _HEADINGS else values.get("id", "")
-        names = _DESCRIPTIVE_CLASS.sub("", f"{values.get('class', '')} {own_id}")
-        words = " ".join(re.findall("[A-Z]?[a-z]+|[A-Z]+(?![a-z])", names)).lower()
+        # The id of a heading is often made of its title, and says nothing of its purpose.
+        own_id = "" if tag in _HEADINGS else re.sub(r"[-_]\d+\b", "", values.get("id", ""))
+        classes = re.sub(r"[-_]\d{3,}\b", "", values.get("class", ""))
+        names = _DESCRIPTIVE_CLASS.sub("", f"{classes} {own_id}")
+        words = " ".join(re.findall("[A-Z]?[a-z0-9]+|[A-Z0-9]+(?![a-z])", names)).lower()
 
     in_article = in_article or bool(_ARTICLE_WORDS.search(words))
     is_header = tag == "header" or (tag not in _HEADINGS and _HEADER_WORDS.search(words))
@@ -260,4 +261,4 @@ def _described(tag: str, attributes: str, in_article: bool) -> tuple[str, int, b
     else:
         kind = CELL if tag == "td" else PLAIN if tag in _LAYOUT else GROUPING
     is_hidden = "hidden" in values or "display:none" in values.get("style", "").lower().replace(" ", "")
-    return f"{tag} {words}".rstrip(), kind, is_hidden, in_article or kind in (ARTICLE, MAIN)
+    return " ".join([tag, *names.split()]), kind, is_hidden, in_article or kind in (ARTICLE, MAIN)

@@ -35,17 +35,17 @@ def article_text(
     """The blocks of the main branch, without those of its noisy branches, joined by spaces.
 
     A branch is noisy if its markup says so, or if nothing in it reaches ``threshold`` times the
-    importance of the main branch. Measuring against that keeps a site of copies from losing all text.
+    mean importance of the main branch's text, a measure by which a site of copies keeps its articles.
     A table within the article stays or goes as a whole.
     """
     page = _Page(branches, blocks, tree)
     main = page.main_branch()
-    peaks = page.peak_importances()
+    peaks, least = page.peak_importances(), threshold * page.mean_importance(main)
     is_kept = [False] * len(branches)
     is_kept[main] = True
     for at in range(main + 1, len(branches)):
         parent = branches[at].parent
-        is_important = peaks[at] >= threshold * peaks[main] or (branches[at].kind == CELL and parent != main)
+        is_important = peaks[at] >= least or (branches[at].kind == CELL and parent != main)
         is_kept[at] = is_kept[parent] and is_important and not page.is_marked_noise[at]
     return " ".join(block.text for block in blocks if is_kept[block.branch])
 
@@ -106,6 +106,12 @@ class _Page:
                 peaks[parent] = max(peaks[parent], peaks[at])
         return peaks
 
+    def mean_importance(self, at: int) -> float:
+        """The content importance of the average character of prose in or below a branch."""
+        prose = [0 if is_noise else chars for chars, is_noise in zip(self._own_prose, self.is_marked_noise)]
+        weighted = [node.content * chars for node, chars in zip(self._nodes, prose)]
+        return self._subtree_sums(weighted)[at] / max(self._subtree_sums(prose)[at], 1)
+
     def _marked_noise(self) -> list[bool]:
         """The branches in or below one that is marked as noise, unless that merely wraps the page."""
         def below(is_marked: Sequence[bool]) -> list[bool]:
