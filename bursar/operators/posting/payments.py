@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,7 +26,7 @@ from bursar.functions.text import declared_spelling, folded
 from bursar.ledger import Change, Ledger, highest_id
 from bursar.operators.rows import as_stored_rows, likely_named, with_computed_columns
 from bursar.plans.claims import granted_claims
-from bursar.plans.frames import reshuffled, union_all
+from bursar.plans.frames import concurrently, reshuffled, union_all
 from bursar.plans.numbering import with_new_ids
 from bursar.plans.running import OrderedGroups, earlier_sum, earlier_value
 from bursar.plans.sieve import Sieve
@@ -68,13 +69,14 @@ def record_payments(
         "bigint(amount * 100) AS amount",
         "receipt_key AS token",
     )
-    granted = granted_claims(claims).selectExpr("claim_id AS request_id", "true AS is_accepted")
-    decided = screened.join(granted, "request_id", "left")
+    queued = screened.where("due_id IS NOT NULL")
+    steps = {"grants": partial(granted_claims, claims), "queues": partial(OrderedGroups, queued, ["due_id"], order)}
+    grants, queues = concurrently(requests.sparkSession, steps).values()
+    decided = screened.join(grants.selectExpr("claim_id AS request_id", "true AS is_accepted"), "request_id", "left")
     accepted = decided.where("is_accepted")
     payments = with_new_ids(accepted, highest_id(ledger, "payments"), "payment_id", order).withColumns(
         {"amount_paid": F.col("amount"), "payment_date": F.lit(today)}
     )
-    queues = OrderedGroups(screened.where("due_id IS NOT NULL"), ["due_id"], order)
     return Change(
         upsert={"dues": _paid_dues(ledger, accepted, order, today, corrected)},
         append={

@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from bursar.sources.files import Location
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+# Write options for a folder that nobody hears of before it is complete, and so needs no _SUCCESS file.
+UNMARKED = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 
 # The folders that have been made within the current scratch scope, if there is one.
 _scope: ContextVar[list[str] | None] = ContextVar("scratch_scope", default=None)
@@ -104,7 +106,7 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 
 
 def _stored(rows: DataFrame, reader: SparkSession, path: str) -> DataFrame:
-    rows.write.option("parquet.enable.dictionary", False).parquet(path)
+    rows.write.options(**UNMARKED).option("parquet.enable.dictionary", False).parquet(path)
     return reader.read.schema(rows.schema).parquet(path)
 
 

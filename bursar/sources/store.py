@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from bursar.ledger import Change, highest_id, narrowed
 from bursar.plans.frames import concurrently
-from bursar.plans.workspace import materialize, new_folder
+from bursar.plans.workspace import UNMARKED, materialize, new_folder
 from bursar.sources.files import Location
 
 _PUBLISHED = "_versions"
@@ -186,7 +186,7 @@ class Snapshot(Mapping[str, DataFrame]):
 
     def _write(self, name: str, rows: DataFrame) -> str:
         folder = f"{name}/{self.version + 1:08d}-{uuid.uuid4().hex}"
-        rows.write.parquet(self._uri(folder))
+        rows.write.options(**UNMARKED).parquet(self._uri(folder))
         return folder
 
     def _uri(self, folder: str) -> str:

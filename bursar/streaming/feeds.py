@@ -5,13 +5,14 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from bursar.plans.frames import not_named_in
-from bursar.plans.workspace import materialize, scratch_scope
+from bursar.plans.frames import concurrently, not_named_in
+from bursar.plans.workspace import UNMARKED, materialize, scratch_scope
 from bursar.schema import Table
 from bursar.sources.files import Location
 from bursar.sources.journal import Decide, post_once
@@ -77,7 +78,7 @@ def replay(store: Snapshot, stream: Stream, rows: DataFrame, batches: int = REPL
     """Send stored rows through a stream in order of their id; return the tables it leaves.
 
     This backfills a stream from its history. Each batch is a range of ids, written to an inbox by
-    all executors and consumed before the next is written. A rerun sends the rows whose ids the inbox
+    all executors and consumed before the next is shown. A rerun sends the rows whose ids the inbox
     does not hold yet, however low those are.
     """
     inbox = f"{store.root}/inbox/{stream.name}"
@@ -92,10 +93,13 @@ def replay(store: Snapshot, stream: Stream, rows: DataFrame, batches: int = REPL
             rows = materialize(not_named_in(rows, sent, stream.feed.id))
             if rows.isEmpty():
                 return store.latest()
+        writes = {}
         for number, last_id in enumerate(_batch_ends(rows, row_id, batches), delivered):
-            _deliver(rows.where(row_id <= last_id), inbox, f"{_DELIVERY}{number:08d}")
-            follow(store, stream, deliveries).awaitTermination()
+            writes[f"{_DELIVERY}{number:08d}"] = partial(_staged, rows.where(row_id <= last_id), inbox)
             rows = rows.where(row_id > last_id)
+        for name, staged in concurrently(store.spark, writes).items():
+            staged.rename(name)
+            follow(store, stream, deliveries).awaitTermination()
     return store.latest()
 
 
@@ -106,8 +110,8 @@ def _batch_ends(rows: DataFrame, row_id: Column, batches: int) -> list[int]:
     return [0] if highest is None else sorted({*(min(end, highest) for end in estimates[:-1]), highest})
 
 
-def _deliver(rows: DataFrame, inbox: str, name: str) -> None:
-    """Write a folder that the stream sees only once it is complete."""
-    unfinished = f"{inbox}/writing-{uuid.uuid4().hex}"
-    rows.write.parquet(unfinished)
-    Location(rows.sparkSession, unfinished).rename(name)
+def _staged(rows: DataFrame, inbox: str) -> Location:
+    """Write a folder that the stream sees only once it is renamed."""
+    folder = f"{inbox}/writing-{uuid.uuid4().hex}"
+    rows.write.options(**UNMARKED).parquet(folder)
+    return Location(rows.sparkSession, folder)
