@@ -72,5 +72,5 @@ def _decided(ledger: Ledger, lines: DataFrame) -> DataFrame:
     outcome = first_that_holds(
         {"DUPLICATE": "is_stored OR line_id > first_line_id", "AMBIGUOUS_DUE": "is_ambiguous"}, "INSERTED"
     )
-    judged = marked.join(reshuffled(holders, "key"), "key", "left").select(*values.columns, outcome.alias("outcome"))
-    return union_all([judged, read.where("fault IS NOT NULL").selectExpr("line_id", "fault AS outcome")])
+    ruled = marked.join(reshuffled(holders, "key"), "key", "left").select(*values.columns, outcome.alias("outcome"))
+    return union_all([ruled, read.where("fault IS NOT NULL").selectExpr("line_id", "fault AS outcome")])

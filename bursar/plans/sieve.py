@@ -18,12 +18,13 @@ class Sieve:
     """A Bloom filter of the values of ``key`` in ``wanted``, as a table of 64-bit words.
 
     Every wanted value passes, and about one in twenty others at two million wanted values. The
-    table has at most 2**18 rows however many there are; a fuller sieve just lets more through. The
-    key must have the same type wherever the sieve is used. Null is a value like any other.
+    table has at most 2**18 rows however many there are; a fuller sieve just lets more through. Null is
+    a value like any other.
     """
 
     def __init__(self, wanted: DataFrame, key: Column | str) -> None:
         word, mask = _probe(key)
+        self._key_type = wanted.select(key).dtypes[0][1]
         self._words = wanted.groupBy(word.alias("_sieve_word")).agg(F.bit_or(mask).alias("_sieve_bits"))
 
     def passed(self, rows: DataFrame, key: Column | str) -> DataFrame:
@@ -35,7 +36,8 @@ class Sieve:
         return self._join(rows, key, "left_anti")
 
     def _join(self, rows: DataFrame, key: Column | str, how: str) -> DataFrame:
-        word, mask = _probe(key)
+        # Equal values of different types, such as int and bigint, have different hashes.
+        word, mask = _probe((F.col(key) if isinstance(key, str) else key).try_cast(self._key_type))
         words = self._words
         is_set = (words["_sieve_word"] == word) & (F.bitwise_not(words["_sieve_bits"]).bitwiseAND(mask) == 0)
         return rows.join(F.broadcast(words), is_set, how)

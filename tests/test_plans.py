@@ -17,6 +17,7 @@ from bursar.plans import running, workspace
 from bursar.plans.claims import granted_claims, served_by_group
 from bursar.plans.components import connected_components
 from bursar.plans.numbering import numbered
+from bursar.plans.sieve import Sieve
 from tests.one_by_one import clusters_of
 from tests.tables import assert_same_rows, configured, frame_of, rows_of, values_of
 
@@ -135,6 +136,24 @@ def test_components_of_a_long_chain_a_star_and_pairs(spark):
     assert len(set(names.values())) == 52
 
 
+@pytest.mark.parametrize("keys", [["id"], ["id", "kind"]])
+def test_a_sieve_passes_every_wanted_key_of_any_integer_type_and_few_others(spark, keys):
+    rows = spark.range(100_000).selectExpr("nullif(id, 0) AS id", "'a' AS kind")
+    wanted = rows.where("id IS NULL OR id % 100 = 0").withColumn("id", F.col("id").cast("int"))
+    key = F.struct(*keys) if keys[1:] else "id"
+    sieve = Sieve(wanted, key)
+    passed = {row.id for row in sieve.passed(rows, key).collect()}
+    assert {None, *range(100, 100_000, 100)} <= passed
+    assert sieve.stopped(rows, key).count() == 100_000 - len(passed) > 98_900
+
+
+def test_distilling_leaves_only_the_result(spark):
+    shared = Path(spark.conf.get(workspace.SHARED_FOLDER_SETTING))
+    before = set(shared.glob("scratch-*"))
+    result = workspace.distilled(spark, lambda: workspace.materialize(spark.range(9)).where("id < 3"))
+    assert (result.count(), len(set(shared.glob("scratch-*")) - before)) == (3, 1)
+
+
 def test_scratch_goes_to_the_shared_folder_and_a_scope_removes_only_its_own(spark):
     shared = Path(spark.conf.get(workspace.SHARED_FOLDER_SETTING))
     kept = workspace.materialize(spark.range(3))

@@ -19,7 +19,7 @@ def sent(line_id: int, table: str, row: dict, statement_id: int = 1) -> dict:
     return line(line_id, table, json.dumps(row, default=str), statement_id)
 
 
-def test_a_statement_is_judged_with_the_lines_that_another_job_has_handled(spark, tmp_path):
+def test_a_statement_is_decided_with_the_lines_that_another_job_has_handled(spark, tmp_path):
     lines = [
         sent(1, "students", student(5, semester=99), 1),
         sent(2, "dues", due(1), 1),
