@@ -73,7 +73,7 @@ def fit_quality_model(
         raise ValueError("pooling must be from 0 to 1, and shrinkage above 0 and at most 1")
     agreed = materialize(
         labels.where("quality IN (0, 1)")
-        .groupBy(F.col("doc_id").cast(documents.schema["doc_id"].dataType).alias("doc_id"))
+        .groupBy("doc_id")
         .agg(F.min("quality").alias("label"), F.max("quality").alias("highest"))
         .where("label = highest")
     )
@@ -97,7 +97,7 @@ def quality_score(model: QualityModel, statistics: Column | None = None) -> Colu
 
 
 def drop_low_quality(documents: DataFrame, model: QualityModel, threshold: float = 0.5) -> DataFrame:
-    """The rows that score at least ``threshold``, unchanged; each repeated row is judged alike."""
+    """The rows that score at least ``threshold``, unchanged; repeated rows score alike."""
     return documents.where(quality_score(model) >= threshold)
 
 

@@ -26,7 +26,7 @@ from bursar.llm.html_outline import Block, Branch, outline, stable_hash
 from bursar.llm.page_pruning import NodeImportance, article_text
 from bursar.plans.workspace import materialize
 
-_SURVEY = """struct<layout: bigint, styles: array<struct<node: bigint, style: bigint>>,
+_FEATURES = """struct<layout: bigint, styles: array<struct<node: bigint, style: bigint>>,
     texts: array<struct<node: bigint, wording: bigint, chars: bigint, prose: bigint>>>"""
 _OUTLINE = """struct<layout: bigint, branches: array<struct<parent: int, node: bigint, style: bigint, kind: int>>,
     blocks: array<struct<branch: int, text: string, link_chars: int, heading: int>>>"""
@@ -51,8 +51,8 @@ def extract_main_text(pages: DataFrame, threshold: float = 0.4, name: str = "tex
                 texts.append(article_text(*page, tree, threshold))
         return pa.array(texts, pa.string())
 
-    surveys = materialize(pages.select(_of_pages(_survey, _SURVEY).alias("survey")).select("survey.*"))
-    trees = materialize(_trees_by_layout(surveys, materialize(style_tree(surveys))))
+    features = materialize(pages.select(_of_pages(_features, _FEATURES).alias("features")).select("features.*"))
+    trees = materialize(_trees_by_layout(features, materialize(style_tree(features))))
     others = F.struct("*").dropFields("html")
     outlined = pages.select(others.alias("page"), _of_pages(_outline, _OUTLINE).alias("outline"))
     joined = outlined.join(trees, F.col("outline.layout") == F.col("layout"), "left")
@@ -60,7 +60,7 @@ def extract_main_text(pages: DataFrame, threshold: float = 0.4, name: str = "tex
     return joined.select(F.col("page").withField(name, text).alias("page")).select("page.*")
 
 
-def style_tree(surveys: DataFrame) -> DataFrame:
+def style_tree(features: DataFrame) -> DataFrame:
     """``node`` and the fields of :class:`NodeImportance`, for every node of every site.
 
     Presentation importance is the entropy of a node's styles. Content importance is one minus the
@@ -69,9 +69,9 @@ def style_tree(surveys: DataFrame) -> DataFrame:
     template.
     """
     site = "styles[0].node AS site"
-    bases = surveys.groupBy(F.expr(site)).agg(F.expr("ln(count(*) + 1) AS base"))
+    bases = features.groupBy(F.expr(site)).agg(F.expr("ln(count(*) + 1) AS base"))
     presentation = (
-        surveys.selectExpr(site, "inline(styles)")
+        features.selectExpr(site, "inline(styles)")
         .groupBy("site", "node", "style")
         .count()
         .groupBy("site", "node")
@@ -82,7 +82,7 @@ def style_tree(surveys: DataFrame) -> DataFrame:
         )
     )
     content = (
-        surveys.selectExpr("inline(texts)")
+        features.selectExpr("inline(texts)")
         .groupBy("node", "wording")
         .agg(F.expr("count(*) AS pages"), F.expr("sum(chars) AS chars"), F.expr("sum(prose) AS prose"))
         .groupBy("node")
@@ -101,9 +101,9 @@ def style_tree(surveys: DataFrame) -> DataFrame:
     )
 
 
-def _trees_by_layout(surveys: DataFrame, nodes: DataFrame) -> DataFrame:
+def _trees_by_layout(features: DataFrame, nodes: DataFrame) -> DataFrame:
     """The part of its site's tree that each layout uses, which is no larger than a page with that layout."""
-    used = surveys.selectExpr("layout", "explode(styles.node) AS node").distinct()
+    used = features.selectExpr("layout", "explode(styles.node) AS node").distinct()
     figures = F.struct("node", *NodeImportance._fields)
     return used.join(nodes, "node").groupBy("layout").agg(F.collect_list(figures).alias("tree"))
 
@@ -122,7 +122,7 @@ def _of_pages(describe: Callable[[list[Branch], list[Block]], tuple], returns: s
     return F.arrow_udf(read, returns)(text_or_empty("html"), host)
 
 
-def _survey(branches: list[Branch], blocks: list[Block]) -> tuple:
+def _features(branches: list[Branch], blocks: list[Block]) -> tuple:
     """What a page adds to its site's tree.
 
     Wordings that differ only in their numbers are one. Bare figures are data, however often they recur.

@@ -49,16 +49,19 @@ def test_hot_groups_chains_and_shared_passages_lose_no_link(spark, block_weight)
 
 
 def test_texts_that_share_only_a_passage_are_not_compared_with_each_other(spark, monkeypatch):
-    tiles, tiled_rows = near_dedup._tiles, []
+    without_loners, tiled_rows = near_dedup._without_loners, []
 
-    def counted_tiles(*arguments):
-        tiled_rows.append(tiles(*arguments).count())
-        return tiles(*arguments)
+    def counted(members, *arguments):
+        remaining = without_loners(members, *arguments)
+        tiled_rows.extend(near_dedup._tiles(rows, 1_200).count() for rows in (members, remaining))
+        return remaining
 
-    monkeypatch.setattr(near_dedup, "_tiles", counted_tiles)
+    monkeypatch.setattr(near_dedup, "_without_loners", counted)
+    # Two texts fill a block, so most bands of the passage give a crowded bucket.
     documents = as_documents([f"{run_of_words('passage', 0, 70)} {run_of_words(n, 0, 30)}" for n in range(600)])
-    assert all(kept for *_, kept in found_groups(spark, documents, block_weight=5_000))
-    assert sum(tiled_rows) < 5 * len(documents)
+    assert all(kept for *_, kept in found_groups(spark, documents, block_weight=1_200))
+    unthinned, thinned = tiled_rows
+    assert thinned < unthinned / 50
 
 
 def test_the_pruning_bound_is_that_of_the_beta_posterior():
