@@ -21,7 +21,7 @@ from bursar.plans.workspace import materialize
 def quality_filter(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the classifier rejects. It learns from the folder's labelled documents.
 
-    A null text is judged as the empty one, and without any labels every row stays.
+    A null text is scored as the empty one, and without any labels every row stays.
     """
     labelled = jobs.read_table(spark, sf_dir, "documents")
     return drop_low_quality(docs, fit_quality_model(labelled, jobs.training_labels(spark, sf_dir)))
