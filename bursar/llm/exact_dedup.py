@@ -117,7 +117,7 @@ def exact_duplicates(documents: DataFrame, is_earlier: Column | None = None) ->
 
 def drop_exact_duplicates(documents: DataFrame) -> DataFrame:
     """The kept row of each group of equal texts, with all its columns."""
-    return keep_chosen(documents, exact_duplicates(documents).where("group_size > 1"))
+    return keep_chosen(documents, lambda: exact_duplicates(documents).where("group_size > 1"))
 
 
 def _digested(batch: DataFrame, snapshot: int, digest_bits: int) -> DataFrame:

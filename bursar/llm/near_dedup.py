@@ -87,8 +87,12 @@ def near_duplicates(
 
 def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Exactly one row of each group, the one with the smallest id, with all its columns."""
-    grouped = near_duplicates(documents, similarity).where("group_size > 1")
-    return keep_chosen(documents, grouped.selectExpr("key", "key = keep_key AS kept"))
+
+    def decide() -> DataFrame:
+        grouped = near_duplicates(documents, similarity).where("group_size > 1")
+        return grouped.selectExpr("key", "key = keep_key AS kept")
+
+    return keep_chosen(documents, decide)
 
 
 def _sketches(documents: DataFrame, hasher: MinHasher) -> DataFrame:

@@ -1,12 +1,14 @@
-"""Telling documents apart when ids may be null or repeated, and acting on verdicts about them."""
+"""Telling documents apart when ids may be null or repeated, and acting on decisions about them."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bursar.plans.sieve import Sieve
-from bursar.plans.workspace import materialize
+from bursar.plans.workspace import distilled
 
 
 def document_key() -> Column:
@@ -19,20 +21,21 @@ def document_key() -> Column:
     ).alias("key")
 
 
-def keep_chosen(documents: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """The documents, unchanged, without those that the verdicts ``(key, kept)`` turn down.
+def keep_chosen(documents: DataFrame, decide: Callable[[], DataFrame]) -> DataFrame:
+    """The documents, unchanged, without those that the decisions ``(key, kept)`` of ``decide`` turn down.
 
-    Of the rows with a judged key, one stays if any verdict keeps that key. Every key that several
-    rows have must be judged. Rows without a verdict stay, and most of them are not shuffled.
+    Of the rows with a decided key, one stays if any decision keeps that key. Every key that several
+    rows have must be decided. Rows without a decision stay, and most of them are not shuffled. Of all
+    that ``decide`` stores, only the decisions are left behind.
     """
-    verdicts = materialize(verdicts.groupBy("key").agg(F.bool_or("kept").alias("kept")))
-    judged = Sieve(verdicts, "key.doc_id")
+    decisions = distilled(documents.sparkSession, lambda: decide().groupBy("key").agg(F.bool_or("kept").alias("kept")))
+    decided = Sieve(decisions, "key.doc_id")
     other_columns = F.xxhash64(F.to_json(F.col("row").dropFields("text")))
     chosen = (
-        judged.passed(documents, "doc_id")
+        decided.passed(documents, "doc_id")
         .select(document_key(), F.struct("*").alias("row"))
         .groupBy("key")
         .agg(F.min_by("row", other_columns).alias("row"))
-        .join(verdicts.where("NOT kept"), "key", "left_anti")
+        .join(decisions.where("NOT kept"), "key", "left_anti")
     )
-    return judged.stopped(documents, "doc_id").union(chosen.select("row.*"))
+    return decided.stopped(documents, "doc_id").union(chosen.select("row.*"))
