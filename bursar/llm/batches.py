@@ -14,7 +14,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 SLICE_BYTES = 2 << 20
-_GROUP_SLICES = 16
+_GROUP_SLICES = 8
 
 
 def text_or_empty(text: Column | str) -> Column:

@@ -36,7 +36,7 @@ from bursar.plans.workspace import materialize
 
 # A node weighs its shingles plus this, so a block has neither too much text nor too many pairs.
 _NODE_WEIGHT = 500
-BLOCK_WEIGHT = 1_000_000
+BLOCK_WEIGHT = 500_000
 # With more open blocks than this, counting shingles moves less data than tiling does.
 _CROWDED_BLOCKS = 16
 _TILE = ("pivot", "low_block", "high_block")
