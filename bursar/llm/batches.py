@@ -29,7 +29,9 @@ def map_texts(text: Column | str, work: Callable[[pa.Array], pa.Array], returns:
     """
 
     def apply(batch: pa.Array) -> pa.Array:
-        return pa.concat_arrays([work(texts) for texts in sliced(batch)])
+        values = pa.concat_arrays([work(texts) for texts in sliced(batch)])
+        _release_memory()
+        return values
 
     return F.arrow_udf(apply, returns)(text_or_empty(text))
 
@@ -47,10 +49,16 @@ def map_text_groups(
         while group := list(islice(slices, _GROUP_SLICES)):
             work = work or prepare()
             yield from work(group)
+        _release_memory()
 
     return F.arrow_udf(apply, returns)(text_or_empty(text))
 
 
+def _release_memory() -> None:
+    """Python workers outlive their tasks, and would otherwise each keep the most that they ever used."""
+    pa.default_memory_pool().release_unused()
+
+
 def sliced(texts: pa.Array) -> Iterator[pa.Array]:
     """Runs of whole texts, each of at most ``SLICE_BYTES`` plus one text."""
     run = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64) // SLICE_BYTES
