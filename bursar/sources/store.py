@@ -164,11 +164,11 @@ class Snapshot(Mapping[str, DataFrame]):
         table = self._table_for(name, rows)
         folder = self._write(name, rows)
         written = self._read(table.ddl, folder)
+        if table.highest is not None and (highest := _highest(written)) is not None:
+            return replace(table, highest=max(table.highest, highest)), folder
         if written.isEmpty():
             Location(self.spark, self._uri(folder)).remove()
             return table, None
-        if table.highest is not None:
-            table = replace(table, highest=max(table.highest, _highest(written)))
         return table, folder
 
     def _known(self, name: str) -> StoredTable:
