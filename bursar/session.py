@@ -19,6 +19,9 @@ SETTINGS = {
     # checkpoints behind.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # No job adds classes of its own. With isolation, compiling a plan on an executor makes a remote
+    # call for every class name that the compiler tries.
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of every column operation takes longer than planning does.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
