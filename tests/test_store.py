@@ -52,6 +52,16 @@ def test_an_empty_append_leaves_no_folder(spark, tmp_path):
     assert not list((tmp_path / "t").iterdir())
 
 
+def test_appends_without_a_higher_id_keep_the_known_one(spark, tmp_path):
+    store = open_store(spark, str(tmp_path)).commit(Change(replace={"t": spark.range(5, 7)}))
+    assert store.highest_id("t") == 6
+    no_id = spark.sql("SELECT bigint(NULL) AS id")
+    for rows, folders, count in [(spark.range(0), 1, 2), (spark.range(2), 2, 4), (no_id, 3, 5)]:
+        store = store.commit(Change(append={"t": rows}))
+        assert (store.tables["t"].highest, store["t"].count()) == (6, count)
+        assert len(store.tables["t"].folders) == len(list((tmp_path / "t").iterdir())) == folders
+
+
 def test_the_highest_id_is_kept_up_until_the_table_is_replaced(spark, tmp_path):
     store = open_store(spark, str(tmp_path)).commit(Change(replace={"t": spark.range(5)}))
     assert store.highest_id("t") == 4
