@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from bursar.llm.batches import map_texts
 from bursar.llm.secret_model import SecretModel
 
-# Per kind: a pattern whose last group is the secret, and the fewest characters that it must have.
+# Per kind: a pattern, and the fewest characters that its last group must have.
 PATTERNS = {
     "assign": (r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([a-z0-9+/_.=-]+)""", 12),
     "access": (r"(AKIA[A-Z0-9]+)", 18),
@@ -30,7 +30,8 @@ def with_secrets(
 ) -> DataFrame:
     """Add the secrets of each whole text: an array of ``kind, start, end`` in code points, end exclusive.
 
-    All matches of ``PATTERNS`` are listed, also where kinds overlap. Any other run of 16 or more key
+    All matches of ``PATTERNS`` are listed whole, also where kinds overlap: an assignment reaches from
+    its name, such as ``token``, to the end of its value. Any other run of 16 or more key
     characters is listed as ``random`` if the model's log-likelihood ratio per character reaches
     ``threshold``. Spans are ordered by start and then by kind. Null and empty texts have none. Rows
     and other columns stay as they are, except that a column called ``name`` is replaced.
@@ -54,7 +55,7 @@ def find_secrets(texts: list[str], model: SecretModel, threshold: float) -> list
 
 def _pattern_spans(text: str) -> list[Span]:
     return [
-        (kind, *match.span(match.lastindex))
+        (kind, *match.span())
         for kind, (pattern, fewest) in PATTERNS.items()
         for match in re.finditer(pattern, text)
         if len(match[match.lastindex]) >= fewest

@@ -94,7 +94,7 @@ def pattern_secrets(text: str | None) -> list[tuple[str, int, int]]:
     text = text or ""
     assign = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
     spans = [
-        *(("assign", *m.span(2)) for m in re.finditer(assign, text, re.I | re.A) if len(m[2]) >= 12),
+        *(("assign", *m.span()) for m in re.finditer(assign, text, re.I | re.A) if len(m[2]) >= 12),
         *(("access", *m.span()) for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 18),
         *(("hex", *m.span()) for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 16),
     ]

@@ -55,6 +55,13 @@ def test_every_pattern_match_is_reported(spark, corpus):
     assert Counter(tuple(row.values()) for row in rows) == expected
 
 
+def test_an_assignment_spans_its_name_but_only_its_value_must_be_long(spark, tmp_path):
+    texts = [f'é Token = "{HEX}"', "passwd:twelve.chars", "password = elevenchars"]
+    rows = rows_of(jobs.secret_scan(spark, write_corpus(tmp_path, documents=as_documents(texts))).orderBy("doc_id"))
+    expected = ["assign:2:27,hex:11:27", "assign:0:19", ""]
+    assert [(row["spans"], row["base_sha256"]) for row in rows] == [(spans, sha256(spans)) for spans in expected]
+
+
 @pytest.mark.parametrize(
     "alphabet",
     [
@@ -80,7 +87,7 @@ def test_unseen_identifiers_and_prose_are_left_alone(model, sample):
 
 def test_the_model_adds_spans_but_does_not_repeat_a_match(model):
     key = "q7ZxK2mVb9Rt4LwYp0HsJd8N"
-    assert find_secrets([f"é {key}. token={key}"], model, 0.5) == [[("random", 2, 26), ("assign", 34, 58)]]
+    assert find_secrets([f"é {key}. token={key}"], model, 0.5) == [[("random", 2, 26), ("assign", 28, 58)]]
 
 
 def test_the_labels_decide_what_is_secret(spark):
