@@ -1,7 +1,10 @@
-"""Exact summary statistics of every column, from one scan of each table and one count of its values."""
+"""Exact summary statistics of every column, from counts of its values that are made in tasks of bounded size."""
 
 from __future__ import annotations
 
+from collections.abc import Callable, Mapping
+from math import ceil
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,9 +13,18 @@ from bursar.ledger import Ledger
 from bursar.plans.frames import union_all
 from bursar.plans.running import OrderedGroups, earlier_sum
 from bursar.plans.workspace import materialize
-from bursar.schema import LEDGER_TABLES, TIME, Field, Table
+from bursar.schema import LEDGER_TABLES, TABLES_BY_NAME, TIME, Field, Table
+from bursar.sources.profile import count_rows
+
+# A task holds every distinct value that it is given, so a larger ledger gets more tasks, not larger ones.
+CELLS_PER_TASK = 2_000_000
+# Rows are dealt out in runs of ids, as neighbours compress better in a shuffle.
+_IDS_PER_RUN = 256
 
-_COLUMN = ["table_name", "column_name"]
+_COLUMNS = [(table.name, field) for table in LEDGER_TABLES for field in table.fields]
+# A cell fills the one slot that suits its type, so that it stays small and sorts as that type does.
+_SLOTS = {"whole": "bigint", "amount": "decimal(18,2)", "day": "date", "moment": TIME, "text": "string"}
+_CELL = ["column_id", *_SLOTS]
 
 
 def column_profile(ledger: Ledger) -> DataFrame:
@@ -21,30 +33,22 @@ def column_profile(ledger: Ledger) -> DataFrame:
     Values are ordered by their own type and shown as text, times to the second. Of equally common values
     the lowest is shown.
     """
-    counted = materialize(
-        union_all(_cells(ledger, table) for table in LEDGER_TABLES).groupBy(*_COLUMN, "number", "text").count()
-    )
-    value = "IF(text IS NULL, NULL, struct(number, text))"
-    figures = counted.groupBy(*_COLUMN).agg(
-        F.expr("sum(count) AS row_count"),
-        F.expr("sum(IF(text IS NULL, 0, count)) AS filled"),
-        F.expr("count(text) AS distinct_count"),
-        F.expr(f"min({value}).text AS min_value"),
-        F.expr(f"max({value}).text AS max_value"),
-        F.expr("min(IF(text IS NULL, NULL, struct(-count, number, text))).text AS top_value"),
-        F.expr("max(IF(text IS NULL, 0, count)) AS top_count"),
-        F.expr("try_sum(try_multiply(number, CAST(count AS decimal(15, 0)))) AS total"),
-    )
-    declared = [(table.name, field.name, field.type) for table in LEDGER_TABLES for field in table.fields]
-    values = ", ".join(f"({', '.join(map(quote, row))})" for row in declared)
-    columns = counted.sparkSession.sql(f"VALUES {values}").toDF(*_COLUMN, "type")
-    one_row_per_column = materialize(columns.join(figures, _COLUMN, "left").fillna(0))
+    sizes = count_rows({name: ledger[name] for name in TABLES_BY_NAME})
+    figures = materialize(_figures(_value_counts(ledger, sizes, lambda _: True)))
+    amounts = _value_counts(ledger, sizes, lambda field: _slot(field) == "amount").where("amount IS NOT NULL")
+    spread = _spread(materialize(amounts.select("column_id", "amount", "count")), figures)
+
+    names = ", ".join(f"({n}, {quote(table)}, {quote(field.name)})" for n, (table, field) in enumerate(_COLUMNS))
+    columns = figures.sparkSession.sql(f"VALUES {names}").toDF("column_id", "table_name", "column_name")
+    one_row_per_column = columns.join(figures, "column_id", "left").fillna(0)
 
     def shown(name: str) -> str:
-        return f"IF(type = {quote(TIME)}, substring_index({name}, '.', 1), {name}) AS {name}"
+        others = ", ".join(f"string({name}.{slot})" for slot in _SLOTS if slot != "moment")
+        return f"coalesce(substring_index(string({name}.moment), '.', 1), {others}) AS {name}"
 
-    return one_row_per_column.join(_spread(counted, one_row_per_column), _COLUMN, "left").selectExpr(
-        *_COLUMN,
+    return one_row_per_column.join(spread, "column_id", "left").selectExpr(
+        "table_name",
+        "column_name",
         "row_count",
         "row_count - filled AS null_count",
         "distinct_count",
@@ -56,27 +60,74 @@ def column_profile(ledger: Ledger) -> DataFrame:
     )
 
 
-def _cells(ledger: Ledger, table: Table) -> DataFrame:
-    """Each cell as ``text``, and as ``number`` too if its type does not sort as its text does."""
+def _slot(field: Field) -> str:
+    if field.type.endswith("int"):
+        return "whole"
+    if field.type.startswith("decimal"):
+        return "amount"
+    return {"date": "day", TIME: "moment"}.get(field.type, "text")
+
+
+def _value_counts(ledger: Ledger, sizes: Mapping[str, int], is_wanted: Callable[[Field], bool]) -> DataFrame:
+    """How often each value, null included, occurs in each of the wanted columns.
+
+    Shares of each table are counted first. However frequent a value is, only one row per share then
+    reaches the task that adds up its counts.
+    """
+    of_shares, cells = [], 0
+    for table in LEDGER_TABLES:
+        if fields := list(filter(is_wanted, table.fields)):
+            rows, own_cells = ledger[table.name], sizes[table.name] * len(fields)
+            of_shares.append(_counts_per_share(rows, table, fields, _tasks(rows, own_cells)))
+            cells += own_cells
+    counts = union_all(of_shares)
+    return counts.repartition(_tasks(counts, cells), *_CELL).groupBy(*_CELL).agg(F.sum("count").alias("count"))
+
+
+def _tasks(rows: DataFrame, cells: int) -> int:
+    return max(rows.sparkSession.sparkContext.defaultParallelism, ceil(cells / CELLS_PER_TASK))
+
+
+def _counts_per_share(rows: DataFrame, table: Table, fields: list[Field], shares: int) -> DataFrame:
+    """The counts of values within equal shares of the rows. File splits would not do: they are cut by bytes."""
 
     def cell(field: Field) -> str:
-        number = field.name if field.type.endswith("int") or field.type.startswith("decimal") else "NULL"
-        return f"{quote(field.name)}, CAST({number} AS decimal(22, 2)), string({field.name})"
+        slots = (f"CAST({field.name if slot == _slot(field) else 'NULL'} AS {kind})" for slot, kind in _SLOTS.items())
+        return f"{_COLUMNS.index((table.name, field))}, {', '.join(slots)}"
 
-    cells = ", ".join(map(cell, table.fields))
-    return ledger[table.name].selectExpr(
-        f"{quote(table.name)} AS table_name", f"stack({len(table.fields)}, {cells}) AS (column_name, number, text)"
+    share = f"pmod(hash({table.id} div {_IDS_PER_RUN}), {shares}) AS share"
+    return (
+        rows.selectExpr(share, *(field.name for field in fields))
+        .repartitionById(shares, "share")
+        .selectExpr("share", f"stack({len(fields)}, {', '.join(map(cell, fields))}) AS ({', '.join(_CELL)})")
+        .groupBy("share", *_CELL)
+        .count()
+        .drop("share")
     )
 
 
-def _spread(counted: DataFrame, one_row_per_column: DataFrame) -> DataFrame:
-    """Mean, sample deviation and median of the decimal columns. A running count finds the middle values."""
-    decimals = one_row_per_column.where("type LIKE 'decimal%' AND filled > 0").selectExpr(
-        *_COLUMN, "filled", "double(total) / filled AS mean_value"
+def _figures(counted: DataFrame) -> DataFrame:
+    """Counts, extremes, commonest value and total of each column that has rows."""
+    is_null = " AND ".join(f"{slot} IS NULL" for slot in _SLOTS)
+    values = counted.selectExpr("column_id", "count", f"IF({is_null}, NULL, struct({', '.join(_SLOTS)})) AS value")
+    return values.groupBy("column_id").agg(
+        F.expr("sum(count) AS row_count"),
+        F.expr("sum(IF(value IS NULL, 0, count)) AS filled"),
+        F.expr("count(value) AS distinct_count"),
+        F.expr("min(value) AS min_value"),
+        F.expr("max(value) AS max_value"),
+        F.expr("min(IF(value IS NULL, NULL, struct(-count, value))).value AS top_value"),
+        F.expr("max(IF(value IS NULL, 0, count)) AS top_count"),
+        F.expr("try_sum(try_multiply(value.amount, CAST(count AS decimal(15, 0)))) AS total"),
     )
-    amounts = counted.where("number IS NOT NULL").join(F.broadcast(decimals), _COLUMN)
-    placed = OrderedGroups(amounts, _COLUMN, ["number"]).look_back(amounts, below=earlier_sum("count"))
-    return placed.groupBy(*_COLUMN, "filled", "mean_value").agg(
-        F.expr("sqrt(try_divide(sum(count * pow(number - mean_value, 2)), filled - 1)) AS stddev_value"),
-        F.expr("double(avg(IF(filled BETWEEN 2 * below AND 2 * (below + count), number, NULL))) AS median_value"),
+
+
+def _spread(counted: DataFrame, figures: DataFrame) -> DataFrame:
+    """Mean, sample deviation and median of the decimal columns. A running count finds the middle values."""
+    means = figures.where("filled > 0").selectExpr("column_id", "filled", "double(total) / filled AS mean_value")
+    amounts = counted.join(F.broadcast(means), "column_id")
+    placed = OrderedGroups(amounts, ["column_id"], ["amount"]).look_back(amounts, below=earlier_sum("count"))
+    return placed.groupBy("column_id", "filled", "mean_value").agg(
+        F.expr("sqrt(try_divide(sum(count * pow(amount - mean_value, 2)), filled - 1)) AS stddev_value"),
+        F.expr("double(avg(IF(filled BETWEEN 2 * below AND 2 * (below + count), amount, NULL))) AS median_value"),
     ).drop("filled")

@@ -15,9 +15,10 @@ from bursar.operators.intake import checks
 from bursar.operators.reporting import jobs, reports, views
 from bursar.plans.workspace import materialize
 from bursar.schema import FEEDS, LOAD_LINES
+from bursar.sources import column_profile
 from bursar.sources.tables import open_ledger, read_feed
 from tests.executions import plans_run
-from tests.tables import TODAY, configured, plan_of, read_tables, write_tables
+from tests.tables import TODAY, configured, payment, plan_of, read_tables, write_tables
 
 # Nothing is small enough to broadcast, and one of eight partitions of a few kilobytes can count as hot.
 AS_IF_HUGE = {
@@ -147,3 +148,22 @@ def test_load_lines_are_scanned_and_parsed_once(spark, sample):
     plan = plan_of(checks.check_rows(read_feed(spark, sample, LOAD_LINES)))
     assert len(re.findall(r"^\(\d+\) Scan parquet", plan, re.MULTILINE)) == 1
     assert plan.count("from_json") == 1
+
+
+def test_a_larger_ledger_is_profiled_in_more_tasks_and_not_in_larger_ones(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(column_profile, "CELLS_PER_TASK", 900, raising=False)
+    tasks = 3 * spark.sparkContext.defaultParallelism
+    # A payment has nine cells, so a hundred of them fill a task.
+    count = 100 * tasks
+    source = write_tables(tmp_path, payments=[payment(1000 * n, amount_paid=n) for n in range(1, count + 1)])
+    with plans_run(spark) as plans:
+        profile = JOBS["ledger_profile"](spark, source)
+    final = "".join(plan.split("== Initial Plan ==")[0] for plan in plans)
+    assert re.search(rf"Exchange .*share#.*, {tasks}\)", final)
+    assert re.search(rf"Exchange .*text#.*, {tasks}\)", final)
+    assert not re.search("Exchange .*text#.*ENSURE_REQUIREMENTS", final)
+
+    found = {row.column_name: row for row in profile.where("table_name = 'payments'").collect()}
+    assert (found["payment_method"].distinct_count, found["payment_method"].top_count) == (1, count)
+    assert (found["receipt_no"].distinct_count, found["remarks"].null_count) == (count, count)
+    assert (found["amount_paid"].top_value, found["amount_paid"].median_value) == ("1.00", (count + 1) / 2)
