@@ -62,6 +62,15 @@ def test_an_assignment_spans_its_name_but_only_its_value_must_be_long(spark, tmp
     assert [(row["spans"], row["base_sha256"]) for row in rows] == [(spans, sha256(spans)) for spans in expected]
 
 
+def test_matches_inside_an_assignment_are_listed_after_it(model):
+    texts = [f"\U0001f600 my_ApiKey': '{ACCESS}'", f"secret=token={HEX}", f"{HEX}api_key={HEX}"]
+    assert [[span for span in spans if span[0] != "random"] for spans in find_secrets(texts, model, 0.5)] == [
+        [("assign", 5, 33), ("access", 15, 33)],
+        [("assign", 0, 29), ("hex", 13, 29)],
+        [("hex", 0, 17), ("assign", 16, 40), ("hex", 24, 40)],
+    ]
+
+
 @pytest.mark.parametrize(
     "alphabet",
     [
