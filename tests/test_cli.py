@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import json
+import logging
 from pathlib import Path
 
 import pytest
@@ -9,6 +10,15 @@ from bursar import cli
 from tests.tables import due, student, values_of, write_tables
 
 
+@pytest.fixture(autouse=True)
+def restored_log_level():
+    """A command sets the log level for its whole process, which here goes on to run other tests."""
+    logger = logging.getLogger("bursar")
+    level = logger.level
+    yield
+    logger.setLevel(level)
+
+
 @pytest.fixture
 def ledger(spark, tmp_path) -> str:
     return write_tables(tmp_path / "ledger", students=[student(1), student(2)], dues=[due(1), due(2)])
